@@ -12,9 +12,8 @@ from scoreloom.modelling.challenger import compare_with_cards, train_challenger
 from scoreloom.modelling.refit import fit_scorecards
 from scoreloom.monitoring.cards import labels_by_score
 from scoreloom.scoring.cards import Scorecards
-from scoreloom.scoring.inputs import is_labelled
+from scoreloom.scoring.inputs import history_and_cards, is_labelled
 from scoreloom.scoring.points import scored
-from scoreloom.scoring.queries import history_and_cards
 from scoreloom.sources.catalog import Sources
 from scoreloom.sources.store import TableStore
 

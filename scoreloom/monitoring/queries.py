@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from scoreloom.as_of import DEFAULT_AS_OF, AsOf
 from scoreloom.monitoring import data_quality, loan_book, payments, scores
 from scoreloom.monitoring.cards import backtest, stability, weight_of_evidence
+from scoreloom.scoring.inputs import history_and_cards
 from scoreloom.scoring.points import scored, scored_by_known_cards
-from scoreloom.scoring.queries import history_and_cards
 from scoreloom.scoring.reasons import with_top_reasons
 from scoreloom.sources.catalog import Sources
 from scoreloom.sources.store import TableStore

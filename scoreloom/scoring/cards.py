@@ -47,6 +47,12 @@ class Variable:
     bins: list[Row | None]
     library: dict[Decimal, Row]
 
+    @classmethod
+    def from_row(cls, row: Row) -> Variable:
+        """Read a row of the `scorecards` table. Of reasons with equal points, the last one listed applies."""
+        library = {entry.points: entry for entry in row.reasons if entry and entry.points is not None}
+        return cls(row.model_group, row.variable, row.card_order, row.dimension, row.bins, library)
+
     def reason_for(self, points: Decimal) -> Reason | None:
         """The reason listed nearest to some points, preferring their sign; None if it must not be shown."""
         if not self.library:
@@ -71,18 +77,17 @@ class Outcome:
 
 
 class Scorecards:
-    """All cards. An outcome's number is its place in `outcomes`, where weightier reasons come first."""
+    """All cards: their `lines`, which are the `variables` and the base points, and every possible outcome.
+
+    An outcome's number is its place in `outcomes`, where weightier reasons come first.
+    """
 
     def __init__(self, rows: list[Row]) -> None:
         """Build the cards from rows laid out like the `scorecards` table."""
-        self.base_points = {row.model_group: Decimal(0) for row in rows}
-        self.variables = []
-        for row in rows:
-            if row.variable == BASE_VARIABLE:
-                self.base_points[row.model_group] = _points(row.bins[0] if row.bins else None)
-            else:
-                library = {entry.points: entry for entry in row.reasons if entry and entry.points is not None}
-                self.variables.append(Variable(row.model_group, row.variable, row.card_order, row.dimension, row.bins, library))
+        self.lines = [Variable.from_row(row) for row in rows]
+        self.variables = [line for line in self.lines if line.name != BASE_VARIABLE]
+        bases = {line.card_group: line.bins[0] for line in self.lines if line.name == BASE_VARIABLE and line.bins}
+        self.base_points = {line.card_group: _points(bases.get(line.card_group)) for line in self.lines}
         outcomes = (
             Outcome(variable, bin_no, _points(entry), variable.reason_for(_points(entry)))
             for variable in self.variables

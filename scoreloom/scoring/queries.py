@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoreloom.scoring.cards import Scorecards
-from scoreloom.scoring.inputs import feature_fields, prepare
+from scoreloom.scoring.inputs import feature_fields, history_and_cards, prepare
 from scoreloom.scoring.points import outcome_rows, scored, with_bin
 from scoreloom.scoring.ranks import RANK_DIMENSIONS, with_ranks
 from scoreloom.scoring.reasons import REASON_COLUMNS, SIGNAL_COLUMNS, with_shown_reason, with_top_reasons
@@ -12,12 +11,6 @@ from scoreloom.sources.catalog import Sources
 _KEYS = ("user_id", "base_month")
 
 
-def history_and_cards(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Scorecards]:
-    """The stored feature history and the live scorecards of a data folder."""
-    src = Sources.parquet(spark, data_dir)
-    return src["feature_history"], Scorecards.load(src["scorecards"])
-
-
 def scoring_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the features as the cards see them, and which card scores each row."""
     rows = prepare(Sources.parquet(spark, data_dir)["feature_history"])

@@ -27,12 +27,12 @@ def _rank(cards: Scorecards, dimension: str) -> Column:
     Those bounds add up the variables of all cards together. The rank has one decimal, with halves going
     to even, and is the lowest for a card that says nothing about the dimension.
     """
-    members = {variable for variable in cards.variables if variable.dimension == dimension and variable.library}
-    least = sum(in_units(min(variable.library)) for variable in members)
-    most = sum(in_units(max(variable.library)) for variable in members)
+    members = {line for line in cards.lines if line.dimension == dimension and line.library}
+    least = sum(in_units(min(line.library)) for line in members)
+    most = sum(in_units(max(line.library)) for line in members)
     if least == most:
         return F.lit(LOWEST_RANK)
     earned = summed_units(cards, lambda outcome: outcome.variable in members)
     tenths = F.rint((earned - least) * (10 * RANK_SCALE) / (most - least))
-    is_rated = F.col("card_group").isin(sorted({variable.card_group for variable in members}))
+    is_rated = F.col("card_group").isin(sorted({line.card_group for line in members.intersection(cards.variables)}))
     return F.greatest(F.when(is_rated, tenths / 10), F.lit(LOWEST_RANK))

@@ -68,7 +68,7 @@ def with_top_reasons(rows: DataFrame, cards: Scorecards, wording: Wording = ENGL
         return [first, F.get(F.filter(name, lambda number: codes[number] != codes[first]), 0)]
 
     def stands(number: Column) -> Column:
-        return (side[number] > 0) & ~F.exists("_against", lambda other: denies[other] == states[number])
+        return (side[number] > 0) & ~F.exists("_against", lambda other: denies[other].eqNullSafe(states[number]))
 
     picked = (
         rows.withColumn("_against", F.sort_array(F.filter("outcomes", lambda number: side[number] < 0)))

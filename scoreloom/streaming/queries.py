@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scoreloom.as_of import DEFAULT_AS_OF, AsOf
 from scoreloom.functions.dates import SECONDS_PER_DAY, seconds_between
 from scoreloom.functions.numbers import or_zero, total
-from scoreloom.scoring.queries import history_and_cards
+from scoreloom.scoring.inputs import history_and_cards
 from scoreloom.sources.catalog import Sources
 from scoreloom.sources.store import TableStore
 from scoreloom.streaming import current_state, transactions
