@@ -7,7 +7,7 @@ from scoreloom.features.inputs import HISTORY_MONTHS, FeatureInputs
 from scoreloom.functions.numbers import total
 from scoreloom.identity.persons import PERSON
 from scoreloom.lending.accounts import LENDING_PRODUCTS, is_granted
-from scoreloom.operators.joins import union_all
+from scoreloom.operators.joins import lookup, referred_to, union_all
 from scoreloom.operators.series import with_streak
 
 # The amount features and the months that each covers.
@@ -79,13 +79,14 @@ def _draws_and_leases(inputs: FeatureInputs) -> DataFrame:
 
 def _pay_later_purchases(inputs: FeatureInputs) -> DataFrame:
     """Pay-later loans, dated by the wallet purchase that they paid for."""
-    purchases = (
+    loans = inputs.src["loans"].where(F.col("status") != "CANCELLED")
+    days = (
         inputs.src["wallet_txns"]
         .where(inputs.as_of.last_months(HISTORY_MONTHS).hold("transaction_date"))
-        .select("transaction_id", F.to_date("transaction_date").alias("day"))
-        .distinct()
+        .groupBy("transaction_id")
+        .agg(F.min(F.to_date("transaction_date")).alias("day"))
     )
-    return _as_uses(inputs.src["loans"].where(F.col("status") != "CANCELLED").join(purchases, "transaction_id"), "BNPL")
+    return _as_uses(lookup(loans, referred_to(days, loans, "transaction_id"), ["transaction_id"]), "BNPL")
 
 
 def _as_uses(loans: DataFrame, product: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from scoreloom.functions.literals import constant
 from scoreloom.functions.numbers import or_zero
 from scoreloom.monitoring.cards import SMOOTHING
-from scoreloom.operators.series import with_range_bands, with_running_totals
+from scoreloom.operators.series import with_running_totals
 from scoreloom.scoring.inputs import LABEL, feature_values, label_counts
 
 MAX_RANGES = 8
@@ -103,20 +103,22 @@ def _value_counts(labelled: DataFrame) -> DataFrame:
 
 def _shortlists(labelled: DataFrame) -> dict[str, Shortlist]:
     """From each stretch of each feature: its first value, its last, and its best single cut."""
-    counts = with_range_bands(_value_counts(labelled), ["feature"], "value")
-    missing = counts.where(F.isnull("value")).select("feature", *(F.col(name).alias(f"{name}_missing") for name in _COUNTS))
-    # `missing` has at most one row per column of the feature table.
-    cuts = with_running_totals(counts.where(F.isnotnull("value")), ["feature"], "value", _COUNTS).join(
-        F.broadcast(missing), "feature", "left"
+    has_value = F.isnotnull("value")
+    counted = {name: F.when(has_value, F.col(name)) for name in _COUNTS}
+    counted |= {f"{name}_missing": F.when(~has_value, F.col(name)) for name in _COUNTS}
+    values = with_running_totals(_value_counts(labelled).withColumns(counted), ["feature"], "value", list(counted))
+    below, present, missing = (
+        [or_zero(f"{name}_{part}") for name in _COUNTS] for part in ("before", "total", "missing_total")
     )
-    below, present, absent = ([or_zero(f"{name}_{part}") for name in _COUNTS] for part in ("before", "total", "missing"))
     cut = F.struct("value", F.array(*below).alias("below"))
+    best_cut = F.max(F.struct(_single_cut_value(below, present, missing), cut.alias("cut")))["cut"]
     stretches = (
-        cuts.groupBy("feature", F.floor(sum(below) * STRETCHES / sum(present)))
+        values.where(has_value)
+        .groupBy("feature", F.floor(sum(below) * STRETCHES / sum(present)))
         .agg(
             F.array(*map(F.max, present)).alias("present"),
-            F.array(*map(F.max, absent)).alias("missing"),
-            F.array(F.min(cut), F.max(cut), F.max(F.struct(_single_cut_value(below, present, absent), cut.alias("cut"))).cut).alias("cuts"),
+            F.array(*map(F.max, missing)).alias("missing"),
+            F.array(F.min(cut), F.max(cut), best_cut).alias("cuts"),
         )
         .collect()
     )

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from scoreloom.modelling.binning import common_levels
 from scoreloom.monitoring.cards import separation
-from scoreloom.operators.series import with_range_bands
 from scoreloom.scoring.inputs import LABEL, feature_fields, is_labelled, label_counts, numeric_features
 
 # The cards use these to choose a card; the forest takes them as inputs.
@@ -56,4 +55,4 @@ def compare_with_cards(predicted: DataFrame) -> DataFrame:
         .groupBy("model", "score")
         .agg(*label_counts())
     )
-    return separation(with_range_bands(counts, ["model"], "score"), ["model"])
+    return separation(counts, ["model"])

@@ -91,14 +91,14 @@ def backtest(features: DataFrame, cards: Scorecards) -> DataFrame:
         .groupBy("card_group", "score")
         .agg(F.sum("good_count").alias("good_count"), F.sum("bad_count").alias("bad_count"))
     )
-    return separation(counts.withColumn("band", F.floor("score")), ["card_group"])
+    return separation(counts, ["card_group"])
 
 
 def separation(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Exact AUC and Kolmogorov-Smirnov statistic per key, where a higher score should mean a good row.
 
-    `counts` has `good_count` and `bad_count` per key and `score`, and a `band` as `with_running_totals`
-    needs it. Pairs of a good and a bad row are counted from running totals and never formed.
+    `counts` has `good_count` and `bad_count` per key and `score`. Pairs of a good and a bad row are
+    counted from running totals and never formed.
     """
     good, bad = F.col("good_count"), F.col("bad_count")
 

@@ -20,6 +20,11 @@ def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     return routed.drop("_route")
 
 
+def referred_to(summary: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The part of a large aggregate that some rows refer to. It is found without moving the aggregate again."""
+    return summary.join(rows.select(key).distinct(), key, "left_semi")
+
+
 def left_join_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
     """Pair each parent with all of its children, keeping parents that have none.
 

@@ -10,6 +10,16 @@ from scoreloom.functions.numbers import or_zero
 from scoreloom.sources.files import checkpointed
 
 
+def without_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One row per key, where rows of equal key are known to be equal throughout.
+
+    The other columns travel as one struct. Readers that want different columns of the result therefore have
+    the same plan up to the shuffle, and Spark scans and shuffles once for all of them.
+    """
+    others = F.struct(*(name for name in rows.columns if name != key))
+    return rows.groupBy(key).agg(F.first(others).alias("_row")).select(key, "_row.*")
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that is greatest in `order`, where null is least.
 
@@ -48,34 +58,26 @@ def with_streak(days: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     return days.withColumn("streak", F.unix_date(day) - position)
 
 
-def with_range_bands(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Add a `band` for `with_running_totals` where nothing is known about the spread of the values.
-
-    Range partitioning makes the bands equally full. Its bounds come from a sample, so the result is
-    checkpointed: every later reader must see the same bands.
-    """
-    return checkpointed(rows.repartitionByRange(*keys, order).withColumn("band", F.spark_partition_id()))
-
-
 def with_running_totals(rows: DataFrame, keys: Sequence[str], order: str, counts: Sequence[str]) -> DataFrame:
     """Add `<count>_before` (over lesser values of `order`) and `<count>_total` (over the whole key).
 
-    `rows` has one row per key and value, and a column `band` that never falls as the value rises. Bands
-    are summed side by side and then offset by the bands before them, so no task sorts a whole key.
+    `rows` has one row per key and value. They are cut into equally full bands, which are summed side by side
+    and then offset by the bands before them, so no task sorts a whole key. The bands' bounds come from a
+    sample, and a checkpoint makes sure that both readers see the same ones.
     """
+    banded = checkpointed(rows.repartitionByRange(*keys, order).withColumn("_band", F.spark_partition_id()))
     whole_key = Window.partitionBy(*keys)
-    earlier_bands = whole_key.orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_rows = Window.partitionBy(*keys, "band").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_bands = whole_key.orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_rows = Window.partitionBy(*keys, "_band").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        rows.groupBy(*keys, "band")
+        banded.groupBy(*keys, "_band")
         .agg(*(F.sum(name).alias(name) for name in counts))
         .select(
             *keys,
-            "band",
+            "_band",
             *(or_zero(F.sum(name).over(earlier_bands)).alias(f"{name}_before") for name in counts),
             *(F.sum(name).over(whole_key).alias(f"{name}_total") for name in counts),
         )
     )
-    return rows.join(offsets, [*keys, "band"]).withColumns(
-        {f"{name}_before": F.col(f"{name}_before") + or_zero(F.sum(name).over(earlier_rows)) for name in counts}
-    )
+    before = {f"{name}_before": F.col(f"{name}_before") + or_zero(F.sum(name).over(earlier_rows)) for name in counts}
+    return banded.join(offsets, [*keys, "_band"]).withColumns(before).drop("_band")

@@ -56,7 +56,9 @@ def scored_by_known_cards(features: DataFrame, cards: Scorecards) -> DataFrame:
 def outcome_rows(features: DataFrame, cards: Scorecards) -> DataFrame:
     """Prepared feature rows, repeated for each variable of their card with the number of its `outcome`."""
     rows = prepare(features)
-    return rows.withColumn("outcome", F.explode(_outcomes(rows, cards)))
+    # A plain explode would add a filter on the size of the list, and so find every bin twice.
+    listed = rows.withColumn("outcomes", _outcomes(rows, cards))
+    return listed.select(*rows.columns, F.explode_outer("outcomes").alias("outcome")).where(F.isnotnull("outcome"))
 
 
 def with_bin(rows: DataFrame, cards: Scorecards) -> DataFrame:
@@ -83,14 +85,18 @@ def in_units(points: Decimal) -> int:
 def summed_units(cards: Scorecards, counts: Callable[[Outcome], bool]) -> Column:
     """The points, `in_units`, of those of a row's `outcomes` that count."""
     units = cards.per_outcome(lambda outcome: in_units(outcome.points) if counts(outcome) else 0, "long")
-    return F.aggregate("outcomes", F.lit(0).cast("long"), lambda so_far, number: so_far + units[number])
+    summed = F.aggregate("outcomes", F.lit(0).cast("long"), lambda so_far, number: so_far + units[number])
+    # Naming `outcomes` twice keeps it from being inlined into the fold, where it would be interpreted.
+    return F.when(F.size("outcomes") > 0, summed).otherwise(0)
 
 
 def _outcomes(rows: DataFrame, cards: Scorecards) -> Column:
     """The outcome numbers of all variables on the row's card.
 
     The few hundred comparisons are written as one SQL expression, which is far quicker to build than as
-    many Column objects.
+    many Column objects. The empty list is spelt with a lambda on purpose: that keeps the projection out of
+    whole-stage code generation, whose single method would be too long for the JVM to compile. Generated on
+    its own, the projection is split into small methods and runs about eight times faster.
     """
     fields = {field.name: field for field in feature_fields(rows)}
     numbers = {(outcome.variable, outcome.bin_no): number for number, outcome in enumerate(cards.outcomes)}
@@ -108,7 +114,7 @@ def _outcomes(rows: DataFrame, cards: Scorecards) -> Column:
         return ", ".join(outcome_of(variable) for variable in cards.variables if variable.card_group == group)
 
     by_card = " ".join(f"WHEN '{group}' THEN array({outcomes_on(group)})" for group in CARD_GROUPS)
-    return F.expr(f"CASE card_group {by_card} ELSE CAST(array() AS array<int>) END")
+    return F.expr(f"CASE card_group {by_card} ELSE filter(array(0), number -> false) END")
 
 
 def _bin_test(field: StructField | None, entry: Row) -> str:

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.as_of import AsOf
+from scoreloom.functions.literals import constant
 from scoreloom.functions.numbers import MONEY_TOTAL, or_zero, total
+from scoreloom.operators.series import without_copies
 from scoreloom.sources.catalog import Sources
 
 # Moves between a user's own sub-accounts, whose type looks like that of a subscription.
@@ -68,11 +70,13 @@ def net_debits(src: Sources, as_of: AsOf, candidates: DataFrame) -> DataFrame:
         .agg(*deductions())
     )
     columns = ["transaction_id", "user_id", "merchant_id", "transaction_type", "transaction_date", "amount"]
-    return (
-        candidates.where(as_of.looks_back_on("transaction_date") & is_merchant_debit())
+    debits = (
+        candidates.where(F.isnotnull("transaction_id") & as_of.looks_back_on("transaction_date") & is_merchant_debit())
         .join(merchants_in_group(src["merchants"], "internal"), "merchant_id", "left_anti")
         .select(*columns)
-        .dropDuplicates(["transaction_id"])
+    )
+    return (
+        without_copies(debits, "transaction_id")
         .join(deducted, "transaction_id", "left")
         .withColumn("net_amount", net_amount())
         .where(F.col("net_amount") > 0)
@@ -87,30 +91,31 @@ def net_spending(src: Sources, as_of: AsOf) -> DataFrame:
 def rolling_spend(wallet_txns: DataFrame, as_ofs: Sequence[AsOf], months_back: Sequence[int]) -> DataFrame:
     """Each user's purchases from the midnight some months before each as-of day to the midnight opening it.
 
-    Purchases are reduced to user days once, and only those are repeated for the periods they lie in.
+    Purchases are reduced to user days first. The calendar bounds those, so all of a user's days can go to
+    one task, and be repeated there for the periods they lie in without being shuffled again.
     """
     moment, day, amount = F.col("transaction_date"), F.col("day"), F.col("amount")
     periods = [
-        F.struct(F.lit(as_of.day).alias("as_of"), F.lit(months).alias("months_back"), F.lit(as_of.moved(-months)).alias("start_day"))
+        {"as_of": as_of.day, "months_back": months, "start_day": as_of.moved(-months)}
         for as_of in as_ofs
         for months in months_back
     ]
-    in_any_period = moment.between(min(as_ofs).moved(-max(months_back)), max(as_ofs).day)
+    in_any_period = moment.between(min(period["start_day"] for period in periods), max(as_ofs).day)
+
+    def spent(counts: Column) -> Column:
+        return F.struct(F.count_if(counts).alias("payments"), total(F.when(counts, amount)).alias("amount"))
+
     user_days = (
         wallet_txns.where(is_purchase() & F.isnotnull("user_id") & in_any_period)
         .select("transaction_id", "user_id", moment, amount)
         .distinct()
         .withColumn("day", F.to_date(moment))
         .groupBy("user_id", day)
-        .agg(
-            F.struct(F.count("*").alias("payments"), total(amount).alias("amount")).alias("whole_day"),
-            F.struct(
-                F.count_if(moment == day).alias("payments"), total(F.when(moment == day, amount)).alias("amount")
-            ).alias("at_midnight"),
-        )
+        .agg(spent(F.lit(True)).alias("whole_day"), spent(moment == day).alias("at_midnight"))
     )
     return (
-        user_days.select("*", F.inline(F.array(*periods)))
+        user_days.repartition("user_id")
+        .select("*", F.inline(constant(periods, "array<struct<as_of date, months_back int, start_day date>>")))
         .where(day.between(F.col("start_day"), F.col("as_of")))
         .withColumn("spent", F.when(day < F.col("as_of"), F.col("whole_day")).otherwise(F.col("at_midnight")))
         .where(F.col("spent.payments") > 0)
