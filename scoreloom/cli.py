@@ -1,34 +1,45 @@
-"""The command line: run the monthly batch, show its log, and run any named query."""
+"""Run the monthly batch, publish and inspect its results, and run any named query."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
 from scoreloom.as_of import AsOf
 from scoreloom.named_queries import named_queries
 from scoreloom.plans.monthly_run import Deadline, run_monthly
 from scoreloom.plans.run_log import RunLog
+from scoreloom.plans.steps import copy_to_warehouse
 from scoreloom.session import DEFAULT_WORKERS, build_session
-from scoreloom.sources.catalog import Sources
+from scoreloom.sources.catalog import MissingTableError, Sources
+from scoreloom.sources.sheets import read_cards
 from scoreloom.sources.store import TableStore
+from scoreloom.sources.warehouse import Warehouse
 
 DEFAULT_DEADLINE_HOURS = 5.5
 
+# Session settings with this prefix are JDBC connection properties, which keeps passwords off the command line.
+JDBC_SETTINGS = "spark.scoreloom.jdbc."
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command and return its exit code: 2 if a run stopped at its deadline, else 0."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("scoreloom").setLevel(logging.INFO)
-    return args.command(args)
+    try:
+        return args.command(args) or 0
+    except MissingTableError as error:
+        raise SystemExit(str(error)) from None
 
 
 def _run(args: argparse.Namespace) -> int:
     deadline = Deadline.in_hours(args.deadline_hours) if args.deadline_hours > 0 else None
     spark = build_session()
     result = run_monthly(
-        Sources.parquet(spark, args.data),
+        _sources(spark, args),
         TableStore(spark, args.store),
         args.as_of,
         run_month=args.run_month,
@@ -41,19 +52,27 @@ def _run(args: argparse.Namespace) -> int:
     return result.exit_code
 
 
-def _log(args: argparse.Namespace) -> int:
+def _publish(args: argparse.Namespace) -> None:
+    spark = build_session()
+    copy_to_warehouse(TableStore(spark, args.store), args.run_month, _warehouse(spark, args.warehouse))
+
+
+def _log(args: argparse.Namespace) -> None:
     entries = RunLog(TableStore(build_session(), args.store), args.run_month).to_frame()
     entries.show(entries.count(), truncate=80)
-    return 0
 
 
-def _list(_args: argparse.Namespace) -> int:
+def _retired(args: argparse.Namespace) -> None:
+    for folder in TableStore(build_session(), args.store).retired_folders():
+        print(folder)
+
+
+def _list(_args: argparse.Namespace) -> None:
     for name, query in named_queries().items():
         print(f"{name:28} {inspect.getdoc(query).splitlines()[0]}")
-    return 0
 
 
-def _query(args: argparse.Namespace) -> int:
+def _query(args: argparse.Namespace) -> None:
     query = named_queries()[args.name]
     given = {"as_of": ("--as-of", args.as_of), "output_dir": ("--store", args.store)}
     options = {name: value for name, (_, value) in given.items() if value}
@@ -64,39 +83,69 @@ def _query(args: argparse.Namespace) -> int:
         result.write.parquet(args.save)
     else:
         result.show(truncate=40)
-    return 0
+
+
+def _sources(spark: SparkSession, args: argparse.Namespace) -> Sources:
+    if args.data:
+        src = Sources.parquet(spark, args.data)
+    elif args.database:
+        src = Sources.catalog(spark, args.database)
+    else:
+        src = _warehouse(spark, args.warehouse).sources()
+    return src.replacing(scorecards=read_cards(spark, args.cards)) if args.cards else src
+
+
+def _warehouse(spark: SparkSession, url: str) -> Warehouse:
+    settings = spark.conf.getAll.items()
+    properties = {key.removeprefix(JDBC_SETTINGS): value for key, value in settings if key.startswith(JDBC_SETTINGS)}
+    return Warehouse(spark, url, properties)
 
 
 def _parser() -> argparse.ArgumentParser:
-    data = {"required": True, "help": "folder with the source tables, each as <name>.parquet"}
-    as_of = {"type": AsOf.parse, "metavar": "YYYY-MM-DD"}
+    data = {"help": "folder with the source tables, each as <name>.parquet"}
+    store = {"required": True, "help": "folder of the result tables, histories and run log"}
+    day, month = {"type": AsOf.parse, "metavar": "YYYY-MM-DD"}, {"type": int, "metavar": "YYYYMM"}
     parser = argparse.ArgumentParser(prog="scoreloom", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
     run = commands.add_parser("run", help="score a month, resuming its unfinished run if there is one")
     run.set_defaults(command=_run)
-    run.add_argument("--data", **data)
-    run.add_argument("--store", required=True, help="folder for result tables, histories and the run log")
-    run.add_argument("--as-of", **as_of, help="default: the day of the resumed run, else yesterday")
-    run.add_argument("--run-month", type=int, metavar="YYYYMM", help="names the snapshots; default: the as-of month")
+    source = run.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data", **data)
+    source.add_argument("--database", help="database of the session's catalog with the source tables")
+    source.add_argument("--warehouse", metavar="JDBC_URL", help="SQL warehouse with the source tables")
+    run.add_argument("--cards", help="folder with the sheets 'bins' and 'reasons'; default: the table scorecards")
+    run.add_argument("--store", **store)
+    run.add_argument("--as-of", **day, help="default: the day of the resumed run, else yesterday")
+    run.add_argument("--run-month", **month, help="names the snapshots; default: the as-of month")
     run.add_argument("--deadline-hours", type=float, default=DEFAULT_DEADLINE_HOURS, help="0 for no deadline")
     run.add_argument("--workers", type=int, default=DEFAULT_WORKERS, help="tables built at the same time")
     mode = run.add_mutually_exclusive_group()
     mode.add_argument("--force-rerun", action="store_true", help="start a new run even if one is unfinished")
     mode.add_argument("--resume-only", action="store_true", help="do nothing unless a run is unfinished")
 
+    publish = commands.add_parser("publish", help="copy a month's features and scores to a SQL warehouse")
+    publish.set_defaults(command=_publish)
+    publish.add_argument("--store", **store)
+    publish.add_argument("--run-month", **month, required=True)
+    publish.add_argument("--warehouse", metavar="JDBC_URL", required=True)
+
     log = commands.add_parser("log", help="show the status and duration of a month's runs, steps and tasks")
     log.set_defaults(command=_log)
-    log.add_argument("--store", required=True)
-    log.add_argument("--run-month", type=int, required=True, metavar="YYYYMM")
+    log.add_argument("--store", **store)
+    log.add_argument("--run-month", **month, required=True)
+
+    retired = commands.add_parser("retired", help="list the data folders that no table uses any more")
+    retired.set_defaults(command=_retired)
+    retired.add_argument("--store", **store)
 
     commands.add_parser("list", help="list the named queries").set_defaults(command=_list)
 
     query = commands.add_parser("query", help="run a named query")
     query.set_defaults(command=_query)
     query.add_argument("name", choices=named_queries(), metavar="NAME")
-    query.add_argument("--data", **data)
+    query.add_argument("--data", **data, required=True)
     query.add_argument("--store", help="folder for the tables that the query writes")
-    query.add_argument("--as-of", **as_of)
+    query.add_argument("--as-of", **day)
     query.add_argument("--save", help="write the result to this new Parquet folder instead of showing its first rows")
     return parser

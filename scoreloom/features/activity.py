@@ -12,7 +12,11 @@ from scoreloom.sources.feed import records_on
 
 def app_usage(inputs: FeatureInputs) -> DataFrame:
     """How often and at what time of day mini-programs are opened. Months without any use do not count."""
-    counts = {"opened": F.lit(True), "at_night": in_day_part("time", "night"), "in_morning": in_day_part("time", "morning")}
+    counts = {
+        "opened": F.lit(True),
+        "at_night": in_day_part("time", "night"),
+        "in_morning": in_day_part("time", "morning"),
+    }
     user_months = (
         records_on(inputs.src["app_feed"], "usage", inputs.as_of.recent_days)
         .select("record_id", "user_id", "time")

@@ -22,7 +22,8 @@ def product_usage(inputs: FeatureInputs) -> DataFrame:
 def usage_totals(inputs: FeatureInputs) -> DataFrame:
     """`product_usage` over all products. An amount is null, not 0, for a period without loans."""
     renamed = {name: f"loan_{name}" for name in ("usage_cnt_w_2y", *_AMOUNT_PERIODS)}
-    return _usage_by(inputs, PERSON).withColumnsRenamed(renamed | {"days_since_last_usage": "days_since_last_loan_usage"})
+    renamed["days_since_last_usage"] = "days_since_last_loan_usage"
+    return _usage_by(inputs, PERSON).withColumnsRenamed(renamed)
 
 
 def streaks(inputs: FeatureInputs) -> DataFrame:

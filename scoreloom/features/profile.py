@@ -37,7 +37,8 @@ PRIZED_NUMBERS = {
 
 def contracts(wallet_users: DataFrame) -> DataFrame:
     """Each user's `contract_date`, with the rule it was `found_by`; both null if the profile has none."""
-    found_by = first_match([(F.col("ims_account").rlike(pattern), rule) for rule, pattern in SIGNING_TIME_RULES.items()])
+    profile = F.col("ims_account")
+    found_by = first_match([(profile.rlike(pattern), rule) for rule, pattern in SIGNING_TIME_RULES.items()])
     return wallet_users.select("user_id", _contract_date().alias("contract_date"), found_by.alias("found_by"))
 
 
@@ -66,7 +67,8 @@ def age(inputs: FeatureInputs) -> DataFrame:
     users = users.select("user_id", F.coalesce(iso_day(dob), slashed_day(dob)).alias("born"))
     born = F.min("born")
     birthday_to_come = F.month(born) * 100 + F.day(born) > today.month * 100 + today.day
-    return inputs.with_person(users).groupBy(PERSON).agg((today.year - F.year(born) - birthday_to_come.cast("int")).alias("age"))
+    years = today.year - F.year(born) - birthday_to_come.cast("int")
+    return inputs.with_person(users).groupBy(PERSON).agg(years.alias("age"))
 
 
 def kyc(inputs: FeatureInputs) -> DataFrame:

@@ -85,7 +85,8 @@ def _aged(invoices: DataFrame, as_of: AsOf) -> DataFrame:
     """Age billed invoices to the day paid, or to the start of the base month if it ends with them unpaid."""
     is_paid = F.col("paid_day") <= as_of.month_end()
     until = F.when(is_paid, F.col("paid_day")).otherwise(as_of.month_start())
-    return invoices.where(F.col("invoice_amt") > 0).withColumns({"is_paid": is_paid, "od": F.datediff(until, "due_day")})
+    billed = invoices.where(F.col("invoice_amt") > 0)
+    return billed.withColumns({"is_paid": is_paid, "od": F.datediff(until, "due_day")})
 
 
 def _overdue_measures(

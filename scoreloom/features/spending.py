@@ -101,7 +101,11 @@ def wallet_balances(inputs: FeatureInputs) -> DataFrame:
     return (
         inputs.with_person(user_months)
         .groupBy(PERSON, "year_month")
-        .agg(F.sum("mean").cast("double").alias("mean"), total("least").alias("least"), total("greatest").alias("greatest"))
+        .agg(
+            F.sum("mean").cast("double").alias("mean"),
+            total("least").alias("least"),
+            total("greatest").alias("greatest"),
+        )
         .groupBy(PERSON)
         .agg(
             F.max("mean").alias("max_balance_w_6m"),

@@ -1,5 +1,6 @@
 -- uses: person_user_map
-SELECT register_based_id, 202507 AS base_month, floor((20250701 - strftime(min(born), '%Y%m%d')::INT) / 10000)::INT AS age
+SELECT register_based_id, 202507 AS base_month,
+    floor((20250701 - strftime(min(born), '%Y%m%d')::INT) / 10000)::INT AS age
 FROM (
     SELECT user_id,
         CASE WHEN regexp_full_match(dob, '\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}') AND dob NOT LIKE '%0000%'

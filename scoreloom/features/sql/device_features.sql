@@ -7,5 +7,9 @@ WITH user_months AS (
 )
 SELECT register_based_id, 202507 AS base_month,
     ((200 * sum(models) + count(*)) // (2 * count(*))) / 100 AS avg_device_model_cnt_w_6m
-FROM (SELECT register_based_id, month_no, max(models) AS models FROM user_months NATURAL JOIN person_user_map GROUP BY ALL)
+FROM (
+    SELECT register_based_id, month_no, max(models) AS models
+    FROM user_months NATURAL JOIN person_user_map
+    GROUP BY ALL
+)
 GROUP BY register_based_id

@@ -6,13 +6,7 @@ from pyspark.sql import functions as F
 from scoreloom.as_of import Days
 from scoreloom.functions.dates import year_month
 from scoreloom.functions.numbers import or_zero
-from scoreloom.lending.accounts import (
-    CHANGE_ORDER,
-    accounts,
-    dated_changes,
-    held_accounts,
-    is_default_plan,
-)
+from scoreloom.lending.accounts import CHANGE_ORDER, accounts, dated_changes, held_accounts, is_default_plan
 from scoreloom.operators.intervals import with_open_amounts
 from scoreloom.operators.series import fill_months, latest_per_key
 from scoreloom.sources.catalog import Sources
@@ -43,31 +37,44 @@ def bnpl_days(src: Sources) -> DataFrame:
     `balance` counts open loans of equal amount once, which is the figure that the scorecards were fitted
     on. `full_balance` counts them all.
     """
-    return _closing_positions(src, F.to_date("created_date"))
+    return _with_debt(_closing_changes(src, F.to_date("created_date")), _loan_spans(src))
 
 
 def bnpl_months(src: Sources) -> DataFrame:
     """An unbroken monthly series of limit and balance per pay-later account, from first to last change."""
-    observed = _closing_positions(src, year_month("created_date")).select(
+    observed = _with_debt(_closing_changes(src, year_month("created_date")), _loan_spans(src)).select(
         "account_id", year_month("change_day").alias("year_month"), "user_id", "credit_limit", "balance"
     )
     return fill_months(observed, ["account_id"], "year_month", ["credit_limit", "balance"])
 
 
-def _closing_positions(src: Sources, period: Column) -> DataFrame:
-    """Each account's last change of every period, with the holder's open loans on the day of that change."""
+def bnpl_months_by_both_rules(src: Sources) -> DataFrame:
+    """The `balance` at each pay-later account's last change of a month, and the `former_balance`.
+
+    The former rule ignored loans on which nothing had been repaid, and ended all others at their last payment.
+    """
+    formerly = _with_debt(_closing_changes(src, year_month("created_date")), _former_loan_spans(src))
+    formerly = formerly.select("account_id", "change_day", "user_id", F.col("balance").alias("former_balance"))
+    return _with_debt(formerly, _loan_spans(src)).select(
+        "account_id", year_month("change_day").alias("year_month"), "user_id", "balance", "former_balance"
+    )
+
+
+def _closing_changes(src: Sources, period: Column) -> DataFrame:
+    """The day and limit of each held pay-later account's last change in every period."""
     changes = dated_changes(src["account_log"]).where(is_default_plan())
     changes = changes.select("account_id", period.alias("period"), *CHANGE_ORDER, "credit_limit")
-    closing = (
+    return (
         latest_per_key(changes, ["account_id", "period"], CHANGE_ORDER)
-        .select("account_id", F.to_date("created_date").alias("change_day"), "credit_limit")
         .join(held_accounts(src, "BNPL"), "account_id")
+        .select("account_id", F.to_date("created_date").alias("change_day"), "user_id", "credit_limit")
     )
-    return with_open_amounts(closing, _loan_spans(src), ["user_id"], "change_day").select(
-        "account_id",
-        "change_day",
-        "user_id",
-        "credit_limit",
+
+
+def _with_debt(changes: DataFrame, spans: DataFrame) -> DataFrame:
+    """Add the loans that the holder had open on the day of each change."""
+    return with_open_amounts(changes, spans, ["user_id"], "change_day").select(
+        *changes.columns,
         F.col("open_count").alias("open_loans"),
         F.col("open_distinct_amount").alias("balance"),
         F.col("open_amount").alias("full_balance"),
@@ -76,20 +83,30 @@ def _closing_positions(src: Sources, period: Column) -> DataFrame:
 
 def _loan_spans(src: Sources) -> DataFrame:
     """When each pay-later loan was open. Only a CLOSED loan ends, on the day its last invoice was paid."""
+    paid = src["invoices"].where(F.isnotnull("fully_paid_date"))
+    last_paid = paid.groupBy("loan_id").agg(F.max("fully_paid_date").alias("last_paid"))
+    loans = src["loans"].join(held_accounts(src, "BNPL"), "account_id").join(last_paid, "loan_id", "left")
+    return _as_spans(loans, F.when(F.col("status") == "CLOSED", F.col("last_paid")))
+
+
+def _former_loan_spans(src: Sources) -> DataFrame:
     last_paid = (
-        src["invoices"]
-        .where(F.isnotnull("fully_paid_date"))
+        src["repayments"]
+        .where(F.col("payment_type") == "PAYMENT")
+        .groupBy("invoice_id")
+        .agg(F.max("created_date").alias("last_paid"))
+        .join(src["invoices"], "invoice_id")
         .groupBy("loan_id")
-        .agg(F.to_date(F.max("fully_paid_date")).alias("last_paid"))
+        .agg(F.max("last_paid").alias("last_paid"))
     )
-    return (
-        src["loans"]
-        .join(held_accounts(src, "BNPL"), "account_id")
-        .join(last_paid, "loan_id", "left")
-        .select(
-            "user_id",
-            F.col("principal_amt").alias("amount"),
-            F.to_date("created_date").alias("opened_on"),
-            F.when(F.col("status") == "CLOSED", F.col("last_paid")).alias("closed_on"),
-        )
+    loans = src["loans"].where(F.col("status") != "CANCELLED").join(held_accounts(src, "BNPL"), "account_id")
+    return _as_spans(loans.join(last_paid, "loan_id"), F.col("last_paid"))
+
+
+def _as_spans(loans: DataFrame, closed_at: Column) -> DataFrame:
+    return loans.select(
+        "user_id",
+        F.col("principal_amt").alias("amount"),
+        F.to_date("created_date").alias("opened_on"),
+        F.to_date(closed_at).alias("closed_on"),
     )

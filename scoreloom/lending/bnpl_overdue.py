@@ -105,7 +105,8 @@ def _instalments(src: Sources, due: Days | None = None) -> DataFrame:
     invoices = src["invoices"].where(is_instalment())
     if due:
         invoices = invoices.where(due.hold("due_date"))
-    return invoices.select("loan_id", "invoice_id", "invoice_type", "invoice_amt", F.to_date("due_date").alias("due_day"))
+    due_day = F.to_date("due_date").alias("due_day")
+    return invoices.select("loan_id", "invoice_id", "invoice_type", "invoice_amt", due_day)
 
 
 def _due_instalments(src: Sources, due: Days) -> DataFrame:

@@ -70,7 +70,8 @@ def leased_devices(src: Sources, groups: Mapping[str, str] = DEVICE_GROUPS) -> D
     def field(name: str) -> Column:
         return F.try_variant_get("device", f"$.{name}", "string")
 
-    group = first_match([(F.col("model_name").rlike(f"(?isu){pattern}"), name) for name, pattern in groups.items()], "other")
+    model = F.col("model_name")
+    group = first_match([(model.rlike(f"(?isu){pattern}"), name) for name, pattern in groups.items()], "other")
     return (
         src["loans"]
         .where(is_granted())

@@ -38,6 +38,11 @@ def bnpl_monthly_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return balances.bnpl_months(Sources.parquet(spark, data_dir))
 
 
+def bnpl_balance_rule_compare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the pay-later debt that the former rule, which overlooked loans without a repayment, left out."""
+    return balances.bnpl_months_by_both_rules(Sources.parquet(spark, data_dir))
+
+
 def lease_limit_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which lease amounts were taken within a day of each granted limit."""
     return leases.limit_matches(Sources.parquet(spark, data_dir))

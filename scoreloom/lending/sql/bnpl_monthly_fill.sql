@@ -4,7 +4,8 @@ WITH observed AS (
     FROM bnpl_open_balance
     QUALIFY change_day = max(change_day) OVER (PARTITION BY account_id, month_start)
 ), series AS (
-    SELECT account_id, user_id, unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH)) AS month_start
+    SELECT account_id, user_id,
+        unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH)) AS month_start
     FROM observed
     GROUP BY account_id, user_id
 )

@@ -6,7 +6,8 @@ WITH changes AS (
     QUALIFY row_number() OVER (PARTITION BY account_id, change_day ORDER BY created_date DESC, log_id DESC) = 1
 ), lent AS (
     SELECT user_id, loan_id, principal_amt, created_date::DATE AS opened,
-        (SELECT max(fully_paid_date)::DATE FROM invoices i WHERE i.loan_id = l.loan_id AND l.status = 'CLOSED') AS closed
+        (SELECT max(fully_paid_date)::DATE FROM invoices i
+            WHERE i.loan_id = l.loan_id AND l.status = 'CLOSED') AS closed
     FROM loans l JOIN user_accounts USING (account_id)
     WHERE product = 'BNPL'
 )

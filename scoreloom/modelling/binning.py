@@ -50,13 +50,15 @@ def fit_cuts(labelled: DataFrame) -> dict[str, list[float]]:
 
 def bin_counts(labelled: DataFrame, cuts: Mapping[str, Sequence[float]]) -> DataFrame:
     """The ends and the good and bad rows of each range, numbered from 1. Missing values are bin 0."""
-    own_cuts, value, bin_no = constant(dict(cuts), "map<string, array<double>>")[F.col("feature")], F.col("value"), F.col("bin_no")
+    value, bin_no = F.col("value"), F.col("bin_no")
+    own_cuts = constant(dict(cuts), "map<string, array<double>>")[F.col("feature")]
+    ends = [F.get(own_cuts, bin_no - 2).alias("lo"), F.get(own_cuts, bin_no - 1).alias("hi")]
     place = F.when(value.isNull(), 0).otherwise(F.size(F.filter(own_cuts, lambda cut: cut <= value)) + 1)
     return (
         _value_counts(labelled)
         .groupBy("feature", place.alias("bin_no"))
         .agg(*(F.sum(name).alias(name) for name in _COUNTS))
-        .select("feature", bin_no, F.get(own_cuts, bin_no - 2).alias("lo"), F.get(own_cuts, bin_no - 1).alias("hi"), *_COUNTS)
+        .select("feature", bin_no, *ends, *_COUNTS)
     )
 
 

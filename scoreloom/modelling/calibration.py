@@ -51,7 +51,8 @@ def fit_curves(counts: DataFrame) -> DataFrame:
         (F.sum(score * (good + bad)) / F.sum(good + bad)).alias("centre"),
         F.log(F.try_divide(F.sum(bad), F.sum(good))).alias("log_odds"),
     )
-    searches = {row.card_group: _Search(row.centre, np.array([row.log_odds, 0])) for row in starts.where("overlaps").collect()}
+    fittable = starts.where("overlaps").collect()
+    searches = {row.card_group: _Search(row.centre, np.array([row.log_odds, 0])) for row in fittable}
     for _ in range(MAX_PASSES):
         trials = {group: [search.centre, *search.trial] for group, search in searches.items() if not search.is_done}
         if not trials:

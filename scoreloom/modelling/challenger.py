@@ -1,17 +1,15 @@
 """One random forest over all users, as a yardstick for what the six additive cards leave unused."""
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.modelling.binning import common_levels
+from scoreloom.modelling.training import training_set
 from scoreloom.monitoring.cards import separation
-from scoreloom.scoring.inputs import LABEL, feature_fields, is_labelled, label_counts, numeric_features
-
-# The cards use these to choose a card; the forest takes them as inputs.
-ROUTING_INPUTS = ("mob", "model_od", "is_inactive_w_12m")
+from scoreloom.scoring.inputs import LABEL, ROUTING_INPUTS, feature_fields, is_labelled, label_counts, numeric_features
 
 # Inputs are clipped to this size. A missing one lies below all others, where a tree can split it off.
 INPUT_LIMIT = 1e30
@@ -25,23 +23,13 @@ def train_challenger(labelled: DataFrame) -> PipelineModel:
     The forest regresses the 0/1 label, so a prediction is an average of observed default rates. Without
     any labelled row there is nothing to learn, and every probability is one half.
     """
-    if labelled.isEmpty():
+    row_count = labelled.count()
+    if not row_count:
         return PipelineModel([SQLTransformer(statement="SELECT *, 0.5D AS default_probability FROM __THIS__")])
-    numbers = [*numeric_features(labelled), *ROUTING_INPUTS]
-    texts = (field.name for field in feature_fields(labelled) if field.name not in numbers)
-    levels = {name: found for name in texts if (found := common_levels(labelled, name))}
-    filled = ", ".join(
-        f"IF({name} IS NULL OR isnan({name}), {-2 * INPUT_LIMIT}, least(greatest({name}, {-INPUT_LIMIT}), {INPUT_LIMIT}))"
-        f" AS {name}_input"
-        for name in numbers
-    )
-    stages = [
-        SQLTransformer(statement=f"SELECT *, {filled} FROM __THIS__"),
-        *(StringIndexerModel.from_labels(found, name, f"{name}_input", "keep") for name, found in levels.items()),
-        VectorAssembler(inputCols=[f"{name}_input" for name in (*numbers, *levels)], outputCol="features"),
-        RandomForestRegressor(labelCol=LABEL, predictionCol="default_probability", **FOREST),
-    ]
-    return Pipeline(stages=stages).fit(labelled)
+    encoding = _encoding(labelled)
+    with training_set(encoding.transform(labelled), row_count) as rows:
+        forest = RandomForestRegressor(labelCol=LABEL, predictionCol="default_probability", **FOREST).fit(rows)
+    return PipelineModel([*encoding.stages, forest])
 
 
 def compare_with_cards(predicted: DataFrame) -> DataFrame:
@@ -56,3 +44,22 @@ def compare_with_cards(predicted: DataFrame) -> DataFrame:
         .agg(*label_counts())
     )
     return separation(counts, ["model"])
+
+
+def _encoding(labelled: DataFrame) -> PipelineModel:
+    """The stages that turn a feature row into the vector `features`. Rare and missing texts share one index."""
+    numbers = [*numeric_features(labelled), *ROUTING_INPUTS]
+    texts = (field.name for field in feature_fields(labelled) if field.name not in numbers)
+    levels = {name: found for name in texts if (found := common_levels(labelled, name))}
+
+    def finite(name: str) -> str:
+        clipped = f"least(greatest({name}, {-INPUT_LIMIT}), {INPUT_LIMIT})"
+        return f"IF({name} IS NULL OR isnan({name}), {-2 * INPUT_LIMIT}, {clipped}) AS {name}_input"
+
+    return PipelineModel(
+        [
+            SQLTransformer(statement=f"SELECT *, {', '.join(map(finite, numbers))} FROM __THIS__"),
+            *(StringIndexerModel.from_labels(found, name, f"{name}_input", "keep") for name, found in levels.items()),
+            VectorAssembler(inputCols=[f"{name}_input" for name in (*numbers, *levels)], outputCol="features"),
+        ]
+    )

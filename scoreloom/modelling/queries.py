@@ -10,9 +10,10 @@ from scoreloom.modelling.binning import bin_counts, fit_cuts
 from scoreloom.modelling.calibration import fit_curves, with_default_probability
 from scoreloom.modelling.challenger import compare_with_cards, train_challenger
 from scoreloom.modelling.refit import fit_scorecards
+from scoreloom.modelling.training import split_by_month
 from scoreloom.monitoring.cards import labels_by_score
 from scoreloom.scoring.cards import Scorecards
-from scoreloom.scoring.inputs import history_and_cards, is_labelled
+from scoreloom.scoring.inputs import LABEL, ROW_KEYS, history_and_cards, is_labelled
 from scoreloom.scoring.points import scored
 from scoreloom.sources.catalog import Sources
 from scoreloom.sources.store import TableStore
@@ -33,7 +34,7 @@ def scorecard_refit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, train_until: int = DEFAULT_LAST_TRAINING_MONTH
 ) -> DataFrame:
     """Fit and store new cards on the earlier months, and score the later months with the stored cards."""
-    training, later = _split(Sources.parquet(spark, data_dir)["feature_history"], train_until)
+    training, later = split_by_month(Sources.parquet(spark, data_dir)["feature_history"], train_until)
     store = TableStore(spark, output_dir)
     store.replace("refitted_scorecards", fit_scorecards(training))
     rescored = scored(later, Scorecards.load(store.read("refitted_scorecards")))
@@ -46,7 +47,8 @@ def score_calibration(spark: SparkSession, data_dir: str, output_dir: str | None
     store.replace("labels_by_score", labels_by_score(*history_and_cards(spark, data_dir)))
     counts = store.read("labels_by_score")
     store.replace("calibration_curves", fit_curves(counts))
-    observed = counts.select("card_group", "score", (F.col("good_count") + F.col("bad_count")).alias("row_count"), "bad_count")
+    row_count = F.col("good_count") + F.col("bad_count")
+    observed = counts.select("card_group", "score", row_count.alias("row_count"), "bad_count")
     return with_default_probability(observed, store.read("calibration_curves"))
 
 
@@ -58,20 +60,14 @@ def challenger_default_model(
     The held-out AUC of both is logged, and stored in `challenger_report` with the path of the model.
     """
     history, cards = history_and_cards(spark, data_dir)
-    training, later = _split(history, train_until)
+    training, later = split_by_month(history, train_until)
     store = TableStore(spark, output_dir)
     model, model_path = train_challenger(training), f"{store.root}/challenger_models/{uuid4().hex}"
     model.save(model_path)
     predicted = scored(model.transform(later).select(*later.columns, "default_probability"), cards)
-    store.replace("challenger_scores", predicted.select("user_id", "base_month", "score", "default_probability"))
-    report = compare_with_cards(store.read("challenger_scores").join(later, ["user_id", "base_month"]))
+    store.replace("challenger_scores", predicted.select(*ROW_KEYS, "score", "default_probability", LABEL))
+    report = compare_with_cards(store.read("challenger_scores"))
     store.replace("challenger_report", report.withColumn("model_path", F.lit(model_path)))
     for rival in store.read("challenger_report").collect():
         logger.info("held-out AUC of the %s: %s", rival.model, rival.auc)
-    return store.read("challenger_scores")
-
-
-def _split(history: DataFrame, train_until: int) -> tuple[DataFrame, DataFrame]:
-    """The labelled rows to learn from, and all rows of the later months."""
-    is_earlier = F.col("base_month") <= train_until
-    return history.where(is_earlier & is_labelled()), history.where(~is_earlier)
+    return store.read("challenger_scores").drop(LABEL)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions.literals import constant_rows
 from scoreloom.modelling.binning import common_levels, fit_cuts
+from scoreloom.modelling.training import training_set
 from scoreloom.scoring.cards import BASE_VARIABLE, Scorecards
 from scoreloom.scoring.inputs import CARD_GROUPS, LABEL, feature_fields, label_counts, numeric_features, prepare
 from scoreloom.scoring.points import outcome_rows, scored, with_bin
@@ -90,11 +91,9 @@ def _regress(
     weights = cards.per_outcome(lambda outcome: evidence.get((outcome.variable.name, outcome.bin_no), 0.0), "double")
     on_card = F.array(*((F.col("card_group") == group).cast("double") for group in CARD_GROUPS))
     inputs = F.concat(F.transform("outcomes", lambda number: weights[number]), on_card)
-    design = scored(labelled, cards).select(array_to_vector(inputs).alias("features"), LABEL).persist()
-    try:
-        model = GeneralizedLinearRegression(family="binomial", labelCol=LABEL, regParam=RIDGE).fit(design)
-    finally:
-        design.unpersist()
+    encoded = scored(labelled, cards).withColumn("features", array_to_vector(inputs))
+    with training_set(encoded, labelled.count()) as rows:
+        model = GeneralizedLinearRegression(family="binomial", labelCol=LABEL, regParam=RIDGE).fit(rows)
     fitted = model.coefficients.toArray()
     slopes, offsets = fitted[: len(features)], fitted[len(features) :]
     return dict(zip(features, slopes, strict=True)), dict(zip(CARD_GROUPS, model.intercept + offsets, strict=True))
@@ -110,8 +109,12 @@ def _card_rows(bins: _Bins, base: Callable[[str], float], points: Callable[[str,
         feature: [entry(held, points(feature, bin_no)) for bin_no, held in enumerate(listed, 1)]
         for feature, listed in bins.items()
     }
+
+    def card(group: str) -> dict[str, list[Row]]:
+        return {BASE_VARIABLE: [entry({"is_missing": False}, base(group))]} | shared
+
     return [
         Row(model_group=group, variable=variable, card_order=order, dimension=None, bins=entries, reasons=[])
         for group in CARD_GROUPS
-        for order, (variable, entries) in enumerate(({BASE_VARIABLE: [entry({"is_missing": False}, base(group))]} | shared).items())
+        for order, (variable, entries) in enumerate(card(group).items())
     ]

@@ -80,7 +80,8 @@ def weight_of_evidence(features: DataFrame, cards: Scorecards) -> DataFrame:
 
 def labels_by_score(features: DataFrame, cards: Scorecards) -> DataFrame:
     """The good and bad rows per card and distinct score."""
-    return scored_by_known_cards(features.where(is_labelled()), cards).groupBy("card_group", "score").agg(*label_counts())
+    scores = scored_by_known_cards(features.where(is_labelled()), cards)
+    return scores.groupBy("card_group", "score").agg(*label_counts())
 
 
 def backtest(features: DataFrame, cards: Scorecards) -> DataFrame:
@@ -105,8 +106,11 @@ def separation(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     def share_of(name: str, rows: Column) -> Column:
         return F.try_divide(rows, F.col(f"{name}_total"))
 
+    def share_so_far(name: str) -> Column:
+        return share_of(name, F.col(f"{name}_before") + F.col(name))
+
     outranked = share_of("good_count", good) * share_of("bad_count", F.col("bad_count_before") + bad / 2)
-    gap = share_of("bad_count", F.col("bad_count_before") + bad) - share_of("good_count", F.col("good_count_before") + good)
+    gap = share_so_far("bad_count") - share_so_far("good_count")
     return (
         with_running_totals(counts, keys, "score", ["good_count", "bad_count"])
         .groupBy(*keys)

@@ -26,7 +26,8 @@ def roll_rates(src: Sources, as_of: AsOf, months: int) -> DataFrame:
     overdue_days = (F.datediff(F.lit(end), F.min(F.when(paid.isNull() | (paid > end), due))) for end in ends)
     lines = (
         src["invoices"]
-        .where((F.col("invoice_type") == "MONTHLY") & (F.col("invoice_amt") > 0) & (F.col("due_date") < as_of.month_start()))
+        .where((F.col("invoice_type") == "MONTHLY") & (F.col("invoice_amt") > 0))
+        .where(F.col("due_date") < as_of.month_start())
         .groupBy("account_id")
         .agg(F.min(due).alias("first_due"), F.array(*overdue_days).alias("overdue_days"))
         .join(accounts(src, "CREDIT"), "account_id")
@@ -64,7 +65,10 @@ def vintage_curves(src: Sources, as_of: AsOf) -> DataFrame:
         .where(is_granted() & (F.col("created_date") < as_of.month_start()))
         .join(accounts(src, "BNPL"), "account_id")
         .join(defaults, "loan_id", "left")
-        .groupBy(year_month("created_date").alias("cohort_month"), calendar_months("created_date", "default_day").alias("default_mob"))
+        .groupBy(
+            year_month("created_date").alias("cohort_month"),
+            calendar_months("created_date", "default_day").alias("default_mob"),
+        )
         .agg(F.count("*").alias("loans"), total("principal_amt").alias("principal"))
     )
     age = month_index(F.lit(as_of.month(-1))) - month_index(F.col("cohort_month"))

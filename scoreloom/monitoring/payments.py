@@ -39,12 +39,14 @@ def payer_estimates(sketches: DataFrame) -> DataFrame:
 def amount_quantiles(wallet_txns: DataFrame, as_of: AsOf) -> DataFrame:
     """The estimated median, 90th and 99th percentile of purchases per funding type and month."""
     shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    quantiles = [F.col("amounts")[place].alias(name) for place, name in enumerate(shares)]
     return (
         funded_purchases(wallet_txns.where(F.col("amount") > 0), as_of)
-        .groupBy(F.coalesce("ptype", F.lit("Unknown")).alias("ptype"), year_month("transaction_date").alias("year_month"))
+        .fillna({"ptype": "Unknown"})
+        .groupBy("ptype", year_month("transaction_date").alias("year_month"))
         .agg(
             F.count("*").alias("payment_count"),
             F.percentile_approx("amount", list(shares.values()), QUANTILE_ACCURACY).alias("amounts"),
         )
-        .select("ptype", "year_month", "payment_count", *(F.col("amounts")[n].alias(name) for n, name in enumerate(shares)))
+        .select("ptype", "year_month", "payment_count", *quantiles)
     )

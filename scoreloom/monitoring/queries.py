@@ -22,6 +22,12 @@ def score_bin_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.bin_migration(scored(*history_and_cards(spark, data_dir)))
 
 
+def score_change_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the variable behind each change of a user's bin, for answering "why did my score move?"."""
+    history, cards = history_and_cards(spark, data_dir)
+    return scores.change_causes(scored(history, cards), cards)
+
+
 def score_bin_projection(spark: SparkSession, data_dir: str, months: int = 12) -> DataFrame:
     """Forecast the mix of score bins, supposing that users go on moving as they have."""
     return scores.bin_projection(scored(*history_and_cards(spark, data_dir)), months)

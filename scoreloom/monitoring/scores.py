@@ -1,7 +1,6 @@
 """How scores are spread over the bins, and how users move between them.
 
-Each report first reduces the scored rows to counts per month, bin or reason. Its windows and arrays then
-hold only those few counts.
+A window here holds either the months of one user, or the few counts that the scored rows were first reduced to.
 """
 
 from collections.abc import Callable
@@ -11,8 +10,9 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions.dates import month_index
 from scoreloom.functions.numbers import POINTS
-from scoreloom.scoring.inputs import label_counts
-from scoreloom.scoring.points import SCORE_BIN_STARTS, score_bin
+from scoreloom.scoring.cards import Scorecards
+from scoreloom.scoring.inputs import ROW_KEYS, label_counts
+from scoreloom.scoring.points import SCORE_BIN_STARTS, score_bin, with_bin
 from scoreloom.scoring.reasons import REASON_COLUMNS
 
 # An estimated quantile is off by at most one in this many ranks.
@@ -48,6 +48,39 @@ def bin_migration(scores: DataFrame) -> DataFrame:
     )
 
 
+def change_causes(scores: DataFrame, cards: Scorecards) -> DataFrame:
+    """Each change of bin since the calendar month before, with the variable that pushed hardest that way.
+
+    A variable that is on only one of the two months' cards has 0 points in the other. Ties go to the first
+    name. The variable is null if none pushed that way, which takes a change of card or of its adjustment.
+    """
+    moves = (
+        _with_month_before(scores, "card_group", "score", "outcomes")
+        .select(
+            *ROW_KEYS,
+            score_bin(F.col("before.score")).alias("from_bin"),
+            score_bin(F.col("score")).alias("to_bin"),
+            (F.col("score") - F.col("before.score")).cast(POINTS).alias("score_change"),
+            (F.col("card_group") != F.col("before.card_group")).alias("card_changed"),
+            F.size("outcomes").alias("present_outcomes"),
+            F.concat("outcomes", "before.outcomes").alias("outcomes"),
+        )
+        .where((F.col("from_bin") != F.col("to_bin")) & F.isnotnull("score_change"))
+    )
+    move = moves.drop("present_outcomes", "outcomes").columns
+    signed = F.when(F.col("place") < F.col("present_outcomes"), F.col("points")).otherwise(-F.col("points"))
+    change = F.col("points_change")
+    pushed = F.when(F.sign(change) == F.sign("score_change"), F.struct(-F.abs(change), "variable", change))
+    return (
+        with_bin(moves.select("*", F.posexplode_outer("outcomes").alias("place", "outcome")), cards)
+        .groupBy(*move, "variable")
+        .agg(F.sum(signed).cast(POINTS).alias("points_change"))
+        .groupBy(*move)
+        .agg(F.min(pushed).alias("cause"))
+        .select(*move, "cause.variable", "cause.points_change")
+    )
+
+
 def bin_projection(scores: DataFrame, months: int) -> DataFrame:
     """Expected users per bin in each month ahead of the latest, if they keep moving as they have so far.
 
@@ -125,19 +158,25 @@ def commonest_reasons(explained: DataFrame, places: int) -> DataFrame:
     )
 
 
-def _arrivals(scores: DataFrame) -> DataFrame:
-    """Users per month, bin, and the bin of the month before (null if they were not scored then)."""
+def _with_month_before(scores: DataFrame, *names: str) -> DataFrame:
+    """The keys and named columns, and in `before` those columns a calendar month earlier; null if unscored then."""
     history, index = Window.partitionBy("user_id").orderBy("base_month"), month_index(F.col("base_month"))
     follows_on = index - F.lag(index).over(history) == 1
+    before = F.when(follows_on, F.lag(F.struct(*names)).over(history))
+    return scores.select(*ROW_KEYS, *names, before.alias("before"))
+
+
+def _arrivals(scores: DataFrame) -> DataFrame:
+    """Users per month, bin, and the bin of the month before (null if they were not scored then)."""
+    score, earlier = F.col("score"), F.col("before.score")
     return (
-        scores.select("user_id", "base_month", "score")
-        .withColumns({"follows_on": follows_on, "earlier": F.lag("score").over(history)})
+        _with_month_before(scores, "score")
         .groupBy(
             "base_month",
-            F.when(F.col("follows_on"), score_bin(F.col("earlier"))).alias("from_bin"),
-            score_bin(F.col("score")).alias("to_bin"),
+            F.when(F.isnotnull("before"), score_bin(earlier)).alias("from_bin"),
+            score_bin(score).alias("to_bin"),
         )
-        .agg(F.count("*").alias("user_count"), _mean(F.col("score") - F.col("earlier")).alias("mean_change"))
+        .agg(F.count("*").alias("user_count"), _mean(score - earlier).alias("mean_change"))
     )
 
 

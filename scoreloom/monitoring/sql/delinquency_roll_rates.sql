@@ -4,7 +4,8 @@ WITH month_ends AS (
 ), standing AS (
     SELECT account_id, month_end,
         max(month_end - due_date::DATE)
-            FILTER (due_date::DATE < month_end AND (fully_paid_date IS NULL OR fully_paid_date::DATE > month_end)) AS late,
+            FILTER (due_date::DATE < month_end
+                AND (fully_paid_date IS NULL OR fully_paid_date::DATE > month_end)) AS late,
         CASE
             WHEN late IS NULL THEN 'current' WHEN late <= 15 THEN '1-15' WHEN late <= 30 THEN '16-30'
             WHEN late <= 60 THEN '31-60' WHEN late <= 90 THEN '61-90' WHEN late <= 180 THEN '91-180' ELSE '181+'

@@ -1,6 +1,8 @@
 -- uses: top_reasons, scoring_inputs
 SELECT base_month, card_group,
-    row_number() OVER (PARTITION BY base_month, card_group ORDER BY count(DISTINCT user_id) DESC, reason_code)::INT AS place,
+    row_number() OVER (
+        PARTITION BY base_month, card_group ORDER BY count(DISTINCT user_id) DESC, reason_code
+    )::INT AS place,
     reason_code, count(DISTINCT user_id) AS user_count, count(DISTINCT user_id) / everyone AS user_share
 FROM (
     SELECT user_id, base_month, card_group, count(*) OVER (PARTITION BY base_month, card_group) AS everyone,

@@ -1,6 +1,7 @@
 -- uses: final_scores, score_bin_migration
 WITH RECURSIVE observed AS (
-    SELECT from_bin, to_bin, user_count / sum(user_count) OVER (PARTITION BY from_bin) AS chance FROM score_bin_migration
+    SELECT from_bin, to_bin, user_count / sum(user_count) OVER (PARTITION BY from_bin) AS chance
+    FROM score_bin_migration
 ), chances AS (
     FROM observed
     UNION ALL

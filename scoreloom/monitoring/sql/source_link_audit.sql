@@ -24,9 +24,15 @@ WITH links(link, given, is_found) AS (
     FROM app_feed
     UNION ALL
     SELECT 'wallet_txns.merchant_id', merchant_id, merchant_id IN (SELECT merchant_id FROM merchants) FROM wallet_txns
+), audited AS (
+    SELECT unnest([
+        'user_accounts.user_id', 'wallet_txns.user_id', 'app_feed.user_id', 'account_log.account_id',
+        'loans.account_id', 'invoices.account_id', 'invoices.loan_id', 'repayments.invoice_id',
+        'loans.transaction_id', 'wallet_txns.original_id', 'app_feed.transaction_id', 'wallet_txns.merchant_id'
+    ]) AS link
 )
-SELECT link, count(*) AS row_count, count(*) - count(given) AS null_count,
+SELECT link, count(links.link) AS row_count, count(links.link) - count(given) AS null_count,
     count(given) FILTER (NOT is_found) AS orphan_count,
     count(DISTINCT given) FILTER (NOT is_found) AS orphan_keys
-FROM links
+FROM audited LEFT JOIN links USING (link)
 GROUP BY link

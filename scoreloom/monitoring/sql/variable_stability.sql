@@ -1,6 +1,8 @@
 -- uses: scorecard_points
 WITH counted AS (
-    SELECT card_group, variable, base_month, coalesce(bin_no, 0) AS cell, count(*) AS n FROM scorecard_points GROUP BY ALL
+    SELECT card_group, variable, base_month, coalesce(bin_no, 0) AS cell, count(*) AS n
+    FROM scorecard_points
+    GROUP BY ALL
 ), shares AS (
     SELECT *, (coalesce(n, 0) + 0.5) / (sum(n) OVER this_month + 0.5 * count(*) OVER this_month) AS part
     FROM (SELECT DISTINCT card_group, variable, base_month FROM counted)

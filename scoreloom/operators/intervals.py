@@ -81,7 +81,7 @@ def sum_distinct_within(
         switch(reach.isNotNull() & has_pause, reach, 1),
     )
     steps = _value_slots(events, time, keys, value, seconds).select(*keys, "slot", value, F.inline(switches))
-    asking = rows.withColumns({"slot": slot_of(F.col(start), seconds), "step": F.lit(0)})
+    asking = rows.dropna(subset=[*keys]).withColumns({"slot": slot_of(F.col(start), seconds), "step": F.lit(0)})
     step, amount = F.col("step"), F.col(value)
     so_far = Window.partitionBy(*keys, "slot").orderBy(F.col(start).asc_nulls_first(), step.desc())
     has_amount = F.sum(F.when(amount.isNotNull(), step)).over(so_far) > 0

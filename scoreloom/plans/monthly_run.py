@@ -113,10 +113,13 @@ class _Run:
         first = next((n for n, step in enumerate(STEPS) if not self._succeeded(step.name)), len(STEPS))
         while first < len(STEPS) and not all(map(self._is_intact, STEPS[first].needs)):
             first -= 1
-        return all(self._has_time() and self.logged(partial(self._take_step, step), step.name) for step in STEPS[first:])
+        return all(map(self._take_step, STEPS[first:]))
 
     def _take_step(self, step: Step) -> bool:
-        return all(self._do_tasks(step, tasks) for tasks in step.tasks(self.batch))
+        def do_groups() -> bool:
+            return all(self._do_tasks(step, tasks) for tasks in step.tasks(self.batch))
+
+        return self._has_time() and self.logged(do_groups, step.name)
 
     def _do_tasks(self, step: Step, tasks: Tasks) -> bool:
         to_do = [table for table in tasks if not (self._succeeded(step.name, table) and self._is_intact(table))]

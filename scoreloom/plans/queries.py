@@ -68,8 +68,8 @@ def score_result_build(
     """Score and explain the whole stored feature history, and publish the result as snapshot and history."""
     batch = Batch(Sources.parquet(spark, data_dir), TableStore(spark, output_dir), as_of, as_of.base_month)
     results = score_results(batch.src["feature_history"], Scorecards.load(batch.src["scorecards"]))
-    _work_off(spark, batch.publication(steps.SCORES, steps.SCORE_HISTORY, lambda: results))
-    return batch.store.read(steps.SCORE_HISTORY)
+    _work_off(spark, batch.publication(steps.SCORES, lambda: results))
+    return batch.store.read(steps.HISTORIES[steps.SCORES])
 
 
 def target_pool_backfill(

@@ -21,9 +21,17 @@ from scoreloom.scoring.results import score_results
 from scoreloom.sources.catalog import Sources
 from scoreloom.sources.files import work_folder
 from scoreloom.sources.store import TableStore
+from scoreloom.sources.warehouse import Warehouse
 
-POOL, USER_MAP, FEATURES, TAGGED, SCORES = "target_pool", "person_user_map", "feature_set", "tagged_features", "scores"
-FEATURE_HISTORY, SCORE_HISTORY = "feature_history", "score_history"
+# The tables that the steps hand on.
+POOL = "target_pool"
+USER_MAP = "person_user_map"
+FEATURES = "feature_set"
+TAGGED = "tagged_features"
+SCORES = "scores"
+
+# The tables that are published, each as a snapshot per run month and into this permanent history.
+HISTORIES = {TAGGED: "tagged_feature_history", SCORES: "score_history"}
 
 # The bases that `FeatureInputs` shares between blocks, each stored under its own name.
 SHARED_BASES = ("people", "credit_months", "bnpl_months")
@@ -45,11 +53,11 @@ class Batch:
         """A task that replaces a table."""
         return {name: lambda: self.store.replace(name, build(), self.run_id)}
 
-    def publication(self, snapshot: str, history: str, build: Callable[[], DataFrame]) -> Iterator[Tasks]:
-        """Tasks that write rows, without their person, to the month's snapshot and from there to a history."""
-        name = f"{snapshot}_{self.run_month}"
-        yield self.table(name, lambda: build().drop(PERSON))
-        yield {history: lambda: self.store.replace_partitions(history, self.store.read(name), "base_month", self.run_id)}
+    def publication(self, table: str, build: Callable[[], DataFrame]) -> Iterator[Tasks]:
+        """Tasks that write rows, without their person, to a table's snapshot and from there to its history."""
+        store, snapshot, history = self.store, snapshot_name(table, self.run_month), HISTORIES[table]
+        yield self.table(snapshot, lambda: build().drop(PERSON))
+        yield {history: lambda: store.replace_partitions(history, store.read(snapshot), "base_month", self.run_id)}
 
     def feature_inputs(self) -> FeatureInputs:
         """Feature inputs on top of the stored bases."""
@@ -71,6 +79,19 @@ class Step:
         return self.plan(batch)
 
 
+def snapshot_name(table: str, run_month: int) -> str:
+    """The name under which a run month's copy of a table is published."""
+    return f"{table}_{run_month}"
+
+
+def copy_to_warehouse(store: TableStore, run_month: int, warehouse: Warehouse) -> None:
+    """Repeat a run month's publication in a warehouse: replace its snapshots, and their months in the histories."""
+    snapshots = {table: store.read(snapshot_name(table, run_month)) for table in HISTORIES}
+    for table, rows in snapshots.items():
+        warehouse.replace(snapshot_name(table, run_month), rows)
+        warehouse.replace(HISTORIES[table], rows, by="base_month")
+
+
 def build_pool(src: Sources, store: TableStore, as_ofs: Sequence[AsOf], publish: Callable[[DataFrame], None]) -> None:
     """Work out the target pool of some as-of days and hand it to `publish`.
 
@@ -107,13 +128,13 @@ def _feature_tasks(batch: Batch) -> Iterator[Tasks]:
 def _tag_tasks(batch: Batch) -> Iterator[Tasks]:
     read = batch.store.read
     yield batch.table(TAGGED, lambda: with_inactive_tag(read(FEATURES), yearly_balances(batch.feature_inputs())))
-    yield from batch.publication("features", FEATURE_HISTORY, lambda: read(TAGGED))
+    yield from batch.publication(TAGGED, lambda: read(TAGGED))
 
 
 def _score_tasks(batch: Batch) -> Iterator[Tasks]:
     read = batch.store.read
     yield batch.table(SCORES, lambda: score_results(read(TAGGED), Scorecards.load(batch.src["scorecards"])))
-    yield from batch.publication(SCORES, SCORE_HISTORY, lambda: read(SCORES))
+    yield from batch.publication(SCORES, lambda: read(SCORES))
 
 
 STEPS = (

@@ -146,7 +146,8 @@ def lease_overdue(src: Sources, as_ofs: Sequence[AsOf]) -> DataFrame:
 def registered_users(src: Sources, as_ofs: Sequence[AsOf]) -> DataFrame:
     """All active registered users, who are scored as newcomers unless a product says more about them."""
     users = src["wallet_users"].where((F.col("customer_type") == "REGISTERED") & (F.col("current_state") == "ACTIVE"))
-    return on_each_day(users, as_ofs).select("user_id", _base_month(), F.lit(0).alias("mob"), F.lit(0).alias("model_od"))
+    as_newcomer = [F.lit(0).alias("mob"), F.lit(0).alias("model_od")]
+    return on_each_day(users, as_ofs).select("user_id", _base_month(), *as_newcomer)
 
 
 def _on_the_books(src: Sources, as_ofs: Sequence[AsOf]) -> DataFrame:

@@ -11,7 +11,8 @@ WITH leases AS (
     WHERE kind = 'SNAPSHOT'
 ), billed AS (
     SELECT ssn, base_month,
-        (max(CASE WHEN paid_day <= as_of THEN paid_day ELSE as_of END - due_day) FILTER (due_day <= as_of))::INT AS model_od
+        (max(CASE WHEN paid_day <= as_of THEN paid_day ELSE as_of END - due_day)
+            FILTER (due_day <= as_of))::INT AS model_od
     FROM lease_invoice_days JOIN loans USING (loan_id) JOIN leases USING (account_id)
     JOIN pool_calendar ON due_day BETWEEN as_of - INTERVAL 6 MONTH AND as_of + INTERVAL 12 MONTH
     WHERE invoice_type = 'SCHEDULED'

@@ -100,7 +100,8 @@ class Scorecards:
         """Read a table laid out like `scorecards`. One that is too large to be a set of cards is refused."""
         lists = {name: F.slice(name, 1, MAX_ENTRIES_PER_VARIABLE + 1) for name in ("bins", "reasons")}
         rows = table.withColumns(lists).take(MAX_VARIABLES + 1)
-        if len(rows) > MAX_VARIABLES or any(len(row[name]) > MAX_ENTRIES_PER_VARIABLE for row in rows for name in lists):
+        longest_list = max((len(row[name]) for row in rows for name in lists), default=0)
+        if len(rows) > MAX_VARIABLES or longest_list > MAX_ENTRIES_PER_VARIABLE:
             raise ValueError(
                 f"scorecards may have {MAX_VARIABLES} variables with {MAX_ENTRIES_PER_VARIABLE} bins and reasons each"
             )

@@ -10,12 +10,13 @@ from scoreloom.identity.persons import PERSON
 from scoreloom.scoring.cards import Scorecards
 from scoreloom.sources.catalog import Sources
 
+ROW_KEYS = ("user_id", "base_month")
+ROUTING_INPUTS = ("mob", "model_od", "is_inactive_w_12m")
+GROUP_COLUMNS = ("mob_group", "model_group", "card_group")
 LABEL = "went_bad"
 
-# The columns of a feature table that identify, route or label a row. All others are features.
-NON_FEATURES = frozenset(
-    {PERSON, "user_id", "base_month", "mob", "model_od", "is_inactive_w_12m", "mob_group", "model_group", "card_group", LABEL}
-)
+# The columns of a feature table that identify a row, choose its card or label it. All others are features.
+NON_FEATURES = frozenset({PERSON, *ROW_KEYS, *ROUTING_INPUTS, *GROUP_COLUMNS, LABEL})
 
 CARD_GROUPS = ("mob0", "mob1-6", "mob7-12", "mob12+", "od", "inactive")
 FALLBACK_CARD = "mob0"
@@ -48,7 +49,8 @@ def numeric_features(rows: DataFrame) -> list[str]:
 def feature_values(rows: DataFrame, *kept: str) -> DataFrame:
     """The numeric features in long form: the `kept` columns, `feature`, and `value` with NaN as null."""
     values = [F.col(name).cast("double") for name in numeric_features(rows)]
-    return rows.select(*kept, *values).unpivot([*kept], None, "feature", "value").withColumn("value", nan_as_null("value"))
+    stacked = rows.select(*kept, *values).unpivot([*kept], None, "feature", "value")
+    return stacked.withColumn("value", nan_as_null("value"))
 
 
 def is_labelled() -> Column:
@@ -77,7 +79,7 @@ def prepare(rows: DataFrame) -> DataFrame:
         ]
     )
     mob_group = first_match([(mob == 0, "0"), (mob <= 6, "1-6"), (mob <= 12, "7-12")], "12+")
-    numbers = {field.name: _prepared(field) for field in feature_fields(rows) if isinstance(field.dataType, NumericType)}
+    numbers = {name: _prepared(rows.schema[name]) for name in numeric_features(rows)}
     return (
         rows.withColumns({**numbers, "mob_group": mob_group})
         .withColumn("model_group", model_group)

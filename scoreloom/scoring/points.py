@@ -124,8 +124,8 @@ def _bin_test(field: StructField | None, entry: Row) -> str:
     value = "`" + field.name.replace("`", "``") + "`"
     tests = [f"{value} IS NULL"] if entry.is_missing else []
     if isinstance(field.dataType, NumericType):
-        ends = [f"{value} {sign} {_double(end)}" for sign, end in ((">=", entry.lo), ("<", entry.hi)) if end is not None]
-        tests.append(" AND ".join(ends))
+        ends = {">=": entry.lo, "<": entry.hi}
+        tests.append(" AND ".join(f"{value} {sign} {_double(end)}" for sign, end in ends.items() if end is not None))
     elif entry.level is not None:
         tests.append(f"{value} = CAST(X'{entry.level.encode().hex()}' AS string)")
     return " OR ".join(filter(None, tests))

@@ -2,48 +2,47 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoreloom.scoring.inputs import feature_fields, history_and_cards, prepare
+from scoreloom.scoring.inputs import GROUP_COLUMNS, ROW_KEYS, feature_fields, history_and_cards, prepare
 from scoreloom.scoring.points import outcome_rows, scored, with_bin
 from scoreloom.scoring.ranks import RANK_DIMENSIONS, with_ranks
 from scoreloom.scoring.reasons import REASON_COLUMNS, SIGNAL_COLUMNS, with_shown_reason, with_top_reasons
 from scoreloom.sources.catalog import Sources
 
-_KEYS = ("user_id", "base_month")
-
 
 def scoring_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the features as the cards see them, and which card scores each row."""
     rows = prepare(Sources.parquet(spark, data_dir)["feature_history"])
-    return rows.select(*_KEYS, "mob_group", "model_group", "card_group", *(field.name for field in feature_fields(rows)))
+    return rows.select(*ROW_KEYS, *GROUP_COLUMNS, *(field.name for field in feature_fields(rows)))
 
 
 def scorecard_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break each score down into the bin and points of every variable."""
     history, cards = history_and_cards(spark, data_dir)
-    return with_bin(outcome_rows(history, cards), cards).select(*_KEYS, "variable", "card_group", "bin_no", "points")
+    binned = with_bin(outcome_rows(history, cards), cards)
+    return binned.select(*ROW_KEYS, "variable", "card_group", "bin_no", "points")
 
 
 def final_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each row its score, before and after the adjustment for its group, and its bin from 10 to 1."""
     history, cards = history_and_cards(spark, data_dir)
-    return scored(history, cards).select(*_KEYS, "model_group", "card_group", "raw_score", "score", "score_bin")
+    return scored(history, cards).select(*ROW_KEYS, "model_group", "card_group", "raw_score", "score", "score_bin")
 
 
 def reason_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every reason that a customer could be shown for a score, with how much it weighs."""
     history, cards = history_and_cards(spark, data_dir)
     return with_bin(with_shown_reason(outcome_rows(history, cards), cards), cards).select(
-        *_KEYS, "variable", "points", "library_points", "reason_code", "signal", "is_positive", "severity"
+        *ROW_KEYS, "variable", "points", "library_points", "reason_code", "signal", "is_positive", "severity"
     )
 
 
 def top_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the up to five reasons, free of contradictions, that a customer is shown with their score."""
     history, cards = history_and_cards(spark, data_dir)
-    return with_top_reasons(scored(history, cards), cards).select(*_KEYS, *REASON_COLUMNS, *SIGNAL_COLUMNS)
+    return with_top_reasons(scored(history, cards), cards).select(*ROW_KEYS, *REASON_COLUMNS, *SIGNAL_COLUMNS)
 
 
 def dimension_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate each row for identity, credit history, capacity and behaviour, as shown next to the score."""
     history, cards = history_and_cards(spark, data_dir)
-    return with_ranks(scored(history, cards), cards).select(*_KEYS, *RANK_DIMENSIONS)
+    return with_ranks(scored(history, cards), cards).select(*ROW_KEYS, *RANK_DIMENSIONS)

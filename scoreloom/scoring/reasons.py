@@ -109,8 +109,11 @@ def _statements(cards: Scorecards, wording: Wording) -> tuple[Column, Column]:
     stated = {tuple(outcome.reason.code.split()) for outcome in cards.outcomes if outcome.reason}
     numbers = {words: number for number, words in enumerate(sorted(stated))}
 
+    def affirmed(reason: Reason) -> int:
+        return numbers[tuple(reason.code.split())]
+
     def denied(reason: Reason) -> int | None:
         words = reason.code.split()
         return numbers.get((*words[:-1], opposite.get(words[-1]))) if len(words) > 1 else None
 
-    return _per_reason(cards, lambda reason: numbers[tuple(reason.code.split())], "int"), _per_reason(cards, denied, "int")
+    return _per_reason(cards, affirmed, "int"), _per_reason(cards, denied, "int")

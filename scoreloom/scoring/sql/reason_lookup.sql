@@ -4,7 +4,10 @@ WITH entries AS (
         regexp_full_match(lower(entry.customer_facing), '\s*(true|1|yes)\s*') AS is_shown,
         min(place) OVER (PARTITION BY model_group, variable, entry.points) AS first_place,
         max(entry.points) OVER (PARTITION BY model_group, variable) AS best
-    FROM (SELECT model_group, variable, unnest(reasons) AS entry, generate_subscripts(reasons, 1) AS place FROM scorecards)
+    FROM (
+        SELECT model_group, variable, unnest(reasons) AS entry, generate_subscripts(reasons, 1) AS place
+        FROM scorecards
+    )
     WHERE entry.points IS NOT NULL
 ), chosen AS (
     SELECT * FROM scorecard_points JOIN entries USING (card_group, variable)

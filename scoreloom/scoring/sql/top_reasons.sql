@@ -23,7 +23,8 @@ WITH candidates AS (
     GROUP BY ALL
 ), slotted AS (
     SELECT user_id, base_month,
-        CASE WHEN pro IS NULL AND con IS NULL THEN ['Overall credit and usage pattern', 'negative'] ELSE pro[1] END AS s1,
+        CASE WHEN pro IS NULL AND con IS NULL THEN ['Overall credit and usage pattern', 'negative']
+            ELSE pro[1] END AS s1,
         pro[2] AS s2, con[1] AS s3, con[2] AS s4,
         CASE
             WHEN card_group IN ('mob0', 'inactive') THEN ['No active loan', 'negative']

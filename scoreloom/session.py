@@ -1,7 +1,9 @@
 """Starting a Spark session, and keeping it busy with several jobs at once."""
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Event, RLock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -22,9 +24,13 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs more than building the column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Checkpoints of iterative jobs go once nothing refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
+_SETTINGS_LOCK = RLock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the one given to spark-submit applies."""
@@ -32,15 +38,42 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block. Threads take turns, so each restores what it found."""
+    with _SETTINGS_LOCK:
+        earlier = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+
+
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], None]], workers: int = DEFAULT_WORKERS) -> None:
     """Run independent Spark actions several at a time, so that one job's last tasks do not idle the cluster.
 
     After a failure no further action starts. Those under way finish, and then the failure is raised.
     """
+    stopping = Event()
+
+    def run(action: Callable[[], None]) -> None:
+        try:
+            if not stopping.is_set():
+                action()
+        except BaseException:
+            stopping.set()
+            raise
+
     with ThreadPoolExecutor(workers) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        wait(futures, return_when=FIRST_EXCEPTION)
-        pool.shutdown(cancel_futures=True)
-    for future in futures:
-        if not future.cancelled():
-            future.result()
+        try:
+            futures = [pool.submit(inheritable_thread_target(spark)(run), action) for action in actions]
+            for future in futures:
+                future.result()
+        finally:
+            stopping.set()

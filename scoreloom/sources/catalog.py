@@ -6,19 +6,25 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from scoreloom.sources.schemas import SCHEMAS
+from scoreloom.sources.schemas import SCHEMAS, conformed
 
 
 class MissingTableError(LookupError):
     """A job needs a table that is not there."""
 
 
+def table_path(folder: str, name: str) -> str:
+    """Where a data folder keeps a source table, which may be one file or a folder of files."""
+    return f"{folder}/{name}.parquet"
+
+
 class Sources:
     """The source tables, opened on first use: `src["loans"]`.
 
-    `open_table` maps a name to a DataFrame, so tables may come from anywhere. `Sources(spark.table)` reads
-    them from the session's catalog.
+    `open_table` maps a name to a DataFrame, so tables may come from anywhere, and may be views that bring
+    other column names or codes into the declared layout.
     """
 
     def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
@@ -27,10 +33,10 @@ class Sources:
 
     @classmethod
     def parquet(cls, spark: SparkSession, folder: str) -> Sources:
-        """Tables kept as `<folder>/<name>.parquet`, each a file or a folder, read by declared schema."""
+        """Tables kept as `<folder>/<name>.parquet`, read by their declared schemas."""
 
         def open_table(name: str) -> DataFrame:
-            path = f"{folder}/{name}.parquet"
+            path = table_path(folder, name)
             try:
                 return spark.read.schema(SCHEMAS[name]).parquet(path)
             except AnalysisException as error:
@@ -40,6 +46,21 @@ class Sources:
 
         return cls(open_table)
 
+    @classmethod
+    def catalog(cls, spark: SparkSession, database: str) -> Sources:
+        """Tables or views `<database>.<name>` of the session's catalog, cast to their declared schemas."""
+
+        def open_table(name: str) -> DataFrame:
+            if not spark.catalog.tableExists(f"{database}.{name}"):
+                raise MissingTableError(f"source table '{name}' is missing from the database {database}")
+            return conformed(spark.table(f"{database}.{name}"), StructType.fromDDL(SCHEMAS[name]))
+
+        return cls(open_table)
+
+    def replacing(self, **tables: DataFrame) -> Sources:
+        """These sources with some tables exchanged, such as the live cards for proposed ones."""
+        return Sources(lambda name: tables[name] if name in tables else self[name])
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             self._opened[name] = self._open_table(name)

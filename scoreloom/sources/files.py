@@ -6,6 +6,7 @@ import json
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from copy import copy
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,21 +22,28 @@ class SharedPath:
     """A path on any file system that Spark can write to, reached with Spark's own credentials."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
         self._text = str(path).rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
+        self._parse = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._parse(self._text)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
         return self._text
 
     def __truediv__(self, name: str) -> SharedPath:
-        return SharedPath(self._spark, f"{self._text}/{name}")
+        child = copy(self)
+        child._text = f"{self._text}/{name}"
+        child._path = self._parse(child._text)
+        return child
 
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        """Whether there is a file here, and not a folder or nothing."""
+        return self.exists() and self._files.getFileStatus(self._path).isFile()
+
     def names(self) -> list[str]:
         """The sorted names in this folder, without hidden ones; empty if there is no folder."""
         found = self._files.listStatus(self._path) if self.exists() else []
@@ -58,9 +66,7 @@ class SharedPath:
             stream.close()
 
     def move_to(self, target: SharedPath) -> None:
-        """Rename this file, without ever replacing another."""
-        if not self._files.exists(target._path.getParent()):
-            self._files.mkdirs(target._path.getParent())
+        """Rename this file or folder, without ever replacing another."""
         if target.exists() or not self._files.rename(self._path, target._path):
             raise ConcurrentWriteError(f"could not publish {target}: it was written by someone else")
 

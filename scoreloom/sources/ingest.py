@@ -46,7 +46,8 @@ _IDS = ("record_id", "user_id", "merchant_id", "transaction_id")
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """JSON-lines files of feed records. A line that is no record is kept whole in `unreadable_line`."""
-    return spark.read.json(path, f"{SCHEMAS['app_feed']}, unreadable_line string", columnNameOfCorruptRecord="unreadable_line")
+    schema = f"{SCHEMAS['app_feed']}, unreadable_line string"
+    return spark.read.json(path, schema, columnNameOfCorruptRecord="unreadable_line")
 
 
 def ingest(exported: DataFrame, store: TableStore) -> None:
@@ -115,5 +116,8 @@ def _repeated(rows: DataFrame, times: Column, chunk: int = 100_000) -> DataFrame
 
 
 def _typed(staged: DataFrame, feed: str) -> DataFrame:
-    fields = (FIELD_READERS.get(name, lambda text: text)(F.col("fields")[name]).alias(name) for name in FEED_FIELDS[feed])
-    return staged.where(F.col("bound_for") == feed).select(*_IDS, "time", *fields)
+    def field(name: str) -> Column:
+        text = F.col("fields")[name]
+        return (FIELD_READERS[name](text) if name in FIELD_READERS else text).alias(name)
+
+    return staged.where(F.col("bound_for") == feed).select(*_IDS, "time", *map(field, FEED_FIELDS[feed]))

@@ -1,5 +1,9 @@
 """The declared schema of every source table. Timestamps are wall-clock times without a zone."""
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
 SCHEMAS = {
     "wallet_users": """
         user_id bigint, ssn string, customer_type string, current_state string, created_on timestamp_ntz,
@@ -52,3 +56,8 @@ SCHEMAS = {
         reasons array<struct<points: decimal(12,4), customer_facing: string, reason_code: string, signal: string>>
     """,
 }
+
+
+def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Just the columns of a schema, in its order, spelling and types."""
+    return rows.select(*(F.col(field.name).cast(field.dataType).alias(field.name) for field in schema))

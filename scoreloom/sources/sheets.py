@@ -36,7 +36,13 @@ def read_sheet(spark: SparkSession, folder: str, sheet: str) -> DataFrame:
     """The lines of the sheet 'bins' or 'reasons'. A wrong header or a mistyped cell is an error."""
     columns = _CARD_COLUMNS | {"place": "int"} | _SHEET_COLUMNS[sheet]
     schema = ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
-    return spark.read.options(**_CSV).csv(f"{folder}/{sheet}", schema, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    reader = spark.read.options(**_CSV, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    return reader.csv(f"{folder}/{sheet}", schema)
+
+
+def read_cards(spark: SparkSession, folder: str) -> DataFrame:
+    """Both sheets of a folder as a table laid out like `scorecards`."""
+    return cards_from_sheets(read_sheet(spark, folder, "bins"), read_sheet(spark, folder, "reasons"))
 
 
 def cards_from_sheets(bins: DataFrame, reasons: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ SELECT column_name,
     min(number) AS min_value, max(number) AS max_value, count(number) AS value_count
 FROM (
     SELECT column_name, if(isnan(given), NULL, given) AS number
-    FROM feature_history UNPIVOT INCLUDE NULLS (given FOR column_name IN (COLUMNS(* EXCLUDE last_kyctype_true)))
+    -- The added row of nulls makes every column appear even if the table is empty.
+    FROM (FROM feature_history UNION ALL BY NAME SELECT NULL AS user_id)
+    UNPIVOT INCLUDE NULLS (given FOR column_name IN (COLUMNS(* EXCLUDE last_kyctype_true)))
 )
 GROUP BY column_name

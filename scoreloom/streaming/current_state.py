@@ -41,7 +41,11 @@ def keep_account_states(account_log: DataFrame, target: StreamTarget) -> Streami
     states = (
         dated_changes(account_log)
         .groupBy("account_id")
-        .agg(F.max("created_date").alias("last_change"), F.count("*").alias("change_count"), *map(last_known, STATE_COLUMNS))
+        .agg(
+            F.max("created_date").alias("last_change"),
+            F.count("*").alias("change_count"),
+            *map(last_known, STATE_COLUMNS),
+        )
     )
     return target.upsert(states, ["account_id"])
 
@@ -53,11 +57,16 @@ def keep_settlements(repayments: DataFrame, target: StreamTarget, invoices: Data
         repayments.where((F.col("payment_type") == "PAYMENT") & (F.col("principal_paid_amt") > 0))
         .dropDuplicates()
         .groupBy("invoice_id")
-        .agg(F.count("*").alias("payment_count"), total("principal_paid_amt").alias("paid_amt"), F.max(day).alias("last_paid_day"))
+        .agg(
+            F.count("*").alias("payment_count"),
+            total("principal_paid_amt").alias("paid_amt"),
+            F.max(day).alias("last_paid_day"),
+        )
+        .join(invoices, "invoice_id")
     )
     left = F.col("invoice_amt") - F.col("paid_amt")
     open_amt = F.when(left < 0, 0).otherwise(left).cast(MONEY_TOTAL).alias("open_amt")
-    settled = paid.join(invoices, "invoice_id").select("invoice_id", "payment_count", "paid_amt", open_amt, "last_paid_day")
+    settled = paid.select("invoice_id", "payment_count", "paid_amt", open_amt, "last_paid_day")
     return target.upsert(settled, ["invoice_id"])
 
 

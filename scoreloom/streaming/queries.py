@@ -1,79 +1,70 @@
-"""Named queries that replay a whole source table through a streaming job and return what it stored."""
+"""Named queries that stream a whole source table through a job and return what it stored.
+
+Called again with the same `output_dir`, each carries on from its saved progress.
+"""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from scoreloom.as_of import DEFAULT_AS_OF, AsOf
-from scoreloom.functions.dates import SECONDS_PER_DAY, seconds_between
-from scoreloom.functions.numbers import or_zero, total
-from scoreloom.scoring.inputs import history_and_cards
+from scoreloom.scoring.cards import Scorecards
 from scoreloom.sources.catalog import Sources
 from scoreloom.sources.store import TableStore
 from scoreloom.streaming import current_state, transactions
-from scoreloom.streaming.replay import StreamJob, replay
+from scoreloom.streaming.replay import Replay, StreamJob
+from scoreloom.streaming.target import StreamTarget
 
 
 def stream_txn_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land all wallet transactions exactly once across a restart, and report per day what was landed."""
-    txns, store = Sources.parquet(spark, data_dir)["wallet_txns"], TableStore(spark, output_dir)
-    target = replay(txns, transactions.land_transactions, store, "transactions", starts=2)
-    is_late = seconds_between(F.col("transaction_date"), F.col("loaded_at")) > SECONDS_PER_DAY
-    return (
-        spark.read.schema(txns.schema)
-        .parquet(target.appended_path)
-        .groupBy(F.to_date("transaction_date").alias("txn_day"))
-        .agg(
-            F.count("*").alias("txn_count"),
-            F.count_distinct("user_id").alias("user_count"),
-            or_zero(total("amount")).alias("amount_sum"),
-            F.count_if(is_late).alias("late_count"),
-        )
-    )
+    target = StreamTarget(TableStore(spark, output_dir), "transactions")
+    replay = Replay.of(data_dir, "wallet_txns", target)
+    replay.run_one_batch(transactions.land_transactions)
+    replay.run(transactions.land_transactions)
+    return transactions.daily_totals(spark.read.schema(replay.stream.schema).parquet(target.appended_path))
 
 
 def stream_funding_match(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pair purchases with the deposits and credit payouts behind them, as soon as both have arrived."""
-    txns, store = Sources.parquet(spark, data_dir)["wallet_txns"], TableStore(spark, output_dir)
-    return spark.read.parquet(replay(txns, transactions.pair_fundings, store, "funding_pairs").appended_path)
+    target = StreamTarget(TableStore(spark, output_dir), "funding_pairs")
+    Replay.of(data_dir, "wallet_txns", target).run(transactions.pair_fundings)
+    return spark.read.parquet(target.appended_path)
 
 
 def stream_net_payments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: AsOf = DEFAULT_AS_OF
 ) -> DataFrame:
     """Keep merchants' monthly takings right while refunds and disputes keep changing past payments."""
-    src = Sources.parquet(spark, data_dir)
-    job = partial(transactions.keep_net_takings, merchants=src["merchants"], as_of=as_of)
-    return _kept_by(job, src["wallet_txns"], "net_takings", output_dir)
+    job = partial(transactions.keep_net_takings, merchants=Sources.parquet(spark, data_dir)["merchants"], as_of=as_of)
+    return _kept_by(job, data_dir, "wallet_txns", TableStore(spark, output_dir), "net_takings")
 
 
 def stream_usage_time_of_day(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep count of when in the day each user opens mini-programs, month by month."""
-    app_feed = Sources.parquet(spark, data_dir)["app_feed"]
-    return _kept_by(current_state.keep_usage_counts, app_feed, "usage_counts", output_dir)
+    job = current_state.keep_usage_counts
+    return _kept_by(job, data_dir, "app_feed", TableStore(spark, output_dir), "usage_counts")
 
 
 def stream_account_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the last known status, limit and balance of each account while its changes arrive out of order."""
-    account_log = Sources.parquet(spark, data_dir)["account_log"]
-    return _kept_by(current_state.keep_account_states, account_log, "last_known_states", output_dir)
+    job = current_state.keep_account_states
+    return _kept_by(job, data_dir, "account_log", TableStore(spark, output_dir), "last_known_states")
 
 
 def stream_invoice_settlement(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the paid and the open amount of each invoice current as repayments come in."""
-    src = Sources.parquet(spark, data_dir)
-    job = partial(current_state.keep_settlements, invoices=src["invoices"])
-    return _kept_by(job, src["repayments"], "settlements", output_dir)
+    job = partial(current_state.keep_settlements, invoices=Sources.parquet(spark, data_dir)["invoices"])
+    return _kept_by(job, data_dir, "repayments", TableStore(spark, output_dir), "settlements")
 
 
 def stream_latest_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score feature rows on arrival, and keep each user's newest score and reasons ready for the app."""
-    history, cards = history_and_cards(spark, data_dir)
-    return _kept_by(partial(current_state.keep_latest_scores, cards=cards), history, "latest_scores", output_dir)
+    cards = Scorecards.load(Sources.parquet(spark, data_dir)["scorecards"])
+    job = partial(current_state.keep_latest_scores, cards=cards)
+    return _kept_by(job, data_dir, "feature_history", TableStore(spark, output_dir), "latest_scores")
 
 
-def _kept_by(job: StreamJob, archive: DataFrame, table: str, output_dir: str | None) -> DataFrame:
-    store = TableStore(archive.sparkSession, output_dir)
-    replay(archive, job, store, table)
+def _kept_by(job: StreamJob, data_dir: str, source: str, store: TableStore, table: str) -> DataFrame:
+    Replay.of(data_dir, source, StreamTarget(store, table)).run(job)
     return store.read(table)

@@ -1,44 +1,84 @@
-"""Replay an archived table as a stream, which is how a job builds its state before it goes live."""
+"""Feed a Parquet table to a streaming job, from wherever that job last stopped."""
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass, replace
+from typing import Self
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from scoreloom.sources.files import work_folder
-from scoreloom.sources.store import TableStore
+from scoreloom.sources.catalog import Sources, table_path
+from scoreloom.sources.files import SharedPath
 from scoreloom.streaming.target import StreamTarget
 
 StreamJob = Callable[[DataFrame, StreamTarget], StreamingQuery]
 
-# A batch takes at most this many files per core, however large the archive is.
+# A table is worked off in at least this many batches, each of at most so many files per core.
+MIN_BATCHES = 3
 FILES_PER_CORE = 2
 
-# Every state partition is committed in every batch, so a small archive gets only a few.
+# A single file cannot grow, so its rows bound the state. Small state needs few partitions and no disk.
 MIN_ROWS_PER_STATE_PARTITION = 50_000
+MAX_ROWS_FOR_STATE_IN_MEMORY = 500_000
 
+# Spark otherwise skips files that are a week older than the newest one it has seen.
+_ANY_AGE = "100000d"
 
-def replay(archive: DataFrame, job: StreamJob, store: TableStore, table: str, batches: int = 3, starts: int = 1) -> StreamTarget:
-    """Feed all rows of an archive to a job in at least `batches` batches, and wait until it has stored them.
-
-    The rows are delivered as files in `starts` instalments. The job stops after each, and the next start
-    carries on from its saved progress. The table must not have been fed by a stream before.
-    """
-    spark, rows = archive.sparkSession, archive.count()
-    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + rows // MIN_ROWS_PER_STATE_PARTITION)
-    target = StreamTarget(store, table, state_partitions=partitions)
-    if (store.root / f"{table}/progress").exists():
-        raise ValueError(f"table '{table}' in {store.root} was already fed by a stream; a replay would repeat its rows")
-    with work_folder(spark, "replay") as folder:
-        waiting, inbox = folder / "waiting", folder / "inbox"
-        archive.write.option("maxRecordsPerFile", math.ceil(rows / batches)).parquet(str(waiting))
-        files = waiting.names()
-        per_batch = max(1, min(len(files) // batches, FILES_PER_CORE * spark.sparkContext.defaultParallelism))
-        per_start = math.ceil(len(files) / starts)
-        for first in range(0, len(files), per_start):
-            for name in files[first : first + per_start]:
-                (waiting / name).move_to(inbox / name)
-            stream = spark.readStream.schema(archive.schema).option("maxFilesPerTrigger", per_batch).parquet(str(inbox))
-            job(stream, target).awaitTermination()
-    return target
+# The first batch starts at once and the second is never due, which leaves a clean moment to stop.
+_FIRST_BATCH_ONLY = {"processingTime": "100000 days"}
+
+
+@dataclass(frozen=True)
+class Replay:
+    """A source table opened as a stream, with the target that keeps a job's results and progress."""
+
+    stream: DataFrame
+    target: StreamTarget
+
+    @classmethod
+    def of(cls, data_dir: str, source: str, target: StreamTarget) -> Self:
+        """Open a source table.
+
+        A folder is read where it lies, and files added later reach the next run. A single file would be a
+        single batch, so it is cut into pieces once, which are kept with the target.
+        """
+        spark = target.store.spark
+        table, path = Sources.parquet(spark, data_dir)[source], SharedPath(spark, table_path(data_dir, source))
+        if path.is_file():
+            rows = table.count()
+            path, target = _pieces(table, rows, target.folder), _sized_for(rows, target)
+        files = len(spark.read.schema(table.schema).parquet(str(path)).inputFiles())
+        per_batch = max(1, min(files // MIN_BATCHES, FILES_PER_CORE * spark.sparkContext.defaultParallelism))
+        reader = spark.readStream.schema(table.schema).options(maxFilesPerTrigger=per_batch, maxFileAge=_ANY_AGE)
+        return cls(reader.parquet(str(path)), target)
+
+    def run(self, job: StreamJob) -> None:
+        """Let a job work off everything that it has not seen yet."""
+        job(self.stream, self.target).awaitTermination()
+
+    def run_one_batch(self, job: StreamJob) -> None:
+        """Let a job store its next batch, if there is one, and stop it."""
+        query = job(self.stream, replace(self.target, trigger=_FIRST_BATCH_ONLY))
+        try:
+            while query.status["message"] != "Waiting for next trigger" and not query.awaitTermination(0.05):
+                continue
+        finally:
+            query.stop()
+
+
+def _pieces(table: DataFrame, rows: int, folder: SharedPath) -> SharedPath:
+    """The table as several files. They appear all at once, so a restart never finds only some of them."""
+    pieces = folder / "pieces"
+    if not pieces.exists():
+        draft = folder / f"draft-{uuid4().hex}"
+        table.write.option("maxRecordsPerFile", math.ceil(rows / MIN_BATCHES)).parquet(str(draft))
+        draft.move_to(pieces)
+    return pieces
+
+
+def _sized_for(rows: int, target: StreamTarget) -> StreamTarget:
+    most = int(target.store.spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(most, 1 + rows // MIN_ROWS_PER_STATE_PARTITION)
+    return replace(target, state_partitions=partitions, state_on_disk=rows > MAX_ROWS_FOR_STATE_IN_MEMORY)

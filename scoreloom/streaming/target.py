@@ -6,10 +6,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from scoreloom.session import temporary_settings
+from scoreloom.sources.files import SharedPath
 from scoreloom.sources.store import TableStore
 
 # No row is ever too late for these jobs, so their state grows with the keys and has to live on disk.
-STATE_SETTINGS = {
+DISK_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -23,23 +25,31 @@ class StreamTarget:
     """A table in a store that one stream feeds. The stream's progress and state are kept next to it.
 
     By default a stream works off what has arrived and ends; pass `{"processingTime": "1 minute"}` as
-    `trigger` to keep it running. `state_partitions` is fixed by the first start, and defaults to the
-    session's number of shuffle partitions.
+    `trigger` to keep it running. The first start fixes the layout of the state: `state_partitions`, which
+    defaults to the session's number of shuffle partitions, and `state_on_disk`, without which the session's
+    own state store applies.
     """
 
     store: TableStore
     table: str
     trigger: Mapping[str, object] = field(default_factory=lambda: {"availableNow": True})
     state_partitions: int | None = None
+    state_on_disk: bool = True
+
+    @property
+    def folder(self) -> SharedPath:
+        """The folder that holds everything belonging to this stream."""
+        return self.store.root / self.table
 
     @property
     def appended_path(self) -> str:
         """The Parquet folder that `append` writes to."""
-        return f"{self.store.root}/{self.table}/appended"
+        return f"{self.folder}/appended"
 
     def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> StreamingQuery:
         """Add rows through Spark's file sink, whose log makes each batch visible exactly once."""
-        return self._start(rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", self.appended_path))
+        writer = rows.writeStream.format("parquet").partitionBy(*partition_by)
+        return self._start(writer.option("path", self.appended_path))
 
     def upsert(self, changed: DataFrame, keys: Sequence[str]) -> StreamingQuery:
         """Store the changed rows of an aggregate. They are absolute values, so a repeated batch is harmless."""
@@ -50,20 +60,9 @@ class StreamTarget:
         return self._start(changed.writeStream.outputMode("update").foreachBatch(apply))
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        """Start with the state settings in force. A stream copies them, so the session gets its own back."""
-        conf = self.store.spark.conf
-        settings = {key: value for key, value in STATE_SETTINGS.items() if conf.get(key, None) is None}
+        """A stream copies the session's settings as it starts, so they need to be in force only until then."""
+        settings = dict(DISK_STATE_SETTINGS) if self.state_on_disk else {}
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
-        earlier = {key: conf.get(key, None) for key in settings}
-        try:
-            for key, value in settings.items():
-                conf.set(key, value)
-            progress = f"{self.store.root}/{self.table}/progress"
-            return writer.option("checkpointLocation", progress).trigger(**self.trigger).start()
-        finally:
-            for key, value in earlier.items():
-                if value is None:
-                    conf.unset(key)
-                else:
-                    conf.set(key, value)
+        with temporary_settings(self.store.spark, settings):
+            return writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**self.trigger).start()

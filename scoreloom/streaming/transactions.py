@@ -1,12 +1,14 @@
 """Streams of wallet transactions: landing them, pairing them with their funding, and netting them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scoreloom.as_of import AsOf
-from scoreloom.functions.dates import seconds_between, year_month
-from scoreloom.functions.numbers import total
+from scoreloom.functions.dates import SECONDS_PER_DAY, seconds_between, year_month
+from scoreloom.functions.numbers import or_zero, total
 from scoreloom.operators.intervals import slot_of
 from scoreloom.operators.joins import union_all
 from scoreloom.sources.store import TableStore
@@ -21,6 +23,17 @@ def land_transactions(txns: DataFrame, target: StreamTarget) -> StreamingQuery:
     return target.append(first_seen.withColumn("year_month", year_month("transaction_date")), ["year_month"])
 
 
+def daily_totals(landed: DataFrame) -> DataFrame:
+    """Control totals of landed transactions per day. Late ones were loaded more than 24 hours after the fact."""
+    is_late = seconds_between(F.col("transaction_date"), F.col("loaded_at")) > SECONDS_PER_DAY
+    return landed.groupBy(F.to_date("transaction_date").alias("txn_day")).agg(
+        F.count("*").alias("txn_count"),
+        F.count_distinct("user_id").alias("user_count"),
+        or_zero(total("amount")).alias("amount_sum"),
+        F.count_if(is_late).alias("late_count"),
+    )
+
+
 def pair_fundings(txns: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Append each pair of a purchase and a funding of equal user and amount in the minute before it.
 
@@ -38,14 +51,23 @@ def pair_fundings(txns: DataFrame, target: StreamTarget) -> StreamingQuery:
         matchable.where(is_funding())
         .select("transaction_id", "user_id", "amount", "transaction_date", "transaction_type")
         .dropDuplicates(["transaction_id"])
-        .withColumn("minute", F.explode(F.array(minute, minute + 1)))
-        .withColumnsRenamed({"transaction_id": "funding_id", "transaction_date": "funded_at", "transaction_type": "funding_type"})
+        .select(
+            F.col("transaction_id").alias("funding_id"),
+            "user_id",
+            "amount",
+            F.col("transaction_date").alias("funded_at"),
+            F.col("transaction_type").alias("funding_type"),
+            F.explode(F.array(minute, minute + 1)).alias("minute"),
+        )
     )
     gap = seconds_between(F.col("funded_at"), F.col("transaction_date"))
-    pairs = purchases.join(fundings, ["user_id", "amount", "minute"]).where((gap > 0) & (gap < FUNDING_SECONDS))
-    return target.append(
-        pairs.select("transaction_id", "funding_id", "user_id", "amount", "funding_type", gap.cast("double").alias("gap_seconds"))
+    pairs = (
+        purchases.join(fundings, ["user_id", "amount", "minute"])
+        .where((gap > 0) & (gap < FUNDING_SECONDS))
+        .withColumn("gap_seconds", gap.cast("double"))
+        .select("transaction_id", "funding_id", "user_id", "amount", "funding_type", "gap_seconds")
     )
+    return target.append(pairs)
 
 
 def keep_net_takings(txns: DataFrame, target: StreamTarget, merchants: DataFrame, as_of: AsOf) -> StreamingQuery:
@@ -58,7 +80,8 @@ def keep_net_takings(txns: DataFrame, target: StreamTarget, merchants: DataFrame
     spending = (
         recent.where(payments.is_spending() & payments.is_merchant_debit())
         .join(payments.merchants_in_group(merchants, "internal"), "merchant_id", "left_anti")
-        .select("transaction_id", "merchant_id", year_month("transaction_date").alias("year_month"), F.col("amount").alias("paid"))
+        .withColumn("year_month", year_month("transaction_date"))
+        .select("transaction_id", "merchant_id", "year_month", F.col("amount").alias("paid"))
     )
     deductions = (
         recent.where(payments.is_deduction())
@@ -75,9 +98,10 @@ def keep_net_takings(txns: DataFrame, target: StreamTarget, merchants: DataFrame
             *payments.deductions(),
             F.count("*").alias("rows_seen"),
         )
-        .select("transaction_id", "merchant_id", "year_month", "amount", payments.net_amount().alias("net_amount"), "rows_seen")
+        .withColumn("net_amount", payments.net_amount())
+        .select("transaction_id", "merchant_id", "year_month", "amount", "net_amount", "rows_seen")
     )
-    return target.on_change(changed, lambda batch, batch_id: correct_takings(target.store, target.table, batch, batch_id))
+    return target.on_change(changed, partial(correct_takings, target.store, target.table))
 
 
 def correct_takings(store: TableStore, table: str, changed: DataFrame, batch_id: int) -> None:

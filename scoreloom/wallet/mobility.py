@@ -30,8 +30,9 @@ def paid_fines(app_feed: DataFrame) -> DataFrame:
     """One row per fine above 0 on a paid penalty bill. A bill whose list is damaged gives no fines at all."""
     bills = (
         timed_records(app_feed, "penalty", ["plate_number", "paid_date", "inv_data"], first=FIRST_ITEMISED_BILL)
-        .select("record_id", "user_id", "plate_number", iso_day(F.substring("paid_date", 1, 10)).alias("paid_day"), "inv_data")
+        .withColumn("paid_day", iso_day(F.substring("paid_date", 1, 10)))
         .where(F.isnotnull("paid_day"))
+        .select("record_id", "user_id", "plate_number", "paid_day", "inv_data")
         .distinct()
     )
     stated = F.try_variant_get("fine", "$.amount", "variant")
