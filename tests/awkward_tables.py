@@ -44,14 +44,25 @@ FINES = [
 def write_awkward_tables(folder: Path, seed: int) -> str:
     """Write every source table as Parquet. The same seed gives the same rows."""
     maker = _Maker(seed)
-    for name, schema in SCHEMAS.items():
+    for name in SCHEMAS:
         rows = getattr(maker, name)()
         maker.shuffle(rows)
-        table = pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(schema)))
-        pq.write_table(table, folder / f"{name}.parquet")
+        _write(folder, name, rows)
     return str(folder)
 
 
+def write_empty_tables(folder: Path) -> str:
+    """Write every source table without any rows."""
+    for name in SCHEMAS:
+        _write(folder, name, [])
+    return str(folder)
+
+
+def _write(folder: Path, name: str, rows: list[dict]) -> None:
+    table = pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
+    pq.write_table(table, folder / f"{name}.parquet")
+
+
 class _Maker(random.Random):
     def maybe(self, value):
         return None if self.random() < 0.06 else value

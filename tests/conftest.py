@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from scoreloom.session import build_session
+from scoreloom.sources.store import TableStore
+from tests.awkward_tables import write_awkward_tables, write_empty_tables
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +19,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={tmp_path_factory.mktemp('derby')}",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -42,3 +46,24 @@ def tiny_dir(data_root: Path) -> str:
 @pytest.fixture(scope="session")
 def sample_dir(data_root: Path) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"), seed=1)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_empty_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def store(spark: SparkSession, tmp_path: Path) -> TableStore:
+    return TableStore(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def warehouse_url(tmp_path: Path) -> str:
+    """A new database embedded in Spark's own process, which needs no server."""
+    return f"jdbc:derby:{tmp_path}/warehouse;create=true"

@@ -1,25 +1,63 @@
 """Helpers for building small tables and comparing results."""
 
+import io
+import json
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from decimal import Decimal
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from scoreloom.as_of import AsOf
+from scoreloom.features.inputs import FeatureInputs
 from scoreloom.functions.literals import constant_rows
 from scoreloom.sources.catalog import Sources
 from scoreloom.sources.schemas import SCHEMAS
 
+JULY_3 = AsOf.parse("2025-07-03")
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A frame of a few rows. Days, times and decimals may be given as text."""
+    names = StructType.fromDDL(schema).names
+    return constant_rows(spark, [dict(zip(names, row, strict=True)) for row in rows], schema)
+
+
+def rows_of(rows: DataFrame) -> list[tuple]:
+    """All rows as tuples in a fixed order."""
+    return sorted(map(tuple, rows.collect()), key=_sort_key)
+
+
+def feed_record(record_id: int, feed: str, user_id: int | None, createdat: str, **fields: str) -> dict:
+    """A row of `app_feed` with the given fields in its doc."""
+    return {"record_id": record_id, "feed": feed, "user_id": user_id, "createdat": createdat, "doc": json.dumps(fields)}
+
+
+def feature_inputs(spark: SparkSession, **tables: list[dict]) -> FeatureInputs:
+    """Inputs as of July 3. Unless given otherwise, users 1 and 2 are person 1, and user 3 is person 3."""
+    users = [{"user_id": 1, "ssn": "a"}, {"user_id": 2, "ssn": "A"}, {"user_id": 3}]
+    people = {"wallet_users": users, "person_registry": [{"ssn": "A", "register_based_id": 1}]}
+    return FeatureInputs(sources(spark, **people | tables), JULY_3)
+
+
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
+    """The text of a frame's physical plan."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
 
 def sources(spark: SparkSession, **tables: list[dict]) -> Sources:
     """Sources with the given rows. Columns left out are null, and tables left out are empty."""
     return Sources(lambda name: constant_rows(spark, tables.get(name, []), SCHEMAS[name]))
 
 
-def by_key(frame: DataFrame, key: str, *columns: str) -> dict:
+def by_key(table: DataFrame, key: str, *columns: str) -> dict:
     """A frame as a mapping from a unique key to one column, or to a tuple of several."""
-    rows = frame.select(key, *columns).collect()
+    rows = table.select(key, *columns).collect()
     assert len({row[0] for row in rows}) == len(rows), f"{key} is not unique"
     return {row[0]: row[1] if len(columns) == 1 else tuple(row[1:]) for row in rows}
 
@@ -33,10 +71,11 @@ def run_sql(folder: str, statement: str) -> tuple[list[str], list[tuple]]:
         return result.columns, result.fetchall()
 
 
-def assert_matches_sql(frame: DataFrame, folder: str, statement: str) -> None:
+def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
+    """The frame has the columns and rows of a DuckDB statement."""
     columns, expected = run_sql(folder, statement)
-    assert frame.columns == columns
-    assert_same_rows(frame.collect(), expected)
+    assert result.columns == columns
+    assert_same_rows(result.collect(), expected)
 
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:

@@ -1,29 +1,44 @@
 """Every query that has a plain-SQL definition returns exactly what that definition says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from scoreloom.named_queries import named_queries
+from scoreloom.session import DEFAULT_WORKERS
 from scoreloom.sql_definitions import defined_names, definition
-from tests.awkward_tables import write_awkward_tables
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 QUERIES = named_queries()
 DEFINED = [name for name in QUERIES if name in defined_names()]
 
+# Operators that pair all rows with all, or that hand rows to Python.
+UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas", "InArrow")
+
 
 @pytest.fixture(scope="module")
-def awkward_dir(spark, tmp_path_factory):
-    return write_awkward_tables(tmp_path_factory.mktemp("awkward"), seed=1)
+def checks(spark, request):
+    """The selected cases, started several at a time because each alone leaves most cores idle."""
 
+    def check(name, folder):
+        result = QUERIES[name](spark, folder)
+        assert_matches_sql(result, folder, definition(name))
+        plan = plan_of(result)
+        assert not [operator for operator in UNSCALABLE if operator in plan]
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), sample_dir, definition(name))
+    cases = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
+    pool = ThreadPoolExecutor(DEFAULT_WORKERS)
+    yield {
+        (case["name"], case["tables"]): pool.submit(check, case["name"], request.getfixturevalue(case["tables"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, definition(name))
+def test_query_matches_its_definition(checks, name, tables):
+    checks[name, tables].result()
 
 
 def test_only_estimates_and_fitted_models_lack_a_definition():
