@@ -1,11 +1,12 @@
-"""Run the monthly batch, publish and inspect its results, and run any named query."""
+"""Load inputs, run the monthly batch, publish and inspect its results, and run any named query."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scoreloom.as_of import AsOf
 from scoreloom.named_queries import named_queries
@@ -14,11 +15,13 @@ from scoreloom.plans.run_log import RunLog
 from scoreloom.plans.steps import copy_to_warehouse
 from scoreloom.session import DEFAULT_WORKERS, build_session
 from scoreloom.sources.catalog import MissingTableError, Sources
-from scoreloom.sources.sheets import read_cards
+from scoreloom.sources.ingest import ingest, ingest_summary, read_export
+from scoreloom.sources.sheets import card_gaps, read_cards
 from scoreloom.sources.store import TableStore
 from scoreloom.sources.warehouse import Warehouse
 
 DEFAULT_DEADLINE_HOURS = 5.5
+REPORT_LINES = 2_000
 
 # Session settings with this prefix are JDBC connection properties, which keeps passwords off the command line.
 JDBC_SETTINGS = "spark.scoreloom.jdbc."
@@ -58,8 +61,17 @@ def _publish(args: argparse.Namespace) -> None:
 
 
 def _log(args: argparse.Namespace) -> None:
-    entries = RunLog(TableStore(build_session(), args.store), args.run_month).to_frame()
-    entries.show(entries.count(), truncate=80)
+    _show_report(RunLog(TableStore(build_session(), args.store), args.run_month).to_frame())
+
+
+def _ingest(args: argparse.Namespace) -> None:
+    store = TableStore(build_session(), args.store)
+    ingest(read_export(store.spark, args.export), store)
+    _show_report(ingest_summary(store).orderBy(F.desc("row_count")))
+
+
+def _check_cards(args: argparse.Namespace) -> None:
+    _show_report(card_gaps(read_cards(build_session(), args.cards)).orderBy("model_group", "variable"))
 
 
 def _retired(args: argparse.Namespace) -> None:
@@ -85,6 +97,10 @@ def _query(args: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
+def _show_report(report: DataFrame) -> None:
+    report.show(REPORT_LINES, truncate=80)
+
+
 def _sources(spark: SparkSession, args: argparse.Namespace) -> Sources:
     if args.data:
         src = Sources.parquet(spark, args.data)
@@ -135,6 +151,15 @@ def _parser() -> argparse.ArgumentParser:
     log.add_argument("--store", **store)
     log.add_argument("--run-month", **month, required=True)
 
+    load = commands.add_parser("ingest", help="load a feed export into typed tables and a quarantine")
+    load.set_defaults(command=_ingest)
+    load.add_argument("--export", required=True, help="JSON-lines file or folder of feed records")
+    load.add_argument("--store", **store)
+
+    check = commands.add_parser("check-cards", help="report gaps in the bins and reasons of card sheets")
+    check.set_defaults(command=_check_cards)
+    check.add_argument("--cards", required=True, help="folder with the sheets 'bins' and 'reasons'")
+
     retired = commands.add_parser("retired", help="list the data folders that no table uses any more")
     retired.set_defaults(command=_retired)
     retired.add_argument("--store", **store)

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.features import activity, borrowing, cars, limits, profile, repayment, spending
+from scoreloom.features import activity, borrowing, cars, games, limits, profile, repayment, spending
 from scoreloom.features.inputs import FeatureInputs
 from scoreloom.functions.numbers import or_zero
 from scoreloom.identity.persons import PERSON
@@ -20,7 +20,7 @@ FEATURE_BLOCKS: dict[str, FeatureBlock] = {
     "services": spending.services,
     "cars": cars.car_ownership,
     "borrowing": borrowing.usage_totals,
-    "gaming": spending.gaming,
+    "gaming": games.gaming,
     "utilisation": limits.limit_utilisation,
     "wallet_balances": spending.wallet_balances,
     "app_usage": activity.app_usage,

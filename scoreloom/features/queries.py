@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.as_of import DEFAULT_AS_OF, AsOf
-from scoreloom.features import activity, borrowing, cars, limits, profile, repayment, spending
+from scoreloom.features import activity, borrowing, cars, games, limits, profile, repayment, spending
 from scoreloom.features.assembly import FeatureBlock
 from scoreloom.features.inputs import FeatureInputs
 from scoreloom.identity.persons import PERSON
@@ -34,7 +34,7 @@ def parking_features(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_A
 
 def gaming_features(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Total what each person spent on games in six months, from the wallet or by phone number."""
-    return _for_everyone(spending.gaming, spark, data_dir, as_of)
+    return _for_everyone(games.gaming, spark, data_dir, as_of)
 
 
 def app_usage_features(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:

@@ -1,0 +1,21 @@
+"""Dropping the rows that a stream delivers more than once."""
+
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def first_deliveries(stream: DataFrame, key: str | None = None) -> DataFrame:
+    """Each row once, however late its copies come. The state remembers only `key`, if one identifies the row.
+
+    On a stream, `dropDuplicates` shuffles every copy to the one task that holds its state. So copies are first
+    dropped within each Arrow batch, which turns a flood of one row into a trickle. Filter and select beforehand.
+    """
+
+    def distinct_per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct_per_batch, stream.schema).dropDuplicates([key] if key else None)

@@ -16,16 +16,15 @@ from scoreloom.scoring.cards import Scorecards
 from scoreloom.scoring.points import scored
 from scoreloom.scoring.reasons import with_top_reasons
 from scoreloom.sources.feed import timed_records
+from scoreloom.streaming.copies import first_deliveries
 from scoreloom.streaming.target import StreamTarget
 
 
 def keep_usage_counts(app_feed: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Keep each user's monthly count of opened mini-programs per part of the day. Copies count once."""
+    openings = timed_records(app_feed, "usage").where(F.isnotnull("user_id")).select("record_id", "user_id", "time")
     counts = (
-        timed_records(app_feed, "usage")
-        .where(F.isnotnull("user_id"))
-        .select("record_id", "user_id", "time")
-        .dropDuplicates(["record_id"])
+        first_deliveries(openings, "record_id")
         .groupBy("user_id", year_month("time").alias("year_month"))
         .agg(*(F.count_if(in_day_part("time", part)).alias(f"{part}_count") for part in DAY_PARTS))
     )
@@ -54,8 +53,7 @@ def keep_settlements(repayments: DataFrame, target: StreamTarget, invoices: Data
     """Keep what was paid and what is still open on each known invoice. Copies count once."""
     day = F.coalesce(F.to_date("created_date"), named_month_day(F.col("created_text")))
     paid = (
-        repayments.where((F.col("payment_type") == "PAYMENT") & (F.col("principal_paid_amt") > 0))
-        .dropDuplicates()
+        first_deliveries(repayments.where((F.col("payment_type") == "PAYMENT") & (F.col("principal_paid_amt") > 0)))
         .groupBy("invoice_id")
         .agg(
             F.count("*").alias("payment_count"),

@@ -50,7 +50,7 @@ class Replay:
             rows = table.count()
             path, target = _pieces(table, rows, target.folder), _sized_for(rows, target)
         files = len(spark.read.schema(table.schema).parquet(str(path)).inputFiles())
-        per_batch = max(1, min(files // MIN_BATCHES, FILES_PER_CORE * spark.sparkContext.defaultParallelism))
+        per_batch = max(1, min(round(files / MIN_BATCHES), FILES_PER_CORE * spark.sparkContext.defaultParallelism))
         reader = spark.readStream.schema(table.schema).options(maxFilesPerTrigger=per_batch, maxFileAge=_ANY_AGE)
         return cls(reader.parquet(str(path)), target)
 
@@ -79,6 +79,6 @@ def _pieces(table: DataFrame, rows: int, folder: SharedPath) -> SharedPath:
 
 
 def _sized_for(rows: int, target: StreamTarget) -> StreamTarget:
-    most = int(target.store.spark.conf.get("spark.sql.shuffle.partitions"))
-    partitions = min(most, 1 + rows // MIN_ROWS_PER_STATE_PARTITION)
+    cores = target.store.spark.sparkContext.defaultParallelism
+    partitions = min(cores, 1 + rows // MIN_ROWS_PER_STATE_PARTITION)
     return replace(target, state_partitions=partitions, state_on_disk=rows > MAX_ROWS_FOR_STATE_IN_MEMORY)

@@ -12,6 +12,7 @@ from scoreloom.functions.numbers import or_zero, total
 from scoreloom.operators.intervals import slot_of
 from scoreloom.operators.joins import union_all
 from scoreloom.sources.store import TableStore
+from scoreloom.streaming.copies import first_deliveries
 from scoreloom.streaming.target import StreamTarget
 from scoreloom.wallet import payments
 from scoreloom.wallet.funding import FUNDING_SECONDS, is_funding
@@ -19,7 +20,7 @@ from scoreloom.wallet.funding import FUNDING_SECONDS, is_funding
 
 def land_transactions(txns: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Append each transaction once, however late it or a copy arrives, to a table divided by month."""
-    first_seen = txns.dropDuplicates(["transaction_id"])
+    first_seen = first_deliveries(txns, "transaction_id")
     return target.append(first_seen.withColumn("year_month", year_month("transaction_date")), ["year_month"])
 
 
@@ -42,23 +43,17 @@ def pair_fundings(txns: DataFrame, target: StreamTarget) -> StreamingQuery:
     """
     matchable = txns.where(F.isnotnull("user_id") & F.isnotnull("amount"))
     minute = slot_of(F.col("transaction_date"), FUNDING_SECONDS)
-    purchases = (
-        matchable.where(payments.is_purchase())
-        .select("transaction_id", "user_id", "amount", "transaction_date", minute.alias("minute"))
-        .dropDuplicates(["transaction_id"])
-    )
-    fundings = (
-        matchable.where(is_funding())
-        .select("transaction_id", "user_id", "amount", "transaction_date", "transaction_type")
-        .dropDuplicates(["transaction_id"])
-        .select(
-            F.col("transaction_id").alias("funding_id"),
-            "user_id",
-            "amount",
-            F.col("transaction_date").alias("funded_at"),
-            F.col("transaction_type").alias("funding_type"),
-            F.explode(F.array(minute, minute + 1)).alias("minute"),
-        )
+    columns = ["transaction_id", "user_id", "amount", "transaction_date"]
+    purchases = matchable.where(payments.is_purchase()).select(*columns)
+    purchases = first_deliveries(purchases, "transaction_id").withColumn("minute", minute)
+    fundings = matchable.where(is_funding()).select(*columns, "transaction_type")
+    fundings = first_deliveries(fundings, "transaction_id").select(
+        F.col("transaction_id").alias("funding_id"),
+        "user_id",
+        "amount",
+        F.col("transaction_date").alias("funded_at"),
+        F.col("transaction_type").alias("funding_type"),
+        F.explode(F.array(minute, minute + 1)).alias("minute"),
     )
     gap = seconds_between(F.col("funded_at"), F.col("transaction_date"))
     pairs = (
@@ -83,11 +78,9 @@ def keep_net_takings(txns: DataFrame, target: StreamTarget, merchants: DataFrame
         .withColumn("year_month", year_month("transaction_date"))
         .select("transaction_id", "merchant_id", "year_month", F.col("amount").alias("paid"))
     )
-    deductions = (
-        recent.where(payments.is_deduction())
-        .select("transaction_id", "original_id", "transaction_type", "amount")
-        .dropDuplicates(["transaction_id"])
-        .select(F.col("original_id").alias("transaction_id"), "transaction_type", "amount")
+    deductions = recent.where(payments.is_deduction()).select(*payments.DEDUCTION_COLUMNS)
+    deductions = first_deliveries(deductions, "transaction_id").select(
+        F.col("original_id").alias("transaction_id"), "transaction_type", "amount"
     )
     changed = (
         union_all([spending, deductions])

@@ -13,7 +13,9 @@ from scoreloom.sources.catalog import Sources
 
 # Moves between a user's own sub-accounts, whose type looks like that of a subscription.
 INTERNAL_TRANSFERS = ("SUBCHARGE", "SUB2MAIN", "SUB2SUB")
+
 DEDUCTION_TYPES = ("REFUND", "DISPUTE")
+DEDUCTION_COLUMNS = ("transaction_id", "original_id", "transaction_type", "amount")
 
 
 def is_purchase() -> Column:
@@ -64,7 +66,7 @@ def net_debits(src: Sources, as_of: AsOf, candidates: DataFrame) -> DataFrame:
     deducted = (
         src["wallet_txns"]
         .where(as_of.looks_back_on("transaction_date") & is_deduction())
-        .select("transaction_id", "original_id", "transaction_type", "amount")
+        .select(*DEDUCTION_COLUMNS)
         .distinct()
         .groupBy(F.col("original_id").alias("transaction_id"))
         .agg(*deductions())

@@ -1,10 +1,8 @@
 """Helpers for building small tables and comparing results."""
 
-import io
 import json
 import math
 from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
 from decimal import Decimal
 
 import duckdb
@@ -44,10 +42,8 @@ def feature_inputs(spark: SparkSession, **tables: list[dict]) -> FeatureInputs:
 
 
 def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
-    """The text of a frame's physical plan."""
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain(mode)
-    return printed.getvalue()
+    """The text that `explain` would print."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
 
 
 def sources(spark: SparkSession, **tables: list[dict]) -> Sources:

@@ -1,4 +1,4 @@
-"""Named queries from the command line."""
+"""Named queries and loads from the command line."""
 
 import pytest
 
@@ -6,6 +6,8 @@ from scoreloom.as_of import AsOf
 from scoreloom.cli import main
 from scoreloom.named_queries import named_queries
 from scoreloom.pools.queries import bnpl_pool
+from scoreloom.sources.catalog import Sources
+from scoreloom.sources.sheets import export_sheets
 from tests.support import rows_of
 
 
@@ -21,6 +23,16 @@ def test_a_query_is_saved_for_another_day(spark, tiny_dir, tmp_path):
     assert saved and saved == rows_of(bnpl_pool(spark, tiny_dir, AsOf.parse("2025-03-31")))
 
 
+def test_exports_and_sheets_are_loaded_and_reported_on(spark, tiny_dir, store, tmp_path, capsys):
+    src = Sources.parquet(spark, tiny_dir)
+    src["app_feed"].write.json(f"{tmp_path}/export")
+    export_sheets(src["scorecards"], f"{tmp_path}/cards")
+    main(["ingest", "--export", f"{tmp_path}/export", "--store", str(store.root)])
+    assert "bad_time" in capsys.readouterr().out and not store.read("feed_usage").isEmpty()
+    main(["check-cards", "--cards", f"{tmp_path}/cards"])
+    assert "mob12+" in capsys.readouterr().out
+
+
 def test_mistakes_end_with_a_plain_message(spark, tmp_path):
     with pytest.raises(SystemExit, match="does not take --as-of"):
         main(["query", "final_scores", "--data", str(tmp_path), "--as-of", "2025-03-31"])

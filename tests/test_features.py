@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from scoreloom.features import activity, cars, limits, profile, repayment
+from scoreloom.features import activity, cars, games, limits, profile, repayment
 from scoreloom.features.assembly import FEATURE_BLOCKS, feature_set, with_inactive_tag
 from scoreloom.identity.clusters import user_clusters
 from scoreloom.identity.persons import PERSON, person_users
@@ -81,6 +81,26 @@ def test_spending_on_one_plate_adds_up_over_the_users_of_a_person(spark):
     assert rows_of(cars.car_ownership(feature_inputs(spark, app_feed=feed))) == [(1, 1), (3, 0)]
 
 
+def test_gaming_counts_for_every_holder_and_is_null_only_if_each_day_cancels_out(spark):
+    def bought(number, day, price):
+        sale = {"phone_no": "00012345678", "item_name": "GAME", "status_code": "SUCCESS", "total_price": price}
+        return feed_record(number, "game", None, f"2025-05-{day} 10:00:00", **sale)
+
+    def paid(user, day):
+        debit = {"merchant_id": 1, "transaction_type": "P2M", "a_type": "DEBIT", "amount": 5}
+        return debit | {"transaction_id": user, "user_id": user, "transaction_date": f"2025-05-{day}"}
+
+    holder = {"device_no": "12345678", "current_state": "ACTIVE"}
+    inputs = feature_inputs(
+        spark,
+        wallet_users=[holder | {"user_id": user, "given_name": name} for user, name in enumerate([*"ABC", "Test"], 1)],
+        app_feed=[bought(1, "01", "-5"), bought(2, "02", "7"), bought(3, "02", "-7")],
+        wallet_txns=[paid(2, "01"), paid(3, "02")],
+        merchants=[{"merchant_id": 1, "merchant_group": "Gaming"}],
+    )
+    assert rows_of(games.gaming(inputs)) == [(1, -5), (2, None), (3, 0)]
+
+
 def test_open_loans_of_equal_amount_count_once_in_the_balance(spark):
     loan = {"account_id": 1, "principal_amt": 40, "created_date": "2025-05-01"}
     src = sources(

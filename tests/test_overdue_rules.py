@@ -1,4 +1,4 @@
-"""Worked examples of the overdue rules of each product, as of 3 July 2025."""
+"""Worked examples of the overdue rules of each product, as of 3 July 2025. All ids are made up."""
 
 import pytest
 

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from scoreloom.sources.store import TableStore
 from scoreloom.sql_definitions import definition
 from scoreloom.streaming import queries, transactions
+from scoreloom.streaming.copies import first_deliveries
 from scoreloom.streaming.replay import Replay
 from scoreloom.streaming.target import StreamTarget
 from tests.support import assert_matches_sql
@@ -71,3 +72,12 @@ def test_a_stop_falls_midway_and_landed_rows_are_whole_and_divided_by_month(spar
     landed = spark.read.parquet(target.appended_path)
     assert sorted(landed.drop("year_month").collect()) == sorted(source.collect())
     assert all("/year_month=20" in file for file in landed.inputFiles())
+
+
+def test_a_flood_of_copies_does_not_reach_the_state(spark, store, tmp_path):
+    spark.range(0, 90_000, 1, 2).selectExpr("IF(id % 3 = 0, 0, id) AS id").write.parquet(f"{tmp_path}/rows")
+    target = StreamTarget(store, "distinct")
+    query = target.append(first_deliveries(spark.readStream.schema("id long").parquet(f"{tmp_path}/rows"), "id"))
+    query.awaitTermination()
+    assert spark.read.parquet(target.appended_path).count() == 60_001
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 100
