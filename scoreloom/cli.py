@@ -2,8 +2,10 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from scoreloom.named_queries import named_queries
 from scoreloom.plans.monthly_run import Deadline, run_monthly
 from scoreloom.plans.run_log import RunLog
 from scoreloom.plans.steps import copy_to_warehouse
+from scoreloom.scoring.reasons import ENGLISH, Wording
 from scoreloom.session import DEFAULT_WORKERS, build_session
 from scoreloom.sources.catalog import MissingTableError, Sources
 from scoreloom.sources.ingest import ingest, ingest_summary, read_export
@@ -49,6 +52,7 @@ def _run(args: argparse.Namespace) -> int:
         deadline=deadline,
         force_rerun=args.force_rerun,
         resume_only=args.resume_only,
+        wording=Wording(**json.loads(args.wording.read_bytes())) if args.wording else ENGLISH,
         workers=args.workers,
     )
     print(result.status, result.run_id or "")
@@ -131,6 +135,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--database", help="database of the session's catalog with the source tables")
     source.add_argument("--warehouse", metavar="JDBC_URL", help="SQL warehouse with the source tables")
     run.add_argument("--cards", help="folder with the sheets 'bins' and 'reasons'; default: the table scorecards")
+    run.add_argument("--wording", type=Path, help="JSON file with the fields of Wording, for reasons not in English")
     run.add_argument("--store", **store)
     run.add_argument("--as-of", **day, help="default: the day of the resumed run, else yesterday")
     run.add_argument("--run-month", **month, help="names the snapshots; default: the as-of month")

@@ -12,6 +12,7 @@ from uuid import uuid4
 from scoreloom.as_of import AsOf
 from scoreloom.plans.run_log import FAILED, PARTIAL, SUCCESS, RunLog
 from scoreloom.plans.steps import STEPS, Batch, Step, Tasks
+from scoreloom.scoring.reasons import ENGLISH, Wording
 from scoreloom.session import DEFAULT_WORKERS, side_by_side
 from scoreloom.sources.catalog import Sources
 from scoreloom.sources.store import TableStore
@@ -60,6 +61,7 @@ def run_monthly(
     deadline: Deadline | None = None,
     force_rerun: bool = False,
     resume_only: bool = False,
+    wording: Wording = ENGLISH,
     workers: int = DEFAULT_WORKERS,
 ) -> RunResult:
     """Score a month, carrying on its latest run if that is unfinished.
@@ -82,7 +84,7 @@ def run_monthly(
         return RunResult(NOTHING_TO_RESUME)
     else:
         run_id, as_of = f"{run_month}-{uuid4().hex[:12]}", as_of or AsOf.yesterday()
-    run = _Run(Batch(src, store, as_of, run_month, run_id), log, deadline, workers)
+    run = _Run(Batch(src, store, as_of, run_month, run_id, wording), log, deadline, workers)
     return RunResult(SUCCESS if run.logged(run.take_steps) else PARTIAL, run_id)
 
 

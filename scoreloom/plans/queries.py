@@ -10,8 +10,6 @@ from scoreloom.plans import steps
 from scoreloom.plans.monthly_run import Deadline, run_monthly
 from scoreloom.plans.run_log import PARTIAL
 from scoreloom.plans.steps import Batch
-from scoreloom.scoring.cards import Scorecards
-from scoreloom.scoring.results import score_results
 from scoreloom.session import side_by_side
 from scoreloom.sources.catalog import Sources
 from scoreloom.sources.store import TableStore
@@ -67,7 +65,7 @@ def score_result_build(
 ) -> DataFrame:
     """Score and explain the whole stored feature history, and publish the result as snapshot and history."""
     batch = Batch(Sources.parquet(spark, data_dir), TableStore(spark, output_dir), as_of, as_of.base_month)
-    results = score_results(batch.src["feature_history"], Scorecards.load(batch.src["scorecards"]))
+    results = batch.scored(batch.src["feature_history"])
     _work_off(spark, batch.publication(steps.SCORES, lambda: results))
     return batch.store.read(steps.HISTORIES[steps.SCORES])
 

@@ -17,6 +17,7 @@ from scoreloom.features.limits import yearly_balances
 from scoreloom.identity.persons import PERSON, person_users
 from scoreloom.pools.target import product_pools, target_pool
 from scoreloom.scoring.cards import Scorecards
+from scoreloom.scoring.reasons import ENGLISH, Wording
 from scoreloom.scoring.results import score_results
 from scoreloom.sources.catalog import Sources
 from scoreloom.sources.files import work_folder
@@ -48,6 +49,7 @@ class Batch:
     as_of: AsOf
     run_month: int
     run_id: str | None = None
+    wording: Wording = ENGLISH
 
     def table(self, name: str, build: Callable[[], DataFrame]) -> Tasks:
         """A task that replaces a table."""
@@ -59,6 +61,10 @@ class Batch:
         yield self.table(snapshot, lambda: build().drop(PERSON))
         yield {history: lambda: store.replace_partitions(history, store.read(snapshot), "base_month", self.run_id)}
 
+    def scored(self, features: DataFrame) -> DataFrame:
+        """The results that the live cards give some tagged feature rows."""
+        return score_results(features, Scorecards.load(self.src["scorecards"]), self.wording)
+
     def feature_inputs(self) -> FeatureInputs:
         """Feature inputs on top of the stored bases."""
         return FeatureInputs(self.src, self.as_of, {name: self.store.read(name) for name in SHARED_BASES})
@@ -133,7 +139,7 @@ def _tag_tasks(batch: Batch) -> Iterator[Tasks]:
 
 def _score_tasks(batch: Batch) -> Iterator[Tasks]:
     read = batch.store.read
-    yield batch.table(SCORES, lambda: score_results(read(TAGGED), Scorecards.load(batch.src["scorecards"])))
+    yield batch.table(SCORES, lambda: batch.scored(read(TAGGED)))
     yield from batch.publication(SCORES, lambda: read(SCORES))
 
 

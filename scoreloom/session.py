@@ -10,16 +10,8 @@ from pyspark.sql import SparkSession
 
 DEFAULT_WORKERS = 6
 
-# The settings that suit these jobs. No result depends on any of them.
-SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Splitting a hot join key is worth one more shuffle after the join.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Hash instead of sort when every partition of a join's smaller side was measured to fit.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # The JVM never compiles longer methods, and wide feature projections can exceed this size.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+# Settings that can only be made as a session starts. No result depends on these or on the next.
+START_SETTINGS = {
     # A monthly run generates several hundred classes, many of them more than once.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs more than building the column.
@@ -29,13 +21,27 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Tuning that suits these jobs, applied unless the cluster or the caller has chosen a value.
+TUNING = {
+    # Splitting a hot join key is worth one more shuffle after the join.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Hash instead of sort when every partition of a join's smaller side was measured to fit.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The JVM never compiles longer methods, and wide feature projections can exceed this size.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 _SETTINGS_LOCK = RLock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("scoreloom").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("scoreloom").config(map={**START_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in TUNING.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 @contextmanager

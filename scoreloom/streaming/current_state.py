@@ -16,7 +16,7 @@ from scoreloom.scoring.cards import Scorecards
 from scoreloom.scoring.points import scored
 from scoreloom.scoring.reasons import with_top_reasons
 from scoreloom.sources.feed import timed_records
-from scoreloom.streaming.copies import first_deliveries
+from scoreloom.streaming.batches import cached_key_range, first_deliveries
 from scoreloom.streaming.target import StreamTarget
 
 
@@ -60,12 +60,17 @@ def keep_settlements(repayments: DataFrame, target: StreamTarget, invoices: Data
             total("principal_paid_amt").alias("paid_amt"),
             F.max(day).alias("last_paid_day"),
         )
-        .join(invoices, "invoice_id")
     )
     left = F.col("invoice_amt") - F.col("paid_amt")
     open_amt = F.when(left < 0, 0).otherwise(left).cast(MONEY_TOTAL).alias("open_amt")
-    settled = paid.select("invoice_id", "payment_count", "paid_amt", open_amt, "last_paid_day")
-    return target.upsert(settled, ["invoice_id"])
+
+    def settle(changed: DataFrame, batch_id: int) -> None:
+        with cached_key_range(changed, "invoice_id") as in_range:
+            known = changed.join(invoices.where(in_range), "invoice_id")
+            settled = known.select("invoice_id", "payment_count", "paid_amt", open_amt, "last_paid_day")
+            target.store.upsert(target.table, settled, ["invoice_id"], batch_id)
+
+    return target.on_change(paid, settle)
 
 
 def keep_latest_scores(features: DataFrame, target: StreamTarget, cards: Scorecards) -> StreamingQuery:

@@ -12,7 +12,7 @@ from scoreloom.functions.numbers import or_zero, total
 from scoreloom.operators.intervals import slot_of
 from scoreloom.operators.joins import union_all
 from scoreloom.sources.store import TableStore
-from scoreloom.streaming.copies import first_deliveries
+from scoreloom.streaming.batches import cached_key_range, first_deliveries
 from scoreloom.streaming.target import StreamTarget
 from scoreloom.wallet import payments
 from scoreloom.wallet.funding import FUNDING_SECONDS, is_funding
@@ -104,13 +104,12 @@ def correct_takings(store: TableStore, table: str, changed: DataFrame, batch_id:
     stamp shows whether they already include it, and writing the ledger twice changes nothing.
     """
     ledger, applied = f"{table}_ledger", store.stamp(table)
-    changed.persist()
-    try:
+    with cached_key_range(changed, "transaction_id") as in_range:
         if applied is None or applied < batch_id:
             parts = [_takings(changed, 1)]
             if applied is not None:
-                seen_before = changed.where(F.col("rows_seen") > 1)
-                parts += [store.read(table), _takings(store.read(ledger, only=seen_before), -1)]
+                superseded = store.read(ledger, only=changed.where(F.col("rows_seen") > 1)).where(in_range)
+                parts += [store.read(table), _takings(superseded, -1)]
             totals = (
                 union_all(parts)
                 .groupBy("merchant_id", "year_month")
@@ -122,8 +121,6 @@ def correct_takings(store: TableStore, table: str, changed: DataFrame, batch_id:
             )
             store.replace(table, totals.where(F.col("payment_count") > 0), batch_id)
         store.upsert(ledger, changed, ["transaction_id"], batch_id)
-    finally:
-        changed.unpersist()
 
 
 def _takings(netted: DataFrame, sign: int) -> DataFrame:

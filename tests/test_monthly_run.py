@@ -1,5 +1,6 @@
 """The monthly run: what it stores, and how it carries on after a deadline, a failure or a lost table."""
 
+import json
 import math
 import shutil
 from pathlib import Path
@@ -150,3 +151,11 @@ def test_command_line_resumes_with_card_sheets_and_publishes(
     capsys.readouterr()
     main(["log", *july])
     assert "block_transactions" in capsys.readouterr().out
+
+
+def test_command_line_takes_the_wording_of_another_language(unfinished, tiny_dir, tmp_path):
+    wording = {"opposites": [], "fallback": ["Gesamtbild", "negative"], "by_card": {"mob0": ["Neukunde", "negative"]}}
+    (tmp_path / "wording.json").write_text(json.dumps(wording))
+    options = {"data": tiny_dir, "store": unfinished.root, "as-of": "2025-07-03", "wording": tmp_path / "wording.json"}
+    main(["run", *(f"--{name}={value}" for name, value in options.items())])
+    assert {row.reason_5 for row in unfinished.read(SCORES).collect()} == {"Neukunde", None}

@@ -10,10 +10,10 @@ from pyspark.errors import StreamingQueryException
 from scoreloom.sources.store import TableStore
 from scoreloom.sql_definitions import definition
 from scoreloom.streaming import queries, transactions
-from scoreloom.streaming.copies import first_deliveries
+from scoreloom.streaming.batches import cached_key_range, first_deliveries
 from scoreloom.streaming.replay import Replay
 from scoreloom.streaming.target import StreamTarget
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 SOURCES = {
     "stream_txn_ingest": "wallet_txns",
@@ -81,3 +81,17 @@ def test_a_flood_of_copies_does_not_reach_the_state(spark, store, tmp_path):
     query.awaitTermination()
     assert spark.read.parquet(target.appended_path).count() == 60_001
     assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 100
+
+
+def test_a_small_batch_meets_a_large_table_without_shuffling_it(spark, store, tmp_path):
+    large, plans = spark.range(10**12).selectExpr("id * 2 AS key"), []
+
+    def join(batch, _batch_id):
+        with cached_key_range(batch, "key") as in_range:
+            plans.append(plan_of(batch.join(large.where(in_range), "key"), "simple"))
+
+    spark.range(5, 10).toDF("key").write.parquet(f"{tmp_path}/rows")
+    counts = spark.readStream.schema("key long").parquet(f"{tmp_path}/rows").groupBy("key").count()
+    StreamTarget(store, "counts").on_change(counts, join).awaitTermination()
+    (plan,) = plans
+    assert "BroadcastHashJoin" in plan and ">= 5" in plan and "<= 9" in plan
