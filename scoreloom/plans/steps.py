@@ -15,6 +15,7 @@ from scoreloom.features.assembly import FEATURE_BLOCKS, feature_set, with_inacti
 from scoreloom.features.inputs import FeatureInputs
 from scoreloom.features.limits import yearly_balances
 from scoreloom.identity.persons import PERSON, person_users
+from scoreloom.operators.joins import lookup
 from scoreloom.pools.target import product_pools, target_pool
 from scoreloom.scoring.cards import Scorecards
 from scoreloom.scoring.reasons import ENGLISH, Wording
@@ -122,7 +123,7 @@ def _feature_tasks(batch: Batch) -> Iterator[Tasks]:
     yield (
         batch.table("bnpl_months", lambda: derived.bnpl_months)
         | batch.table("credit_months", lambda: derived.credit_months)
-        | batch.table("people", lambda: read(USER_MAP).join(read(POOL).select(PERSON).distinct(), PERSON))
+        | batch.table("people", lambda: lookup(read(USER_MAP), read(POOL).select(PERSON).distinct(), [PERSON]))
     )
     inputs, blocks = batch.feature_inputs(), {}
     for name, block in FEATURE_BLOCKS.items():
