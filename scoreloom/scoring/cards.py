@@ -66,6 +66,9 @@ class Variable:
         return Reason(entry.reason_code, entry.signal, nearest, is_positive, severity)
 
 
+OutcomeKey = tuple[Variable, int | None]
+
+
 @dataclass(frozen=True)
 class Outcome:
     """One way in which a variable can come out: one of its bins, or none (`bin_no` None, 0 points)."""
@@ -75,6 +78,11 @@ class Outcome:
     points: Decimal
     reason: Reason | None
 
+    @property
+    def key(self) -> OutcomeKey:
+        """The variable and bin that identify the outcome."""
+        return self.variable, self.bin_no
+
 
 class Scorecards:
     """All cards: their `lines`, which are the `variables` and the base points, and every possible outcome.

@@ -13,10 +13,11 @@ from scoreloom.sources.catalog import Sources
 ROW_KEYS = ("user_id", "base_month")
 ROUTING_INPUTS = ("mob", "model_od", "is_inactive_w_12m")
 GROUP_COLUMNS = ("mob_group", "model_group", "card_group")
+SCORE_COLUMNS = ("outcomes", "raw_score", "score", "score_bin")
 LABEL = "went_bad"
 
-# The columns of a feature table that identify a row, choose its card or label it. All others are features.
-NON_FEATURES = frozenset({PERSON, *ROW_KEYS, *ROUTING_INPUTS, *GROUP_COLUMNS, LABEL})
+# The columns that identify a row, choose its card, or hold its score or label. All others are features.
+NON_FEATURES = frozenset({PERSON, *ROW_KEYS, *ROUTING_INPUTS, *GROUP_COLUMNS, *SCORE_COLUMNS, LABEL})
 
 CARD_GROUPS = ("mob0", "mob1-6", "mob7-12", "mob12+", "od", "inactive")
 FALLBACK_CARD = "mob0"

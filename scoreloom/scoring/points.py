@@ -1,7 +1,7 @@
 """Find each value's bin, and add the points up to a score."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Collection, Mapping
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Row
@@ -10,7 +10,7 @@ from pyspark.sql.types import NumericType, StructField
 
 from scoreloom.functions.literals import constant
 from scoreloom.functions.numbers import POINTS, band, first_match
-from scoreloom.scoring.cards import Outcome, Scorecards, Variable
+from scoreloom.scoring.cards import OutcomeKey, Scorecards, Variable
 from scoreloom.scoring.inputs import CARD_GROUPS, feature_fields, prepare
 
 SCORE_ADJUSTMENTS = {"mob0": 40, "od": -10, "inactive": -50}
@@ -24,6 +24,11 @@ UNSCORED_BIN = "nan"
 # Points have four decimals, and are added as whole numbers of this fraction.
 UNITS_PER_POINT = 10_000
 
+# Spelt with a lambda on purpose. That keeps the projection that finds the bins out of whole-stage code
+# generation, whose single method would be too long for the JVM to compile. Generated on its own, the
+# projection is split into small methods and runs several times faster.
+_EMPTY_LIST = "filter(array(0), number -> false)"
+
 
 def scored(features: DataFrame, cards: Scorecards) -> DataFrame:
     """Prepared feature rows with their `outcomes`, `raw_score`, `score` and `score_bin`.
@@ -32,7 +37,7 @@ def scored(features: DataFrame, cards: Scorecards) -> DataFrame:
     """
     rows = prepare(features)
     bases = constant({group: in_units(points) for group, points in cards.base_points.items()}, "map<string, long>")
-    units = bases[F.col("card_group")] + summed_units(cards, lambda outcome: True)
+    units = bases[F.col("card_group")] + summed_units(rows, cards, cards.variables)
     adjustment = first_match([(F.col("model_group") == group, by) for group, by in SCORE_ADJUSTMENTS.items()], 0)
     adjusted = F.col("raw_score") + adjustment
     return (
@@ -82,39 +87,42 @@ def in_units(points: Decimal) -> int:
     return int(points * UNITS_PER_POINT)
 
 
-def summed_units(cards: Scorecards, counts: Callable[[Outcome], bool]) -> Column:
-    """The points, `in_units`, of those of a row's `outcomes` that count."""
-    units = cards.per_outcome(lambda outcome: in_units(outcome.points) if counts(outcome) else 0, "long")
-    summed = F.aggregate("outcomes", F.lit(0).cast("long"), lambda so_far, number: so_far + units[number])
-    # Naming `outcomes` twice keeps it from being inlined into the fold, where it would be interpreted.
-    return F.when(F.size("outcomes") > 0, summed).otherwise(0)
+def summed_units(rows: DataFrame, cards: Scorecards, counted: Collection[Variable]) -> Column:
+    """The points, `in_units`, of the counted variables on a prepared row's card."""
+    terms = _terms_by_card(rows, counted, {outcome.key: f"{in_units(outcome.points)}L" for outcome in cards.outcomes})
+    return _by_card({group: " + ".join(["0L", *terms[group]]) for group in terms}, f"size({_EMPTY_LIST})")
 
 
 def _outcomes(rows: DataFrame, cards: Scorecards) -> Column:
-    """The outcome numbers of all variables on the row's card.
+    """The outcome numbers of all variables on a prepared row's card."""
+    terms = _terms_by_card(rows, cards.variables, {outcome.key: str(n) for n, outcome in enumerate(cards.outcomes)})
+    return _by_card({group: f"array({', '.join(terms[group])})" for group in terms}, _EMPTY_LIST)
+
+
+def _by_card(choices: Mapping[str, str], otherwise: str) -> Column:
+    branches = " ".join(f"WHEN '{group}' THEN {choice}" for group, choice in choices.items())
+    return F.expr(f"CASE card_group {branches} ELSE {otherwise} END")
 
-    The few hundred comparisons are written as one SQL expression, which is far quicker to build than as
-    many Column objects. The empty list is spelt with a lambda on purpose: that keeps the projection out of
-    whole-stage code generation, whose single method would be too long for the JVM to compile. Generated on
-    its own, the projection is split into small methods and runs about eight times faster.
+
+def _terms_by_card(
+    rows: DataFrame, variables: Collection[Variable], results: Mapping[OutcomeKey, str]
+) -> dict[str, list[str]]:
+    """Per card and variable, SQL that gives the result of the first bin holding the row's value.
+
+    These few hundred comparisons are far quicker to build as SQL text than as Column objects.
     """
     fields = {field.name: field for field in feature_fields(rows)}
-    numbers = {(outcome.variable, outcome.bin_no): number for number, outcome in enumerate(cards.outcomes)}
 
-    def outcome_of(variable: Variable) -> str:
-        tests = (
-            (_bin_test(fields.get(variable.name), entry), numbers[variable, bin_no])
+    def term(variable: Variable) -> str:
+        field, unbinned = fields.get(variable.name), results[variable, None]
+        branches = " ".join(
+            f"WHEN {test} THEN {results[variable, bin_no]}"
             for bin_no, entry in enumerate(variable.bins, 1)
-            if entry
+            if entry and (test := _bin_test(field, entry))
         )
-        branches = " ".join(f"WHEN {test} THEN {number}" for test, number in tests if test)
-        return f"CASE {branches} ELSE {numbers[variable, None]} END" if branches else str(numbers[variable, None])
-
-    def outcomes_on(group: str) -> str:
-        return ", ".join(outcome_of(variable) for variable in cards.variables if variable.card_group == group)
+        return f"CASE {branches} ELSE {unbinned} END" if branches else unbinned
 
-    by_card = " ".join(f"WHEN '{group}' THEN array({outcomes_on(group)})" for group in CARD_GROUPS)
-    return F.expr(f"CASE card_group {by_card} ELSE filter(array(0), number -> false) END")
+    return {group: [term(variable) for variable in variables if variable.card_group == group] for group in CARD_GROUPS}
 
 
 def _bin_test(field: StructField | None, entry: Row) -> str:

@@ -12,5 +12,5 @@ from scoreloom.scoring.reasons import ENGLISH, REASON_COLUMNS, SIGNAL_COLUMNS, W
 def score_results(features: DataFrame, cards: Scorecards, wording: Wording = ENGLISH) -> DataFrame:
     """The keys of each tagged feature row with its score, bin, reasons, signals and ranks."""
     keys = [name for name in (PERSON, "user_id", "base_month") if name in features.columns]
-    explained = with_ranks(with_top_reasons(scored(features, cards), cards, wording), cards)
+    explained = with_top_reasons(with_ranks(scored(features, cards), cards), cards, wording)
     return explained.select(*keys, "score", "score_bin", *REASON_COLUMNS, *SIGNAL_COLUMNS, *RANK_DIMENSIONS)

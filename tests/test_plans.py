@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from scoreloom.features.queries import app_usage_features
 from scoreloom.operators.joins import left_join_all, left_join_children, lookup
 from scoreloom.scoring.inputs import history_and_cards
+from scoreloom.scoring.ranks import RANK_DIMENSIONS
 from scoreloom.scoring.results import score_results
 from scoreloom.session import temporary_settings
 from scoreloom.wallet.queries import payment_funding_match, service_use_union
@@ -61,11 +62,12 @@ def test_feed_and_days_reach_the_scan_and_unused_docs_are_not_read(spark, tiny_d
     assert "EqualTo(feed,usage)" in scan and "LessThan(createdat,2025-07-01)" in scan and "doc" not in scan
 
 
-def test_scoring_is_one_scan_without_a_shuffle_and_finds_each_bin_once(spark, tiny_dir):
+def test_scoring_is_one_scan_without_a_shuffle_and_repeats_no_work(spark, tiny_dir):
     results = score_results(*history_and_cards(spark, tiny_dir))
     plan = plan_of(results, "simple")
     assert len(scans(results)) == 1 and "Exchange" not in plan and "Python" not in plan
     assert plan.count("= mob1-6) THEN array(") == 1
+    assert plan.count("= mob1-6) THEN") == len(["outcomes", "score", *RANK_DIMENSIONS])
 
 
 def test_both_readers_of_the_net_debits_share_one_shuffle(spark, tiny_dir):
