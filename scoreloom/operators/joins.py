@@ -3,10 +3,23 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scoreloom.sources.files import checkpointed
+
 SALTS = 1024
+BROADCAST_BYTES = 32 << 20
+
+
+def broadcast_if_small(side: DataFrame, row_bytes: Column | int = 32) -> DataFrame:
+    """Compute one side of a join and measure it: up to `BROADCAST_BYTES` it is broadcast, beyond that shuffled.
+
+    Adaptive execution makes the same choice, but only after it has begun to shuffle the large side too.
+    """
+    computed = checkpointed(side)
+    size = computed.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
+    return F.broadcast(computed) if size <= BROADCAST_BYTES else computed.hint("merge")
 
 
 def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

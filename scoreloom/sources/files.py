@@ -7,6 +7,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from copy import copy
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,13 @@ class ConcurrentWriteError(RuntimeError):
     """Another writer published a version first."""
 
 
+class FileStamp(NamedTuple):
+    """What changes when a file is replaced."""
+
+    length: int
+    modified_ms: int
+
+
 class SharedPath:
     """A path on any file system that Spark can write to, reached with Spark's own credentials."""
 
@@ -49,14 +57,23 @@ class SharedPath:
         found = self._files.listStatus(self._path) if self.exists() else []
         return sorted(name for name in (entry.getPath().getName() for entry in found) if name[0] not in "._")
 
-    def read_text(self) -> str:
+    def stamp(self) -> FileStamp:
+        """The length of this file and the time of its last change."""
+        status = self._files.getFileStatus(self._path)
+        return FileStamp(status.getLen(), status.getModificationTime())
+
+    def read_bytes(self) -> bytes:
         """The content of a small file."""
         stream = self._files.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        """The content of a small file in UTF-8."""
+        return self.read_bytes().decode()
+
     def write_text(self, text: str) -> None:
         """Write a small file that does not exist yet."""
         stream = self._files.create(self._path, False)
@@ -112,7 +129,7 @@ def shared_root(spark: SparkSession) -> str:
     named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if named:
         return named
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="scoreloom-"))
     return context.getCheckpointDir()
