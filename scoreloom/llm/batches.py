@@ -1,7 +1,7 @@
 """Feeding whole texts to vectorised Python code in slices of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 << 20
+BURST_BYTES = 64 << 20
 
 
 def texts_of(docs: DataFrame, *more: Column | str, key: str = "doc_id") -> DataFrame:
@@ -32,7 +33,29 @@ def map_text_slices(
             for start, stop in pairwise([*np.unique(np.searchsorted(ends, marks)), len(batch)]):
                 yield pa.record_batch(work(batch[start:stop]))
 
-    return texts.mapInArrow(run, schema)
+    return texts.mapInArrow(lambda batches: in_bursts(run(batches)), schema)
+
+
+def in_bursts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same batches, held back until there are `BURST_BYTES` of them or no more.
+
+    A worker reads and writes through one socket, which some kernels stall for good when both directions are full.
+    Holding back the smaller of a task's input and output keeps the two apart.
+    """
+    return chain.from_iterable(runs_of(batches, lambda batch: batch.nbytes, BURST_BYTES))
+
+
+def runs_of(items: Iterable, size: Callable[..., int], limit: int) -> Iterator[list]:
+    """Consecutive items, in lists that end as soon as their sizes reach the limit."""
+    run, filled = [], 0
+    for item in items:
+        run.append(item)
+        filled += size(item)
+        if filled >= limit:
+            yield run
+            run, filled = [], 0
+    if run:
+        yield run
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.llm.batches import lists_of, map_text_slices, offsets_of
+from scoreloom.llm.batches import in_bursts, lists_of, map_text_slices, offsets_of
 from scoreloom.llm.words import extended, split_words_and_marks
 from scoreloom.sources.files import checkpointed
 
@@ -134,31 +134,37 @@ def count_answers(blocks: DataFrame, order: int, shards: int) -> DataFrame:
     """
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_bursts(batches):
             for row in range(len(batch)):
                 block = Block(batch[row : row + 1])
                 yield block.questions(next(islice(block.grams(), order - 1, None)), shards)
 
-    def answer(questions: pa.Table) -> pa.Table:
-        packed = np.frombuffer(b"".join(questions["keys"].to_pylist()), np.uint8).reshape(-1, _KEY_BYTES)
-        keys = np.pad(packed, ((0, 0), (0, 8 - _KEY_BYTES))).view(np.int64).ravel()
-        distinct, kind = np.unique(keys, return_inverse=True)
-        offsets = offsets_of(pc.list_value_length(questions["target"]).to_numpy())
-        totals = {
-            name: lists_of(np.bincount(kind, pc.list_flatten(questions[name])).astype(np.int64)[kind], offsets)
-            for name in ("background", "target")
-        }
-        kinds = np.pad([len(distinct)], (0, len(questions) - 1))
-        return pa.table({"block": questions["block"], "shard": questions["shard"], **totals, "kinds": kinds})
+    def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if questions := list(filter(len, batches)):
+            yield from _answers(pa.Table.from_batches(questions)).to_batches()
 
     return (
         blocks.mapInArrow(ask, "block long, shard long, keys binary, background array<int>, target array<int>")
-        .groupBy("shard")
-        .applyInArrow(answer, "block long, shard long, background array<long>, target array<long>, kinds long")
+        .repartitionById(shards, F.col("shard").cast("int"))
+        .mapInArrow(answer, "block long, shard long, background array<long>, target array<long>, kinds long")
         .withColumn("order", F.lit(order))
     )
 
 
+def _answers(questions: pa.Table) -> pa.Table:
+    """The questions to one shard, with each count replaced by the sum over all that have its key."""
+    packed = np.frombuffer(b"".join(questions["keys"].to_pylist()), np.uint8).reshape(-1, _KEY_BYTES)
+    keys = np.pad(packed, ((0, 0), (0, 8 - _KEY_BYTES))).view(np.int64).ravel()
+    distinct, kind = np.unique(keys, return_inverse=True)
+    offsets = offsets_of(pc.list_value_length(questions["target"]).to_numpy())
+    totals = {
+        name: lists_of(np.bincount(kind, pc.list_flatten(questions[name])).astype(np.int64)[kind], offsets)
+        for name in ("background", "target")
+    }
+    kinds = np.pad([len(distinct)], (0, len(questions) - 1))
+    return pa.table({"block": questions["block"], "shard": questions["shard"], **totals, "kinds": kinds})
+
+
 def _packed(tokens: np.ndarray) -> bytes:
     return zstandard.compress(tokens.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from scoreloom.llm.batches import SLICE_BYTES, parts_for
+from scoreloom.llm.batches import SLICE_BYTES, in_bursts, parts_for, runs_of
 from scoreloom.llm.warc_format import DICTIONARY_MAGIC, archive_records, parsed_record, record_bytes, skippable_frame
 from scoreloom.operators.joins import broadcast_if_small, lookup
 from scoreloom.sources.files import SharedPath, checkpointed
@@ -59,7 +59,7 @@ def write_archives(
     def compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressor = zstandard.ZstdCompressor(level, zstandard.ZstdCompressionDict(dictionary), write_checksum=True)
         rows = (row for batch in batches for row in batch.to_pylist())
-        for frames in _runs((compressor.compress(as_record(row)) for row in rows), len, archive_bytes):
+        for frames in runs_of((compressor.compress(as_record(row)) for row in rows), len, archive_bytes):
             yield pa.record_batch({"archive": [b"".join([skippable_frame(dictionary, DICTIONARY_MAGIC), *frames])]})
 
     revisits = broadcast_if_small(_revisits(digests, min_revisit_bytes), row_bytes=128)
@@ -84,11 +84,11 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (
             parsed_record(record) | {"archive": path, "offset": offset, "length": length}
-            for batch in batches
+            for batch in in_bursts(batches)
             for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True)
             for offset, length, record in archive_records(memoryview(content.as_buffer()))
         )
-        for run in _runs(records, lambda record: 256 + len(record["payload"] or b""), SLICE_BYTES):
+        for run in runs_of(records, lambda record: 256 + len(record["payload"] or b""), SLICE_BYTES):
             yield pa.RecordBatch.from_pylist(run, schema)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(folder)
@@ -141,16 +141,3 @@ def _trained_dictionary(
     samples = sorted(as_record(empty_page | page) for page in drawn.limit(2 * records).toArrow().to_pylist() or [{}])
     samples *= parts_for(_MIN_SAMPLES, len(samples))
     return zstandard.train_dictionary(size, samples, k=256, d=8).as_bytes()
-
-
-def _runs(items: Iterable, size: Callable[..., int], limit: int) -> Iterator[list]:
-    """Consecutive items, in lists that end as soon as their sizes reach the limit."""
-    run, filled = [], 0
-    for item in items:
-        run.append(item)
-        filled += size(item)
-        if filled >= limit:
-            yield run
-            run, filled = [], 0
-    if run:
-        yield run
