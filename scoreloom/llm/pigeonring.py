@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.functions.literals import constant_rows
+from scoreloom.functions.literals import constant
 from scoreloom.llm.batches import offsets_of, owners_of
 from scoreloom.operators.joins import union_all
 from scoreloom.sources.files import checkpointed
@@ -62,15 +62,14 @@ def hamming_links(prints: DataFrame, max_distance: int, bucket_size: int = 1024)
     starts, crowded_starts, settled = [Start(0, [])], [0], []
     members = prints.select("fingerprint", F.lit(0).alias("start"))
     while crowded_starts:
-        steps = []
+        rings = [[] for _ in starts]
         for parent in crowded_starts:
             for start in ring_starts(starts[parent].equal, max_distance):
-                steps.append({"start": parent, "next": len(starts), "equal": _signed(start.equal)})
+                rings[parent].append({"start": len(starts), "equal": _signed(start.equal)})
                 starts.append(start)
-        ring = F.broadcast(constant_rows(prints.sparkSession, steps, "start int, next int, equal long"))
-        members = members.join(ring, "start").select(
-            F.col("next").alias("start"), F.col("fingerprint").bitwiseAND(F.col("equal")).alias("key"), "fingerprint"
-        )
+        ring = constant(rings, "array<array<struct<start int, equal long>>>")[F.col("start")]
+        key = F.col("fingerprint").bitwiseAND(F.col("equal")).alias("key")
+        members = members.select("fingerprint", F.inline(ring)).select("start", key, "fingerprint")
         crowded = checkpointed(members.groupBy(*_BUCKET).count().where(F.col("count") > bucket_size))
         crowded_starts = sorted(crowded.agg(F.collect_set("start")).first()[0])
         if crowded_starts:
