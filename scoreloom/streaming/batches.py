@@ -2,11 +2,18 @@
 
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A batch's keys are located on a grid of this many cells, and covered by at most this many ranges.
+KEY_CELLS = 4096
+KEY_RANGES = 32
+
 
 def first_deliveries(stream: DataFrame, key: str | None = None) -> DataFrame:
     """Each row once, however late its copies come. The state remembers only `key`, if one identifies the row.
@@ -24,15 +31,28 @@ def first_deliveries(stream: DataFrame, key: str | None = None) -> DataFrame:
 
 
 @contextmanager
-def cached_key_range(batch: DataFrame, key: str) -> Iterator[Column]:
-    """Cache a micro-batch for the length of a block, and give a filter for the range of its keys.
+def cached_key_ranges(batch: DataFrame, key: str) -> Iterator[Column]:
+    """Cache a micro-batch for the length of a block, and give a filter that lets all its integer keys through.
 
-    Both make it cheap to join the batch to a large table. The filter skips files, and Spark, now knowing the
-    size of the batch, broadcasts a small one instead of shuffling the table.
+    Both make it cheap to join the batch to a large table. The filter leaves out the widest gaps between the keys,
+    so a late row with an old key adds only its own file to a scan. And Spark, now knowing the size of the batch,
+    broadcasts a small one instead of shuffling the table.
     """
     batch.persist()
     try:
-        least, greatest = batch.agg(F.min(key), F.max(key)).first()
-        yield F.col(key).between(least, greatest)
+        yield reduce(or_, (F.col(key).between(*ends) for ends in _key_ranges(batch, key)), F.lit(False))
     finally:
         batch.unpersist()
+
+
+def _key_ranges(batch: DataFrame, key: str) -> list[tuple[int, int]]:
+    ends = [F.min(key).alias("least"), F.max(key).alias("greatest")]
+    least, greatest = batch.agg(*ends).first()
+    if least is None:
+        return []
+    cell = F.expr(f"`{key}` DIV {(greatest - least) // KEY_CELLS + 1}")
+    cells = sorted(batch.dropna(subset=[key]).groupBy(cell).agg(*ends).collect())
+    gaps = [(one.greatest, other.least) for one, other in pairwise(cells) if other.least - one.greatest > 1]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: KEY_RANGES - 1]
+    bounds = sorted([least, greatest, *(end for gap in widest for end in gap)])
+    return list(zip(bounds[::2], bounds[1::2], strict=True))

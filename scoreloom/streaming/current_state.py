@@ -16,7 +16,7 @@ from scoreloom.scoring.cards import Scorecards
 from scoreloom.scoring.points import scored
 from scoreloom.scoring.reasons import with_top_reasons
 from scoreloom.sources.feed import timed_records
-from scoreloom.streaming.batches import cached_key_range, first_deliveries
+from scoreloom.streaming.batches import cached_key_ranges, first_deliveries
 from scoreloom.streaming.target import StreamTarget
 
 
@@ -65,7 +65,7 @@ def keep_settlements(repayments: DataFrame, target: StreamTarget, invoices: Data
     open_amt = F.when(left < 0, 0).otherwise(left).cast(MONEY_TOTAL).alias("open_amt")
 
     def settle(changed: DataFrame, batch_id: int) -> None:
-        with cached_key_range(changed, "invoice_id") as in_range:
+        with cached_key_ranges(changed, "invoice_id") as in_range:
             known = changed.join(invoices.where(in_range), "invoice_id")
             settled = known.select("invoice_id", "payment_count", "paid_amt", open_amt, "last_paid_day")
             target.store.upsert(target.table, settled, ["invoice_id"], batch_id)

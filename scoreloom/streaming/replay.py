@@ -19,10 +19,6 @@ StreamJob = Callable[[DataFrame, StreamTarget], StreamingQuery]
 MIN_BATCHES = 3
 FILES_PER_CORE = 2
 
-# A single file cannot grow, so its rows bound the state. Small state needs few partitions and no disk.
-MIN_ROWS_PER_STATE_PARTITION = 50_000
-MAX_ROWS_FOR_STATE_IN_MEMORY = 500_000
-
 # Spark otherwise skips files that are a week older than the newest one it has seen.
 _ANY_AGE = "100000d"
 
@@ -30,6 +26,10 @@ _ANY_AGE = "100000d"
 _FIRST_BATCH_ONLY = {"processingTime": "100000 days"}
 
 
+class SourceChangedError(RuntimeError):
+    """A source changed in a way that a stream's saved progress cannot follow."""
+
+
 @dataclass(frozen=True)
 class Replay:
     """A source table opened as a stream, with the target that keeps a job's results and progress."""
@@ -42,13 +42,16 @@ class Replay:
         """Open a source table.
 
         A folder is read where it lies, and files added later reach the next run. A single file would be a
-        single batch, so it is cut into pieces once, which are kept with the target.
+        single batch, so it is cut into pieces, which are kept with the target. If the file is replaced, the rows
+        that it gained reach the next run.
         """
         spark = target.store.spark
         table, path = Sources.parquet(spark, data_dir)[source], SharedPath(spark, table_path(data_dir, source))
+        pieces = target.folder / "pieces"
+        if (target.folder / "progress").exists() and pieces.exists() != path.is_file():
+            raise SourceChangedError(f"{path} changed between a file and a folder; stream it into a new store")
         if path.is_file():
-            rows = table.count()
-            path, target = _pieces(table, rows, target.folder), _sized_for(rows, target)
+            path = _pieces_up_to_date(table, path, pieces)
         files = len(spark.read.schema(table.schema).parquet(str(path)).inputFiles())
         per_batch = max(1, min(round(files / MIN_BATCHES), FILES_PER_CORE * spark.sparkContext.defaultParallelism))
         reader = spark.readStream.schema(table.schema).options(maxFilesPerTrigger=per_batch, maxFileAge=_ANY_AGE)
@@ -68,17 +71,21 @@ class Replay:
             query.stop()
 
 
-def _pieces(table: DataFrame, rows: int, folder: SharedPath) -> SharedPath:
-    """The table as several files. They appear all at once, so a restart never finds only some of them."""
-    pieces = folder / "pieces"
-    if not pieces.exists():
-        draft = folder / f"draft-{uuid4().hex}"
-        table.write.option("maxRecordsPerFile", math.ceil(rows / MIN_BATCHES)).parquet(str(draft))
-        draft.move_to(pieces)
-    return pieces
-
-
-def _sized_for(rows: int, target: StreamTarget) -> StreamTarget:
-    cores = target.store.spark.sparkContext.defaultParallelism
-    partitions = min(cores, 1 + rows // MIN_ROWS_PER_STATE_PARTITION)
-    return replace(target, state_partitions=partitions, state_on_disk=rows > MAX_ROWS_FOR_STATE_IN_MEMORY)
+def _pieces_up_to_date(table: DataFrame, file: SharedPath, pieces: SharedPath) -> SharedPath:
+    """A pattern for files that together hold the rows of a single file, with a folder for each version of it.
+
+    A version's pieces appear all at once, so a restart never finds only some of them.
+    """
+    stamp, all_pieces = file.stamp(), pieces / "version-*"
+    version = pieces / f"version-{stamp.modified_ms}-{stamp.length}"
+    if not version.exists():
+        gained = table
+        if pieces.names():
+            known = table.sparkSession.read.schema(table.schema).parquet(str(all_pieces))
+            if not known.exceptAll(table).isEmpty():
+                raise SourceChangedError(f"{file} lost rows that a stream cannot take back; stream it into a new store")
+            gained = table.exceptAll(known)
+        draft = pieces / f"_draft-{uuid4().hex}"
+        gained.write.option("maxRecordsPerFile", math.ceil(table.count() / MIN_BATCHES)).parquet(str(draft))
+        draft.move_to(version)
+    return all_pieces

@@ -25,16 +25,13 @@ class StreamTarget:
     """A table in a store that one stream feeds. The stream's progress and state are kept next to it.
 
     By default a stream works off what has arrived and ends; pass `{"processingTime": "1 minute"}` as
-    `trigger` to keep it running. The first start fixes the layout of the state: `state_partitions`, which
-    defaults to the session's number of shuffle partitions, and `state_on_disk`, without which the session's
-    own state store applies.
+    `trigger` to keep it running. The session's number of shuffle partitions at the first start fixes that of the
+    state for good.
     """
 
     store: TableStore
     table: str
     trigger: Mapping[str, object] = field(default_factory=lambda: {"availableNow": True})
-    state_partitions: int | None = None
-    state_on_disk: bool = True
 
     @property
     def folder(self) -> SharedPath:
@@ -61,8 +58,5 @@ class StreamTarget:
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         """A stream copies the session's settings as it starts, so they need to be in force only until then."""
-        settings = dict(DISK_STATE_SETTINGS) if self.state_on_disk else {}
-        if self.state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
-        with temporary_settings(self.store.spark, settings):
+        with temporary_settings(self.store.spark, DISK_STATE_SETTINGS):
             return writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**self.trigger).start()

@@ -10,10 +10,10 @@ from pyspark.errors import StreamingQueryException
 from scoreloom.sources.store import TableStore
 from scoreloom.sql_definitions import definition
 from scoreloom.streaming import queries, transactions
-from scoreloom.streaming.batches import cached_key_range, first_deliveries
-from scoreloom.streaming.replay import Replay
+from scoreloom.streaming.batches import cached_key_ranges, first_deliveries
+from scoreloom.streaming.replay import Replay, SourceChangedError
 from scoreloom.streaming.target import StreamTarget
-from tests.support import assert_matches_sql, plan_of
+from tests.support import assert_matches_sql, frame, plan_of
 
 SOURCES = {
     "stream_txn_ingest": "wallet_txns",
@@ -47,6 +47,24 @@ def test_files_that_arrive_after_a_crash_complete_the_result(spark, awkward_dir,
     assert_matches_sql(query(spark, str(data_dir), str(store.root)), awkward_dir, definition(name))
 
 
+@pytest.mark.parametrize("name", ["stream_account_state", "stream_txn_ingest"])
+def test_a_replaced_file_brings_its_new_rows_and_cannot_take_old_ones_back(spark, awkward_dir, store, tmp_path, name):
+    query, file = getattr(queries, name), tmp_path / f"{SOURCES[name]}.parquet"
+    rows = pq.read_table(f"{awkward_dir}/{file.name}")
+    pq.write_table(rows[len(rows) // 2 :], file)
+    query(spark, str(tmp_path), str(store.root))
+    for _ in range(2):
+        pq.write_table(rows, file)
+        assert_matches_sql(query(spark, str(tmp_path), str(store.root)), awkward_dir, definition(name))
+
+    pq.write_table(rows[1:], file)
+    with pytest.raises(SourceChangedError, match="lost rows"):
+        query(spark, str(tmp_path), str(store.root))
+    spark.read.parquet(str(file)).write.parquet(f"{tmp_path}/moved/{file.name}")
+    with pytest.raises(SourceChangedError, match="between a file and a folder"):
+        query(spark, f"{tmp_path}/moved", str(store.root))
+
+
 def test_takings_survive_a_crash_between_totals_and_ledger(spark, awkward_dir, store, monkeypatch):
     upsert = TableStore.upsert
 
@@ -87,7 +105,7 @@ def test_a_small_batch_meets_a_large_table_without_shuffling_it(spark, store, tm
     large, plans = spark.range(10**12).selectExpr("id * 2 AS key"), []
 
     def join(batch, _batch_id):
-        with cached_key_range(batch, "key") as in_range:
+        with cached_key_ranges(batch, "key") as in_range:
             plans.append(plan_of(batch.join(large.where(in_range), "key"), "simple"))
 
     spark.range(5, 10).toDF("key").write.parquet(f"{tmp_path}/rows")
@@ -95,3 +113,18 @@ def test_a_small_batch_meets_a_large_table_without_shuffling_it(spark, store, tm
     StreamTarget(store, "counts").on_change(counts, join).awaitTermination()
     (plan,) = plans
     assert "BroadcastHashJoin" in plan and ">= 5" in plan and "<= 9" in plan
+
+
+def test_a_late_key_adds_only_itself_to_a_scan_and_scattered_keys_are_all_kept(spark, tmp_path):
+    spark.range(-100, 1_000_000).toDF("key").write.parquet(f"{tmp_path}/large")
+    large = spark.read.parquet(f"{tmp_path}/large")
+
+    def scanned_for(keys):
+        with cached_key_ranges(frame(spark, "key long", zip(keys)), "key") as in_ranges:
+            return large.where(in_ranges)
+
+    late = scanned_for([-7, None, *range(999_000, 1_000_000)])
+    assert late.count() == 1001 and "PushedFilters: [Or(" in plan_of(late)
+    scattered = {n * n - 100 for n in range(1000)}
+    assert scattered <= {row.key for row in scanned_for(scattered).where("sqrt(key + 100) % 1 = 0").collect()}
+    assert scanned_for([]).isEmpty()
