@@ -57,6 +57,10 @@ class SharedPath:
         found = self._files.listStatus(self._path) if self.exists() else []
         return sorted(name for name in (entry.getPath().getName() for entry in found) if name[0] not in "._")
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def stamp(self) -> FileStamp:
         """The length of this file and the time of its last change."""
         status = self._files.getFileStatus(self._path)

@@ -21,8 +21,8 @@ from scoreloom.sources.files import SharedPath, VersionedDocument, new_folder
 
 Stamp = str | int | None
 
-# Upserted batches are folded into one folder once a table has this many.
-MAX_UPSERT_FOLDERS = 16
+# Upserted batches of similar size are folded into one folder once there are this many.
+FOLD_FOLDERS = 4
 
 _PART = "stored_part"
 
@@ -62,15 +62,12 @@ class TableStore:
         self.require(name)
         table = self._manifest(name).read()
         folders, keys = table["folders"], table["layout"].get("keys")
-        chosen = folders if parts is None else sorted({str(part) for part in parts} & folders.keys())
-        paths = [f"{self.root}/{folders[part]}" for part in chosen]
+        chosen = folders if parts is None else {str(part) for part in parts}
+        paths = [f"{self.root}/{path}" for part, path in folders.items() if part in chosen]
         reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
         if not keys:
             return reader.parquet(*paths)
-        rows = union_all(reader.parquet(path).withColumn("_batch", F.lit(n)) for n, path in enumerate(paths))
-        if only is not None:
-            rows = rows.join(only, keys, "left_semi")
-        return (latest_per_key(rows, keys, ["_batch"]) if len(paths) > 1 else rows).drop("_batch")
+        return _newest_rows([reader.parquet(path) for path in paths], keys, only)
 
     def replace(self, name: str, frame: DataFrame, stamp: Stamp = None) -> None:
         """Create the table, or replace it whole."""
@@ -100,15 +97,20 @@ class TableStore:
     def upsert(self, name: str, batch: DataFrame, keys: Sequence[str], stamp: Stamp = None) -> None:
         """Let a batch with one row per key replace or join the stored rows, creating the table if absent.
 
-        Only the batch is written, and readers take each key's newest row. The cost of rewriting the table
-        is paid once in `MAX_UPSERT_FOLDERS` batches.
+        Only the batch is written, and readers take each key's newest row. A folder is folded together with
+        the newer ones only once those are as large as it is. So small batches leave a large table alone, and
+        both the number of folders and the times that a row is rewritten grow as a logarithm.
         """
         manifest, layout = self._manifest(name), {"keys": list(keys)}
         folders = _folders_to_extend(name, manifest.read(), batch, layout)
         folders[str(len(folders))] = self._write(name, batch)
         manifest.publish(_describe(batch, folders, layout, stamp))
-        if len(folders) >= MAX_UPSERT_FOLDERS:
-            manifest.publish(_describe(batch, {"0": self._write(name, self.read(name))}, layout, stamp))
+        sizes = [(self.root / path).size() for path in folders.values()]
+        outgrown = [place for place in range(len(sizes) - FOLD_FOLDERS + 1) if sizes[place] <= sum(sizes[place + 1 :])]
+        if outgrown:
+            folded = self._write(name, self.read(name, parts=range(outgrown[0], len(folders))))
+            paths = [*list(folders.values())[: outgrown[0]], folded]
+            manifest.publish(_describe(batch, {str(place): path for place, path in enumerate(paths)}, layout, stamp))
 
     def retired_folders(self) -> list[str]:
         """Data folders that no table uses any more. Ask only while no job is writing to the store."""
@@ -137,6 +139,17 @@ class TableStore:
         return {part.removeprefix(f"{_PART}="): f"{path}/{part}" for part in (self.root / path).names()}
 
 
+def _newest_rows(batches: Sequence[DataFrame], keys: Sequence[str], only: DataFrame | None) -> DataFrame:
+    """Each key's row from the last batch that has one. The first batch, the bulk of a table, is only filtered."""
+    if only is not None:
+        batches = [batch.join(only, keys, "left_semi").select(batch.columns) for batch in batches]
+    first, *later = batches
+    if not later:
+        return first
+    changes = union_all(batch.withColumn("_batch", F.lit(place)) for place, batch in enumerate(later))
+    return latest_per_key(changes, keys, ["_batch"]).drop("_batch").unionByName(first.join(changes, keys, "left_anti"))
+
+
 def _describe(frame: DataFrame, folders: dict[str, str], layout: dict, stamp: Stamp) -> dict:
     return {"schema": frame.schema.jsonValue(), "folders": folders, "layout": layout, "stamp": stamp}
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from scoreloom.session import side_by_side, temporary_settings
 from scoreloom.sources.catalog import MissingTableError, Sources
 from scoreloom.sources.files import CHECKPOINT_SETTING, ConcurrentWriteError, VersionedDocument, work_folder
-from scoreloom.sources.store import MAX_UPSERT_FOLDERS, TableStore
+from scoreloom.sources.store import FOLD_FOLDERS, TableStore
 from tests.support import frame, rows_of
 
 
@@ -62,13 +62,26 @@ def test_a_reader_keeps_its_version_and_the_old_folder_is_only_reported(spark, s
 
 def test_upserts_keep_the_newest_row_per_key_also_after_folding(spark, store):
     expected = {}
-    for batch_no in range(MAX_UPSERT_FOLDERS + 1):
+    for batch_no in range(17):
         batch = {0: str(-batch_no), 1 + batch_no % 5: None if batch_no % 2 else str(batch_no)}
         store.upsert("table", months(spark, *batch.items()), ["month"])
         expected |= batch
     assert dict(rows_of(store.read("table"))) == expected
     assert rows_of(store.read("table", only=months(spark, (0, "any")))) == [(0, expected[0])]
-    assert len({Path(file).parent for file in store.read("table").inputFiles()}) == 2
+    assert len({Path(file).parent for file in store.read("table").inputFiles()}) < FOLD_FOLDERS
+
+
+def test_fifty_small_batches_leave_a_large_table_where_it_is(spark, store):
+    large = spark.range(200_000).selectExpr("int(id) AS month", "md5(string(id)) AS value")
+    store.upsert("table", large, ["month"])
+    large_files = set(store.read("table").inputFiles())
+    for batch_no in range(50):
+        store.upsert("table", months(spark, (batch_no % 20, str(batch_no)), (-1 - batch_no, "new")), ["month"])
+    table = store.read("table")
+    assert large_files < set(table.inputFiles())
+    assert len({Path(file).parent for file in table.inputFiles()}) <= FOLD_FOLDERS + 1
+    assert table.count() == 200_050
+    assert rows_of(table.where("month BETWEEN 0 AND 19")) == sorted((n % 20, str(n)) for n in range(30, 50))
 
 
 def test_a_history_may_gain_columns_but_not_lose_them(spark, store):
