@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions.numbers import MONEY_TOTAL, or_zero, total
 from scoreloom.operators.joins import lookup, union_all
+from scoreloom.operators.series import with_running_totals
 
 
 def seconds_long(seconds: int) -> Column:
@@ -67,7 +68,8 @@ def sum_distinct_within(
     """The rows that have `distinct_values_within`, with those amounts summed, in linear time.
 
     Within a slot, an amount counts for the intervals that start up to its `tail`, and again for those late
-    enough to reach its `head`. These switches are summed in time order, with the rows in between.
+    enough to reach its `head`. These switches are summed in time order, with the rows in between, in bands of
+    equal size, so that neither a busy slot nor a busy instant is left to one task.
     """
 
     def switch(applies: Column, moment: Column, step: int) -> Column:
@@ -83,18 +85,14 @@ def sum_distinct_within(
     steps = _value_slots(events, time, keys, value, seconds).select(*keys, "slot", value, F.inline(switches))
     asking = rows.dropna(subset=[*keys]).withColumns({"slot": slot_of(F.col(start), seconds), "step": F.lit(0)})
     step, amount = F.col("step"), F.col(value)
-    so_far = Window.partitionBy(*keys, "slot").orderBy(F.col(start).asc_nulls_first(), step.desc())
-    has_amount = F.sum(F.when(amount.isNotNull(), step)).over(so_far) > 0
+    changes = {"matches": step, "amounts": F.when(amount.isNotNull(), step), "summed": amount * step}
+    place = F.struct(start, (-step).alias("turn"), F.xxhash64(*rows.columns, value).alias("lot"))
+    timeline = union_all([steps.where(step.isNotNull()), asking]).withColumns({**changes, "place": place})
+    summed = F.when(F.col("amounts_before") > 0, F.col("summed_before")).cast(MONEY_TOTAL)
     return (
-        union_all([steps.where(step.isNotNull()), asking])
-        .withColumns(
-            {
-                "matches": F.sum(step).over(so_far),
-                value: F.when(has_amount, F.sum(amount * step).over(so_far)).cast(MONEY_TOTAL),
-            }
-        )
-        .where((step == 0) & (F.col("matches") > 0))
-        .select(*rows.columns, value)
+        with_running_totals(timeline, [*keys, "slot"], "place", list(changes))
+        .where((step == 0) & (F.col("matches_before") > 0))
+        .select(*rows.columns, summed.alias(value))
     )
 
 

@@ -69,6 +69,17 @@ def test_values_within_an_interval_are_listed_and_summed_once_each(spark, rng):
     assert_same_rows(intervals.sum_distinct_within(*arguments).collect(), summed)
 
 
+@pytest.mark.parametrize("seconds", ["id % 86400", "0"], ids=["one_day", "one_instant"])
+def test_a_key_with_a_third_of_the_rows_in_one_slot_is_summed_by_many_tasks(spark, seconds):
+    moment = f"TIMESTAMP_NTZ '2025-01-01 00:00:00' + make_dt_interval(0, 0, 0, {seconds})"
+    rows = spark.range(0, 90_000, 1, 4).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key", f"{moment} AS start")
+    events = rows.selectExpr("key", "start AS time", "CAST(id % 7 AS decimal(18,2)) AS amount")
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}):
+        summed = intervals.sum_distinct_within(rows, "start", events, "time", ["key"], "amount", 86_400)
+        sizes = [size for _, size in summed.groupBy(F.spark_partition_id()).agg(F.count("amount")).collect()]
+    assert sum(sizes) == 90_000 and max(sizes) < 25_000
+
+
 def test_open_amounts_follow_every_opening_and_closing(spark, rng):
     days = [date(2025, 1, day) for day in range(1, 20)]
     spans = [(rng.randint(1, 3), rng.choice([5, 5, 70, None]), *rng.choices([*days, None], k=2)) for _ in range(60)]
