@@ -53,11 +53,12 @@ def bin_counts(labelled: DataFrame, cuts: Mapping[str, Sequence[float]]) -> Data
     value, bin_no = F.col("value"), F.col("bin_no")
     own_cuts = constant(dict(cuts), "map<string, array<double>>")[F.col("feature")]
     ends = [F.get(own_cuts, bin_no - 2).alias("lo"), F.get(own_cuts, bin_no - 1).alias("hi")]
-    place = F.when(value.isNull(), 0).otherwise(F.size(F.filter(own_cuts, lambda cut: cut <= value)) + 1)
+    passed = (F.when(F.get("cuts", n) <= value, 1).otherwise(0) for n in range(max(map(len, cuts.values()), default=0)))
     return (
-        _value_counts(labelled)
-        .groupBy("feature", place.alias("bin_no"))
-        .agg(*(F.sum(name).alias(name) for name in _COUNTS))
+        feature_values(labelled, LABEL)
+        .withColumn("cuts", own_cuts)
+        .groupBy("feature", sum(passed, value.isNotNull().cast("int")).alias("bin_no"))
+        .agg(*label_counts())
         .select("feature", bin_no, *ends, *_COUNTS)
     )
 

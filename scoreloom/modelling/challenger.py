@@ -1,35 +1,70 @@
 """One random forest over all users, as a yardstick for what the six additive cards leave unused."""
 
+from dataclasses import dataclass
+from typing import Self
+
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreloom.modelling.binning import common_levels
 from scoreloom.modelling.training import training_set
 from scoreloom.monitoring.cards import separation
+from scoreloom.operators.joins import broadcast_if_small
 from scoreloom.scoring.inputs import LABEL, ROUTING_INPUTS, feature_fields, is_labelled, label_counts, numeric_features
 
 # Inputs are clipped to this size. A missing one lies below all others, where a tree can split it off.
 INPUT_LIMIT = 1e30
 
+# The default rate of a text level is drawn towards the overall rate as if by this many average rows.
+LEVEL_PRIOR_ROWS = 20
+
 FOREST = {"numTrees": 40, "maxDepth": 7, "minInstancesPerNode": 30, "subsamplingRate": 0.7, "seed": 7}
 
 
-def train_challenger(labelled: DataFrame) -> PipelineModel:
-    """A model that adds `default_probability` to feature rows as they are stored, nulls included.
+@dataclass(frozen=True)
+class Challenger:
+    """A forest, and the default rate that stands for each level of each text feature in it.
+
+    The rates stay a table, so a feature may have any number of levels. Null is a level of its own.
+    """
+
+    level_rates: DataFrame
+    forest: PipelineModel
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read what `save` wrote."""
+        return cls(spark.read.parquet(f"{path}/level_rates"), PipelineModel.load(f"{path}/forest"))
+
+    def save(self, path: str) -> None:
+        """Write the model to a new folder."""
+        self.level_rates.write.parquet(f"{path}/level_rates")
+        self.forest.save(f"{path}/forest")
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add `default_probability` to feature rows as they are stored, nulls and unseen levels included."""
+        predicted = self.forest.transform(_with_level_rates(rows, self.level_rates))
+        return predicted.select(*rows.columns, "default_probability")
+
+
+def train_challenger(labelled: DataFrame) -> Challenger:
+    """Fit a challenger to labelled feature rows.
 
     The forest regresses the 0/1 label, so a prediction is an average of observed default rates. Without
     any labelled row there is nothing to learn, and every probability is one half.
     """
-    row_count = labelled.count()
+    row_count, overall_rate = labelled.agg(F.count("*"), F.avg(LABEL)).first()
+    level_rates = broadcast_if_small(_level_rates(labelled, overall_rate or 0.0), 48 + F.octet_length("_level"))
     if not row_count:
-        return PipelineModel([SQLTransformer(statement="SELECT *, 0.5D AS default_probability FROM __THIS__")])
-    encoding = _encoding(labelled)
-    with training_set(encoding.transform(labelled), row_count) as rows:
+        undecided = SQLTransformer(statement="SELECT *, 0.5D AS default_probability FROM __THIS__")
+        return Challenger(level_rates, PipelineModel([undecided]))
+    rated = _with_level_rates(labelled, level_rates)
+    encoding = _encoding(rated)
+    with training_set(encoding.transform(rated), row_count) as rows:
         forest = RandomForestRegressor(labelCol=LABEL, predictionCol="default_probability", **FOREST).fit(rows)
-    return PipelineModel([*encoding.stages, forest])
+    return Challenger(level_rates, PipelineModel([*encoding.stages, forest]))
 
 
 def compare_with_cards(predicted: DataFrame) -> DataFrame:
@@ -46,11 +81,28 @@ def compare_with_cards(predicted: DataFrame) -> DataFrame:
     return separation(counts, ["model"])
 
 
-def _encoding(labelled: DataFrame) -> PipelineModel:
-    """The stages that turn a feature row into the vector `features`. Rare and missing texts share one index."""
-    numbers = [*numeric_features(labelled), *ROUTING_INPUTS]
-    texts = (field.name for field in feature_fields(labelled) if field.name not in numbers)
-    levels = {name: found for name in texts if (found := common_levels(labelled, name))}
+def _levels(rows: DataFrame) -> dict[str, Column]:
+    """Each text feature's value as a key that is never null."""
+    texts = (field.name for field in feature_fields(rows) if field.name not in numeric_features(rows))
+    return {name: F.concat_ws("=", F.lit(name), name) for name in texts}
+
+
+def _level_rates(labelled: DataFrame, overall_rate: float) -> DataFrame:
+    levels = F.explode(F.array(*_levels(labelled).values()).cast("array<string>"))
+    rate = (F.sum(LABEL) + LEVEL_PRIOR_ROWS * overall_rate) / (F.count("*") + LEVEL_PRIOR_ROWS)
+    return labelled.select(LABEL, levels.alias("_level")).groupBy("_level").agg(rate.alias("rate"))
+
+
+def _with_level_rates(rows: DataFrame, level_rates: DataFrame) -> DataFrame:
+    for name, level in _levels(rows).items():
+        rates = level_rates.withColumnRenamed("rate", f"{name}_rate")
+        rows = rows.withColumn("_level", level).join(rates, "_level", "left").drop("_level")
+    return rows
+
+
+def _encoding(rated: DataFrame) -> PipelineModel:
+    """The stages that turn the numbers of a feature row into the vector `features`."""
+    numbers = [*numeric_features(rated), *ROUTING_INPUTS]
 
     def finite(name: str) -> str:
         clipped = f"least(greatest({name}, {-INPUT_LIMIT}), {INPUT_LIMIT})"
@@ -59,7 +111,6 @@ def _encoding(labelled: DataFrame) -> PipelineModel:
     return PipelineModel(
         [
             SQLTransformer(statement=f"SELECT *, {', '.join(map(finite, numbers))} FROM __THIS__"),
-            *(StringIndexerModel.from_labels(found, name, f"{name}_input", "keep") for name, found in levels.items()),
-            VectorAssembler(inputCols=[f"{name}_input" for name in (*numbers, *levels)], outputCol="features"),
+            VectorAssembler(inputCols=[f"{name}_input" for name in numbers], outputCol="features"),
         ]
     )

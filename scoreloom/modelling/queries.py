@@ -64,7 +64,7 @@ def challenger_default_model(
     store = TableStore(spark, output_dir)
     model, model_path = train_challenger(training), f"{store.root}/challenger_models/{uuid4().hex}"
     model.save(model_path)
-    predicted = scored(model.transform(later).select(*later.columns, "default_probability"), cards)
+    predicted = scored(model.transform(later), cards)
     store.replace("challenger_scores", predicted.select(*ROW_KEYS, "score", "default_probability", LABEL))
     report = compare_with_cards(store.read("challenger_scores"))
     store.replace("challenger_report", report.withColumn("model_path", F.lit(model_path)))

@@ -3,12 +3,12 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from scoreloom.modelling import queries
 from scoreloom.modelling.binning import bin_counts, fit_cuts
 from scoreloom.modelling.calibration import fit_curves
+from scoreloom.modelling.challenger import Challenger, train_challenger
 from scoreloom.scoring.inputs import LABEL, ROW_KEYS, history_and_cards, numeric_features
 from scoreloom.scoring.points import scored
 from scoreloom.sources.catalog import Sources
@@ -122,7 +122,7 @@ def test_challenger_is_accurate_calibrated_stored_and_truly_reported(spark, larg
     report = store.read("challenger_report")
     assert by_key(report, "model", "auc") == pytest.approx(aucs)
     later = Sources.parquet(spark, large_dir)["feature_history"].where(IS_LATER)
-    again = PipelineModel.load(report.first().model_path).transform(later)
+    again = Challenger.load(spark, report.first().model_path).transform(later)
     assert_same_rows(again.select(*ROW_KEYS, "default_probability").collect(), predicted.drop("score").collect())
 
 
@@ -141,3 +141,18 @@ def test_neither_later_labels_nor_the_layout_of_files_change_a_model(spark, awkw
 def test_with_nothing_to_learn_from_all_rows_get_one_value(spark, tiny_dir, query):
     (value,) = {row[-1] for row in query(spark, tiny_dir, train_until=200001).collect()}
     assert value is not None
+
+
+def test_the_challenger_tells_twelve_text_levels_and_null_apart(spark):
+    rows = spark.range(13_000).selectExpr(
+        "id AS user_id",
+        "202501 AS base_month",
+        *(f"0 AS {name}" for name in ("mob", "model_od", "is_inactive_w_12m")),
+        "IF(id % 13 = 12, NULL, concat('kind ', id % 13)) AS kind",
+        f"int(id DIV 13 % 100 < 8 * (id * 5 % 13)) AS {LABEL}",
+    )
+    model = train_challenger(rows)
+    levels = model.transform(rows).groupBy("kind").agg(F.avg(LABEL), F.max("default_probability")).collect()
+    by_risk = [predicted for _, _, predicted in sorted(levels, key=lambda level: level[1])]
+    assert len(by_risk) == 13 and by_risk == sorted(set(by_risk))
+    assert 0 <= model.transform(rows.withColumn("kind", F.lit("unseen"))).first().default_probability <= 1
