@@ -9,7 +9,7 @@ from scoreloom.functions.parsing import text_amount
 from scoreloom.identity.persons import PERSON
 from scoreloom.operators.joins import lookup, union_all
 from scoreloom.sources.feed import records_on
-from scoreloom.wallet.payments import is_purchase, merchants_in_group, net_debits
+from scoreloom.wallet.payments import is_purchase, merchants_in_group
 
 # Words in the given name that mark an account made for testing the app.
 TEST_NAME_WORDS = ("test", "stress")
@@ -47,10 +47,9 @@ def _counts_as_spending(day_total: Column) -> Column:
 
 def _wallet_days(inputs: FeatureInputs) -> DataFrame:
     """What each user paid to gaming merchants per day, net of refunds and disputes."""
-    src, as_of = inputs.src, inputs.as_of
-    purchases = src["wallet_txns"].where(is_purchase() & as_of.recent_days.hold("transaction_date"))
     return (
-        net_debits(src, as_of, purchases.join(merchants_in_group(src["merchants"], "gaming"), "merchant_id", "semi"))
+        inputs.payments.where(is_purchase() & inputs.as_of.recent_days.hold("transaction_date"))
+        .join(merchants_in_group(inputs.src["merchants"], "gaming"), "merchant_id", "left_semi")
         .groupBy("user_id", F.to_date("transaction_date").alias("day"))
         .agg(total("net_amount").alias("from_wallet"))
     )

@@ -1,7 +1,6 @@
 """What feature blocks are built from."""
 
-from collections.abc import Mapping
-from functools import cached_property
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,41 +10,50 @@ from scoreloom.identity.persons import person_users
 from scoreloom.lending import balances
 from scoreloom.lending.accounts import accounts
 from scoreloom.sources.catalog import Sources
+from scoreloom.wallet.payments import net_spending
 
 # The longest period that any lending feature covers.
 HISTORY_MONTHS = 24
 
 
 class FeatureInputs:
-    """The sources and calendar of a run, and the three bases that several blocks share.
+    """The sources and calendar of a run, and the bases that several blocks share.
 
     A base is derived from the sources unless `stored` holds it under its name. The monthly run stores
-    each once, and narrows `people` to the persons it scores.
+    each once, and narrows `people`, and with it all others, to the persons it scores.
     """
 
     def __init__(self, src: Sources, as_of: AsOf, stored: Mapping[str, DataFrame] | None = None) -> None:
         self.src = src
         self.as_of = as_of
-        self._stored = stored or {}
+        self._bases = dict(stored or {})
 
-    @cached_property
+    @property
     def people(self) -> DataFrame:
         """The pairs of person and user that features are credited to."""
-        return self._stored["people"] if "people" in self._stored else person_users(self.src)
+        return self._base("people", lambda: person_users(self.src))
 
-    @cached_property
+    @property
+    def credit_accounts(self) -> DataFrame:
+        """The credit lines of each pair of person and user."""
+        return self._base("credit_accounts", lambda: self.with_person(accounts(self.src, "CREDIT").drop("product")))
+
+    @property
     def credit_months(self) -> DataFrame:
-        """The monthly limit and balance of each credit line."""
-        if "credit_months" in self._stored:
-            return self._stored["credit_months"]
-        return balances.credit_months(self.src, self.as_of.last_months(HISTORY_MONTHS))
+        """The monthly limit and balance of each credit line, once for each person who holds it."""
+        days = self.as_of.last_months(HISTORY_MONTHS)
+        return self._base("credit_months", lambda: self.with_person(balances.credit_months(self.src, days)))
 
-    @cached_property
+    @property
     def bnpl_months(self) -> DataFrame:
-        """The monthly limit and balance of each pay-later account."""
-        if "bnpl_months" in self._stored:
-            return self._stored["bnpl_months"]
-        return balances.bnpl_months(self.src).where(self.in_last(HISTORY_MONTHS))
+        """The monthly limit and balance of each pay-later account, once for each person who holds it."""
+        is_recent = self.in_last(HISTORY_MONTHS)
+        return self._base("bnpl_months", lambda: self.with_person(balances.bnpl_months(self.src).where(is_recent)))
+
+    @property
+    def payments(self) -> DataFrame:
+        """The net spending of the users among `people`, each payment once."""
+        return self._base("payments", lambda: net_spending(self.src, self.as_of).join(self.people, "user_id", "semi"))
 
     def in_last(self, months: int) -> Column:
         """Whether `year_month` is one of so many months before the base month."""
@@ -62,3 +70,8 @@ class FeatureInputs:
         """
         keys = ["account_id", "product"] if "product" in account_rows.columns else ["account_id"]
         return self.with_person(account_rows.join(accounts(self.src, *products), keys))
+
+    def _base(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
+        if name not in self._bases:
+            self._bases[name] = derive()
+        return self._bases[name]

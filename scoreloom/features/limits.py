@@ -69,7 +69,7 @@ def yearly_balances(inputs: FeatureInputs) -> DataFrame:
 
 
 def _bnpl_positions(inputs: FeatureInputs, months: int) -> DataFrame:
-    return inputs.with_person(inputs.bnpl_months.where(inputs.in_last(months))).select(PERSON, *_POSITION)
+    return inputs.bnpl_months.where(inputs.in_last(months)).select(PERSON, *_POSITION)
 
 
 def _credit_positions(inputs: FeatureInputs, months: int) -> DataFrame:
@@ -79,8 +79,8 @@ def _credit_positions(inputs: FeatureInputs, months: int) -> DataFrame:
     """
     lines = (
         inputs.credit_months.where(inputs.in_last(months))
-        .groupBy("account_id", "user_id")
+        .groupBy(PERSON, "account_id")
         .agg(F.max("year_month").alias("last_month"), F.collect_list(F.struct(*_POSITION)).alias("positions"))
     )
-    newest = latest_per_key(inputs.with_person(lines), [PERSON], ["last_month", "account_id"])
+    newest = latest_per_key(lines, [PERSON], ["last_month", "account_id"])
     return newest.select(PERSON, F.inline("positions"))

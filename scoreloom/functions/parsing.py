@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from scoreloom.functions.numbers import MONEY
 
 _YEAR = r"(?!0000)\d{4}"
+_QUOTED = r"""(?s)'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+\""""
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _PYTHON_LITERAL = {"allowBackslashEscapingAnyCharacter": "true", "allowNonNumericNumbers": "false"}
 
@@ -53,19 +54,26 @@ def json_object(text: Column, fields: Iterable[str]) -> Column:
     return _whole_json(text, f"struct<{columns}>", _STRICT_JSON)
 
 
-def json_array(text: Column) -> Column:
-    """The elements of a JSON array as variants; null unless the text is one complete array."""
-    return _whole_json(text, "array<variant>", _STRICT_JSON)
+def first_json_object(text: Column, fields: Iterable[str]) -> Column:
+    """The `json_object` that a JSON array starts with; null if it has none, or is not one complete array.
+
+    The elements are first taken as raw text, so that what the others hold does not matter.
+    """
+    first = F.get(_whole_json(text, "array<string>", _STRICT_JSON), 0)
+    return F.when(text.rlike(r"^\s*\[\s*\{"), json_object(first, fields))
 
 
-def python_list(text: Column) -> Column:
-    """The elements of a Python list literal as variants; null unless the text is one complete list.
+def python_list_field(text: Column, field: str) -> Column:
+    """One field of each element of a Python list literal, as variants; null unless the text is one complete list.
 
-    Meant for reading numbers: the words True, False and None are respelt inside strings too.
+    As in Python, the last of repeated keys counts, and JSON's true, false and null are errors. Meant for reading
+    numbers: the words True, False and None are respelt inside strings too.
     """
+    is_python = ~F.regexp_replace(text, _QUOTED, "").rlike("|".join(_PYTHON_CONSTANTS.values()))
     for python_word, json_word in _PYTHON_CONSTANTS.items():
         text = F.replace(text, F.lit(python_word), F.lit(json_word))
-    return _whole_json(text, "array<variant>", _PYTHON_LITERAL)
+    elements = F.when(is_python, _whole_json(text, "array<string>", _PYTHON_LITERAL))
+    return F.transform(elements, lambda element: F.from_json(element, f"`{field}` variant", _PYTHON_LITERAL)[field])
 
 
 def _whole_json(text: Column, data_type: str, options: Mapping[str, str]) -> Column:

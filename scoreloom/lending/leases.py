@@ -2,13 +2,13 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.as_of import Days
 from scoreloom.functions.dates import SECONDS_PER_DAY
 from scoreloom.functions.numbers import first_match
-from scoreloom.functions.parsing import json_array, named_month_day
+from scoreloom.functions.parsing import first_json_object, named_month_day
 from scoreloom.lending.accounts import accounts, held_accounts, is_granted, log_rows
 from scoreloom.operators.intervals import distinct_values_within, sum_distinct_within
 from scoreloom.sources.catalog import Sources
@@ -29,8 +29,8 @@ DEVICE_GROUPS = {
 }
 
 
-def dated_invoices(src: Sources, due: Days) -> DataFrame:
-    """The invoices whose due text lies in a range, with `due_day` and the `paid_day` of their last repayment."""
+def dated_invoices(src: Sources, due: Days | None = None) -> DataFrame:
+    """The invoices whose due text is a `due_day`, in a range if given, with the `paid_day` of their last repayment."""
     last_paid = (
         src["repayments"]
         .where(F.isnotnull("created_text"))
@@ -41,7 +41,7 @@ def dated_invoices(src: Sources, due: Days) -> DataFrame:
         src["invoices"]
         .where(F.isnotnull("due_text"))
         .withColumn("due_day", named_month_day(F.col("due_text")))
-        .where(due.hold("due_day"))
+        .where(due.hold("due_day") if due else F.isnotnull("due_day"))
         .join(last_paid, "invoice_id", "left")
         .select("invoice_id", "loan_id", "invoice_type", "invoice_amt", "due_day", "paid_day")
     )
@@ -66,21 +66,17 @@ def limit_drawings(src: Sources, decided: Days) -> DataFrame:
 
 def leased_devices(src: Sources, groups: Mapping[str, str] = DEVICE_GROUPS) -> DataFrame:
     """The model, type and device group of the first product of each lease that went through."""
-
-    def field(name: str) -> Column:
-        return F.try_variant_get("device", f"$.{name}", "string")
-
     model = F.col("model_name")
     group = first_match([(model.rlike(f"(?isu){pattern}"), name) for name, pattern in groups.items()], "other")
     return (
         src["loans"]
         .where(is_granted())
-        .withColumn("device", F.get(json_array(F.col("products")), 0))
+        .withColumn("device", first_json_object(F.col("products"), ["modelName", "type", "inventoryType"]))
         .select(
             "loan_id",
             "account_id",
-            field("modelName").alias("model_name"),
-            F.coalesce(field("type"), field("inventoryType")).alias("product_type"),
+            F.col("device.modelName").alias("model_name"),
+            F.coalesce("device.type", "device.inventoryType").alias("product_type"),
         )
         .join(accounts(src, "LEASE"), "account_id")
         .select("loan_id", "model_name", "product_type", group.alias("device_group"))

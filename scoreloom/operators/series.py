@@ -10,16 +10,6 @@ from scoreloom.functions.numbers import or_zero
 from scoreloom.sources.files import checkpointed
 
 
-def without_copies(rows: DataFrame, key: str) -> DataFrame:
-    """One row per key, where rows of equal key are known to be equal throughout.
-
-    The other columns travel as one struct. Readers that want different columns of the result therefore have
-    the same plan up to the shuffle, and Spark scans and shuffles once for all of them.
-    """
-    others = F.struct(*(name for name in rows.columns if name != key))
-    return rows.groupBy(key).agg(F.first(others).alias("_row")).select(key, "_row.*")
-
-
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that is greatest in `order`, where null is least.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.functions.numbers import MONEY
-from scoreloom.functions.parsing import iso_day, python_list, text_amount
+from scoreloom.functions.parsing import iso_day, python_list_field, text_amount
 from scoreloom.sources.catalog import Sources
 from scoreloom.sources.feed import timed_records
 
@@ -35,10 +35,10 @@ def paid_fines(app_feed: DataFrame) -> DataFrame:
         .select("record_id", "user_id", "plate_number", "paid_day", "inv_data")
         .distinct()
     )
-    stated = F.try_variant_get("fine", "$.amount", "variant")
+    stated = F.col("stated")
     is_number = F.schema_of_variant(stated).rlike("^(BIGINT|DECIMAL|DOUBLE)")
     return (
-        bills.select("*", F.posexplode(python_list(F.col("inv_data"))).alias("index", "fine"))
+        bills.select("*", F.posexplode(python_list_field(F.col("inv_data"), "amount")).alias("index", "stated"))
         .withColumn("amount", stated.try_cast(MONEY))
         .where(is_number & (stated.try_cast("double") > 0) & F.isnotnull("amount"))
         .select("record_id", (F.col("index") + 1).alias("fine_no"), "user_id", "plate_number", "paid_day", "amount")

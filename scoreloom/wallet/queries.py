@@ -27,7 +27,8 @@ def payment_funding_match(spark: SparkSession, data_dir: str, as_of: AsOf = DEFA
 
 def service_use_union(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Gather wallet spending, post-paid parking, orders and calls into one table of who used what."""
-    return service_uses(Sources.parquet(spark, data_dir), as_of)
+    src = Sources.parquet(spark, data_dir)
+    return service_uses(src, as_of, net_spending(src, as_of))
 
 
 def penalty_fines(spark: SparkSession, data_dir: str) -> DataFrame:

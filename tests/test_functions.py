@@ -100,8 +100,22 @@ def test_a_doc_has_fields_only_if_it_is_one_complete_object(spark):
 
 
 def test_a_python_list_is_read_whole_or_not_at_all(spark):
-    sizes = {"[{'a': True}, {'a': None, 'b': \"it's\"}]": 2, "[]": 0, "[{'a': 1}, {'a'": None, "{'a': 1}": None}
-    assert applied(spark, lambda text: F.array_size(parsing.python_list(text)), "string", sizes) == sizes
+    # Damaged on purpose, and made up for the test.
+    damaged = ["[{'a': 1}, {'a'", "{'a': 1}", "[{'a': 1, 'b': true}]", "[{'a': 1}, null]", None]
+    expected = {
+        "[{'a': 1, 'b': True}, {'a': None, 'b': \"it's true\"}, 7, {'a': '2', 'b': 'null'}]": '[1,null,null,"2"]',
+        "[{'a': 1, 'a': 2.5}, {'b': 1, 'b': 1, 'a': 3}]": "[2.5,3]",
+        "[]": "[]",
+    } | dict.fromkeys(damaged)
+    assert applied(spark, lambda text: F.to_json(parsing.python_list_field(text, "a")), "string", expected) == expected
+
+
+def test_the_first_object_of_a_complete_array_is_read_whatever_follows(spark):
+    # Damaged on purpose, and made up for the test.
+    without = ['[{"a": "x"}, {', '{"a": "x"}', '[1, {"a": "x"}]', '["{\\"a\\": 1}"]', "[]", None]
+    expected = dict.fromkeys(['[{"a": "x"}, {"b": 1, "b": 2}]', ' [ {"a": "x", "b": 1, "b": 2}, 5, null, []]'], "x")
+    expected |= dict.fromkeys(without)
+    assert applied(spark, lambda text: parsing.first_json_object(text, ["a"])["a"], "string", expected) == expected
 
 
 def test_a_band_includes_its_start(spark):

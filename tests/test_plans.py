@@ -70,10 +70,11 @@ def test_scoring_is_one_scan_without_a_shuffle_and_repeats_no_work(spark, tiny_d
     assert plan.count("= mob1-6) THEN") == len(["outcomes", "score", *RANK_DIMENSIONS])
 
 
-def test_both_readers_of_the_net_debits_share_one_shuffle(spark, tiny_dir):
+def test_service_uses_scan_only_their_period_and_sort_nothing_to_drop_copies(spark, tiny_dir):
     uses = service_use_union(spark, tiny_dir)
-    uses.collect()
-    assert "ReusedExchange" in plan_of(uses)
+    feed_scans = [scan for scan in scans(uses) if "app_feed" in scan]
+    assert feed_scans and all("GreaterThanOrEqual(createdat,2025-01-03)" in scan for scan in feed_scans)
+    assert "SortAggregate" not in plan_of(uses)
 
 
 def test_assembly_shuffles_each_block_once(spark):
