@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from scoreloom.as_of import DEFAULT_AS_OF, AsOf
 from scoreloom.monitoring import data_quality, loan_book, payments, scores
 from scoreloom.monitoring.cards import backtest, stability, weight_of_evidence
+from scoreloom.monitoring.collinearity import collinearity
+from scoreloom.monitoring.outcomes import score_outcomes
 from scoreloom.scoring.inputs import history_and_cards
 from scoreloom.scoring.points import scored, scored_by_known_cards
 from scoreloom.scoring.reasons import with_top_reasons
@@ -59,6 +61,17 @@ def score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest(*history_and_cards(spark, data_dir))
 
 
+def score_outcome_tracking(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Follow each past score into the loan book, to see whether the person defaulted within twelve months."""
+    past = scored(*history_and_cards(spark, data_dir)).select("user_id", "base_month", "score")
+    return score_outcomes(Sources.parquet(spark, data_dir), past, as_of)
+
+
+def card_collinearity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the variables whose points repeat those of others on their card, so that one risk counts twice."""
+    return collinearity(*history_and_cards(spark, data_dir))
+
+
 def feature_monthly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each numeric feature per month, so that a source that dried up or changed stands out."""
     return data_quality.feature_profile(Sources.parquet(spark, data_dir)["feature_history"])
