@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from scoreloom.as_of import AsOf
 from scoreloom.named_queries import named_queries
-from scoreloom.plans.monthly_run import Deadline, run_monthly
+from scoreloom.plans.monthly_run import Deadline, run_monthly, run_step
+from scoreloom.plans.revisions import restate_month
 from scoreloom.plans.run_log import RunLog
-from scoreloom.plans.steps import copy_to_warehouse
+from scoreloom.plans.steps import STEP_NAMES, copy_to_warehouse
 from scoreloom.scoring.reasons import ENGLISH, Wording
 from scoreloom.session import DEFAULT_WORKERS, build_session
 from scoreloom.sources.catalog import MissingTableError, Sources
@@ -24,7 +25,6 @@ from scoreloom.sources.store import TableStore
 from scoreloom.sources.warehouse import Warehouse
 
 DEFAULT_DEADLINE_HOURS = 5.5
-REPORT_LINES = 2_000
 
 # Session settings with this prefix are JDBC connection properties, which keeps passwords off the command line.
 JDBC_SETTINGS = "spark.scoreloom.jdbc."
@@ -52,13 +52,26 @@ def _run(args: argparse.Namespace) -> int:
         deadline=deadline,
         force_rerun=args.force_rerun,
         resume_only=args.resume_only,
-        wording=Wording(**json.loads(args.wording.read_bytes())) if args.wording else ENGLISH,
+        wording=_wording(args),
         workers=args.workers,
     )
     print(result.status, result.run_id or "")
     return result.exit_code
 
 
+def _step(args: argparse.Namespace) -> None:
+    store = TableStore(build_session(), args.store)
+    options = {"run_month": args.run_month, "wording": _wording(args), "workers": args.workers}
+    run_step(args.name, _sources(store.spark, args), store, args.as_of, **options)
+
+
+def _restate(args: argparse.Namespace) -> None:
+    store = TableStore(build_session(), args.store)
+    rows = restate_month(_sources(store.spark, args), store, args.run_month, _wording(args))
+    changed = rows.where(F.col("changed_features") > 0).groupBy("old_score_bin", "score_bin")
+    _show_report(changed.agg(F.count("*").alias("restated_rows")).orderBy(F.desc("restated_rows")))
+
+
 def _publish(args: argparse.Namespace) -> None:
     spark = build_session()
     copy_to_warehouse(TableStore(spark, args.store), args.run_month, _warehouse(spark, args.warehouse))
@@ -102,7 +115,13 @@ def _query(args: argparse.Namespace) -> None:
 
 
 def _show_report(report: DataFrame) -> None:
-    report.show(REPORT_LINES, truncate=80)
+    """Print a summary whole, with tabs between its columns."""
+    for line in [report.columns, *report.collect()]:
+        print(*("" if value is None else value for value in line), sep="\t")
+
+
+def _wording(args: argparse.Namespace) -> Wording:
+    return Wording(**json.loads(args.wording.read_bytes())) if args.wording else ENGLISH
 
 
 def _sources(spark: SparkSession, args: argparse.Namespace) -> Sources:
@@ -110,8 +129,10 @@ def _sources(spark: SparkSession, args: argparse.Namespace) -> Sources:
         src = Sources.parquet(spark, args.data)
     elif args.database:
         src = Sources.catalog(spark, args.database)
-    else:
+    elif args.warehouse:
         src = _warehouse(spark, args.warehouse).sources()
+    else:
+        src = Sources.of()
     return src.replacing(scorecards=read_cards(spark, args.cards)) if args.cards else src
 
 
@@ -128,15 +149,18 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="scoreloom", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
+    def add_inputs(command: argparse.ArgumentParser, needs_sources: bool) -> None:
+        source = command.add_mutually_exclusive_group(required=needs_sources)
+        source.add_argument("--data", **data)
+        source.add_argument("--database", help="database of the session's catalog with the source tables")
+        source.add_argument("--warehouse", metavar="JDBC_URL", help="SQL warehouse with the source tables")
+        command.add_argument("--cards", help="folder with the sheets 'bins' and 'reasons', in place of scorecards")
+        command.add_argument("--wording", type=Path, help="JSON file with the fields of Wording, if not English")
+        command.add_argument("--store", **store)
+
     run = commands.add_parser("run", help="score a month, resuming its unfinished run if there is one")
     run.set_defaults(command=_run)
-    source = run.add_mutually_exclusive_group(required=True)
-    source.add_argument("--data", **data)
-    source.add_argument("--database", help="database of the session's catalog with the source tables")
-    source.add_argument("--warehouse", metavar="JDBC_URL", help="SQL warehouse with the source tables")
-    run.add_argument("--cards", help="folder with the sheets 'bins' and 'reasons'; default: the table scorecards")
-    run.add_argument("--wording", type=Path, help="JSON file with the fields of Wording, for reasons not in English")
-    run.add_argument("--store", **store)
+    add_inputs(run, needs_sources=True)
     run.add_argument("--as-of", **day, help="default: the day of the resumed run, else yesterday")
     run.add_argument("--run-month", **month, help="names the snapshots; default: the as-of month")
     run.add_argument("--deadline-hours", type=float, default=DEFAULT_DEADLINE_HOURS, help="0 for no deadline")
@@ -145,6 +169,19 @@ def _parser() -> argparse.ArgumentParser:
     mode.add_argument("--force-rerun", action="store_true", help="start a new run even if one is unfinished")
     mode.add_argument("--resume-only", action="store_true", help="do nothing unless a run is unfinished")
 
+    step = commands.add_parser("step", help="take one step alone, on the stored tables of the step before")
+    step.set_defaults(command=_step)
+    step.add_argument("name", choices=STEP_NAMES)
+    add_inputs(step, needs_sources=False)
+    step.add_argument("--as-of", **day, help="default: the day of the stored tables, else yesterday")
+    step.add_argument("--run-month", **month, help="default: the as-of month")
+    step.add_argument("--workers", type=int, default=DEFAULT_WORKERS, help="tables built at the same time")
+
+    restate = commands.add_parser("restate", help="publish the latest month again after transactions arrived late")
+    restate.set_defaults(command=_restate)
+    add_inputs(restate, needs_sources=True)
+    restate.add_argument("--run-month", **month, required=True)
+
     publish = commands.add_parser("publish", help="copy a month's features and scores to a SQL warehouse")
     publish.set_defaults(command=_publish)
     publish.add_argument("--store", **store)

@@ -4,17 +4,17 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import partial
 from uuid import uuid4
 
 from scoreloom.as_of import AsOf
-from scoreloom.plans.run_log import FAILED, PARTIAL, SUCCESS, RunLog
-from scoreloom.plans.steps import STEPS, Batch, Step, Tasks
+from scoreloom.plans.run_log import PARTIAL, SUCCESS, RunLog
+from scoreloom.plans.steps import STEP_NAMES, STEPS, Batch, Step, Tasks
 from scoreloom.scoring.reasons import ENGLISH, Wording
 from scoreloom.session import DEFAULT_WORKERS, side_by_side
-from scoreloom.sources.catalog import Sources
+from scoreloom.sources.catalog import MissingTableError, Sources
 from scoreloom.sources.store import TableStore
 
 logger = logging.getLogger(__name__)
@@ -83,11 +83,49 @@ def run_monthly(
     elif resume_only:
         return RunResult(NOTHING_TO_RESUME)
     else:
-        run_id, as_of = f"{run_month}-{uuid4().hex[:12]}", as_of or AsOf.yesterday()
+        run_id, as_of = _new_id(run_month), as_of or AsOf.yesterday()
     run = _Run(Batch(src, store, as_of, run_month, run_id, wording), log, deadline, workers)
     return RunResult(SUCCESS if run.logged(run.take_steps) else PARTIAL, run_id)
 
 
+def run_step(
+    name: str,
+    src: Sources,
+    store: TableStore,
+    as_of: AsOf | None = None,
+    *,
+    run_month: int | None = None,
+    tables: Collection[str] | None = None,
+    wording: Wording = ENGLISH,
+    workers: int = DEFAULT_WORKERS,
+) -> None:
+    """Take one step alone, on the tables that the step before stored, and log it under an id of its own.
+
+    `as_of` defaults to the day that those tables were built for, or else to yesterday. `tables` restricts the step
+    to some of its tables and leaves the others as they are. Later steps are not redone.
+    """
+    if name not in STEP_NAMES:
+        raise ValueError(f"there is no step {name!r}; the steps are {', '.join(STEP_NAMES)}")
+    step, run_month = STEPS[STEP_NAMES.index(name)], run_month or (as_of or AsOf.yesterday()).base_month
+    for table in step.needs:
+        store.require(table)
+        stored_day = built_as_of(store, table, run_month)
+        as_of = as_of or stored_day
+        if stored_day is None or stored_day != as_of:
+            raise MissingTableError(f"table '{table}' holds another month or day; run the step that writes it first")
+    batch = Batch(src, store, as_of or AsOf.yesterday(), run_month, _new_id(run_month), wording)
+    _Run(batch, RunLog(store, run_month), None, workers, tables).take_step(step)
+
+
+def built_as_of(store: TableStore, table: str, run_month: int) -> AsOf | None:
+    """The day that a stored table was built for; None if it is missing or of another run month."""
+    return RunLog(store, run_month).as_of(store.stamp(table)) if store.exists(table) else None
+
+
+def _new_id(run_month: int) -> str:
+    return f"{run_month}-{uuid4().hex[:12]}"
+
+
 @dataclass(frozen=True)
 class _Run:
     """One call's work on a run. Methods return whether their part is complete, and not cut short."""
@@ -96,6 +134,7 @@ class _Run:
     log: RunLog
     deadline: Deadline | None
     workers: int
+    tables: Collection[str] | None = None
 
     def logged(self, work: Callable[[], bool], *place: str) -> bool:
         """Do the work of the run, or of the step and task in `place`, and keep its entry in the log."""
@@ -104,7 +143,7 @@ class _Run:
         try:
             status = SUCCESS if work() else PARTIAL
         except Exception as error:
-            self.log.end(run_id, *place, status=FAILED, error=f"{type(error).__name__}: {error}")
+            self.log.fail(run_id, *place, error=error)
             raise
         self.log.end(run_id, *place, status=status)
         logger.info("%s: %s", " / ".join((run_id, *place)), status)
@@ -115,16 +154,29 @@ class _Run:
         first = next((n for n, step in enumerate(STEPS) if not self._succeeded(step.name)), len(STEPS))
         while first < len(STEPS) and not all(map(self._is_intact, STEPS[first].needs)):
             first -= 1
-        return all(map(self._take_step, STEPS[first:]))
+        return all(map(self.take_step, STEPS[first:]))
+
+    def take_step(self, step: Step) -> bool:
+        """Do the tasks of a step that are not done yet. Whatever was made from a table that is rebuilt is outdated."""
+        later_steps, reached = STEP_NAMES[STEPS.index(step) + 1 :], set()
+
+        def is_later(other_step: str | None, task: str | None) -> bool:
+            return other_step in later_steps or (other_step == step.name and task not in reached)
+
+        def do_group(tasks: Tasks) -> bool:
+            reached.update(tasks)
+            to_do = {table: task for table, task in tasks.items() if self._is_due(step, table)}
+            if to_do:
+                self.log.outdate(self.batch.run_id, is_later)
+            return self._do_tasks(step, to_do)
 
-    def _take_step(self, step: Step) -> bool:
-        def do_groups() -> bool:
-            return all(self._do_tasks(step, tasks) for tasks in step.tasks(self.batch))
+        return self._has_time() and self.logged(lambda: all(map(do_group, step.tasks(self.batch))), step.name)
 
-        return self._has_time() and self.logged(do_groups, step.name)
+    def _is_due(self, step: Step, table: str) -> bool:
+        is_wanted = self.tables is None or table in self.tables
+        return is_wanted and not (self._succeeded(step.name, table) and self._is_intact(table))
 
     def _do_tasks(self, step: Step, tasks: Tasks) -> bool:
-        to_do = [table for table in tasks if not (self._succeeded(step.name, table) and self._is_intact(table))]
         done = []
 
         def write(table: str) -> bool:
@@ -136,8 +188,8 @@ class _Run:
             if self._has_time():
                 self.logged(partial(write, table), step.name, table)
 
-        side_by_side(self.batch.store.spark, (partial(start, table) for table in to_do), self.workers)
-        return len(done) == len(to_do)
+        side_by_side(self.batch.store.spark, (partial(start, table) for table in tasks), self.workers)
+        return len(done) == len(tasks)
 
     def _has_time(self) -> bool:
         return not (self.deadline and self.deadline.has_passed())

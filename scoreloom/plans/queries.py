@@ -1,15 +1,22 @@
 """Named queries that run the monthly batch, or part of it, and return the table it ends with."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scoreloom.as_of import DEFAULT_AS_OF, AsOf
+from scoreloom.functions.literals import constant_rows
+from scoreloom.functions.numbers import or_zero, total
+from scoreloom.identity.persons import PERSON
+from scoreloom.monitoring.outcomes import exposure
+from scoreloom.operators.joins import union_all
 from scoreloom.plans import steps
-from scoreloom.plans.monthly_run import Deadline, run_monthly
+from scoreloom.plans.monthly_run import Deadline, built_as_of, run_monthly, run_step
 from scoreloom.plans.run_log import PARTIAL
 from scoreloom.plans.steps import Batch
+from scoreloom.scoring.results import RESULT_TYPES
 from scoreloom.session import side_by_side
 from scoreloom.sources.catalog import Sources
 from scoreloom.sources.store import TableStore
@@ -28,36 +35,46 @@ def monthly_score_run(
     deadline: Deadline | None = None,
     force_rerun: bool = False,
     resume_only: bool = False,
+    cards: DataFrame | None = None,
 ) -> DataFrame:
-    """Go from the raw tables to every pooled user's score, bin, reasons and ranks, and keep them in history."""
+    """Go from the raw tables to every pooled user's score, bin, reasons and ranks, and keep them in history.
+
+    `cards` stands in for the table `scorecards`. With nothing to resume, the result is the stored one if that is
+    of the month asked for, and otherwise empty.
+    """
     src, store = Sources.parquet(spark, data_dir), TableStore(spark, output_dir)
+    if cards is not None:
+        src = src.replacing(scorecards=cards)
     result = run_monthly(
         src, store, as_of, run_month=run_month, deadline=deadline, force_rerun=force_rerun, resume_only=resume_only
     )
     if result.status == PARTIAL:
         raise TimeoutError(f"run {result.run_id} stopped at its deadline; call again with {store.root} to finish it")
-    return store.read(steps.SCORES)
+    if not store.exists(steps.SCORES):
+        types = {PERSON: "long", "user_id": "long", "base_month": "int", **RESULT_TYPES}
+        return constant_rows(spark, [], ", ".join(f"{name} {kind}" for name, kind in types.items()))
+    return store.read(steps.SCORES).where(F.col("base_month") == as_of.base_month)
 
 
 def target_pool_build(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: AsOf = DEFAULT_AS_OF
 ) -> DataFrame:
     """Decide and store who is scored, with the months on book and overdue days of their whole person."""
-    return _first_steps(1, spark, data_dir, output_dir, as_of).read(steps.POOL)
+    return _after_step("target_pool", spark, data_dir, output_dir, as_of).read(steps.POOL)
 
 
 def feature_set_build(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: AsOf = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Build the pool and store all 61 model features for each of its rows."""
-    return _first_steps(2, spark, data_dir, output_dir, as_of).read(steps.FEATURES)
+    """Store all 61 model features for each row of the stored pool, which is built first if that day has none."""
+    return _after_step("feature_set", spark, data_dir, output_dir, as_of).read(steps.FEATURES)
 
 
 def inactive_tag_build(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: AsOf = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Build the feature set, tag who has not borrowed for a year, and add the month to the feature history."""
-    return _first_steps(3, spark, data_dir, output_dir, as_of).read(steps.TAGGED)
+    """Tag who has not borrowed for a year in the feature set, stored or else built, and add it to the history."""
+    return _after_step("inactive_tag", spark, data_dir, output_dir, as_of).read(steps.TAGGED)
 
 
 def score_result_build(
@@ -66,7 +83,8 @@ def score_result_build(
     """Score and explain the whole stored feature history, and publish the result as snapshot and history."""
     batch = Batch(Sources.parquet(spark, data_dir), TableStore(spark, output_dir), as_of, as_of.base_month)
     results = batch.scored(batch.src["feature_history"])
-    _work_off(spark, batch.publication(steps.SCORES, lambda: results))
+    for tasks in batch.publication(steps.SCORES, lambda: results):
+        side_by_side(spark, tasks.values())
     return batch.store.read(steps.HISTORIES[steps.SCORES])
 
 
@@ -80,13 +98,52 @@ def target_pool_backfill(
     return store.read("pool_history", parts=months)
 
 
-def _first_steps(count: int, spark: SparkSession, data_dir: str, output_dir: str | None, as_of: AsOf) -> TableStore:
-    batch = Batch(Sources.parquet(spark, data_dir), TableStore(spark, output_dir), as_of, as_of.base_month)
-    for step in steps.STEPS[:count]:
-        _work_off(spark, step.tasks(batch))
-    return batch.store
+def shared_bases_build(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: AsOf = DEFAULT_AS_OF
+) -> DataFrame:
+    """Store the users, credit lines, credit months and payments of pooled persons, and total them per user."""
+    src, store = Sources.parquet(spark, data_dir), TableStore(spark, output_dir)
+    _provide_inputs("feature_set", src, store, as_of)
+    bases = ["people", "credit_accounts", "credit_months", "payments"]
+    for tasks in steps.base_tasks(Batch(src, store, as_of, as_of.base_month, store.stamp(steps.POOL)), bases):
+        side_by_side(spark, tasks.values())
+    pair = [PERSON, "user_id"]
+    people, lines, months, payments = map(store.read, bases)
+    credit = (
+        union_all([people, lines, months.select(*pair, "year_month", "balance")])
+        .groupBy(*pair, F.lit(as_of.base_month).alias("base_month"))
+        .agg(
+            F.count("account_id").alias("credit_account_count"),
+            F.count("year_month").alias("credit_month_count"),
+            or_zero(total("balance")).alias("credit_balance_sum"),
+        )
+    )
+    spent = payments.groupBy("user_id").agg(F.count("*").alias("payments"), total("net_amount").alias("net"))
+    return credit.join(spent, "user_id", "left").select(
+        *credit.columns, or_zero("payments").alias("payment_count"), or_zero("net").alias("net_amount_sum")
+    )
 
 
-def _work_off(spark: SparkSession, groups: Iterable[steps.Tasks]) -> None:
-    for tasks in groups:
-        side_by_side(spark, tasks.values())
+def exposure_by_score_bin(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: AsOf = DEFAULT_AS_OF
+) -> DataFrame:
+    """Show what is still owed per product, score bin and overdue bucket, scoring the month unless it is stored."""
+    src, store = Sources.parquet(spark, data_dir), TableStore(spark, output_dir)
+    if built_as_of(store, steps.SCORES, as_of.base_month) != as_of:
+        run_monthly(src, store, as_of)
+    return exposure(src, store.read(steps.SCORES), as_of)
+
+
+def _after_step(name: str, spark: SparkSession, data_dir: str, output_dir: str | None, as_of: AsOf) -> TableStore:
+    src, store = Sources.parquet(spark, data_dir), TableStore(spark, output_dir)
+    _provide_inputs(name, src, store, as_of)
+    run_step(name, src, store, as_of)
+    return store
+
+
+def _provide_inputs(name: str, src: Sources, store: TableStore, as_of: AsOf) -> None:
+    """Take the steps before a step, as far back as the store lacks their tables for this day."""
+    place = steps.STEP_NAMES.index(name)
+    if any(built_as_of(store, table, as_of.base_month) != as_of for table in steps.STEPS[place].needs):
+        _provide_inputs(steps.STEP_NAMES[place - 1], src, store, as_of)
+        run_step(steps.STEP_NAMES[place - 1], src, store, as_of)

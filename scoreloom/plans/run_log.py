@@ -3,27 +3,31 @@
 from __future__ import annotations
 
 import threading
+from collections.abc import Callable
 from datetime import UTC, datetime
+from traceback import format_exception
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scoreloom.as_of import AsOf
 from scoreloom.functions.literals import constant_rows
 from scoreloom.sources.files import VersionedDocument
 from scoreloom.sources.store import TableStore
 
-RUNNING, SUCCESS, PARTIAL, FAILED = "running", "success", "partial", "failed"
+RUNNING, SUCCESS, PARTIAL, FAILED, OUTDATED = "running", "success", "partial", "failed", "outdated"
 
 _ENTRY = """
     run_id string, step string, task string, as_of date, status string, started_at timestamp,
-    ended_at timestamp, error string
+    ended_at timestamp, error string, traceback string
 """
 
 
 class RunLog:
     """One entry per run, step and task of a run month.
 
-    The entry of a run has no step, and that of a step has no task. Tasks may report from several threads.
+    The entry of a run has no step, and that of a step has no task. Steps that are taken outside a run have an id of
+    their own, but no entry of a run. Tasks may report from several threads.
     """
 
     def __init__(self, store: TableStore, run_month: int) -> None:
@@ -41,15 +45,30 @@ class RunLog:
         """What is known of a run, step or task; empty if it never started."""
         return self._entries.get((run_id, step, task), {})
 
+    def as_of(self, run_id: str | None) -> AsOf | None:
+        """The as-of day of a run or of steps taken alone; None if the id is not of this month."""
+        days = (entry["as_of"] for entry in self._entries.values() if entry["run_id"] == run_id)
+        return next(map(AsOf.parse, days), None)
+
     def begin(self, run_id: str, step: str | None = None, task: str | None = None, **facts: str) -> None:
         """Note that work starts, or starts again."""
-        self._merge(run_id, step, task, status=RUNNING, started_at=_now(), ended_at=None, error=None, **facts)
+        unknown = dict.fromkeys(["ended_at", "error", "traceback"])
+        self._merge(run_id, step, task, status=RUNNING, started_at=_now(), **unknown, **facts)
 
-    def end(
-        self, run_id: str, step: str | None = None, task: str | None = None, *, status: str, error: str | None = None
-    ) -> None:
+    def end(self, run_id: str, step: str | None = None, task: str | None = None, *, status: str) -> None:
         """Note how work ended."""
-        self._merge(run_id, step, task, status=status, ended_at=_now(), error=error)
+        self._merge(run_id, step, task, status=status, ended_at=_now())
+
+    def fail(self, run_id: str, step: str | None = None, task: str | None = None, *, error: Exception) -> None:
+        """Note the error that ended some work."""
+        cause = {"error": f"{type(error).__name__}: {error}", "traceback": "".join(format_exception(error))}
+        self._merge(run_id, step, task, status=FAILED, ended_at=_now(), **cause)
+
+    def outdate(self, run_id: str, is_affected: Callable[[str | None, str | None], bool]) -> None:
+        """Note that the finished steps and tasks that `is_affected` picks have to be done again."""
+        for (run, step, task), entry in list(self._entries.items()):
+            if run == run_id and entry["status"] == SUCCESS and is_affected(step, task):
+                self._merge(run_id, step, task, status=OUTDATED)
 
     def to_frame(self) -> DataFrame:
         """All entries with the `seconds` that each took, for reports and dashboards."""

@@ -4,7 +4,7 @@ A step yields groups of tasks. A task writes one table and is named after it; th
 depend on each other. Each step reads the sources and the tables that the step before hands over.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -35,8 +35,12 @@ SCORES = "scores"
 # The tables that are published, each as a snapshot per run month and into this permanent history.
 HISTORIES = {TAGGED: "tagged_feature_history", SCORES: "score_history"}
 
-# The bases that `FeatureInputs` shares between blocks, each stored under its own name.
-SHARED_BASES = ("people", "credit_months", "bnpl_months")
+# The bases that `FeatureInputs` shares between blocks, each stored under its own name. The tag needs only some.
+BALANCE_BASES = ("people", "bnpl_months", "credit_months")
+SHARED_BASES = (*BALANCE_BASES, "payments")
+
+# The bases and blocks that draw on `wallet_txns`. Late transactions can change no others.
+WALLET_TABLES = ("payments", "block_transactions", "block_services", "block_gaming", "block_borrowing")
 
 Tasks = dict[str, Callable[[], None]]
 
@@ -56,19 +60,23 @@ class Batch:
         """A task that replaces a table."""
         return {name: lambda: self.store.replace(name, build(), self.run_id)}
 
-    def publication(self, table: str, build: Callable[[], DataFrame]) -> Iterator[Tasks]:
-        """Tasks that write rows, without their person, to a table's snapshot and from there to its history."""
+    def publication(self, table: str, build: Callable[[], DataFrame], months: Sequence[int] = ()) -> Iterator[Tasks]:
+        """Tasks that write rows, without their person, to a table's snapshot and from there to its history.
+
+        There they replace the months that they hold, and `months` even if they hold no row of these.
+        """
         store, snapshot, history = self.store, snapshot_name(table, self.run_month), HISTORIES[table]
         yield self.table(snapshot, lambda: build().drop(PERSON))
-        yield {history: lambda: store.replace_partitions(history, store.read(snapshot), "base_month", self.run_id)}
+        publish = partial(store.replace_partitions, history, column="base_month", stamp=self.run_id, cleared=months)
+        yield {history: lambda: publish(store.read(snapshot))}
 
     def scored(self, features: DataFrame) -> DataFrame:
         """The results that the live cards give some tagged feature rows."""
         return score_results(features, Scorecards.load(self.src["scorecards"]), self.wording)
 
-    def feature_inputs(self) -> FeatureInputs:
-        """Feature inputs on top of the stored bases."""
-        return FeatureInputs(self.src, self.as_of, {name: self.store.read(name) for name in SHARED_BASES})
+    def feature_inputs(self, bases: Iterable[str]) -> FeatureInputs:
+        """Feature inputs on top of some stored bases."""
+        return FeatureInputs(self.src, self.as_of, {name: self.store.read(name) for name in bases})
 
 
 @dataclass(frozen=True)
@@ -110,6 +118,17 @@ def build_pool(src: Sources, store: TableStore, as_ofs: Sequence[AsOf], publish:
         publish(target_pool(store.spark.read.schema(pooled.schema).parquet(f"{folder}/pools")))
 
 
+def base_tasks(batch: Batch, bases: Sequence[str]) -> Iterator[Tasks]:
+    """Tasks that store the pairs of pooled person and user, and then the other bases, reduced to those."""
+    read = batch.store.read
+    yield batch.table("people", lambda: lookup(read(USER_MAP), read(POOL).select(PERSON).distinct(), [PERSON]))
+    pooled, tasks = batch.feature_inputs(["people"]), {}
+    for name in bases:
+        if name != "people":
+            tasks |= batch.table(name, partial(getattr, pooled, name))
+    yield tasks
+
+
 def _pool_tasks(batch: Batch) -> Iterator[Tasks]:
     publish = partial(batch.store.replace, POOL, stamp=batch.run_id)
     yield {
@@ -119,13 +138,8 @@ def _pool_tasks(batch: Batch) -> Iterator[Tasks]:
 
 
 def _feature_tasks(batch: Batch) -> Iterator[Tasks]:
-    read, derived = batch.store.read, FeatureInputs(batch.src, batch.as_of)
-    yield (
-        batch.table("bnpl_months", lambda: derived.bnpl_months)
-        | batch.table("credit_months", lambda: derived.credit_months)
-        | batch.table("people", lambda: lookup(read(USER_MAP), read(POOL).select(PERSON).distinct(), [PERSON]))
-    )
-    inputs, blocks = batch.feature_inputs(), {}
+    yield from base_tasks(batch, SHARED_BASES)
+    read, inputs, blocks = batch.store.read, batch.feature_inputs(SHARED_BASES), {}
     for name, block in FEATURE_BLOCKS.items():
         blocks |= batch.table(f"block_{name}", partial(block, inputs))
     yield blocks
@@ -133,20 +147,21 @@ def _feature_tasks(batch: Batch) -> Iterator[Tasks]:
 
 
 def _tag_tasks(batch: Batch) -> Iterator[Tasks]:
-    read = batch.store.read
-    yield batch.table(TAGGED, lambda: with_inactive_tag(read(FEATURES), yearly_balances(batch.feature_inputs())))
-    yield from batch.publication(TAGGED, lambda: read(TAGGED))
+    read, inputs = batch.store.read, batch.feature_inputs(BALANCE_BASES)
+    yield batch.table(TAGGED, lambda: with_inactive_tag(read(FEATURES), yearly_balances(inputs)))
+    yield from batch.publication(TAGGED, lambda: read(TAGGED), [batch.as_of.base_month])
 
 
 def _score_tasks(batch: Batch) -> Iterator[Tasks]:
     read = batch.store.read
     yield batch.table(SCORES, lambda: batch.scored(read(TAGGED)))
-    yield from batch.publication(SCORES, lambda: read(SCORES))
+    yield from batch.publication(SCORES, lambda: read(SCORES), [batch.as_of.base_month])
 
 
 STEPS = (
     Step("target_pool", (), _pool_tasks),
     Step("feature_set", (POOL, USER_MAP), _feature_tasks),
-    Step("inactive_tag", (FEATURES, *SHARED_BASES), _tag_tasks),
+    Step("inactive_tag", (FEATURES, *BALANCE_BASES), _tag_tasks),
     Step("score", (TAGGED,), _score_tasks),
 )
+STEP_NAMES = tuple(step.name for step in STEPS)

@@ -2,15 +2,23 @@
 
 from pyspark.sql import DataFrame
 
+from scoreloom.functions.numbers import POINTS
 from scoreloom.identity.persons import PERSON
 from scoreloom.scoring.cards import Scorecards
 from scoreloom.scoring.points import scored
 from scoreloom.scoring.ranks import RANK_DIMENSIONS, with_ranks
 from scoreloom.scoring.reasons import ENGLISH, REASON_COLUMNS, SIGNAL_COLUMNS, Wording, with_top_reasons
 
+# What scoring adds to the keys of a row.
+RESULT_TYPES = {
+    "score": POINTS,
+    **dict.fromkeys(["score_bin", *REASON_COLUMNS, *SIGNAL_COLUMNS], "string"),
+    **dict.fromkeys(RANK_DIMENSIONS, "double"),
+}
+
 
 def score_results(features: DataFrame, cards: Scorecards, wording: Wording = ENGLISH) -> DataFrame:
     """The keys of each tagged feature row with its score, bin, reasons, signals and ranks."""
     keys = [name for name in (PERSON, "user_id", "base_month") if name in features.columns]
     explained = with_top_reasons(with_ranks(scored(features, cards), cards), cards, wording)
-    return explained.select(*keys, "score", "score_bin", *REASON_COLUMNS, *SIGNAL_COLUMNS, *RANK_DIMENSIONS)
+    return explained.select(*keys, *RESULT_TYPES)

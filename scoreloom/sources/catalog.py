@@ -57,6 +57,17 @@ class Sources:
 
         return cls(open_table)
 
+    @classmethod
+    def of(cls, **tables: DataFrame) -> Sources:
+        """Just these tables, for a job that needs no others."""
+
+        def open_table(name: str) -> DataFrame:
+            if name not in tables:
+                raise MissingTableError(f"source table '{name}' is missing: no place to read it from was given")
+            return tables[name]
+
+        return cls(open_table)
+
     def replacing(self, **tables: DataFrame) -> Sources:
         """These sources with some tables exchanged, such as the live cards for proposed ones."""
         return Sources(lambda name: tables[name] if name in tables else self[name])

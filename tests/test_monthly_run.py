@@ -6,22 +6,40 @@ import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from scoreloom.as_of import AsOf
 from scoreloom.cli import main
+from scoreloom.features.assembly import FEATURE_BLOCKS
+from scoreloom.features.inputs import FeatureInputs
 from scoreloom.identity.persons import PERSON
-from scoreloom.plans.monthly_run import NOTHING_TO_RESUME, Deadline, run_monthly
-from scoreloom.plans.queries import target_pool_backfill
+from scoreloom.plans.monthly_run import NOTHING_TO_RESUME, Deadline, run_monthly, run_step
+from scoreloom.plans.queries import inactive_tag_build, monthly_score_run, target_pool_backfill
+from scoreloom.plans.revisions import rescore_month, restate_month
 from scoreloom.plans.run_log import FAILED, PARTIAL, SUCCESS, RunLog
-from scoreloom.plans.steps import HISTORIES, POOL, SCORES, STEPS, TAGGED, Batch, snapshot_name
+from scoreloom.plans.steps import (
+    FEATURES,
+    HISTORIES,
+    POOL,
+    SCORES,
+    SHARED_BASES,
+    STEPS,
+    TAGGED,
+    WALLET_TABLES,
+    snapshot_name,
+)
+from scoreloom.scoring.cards import Scorecards
+from scoreloom.scoring.results import score_results
 from scoreloom.sources.catalog import MissingTableError, Sources
 from scoreloom.sources.sheets import export_sheets
 from scoreloom.sources.store import TableStore
 from scoreloom.sources.warehouse import Warehouse
 from scoreloom.sql_definitions import definition
-from tests.support import JULY_3, assert_matches_sql, assert_same_rows, rows_of
+from tests.support import JULY_3, assert_matches_sql, assert_same_rows, plan_of, rows_of
 
 JUNE_3 = AsOf.parse("2025-06-03")
+SCORE_TABLES = {SCORES, "scores_202507", HISTORIES[SCORES]}
+TAG_TABLES = {TAGGED, "tagged_features_202507", HISTORIES[TAGGED]}
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +68,12 @@ def unfinished(failed_run, store):
     return store
 
 
+@pytest.fixture
+def finished(src, unfinished):
+    run_monthly(src, unfinished, JULY_3)
+    return unfinished
+
+
 def statuses(store):
     log = RunLog(store, JULY_3.base_month)
     run = log.runs()[-1]
@@ -67,11 +91,12 @@ def tables_written_since(store, earlier_folders):
 def test_a_failure_is_logged_and_only_the_failed_step_is_repeated(src, unfinished, tiny_dir):
     assert statuses(unfinished) == (FAILED, [SUCCESS, SUCCESS, SUCCESS, FAILED])
     assert "no cards today" in RunLog(unfinished, 202507).runs()[0]["error"]
+    assert "in without_cards" in RunLog(unfinished, 202507).runs()[0]["traceback"]
     assert not unfinished.exists(HISTORIES[SCORES])
 
     before = data_folders(unfinished)
     assert run_monthly(src, unfinished, run_month=202507, resume_only=True).status == SUCCESS
-    assert tables_written_since(unfinished, before) == {SCORES, "scores_202507", HISTORIES[SCORES]}
+    assert tables_written_since(unfinished, before) == SCORE_TABLES
     assert len(RunLog(unfinished, 202507).runs()) == 1
     assert_matches_sql(unfinished.read(SCORES), tiny_dir, definition("monthly_score_run"))
     for table, history in HISTORIES.items():
@@ -99,8 +124,90 @@ def test_a_lost_table_is_rebuilt_only_if_it_is_still_needed(src, unfinished, tin
         shutil.rmtree(f"{unfinished.root}/{table}/data")
     before = data_folders(unfinished)
     run_monthly(src, unfinished, JULY_3)
-    assert tables_written_since(unfinished, before) == {TAGGED, SCORES, "scores_202507", HISTORIES[SCORES]}
+    assert tables_written_since(unfinished, before) == TAG_TABLES | SCORE_TABLES
+    assert_matches_sql(unfinished.read(SCORES), tiny_dir, definition("monthly_score_run"))
+
+
+def test_what_was_made_from_a_rebuilt_table_is_made_again_even_after_a_stop(src, unfinished):
+    earlier = rows_of(unfinished.read(HISTORIES[TAGGED]))
+    for table in (TAGGED, FEATURES, "block_age"):
+        shutil.rmtree(f"{unfinished.root}/{table}/data")
+    corrected = src.replacing(wallet_users=src["wallet_users"].withColumn("dob", F.lit("1970-01-01")))
+    once_tagged = Deadline(1, lambda: math.inf if unfinished.exists(TAGGED) else 0)
+    assert run_monthly(corrected, unfinished, JULY_3, deadline=once_tagged).status == PARTIAL
+    assert run_monthly(corrected, unfinished, JULY_3).status == SUCCESS
+    for published in ("tagged_features_202507", HISTORIES[TAGGED]):
+        assert rows_of(unfinished.read(published)) == rows_of(unfinished.read(TAGGED).drop(PERSON)) != earlier
+
+
+def test_with_nothing_to_resume_only_the_month_asked_for_is_returned(spark, finished, tiny_dir):
+    def resumed(root, as_of):
+        return monthly_score_run(spark, tiny_dir, root, as_of, resume_only=True)
+
+    before, stored, fresh = data_folders(finished), finished.read(SCORES), resumed(None, JULY_3)
+    assert fresh.isEmpty() and fresh.dtypes == stored.dtypes
+    assert resumed(str(finished.root), AsOf.parse("2025-08-03")).isEmpty()
+    assert rows_of(resumed(str(finished.root), JULY_3)) == rows_of(stored) and data_folders(finished) == before
+
+
+def test_a_rerun_with_an_empty_pool_empties_its_month_in_the_histories(spark, finished, empty_dir):
+    run_monthly(Sources.parquet(spark, empty_dir), finished, JULY_3)
+    assert all(finished.read(history).isEmpty() for history in HISTORIES.values())
+
+
+def test_a_month_is_scored_again_from_its_stored_features_alone(src, finished):
+    before, first = data_folders(finished), rows_of(finished.read(HISTORIES[SCORES]))
+    revised = src["scorecards"].where("variable <> 'age'")
+    compared = rescore_month(finished, 202507, revised)
+    expected = score_results(finished.read(TAGGED), Scorecards.load(revised))
+    assert tables_written_since(finished, before) == SCORE_TABLES
+    assert rows_of(compared.drop("old_score", "old_score_bin")) == rows_of(expected)
+    assert rows_of(compared.select("user_id", "base_month", "old_score", "old_score_bin")) == [row[:4] for row in first]
+    assert rows_of(finished.read(HISTORIES[SCORES])) == rows_of(expected.drop(PERSON)) != first
+
+    rescore_month(finished, 202507, src["scorecards"])
+    assert rows_of(finished.read(HISTORIES[SCORES])) == first
+    log = RunLog(finished, 202507)
+    assert len(log.runs()) == 1 and log.entry(finished.stamp(SCORES), "score")["status"] == SUCCESS
+
+
+def test_a_restatement_rebuilds_only_what_transactions_feed_and_ends_as_a_fresh_run(src, store, tiny_dir):
+    run_monthly(src.replacing(wallet_txns=src["wallet_txns"].where("loaded_at < '2025-06-20'")), store, JULY_3)
+    before = data_folders(store)
+    compared = restate_month(src, store, 202507).collect()
+    assert tables_written_since(store, before) == {*WALLET_TABLES, FEATURES} | TAG_TABLES | SCORE_TABLES
+    assert_matches_sql(store.read(TAGGED), tiny_dir, definition("inactive_tag_build"))
+    assert_matches_sql(store.read(SCORES), tiny_dir, definition("monthly_score_run"))
+    assert any(row.score != row.old_score for row in compared) and not all(row.changed_features for row in compared)
+    assert all(row.changed_features or row.score == row.old_score for row in compared)
+
+
+def test_the_tables_listed_as_drawing_on_transactions_are_those_that_do(src):
+    inputs = FeatureInputs(src, JULY_3)
+    tables = {name: getattr(inputs, name) for name in SHARED_BASES}
+    tables |= {f"block_{name}": block(inputs) for name, block in FEATURE_BLOCKS.items()}
+    assert {name for name, rows in tables.items() if "loaded_at" in plan_of(rows, "extended")} == set(WALLET_TABLES)
+
+
+def test_bases_hold_only_pooled_persons_and_blocks_read_them_from_the_store(src, unfinished):
+    people = unfinished.read("people")
+    assert people.join(unfinished.read(POOL), PERSON, "left_anti").isEmpty()
+    assert all(unfinished.read(base).join(people, "user_id", "left_anti").isEmpty() for base in SHARED_BASES)
+    inputs = FeatureInputs(src, JULY_3, {base: unfinished.read(base) for base in SHARED_BASES})
+    for block, base in [("services", "payments"), ("gaming", "payments"), ("utilisation", "credit_months")]:
+        assert set(unfinished.read(base).inputFiles()) < set(FEATURE_BLOCKS[block](inputs).inputFiles())
+
+
+def test_a_step_runs_alone_as_a_query_and_from_the_command_line(spark, src, unfinished, tiny_dir, tmp_path):
+    before = data_folders(unfinished)
+    inactive_tag_build(spark, tiny_dir, str(unfinished.root))
+    assert tables_written_since(unfinished, before) == TAG_TABLES
+    export_sheets(src["scorecards"], f"{tmp_path}/cards")
+    main(["step", "score", "--cards", f"{tmp_path}/cards", "--store", str(unfinished.root), "--run-month", "202507"])
     assert_matches_sql(unfinished.read(SCORES), tiny_dir, definition("monthly_score_run"))
+    for other_day in (JUNE_3, AsOf.parse("2025-07-04")):
+        with pytest.raises(MissingTableError, match="another month or day"):
+            run_step("score", src, unfinished, other_day)
 
 
 def test_a_forced_rerun_reuses_nothing_and_histories_hold_each_month_once(src, unfinished):
@@ -123,7 +230,7 @@ def test_an_unfinished_run_keeps_its_as_of_day(src, unfinished):
 
 def test_a_step_without_its_input_says_which_table_is_missing(src, store):
     with pytest.raises(MissingTableError, match=TAGGED):
-        STEPS[-1].tasks(Batch(src, store, JULY_3, 202507))
+        run_step("score", src, store, JULY_3)
 
 
 def test_a_backfill_replaces_only_its_own_months(spark, store, tiny_dir):
