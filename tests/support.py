@@ -29,6 +29,11 @@ def rows_of(rows: DataFrame) -> list[tuple]:
     return sorted(map(tuple, rows.collect()), key=_sort_key)
 
 
+def listed(names: str, *rows: Sequence, **shared: object) -> list[dict]:
+    """Rows for `sources`, with values for the first of some space-separated names, and others that all share."""
+    return [shared | dict(zip(names.split(), row, strict=False)) for row in rows]
+
+
 def feed_record(record_id: int, feed: str, user_id: int | None, createdat: str, **fields: str) -> dict:
     """A row of `app_feed` with the given fields in its doc."""
     return {"record_id": record_id, "feed": feed, "user_id": user_id, "createdat": createdat, "doc": json.dumps(fields)}
