@@ -38,16 +38,13 @@ def without_boilerplate(
         .where(F.col("pages") / F.col("site_pages") > max_share)
         .groupBy("site")
         # However large a site, this list is shorter than the lines of its mean page divided by `max_share`.
-        .agg(F.collect_list("line").alias("boilerplate"))
+        .agg(F.sort_array(F.collect_list("line")).alias("boilerplate"))
     )
-
-    def stays(line: Column) -> Column:
-        return ~F.coalesce(F.array_contains("boilerplate", _line_key(line)), F.lit(False))
-
     cleaned = (
         _join_by_site(pages, boilerplate, sites)
         .withColumn("lines", lines)
-        .withColumn("kept", F.filter("lines", stays))
+        .withColumn("goes", F.transform(F.transform("lines", _line_key), lambda key: _holds("boilerplate", key)))
+        .withColumn("kept", F.array_compact(F.zip_with("lines", "goes", lambda line, goes: F.when(~goes, line))))
     )
     page = F.col("page").withField("text", F.array_join("kept", "\n"))
     if count_as:
@@ -59,6 +56,17 @@ def _line_key(line: Column) -> Column:
     return F.xxhash64(F.btrim(line, F.lit(" \t\r")))
 
 
+def _holds(ascending: str, key: Column) -> Column:
+    """Binary search in an array. `array_contains` would take quadratic time for copies of a very long page."""
+
+    def advance(place: Column, power: Column) -> Column:
+        further = place + F.pow(2, power).cast("int")
+        return F.when(F.get(ascending, further) <= key, further).otherwise(place)
+
+    powers = F.sequence(F.log2(F.array_size(ascending)).cast("int"), F.lit(0), F.lit(-1))
+    return F.get(ascending, F.aggregate(powers, F.lit(0), advance)).eqNullSafe(key)
+
+
 def _join_by_site(pages: DataFrame, boilerplate: DataFrame, sites: DataFrame) -> DataFrame:
     """Give each page its site's list, spreading a site over as many tasks as its share of the pages is worth.
 

@@ -43,6 +43,13 @@ def test_odd_rows_keep_their_columns(spark):
     assert rows_of(without_boilerplate(pages(spark, []), F.col("host"))) == []
 
 
+def test_every_line_of_a_list_of_any_length_is_found(spark):
+    sizes = [1, 2, 3, 7, 8, 9, 100_000]
+    rows = [(n, str(size), "\n".join([*map(str, range(size)), f"own {n}"])) for size in sizes for n in range(3)]
+    cleaned = without_boilerplate(pages(spark, rows), F.col("host"))
+    assert_same_rows(cleaned.select("doc_id", "host", "text").collect(), [(*row[:2], f"own {row[0]}") for row in rows])
+
+
 def test_a_host_with_a_third_of_the_pages_is_spread_when_the_lists_are_too_large_to_broadcast(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     given = spark.range(0, 30_000, 1, 4).selectExpr(
