@@ -2,7 +2,9 @@
 
 import base64
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 from pathlib import PurePosixPath
 
 import pyarrow as pa
@@ -15,7 +17,10 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 MAX_VOCABULARY_BYTES = 64 << 20
 
 # How byte-level BPE cuts a text before it merges bytes. Rank files do not state it.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+\z|\s+(?!\S)|\s+"""
+
+# The look-ahead above overflows tiktoken's stack on a huge run of white space, unless the run ends the text.
+_HUGE_GAP = re.compile(r"(?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{100000,}")
 
 Encoder = Callable[[str], list[int]]
 
@@ -60,7 +65,14 @@ def _rank_file(content: bytes) -> Encoder:
     import tiktoken
 
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(text: str) -> list[int]:
+        """Cutting before the last character of a gap changes no token, because the pattern cuts there too."""
+        cuts = [0, *(gap.end() - 1 for gap in _HUGE_GAP.finditer(text) if gap.end() < len(text)), len(text)]
+        return sum((encoding.encode_ordinary(text[start:end]) for start, end in pairwise(cuts)), [])
+
+    return encode
 
 
 def _tokenizer_json(content: bytes) -> Encoder:

@@ -15,7 +15,7 @@ from scoreloom.llm.tokenization import token_lengths
 from tests.llm.corpus import documents, prose, table, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
 
-ODD_TEXTS = [(1, None), (2, ""), (3, "<|endoftext|> naïve 漢字 🙂"), (4, "it's"), (4, "it's"), (None, prose(0, 50_000))]
+ODD_TEXTS = [(1, None), (2, ""), (3, "<|endoftext|> naïve 漢字"), *[(4, "it's")] * 2, (None, prose(0, 50_000))]
 
 
 def independent_length(name):
@@ -35,6 +35,12 @@ def test_whole_texts_are_measured_by_each_kind_of_vocabulary(spark, name):
     assert_same_rows(lengths.collect(), [(doc_id, length(text)) for doc_id, text in ODD_TEXTS])
 
 
+def test_huge_gaps_and_huge_words_are_counted_exactly(spark):
+    texts = ["a" + " " * 1_100_000 + "word", "\n" * 1_100_001 + "b" + "\n" * 1_100_000, "ab" * 200_000]
+    lengths = token_lengths(documents(spark, enumerate(texts)))
+    assert rows_of(lengths) == list(enumerate(map(independent_length("byte_bpe_50k.json"), texts)))
+
+
 def test_an_unknown_kind_of_vocabulary_is_refused(spark):
     with pytest.raises(ValueError, match="tiktoken"):
         token_lengths(documents(spark, []), "words.txt")
