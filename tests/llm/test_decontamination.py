@@ -59,8 +59,8 @@ def test_whole_edited_and_partial_copies_are_found_and_mere_overlap_is_not(spark
         " ".join(words[:6]),
         " ".join(random.Random(0).sample(words, len(words))),
     ]
-    docs = documents(spark, [(n, f"{prose(n, 299)} before {copy} after {prose(n + 9, 99)}") for n, copy in enumerate(copies)])
-    leaks = benchmark_leaks(docs, items(spark, [(7, QUESTION), (8, essay)]))
+    rows = [(n, f"{prose(n, 299)} before {copy} after {prose(n + 9, 99)}") for n, copy in enumerate(copies)]
+    leaks = benchmark_leaks(documents(spark, rows), items(spark, [(7, QUESTION), (8, essay)]))
     assert_same_rows(
         leaks.collect(),
         [(0, 7, 1.0, 300, 320), (1, 7, 28 / 40, 300, 320), (2, 7, 35 / 40, 300, 321), (3, 8, 15 / 200, 300, 315)],

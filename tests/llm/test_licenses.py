@@ -18,7 +18,7 @@ BSD_HEAD = """/*
 """
 SOURCE = " * 1. Redistributions of source code must retain the above copyright\n *    notice.\n"
 BINARY = " * 2. Redistributions in binary form must reproduce the above copyright notice.\n"
-ENDORSEMENT = " * 3. Neither the name of Example may be used to endorse or promote products\n *    derived from this software.\n"
+ENDORSEMENT = " * 3. No name may be used to endorse or promote products\n *    derived from this software.\n"
 ADDED = " * 3. Redistribution on a Tuesday needs written permission.\n"
 DISCLAIMER = ' *\n * THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS".\n */'
 

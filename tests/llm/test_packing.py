@@ -21,7 +21,7 @@ def lengths_of(spark, rows):
 def slow_best_fit(sizes, costs):
     opened, bins = [], []
     for size in sizes:
-        fitting = [(capacity - load, number) for number, (capacity, load) in enumerate(opened) if load + size <= capacity]
+        fitting = [(capacity - load, n) for n, (capacity, load) in enumerate(opened) if load + size <= capacity]
         if not fitting:
             opened.append([min((c for c in costs if c >= size), key=lambda c: (costs[c] / c, -c)), 0])
         bins.append(min(fitting)[1] if fitting else len(opened) - 1)

@@ -52,10 +52,8 @@ def test_every_small_difference_passes_the_chains_of_some_start(distance):
     starts = ring_starts(0, distance)
     for bits in combinations(range(64), distance):
         differences = sum(1 << bit for bit in bits)
-        assert any(
-            not differences & start.equal and all((differences & mask).bit_count() <= most for mask, most in start.chains)
-            for start in starts
-        )
+        shared = (start for start in starts if not differences & start.equal)
+        assert any(all((differences & mask).bit_count() <= most for mask, most in start.chains) for start in shared)
     assert all(most < distance for start in starts for _, most in start.chains)
 
 
