@@ -30,21 +30,14 @@ def invoice_payment_rows(src: Sources) -> DataFrame:
 def aged_repayments(src: Sources, as_of: AsOf, due: Days) -> DataFrame:
     """Each repayment of the instalments due in a range, or the bare instalment, with its overdue days `od`."""
     cut_off = F.lit(as_of.month_end())
-    repayments = _repayments(src)
-    timely = (
-        repayments.where(F.col("paid_day") <= cut_off)
-        .groupBy("invoice_id")
-        .agg(F.sum("paid_amt").alias("paid_sum"), F.max("paid_amt").alias("paid_max"))
-    )
-    instalments = (
-        _due_instalments(src, due)
-        .join(accounts(src, "BNPL"), "account_id")
-        .join(timely, "invoice_id", "left")
-        .withColumn("is_covered", _is_covered(F.col("paid_sum"), F.col("paid_max")))
-    )
+    timely = F.when(F.col("paid_day") <= cut_off, F.col("paid_amt"))
+    paid = {"paid_sum": (F.sum, timely), "paid_max": (F.max, timely)}
+    instalments = _due_instalments(src, due).join(accounts(src, "BNPL"), "account_id")
     od = _overdue_days(F.col("payment_type") == "PAYMENT", cut_off)
-    return left_join_children(instalments, repayments, "invoice_id").select(
-        "user_id", "loan_id", "invoice_id", "invoice_amt", "due_day", *_PAYMENT_COLUMNS, od.alias("od")
+    return (
+        left_join_children(instalments, _repayments(src), "invoice_id", **paid)
+        .withColumn("is_covered", _is_covered(F.col("paid_sum"), F.col("paid_max")))
+        .select("user_id", "loan_id", "invoice_id", "invoice_amt", "due_day", *_PAYMENT_COLUMNS, od.alias("od"))
     )
 
 

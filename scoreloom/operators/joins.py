@@ -1,9 +1,9 @@
 """Joins and unions that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreloom.sources.files import checkpointed
@@ -38,14 +38,23 @@ def referred_to(summary: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return summary.join(rows.select(key).distinct(), key, "left_semi")
 
 
-def left_join_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
+def left_join_children(
+    parents: DataFrame, children: DataFrame, key: str, **totals: tuple[Callable[..., Column], Column]
+) -> DataFrame:
     """Pair each parent with all of its children, keeping parents that have none.
 
     Adaptive execution cannot split the right side of a left join, so the children are salted. A parent is
     repeated only for the salts that its own children drew, which never exceeds its rows in the result.
+    `totals` adds columns over all children of a parent, each given as `F.sum`, `F.min` or `F.max` and a value.
     """
-    salted = children.withColumn("_salt", F.pmod(F.xxhash64(*children.columns), F.lit(SALTS)))
-    drawn = salted.select(key, "_salt").distinct()
+    # Unlike a remainder, a mask is never null. So the join infers no filter, and both readers share one plan.
+    salted = children.withColumn("_salt", F.xxhash64(*children.columns).bitwiseAND(SALTS - 1))
+    drawn = (
+        salted.groupBy(key, "_salt")
+        .agg(F.count("*"), *(combine(value).alias(name) for name, (combine, value) in totals.items()))
+        .withColumns({name: combine(name).over(Window.partitionBy(key)) for name, (combine, _) in totals.items()})
+        .select(key, "_salt", *totals)
+    )
     return parents.join(drawn, key, "left").join(salted, [key, "_salt"], "left").drop("_salt")
 
 

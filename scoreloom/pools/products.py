@@ -29,27 +29,9 @@ CREDIT_DRAW_ACTIONS = ("add_loan", "issued_loan")
 
 def bnpl_borrowers(src: Sources, as_ofs: Sequence[AsOf]) -> DataFrame:
     """Users with a regular pay-later account and a first loan by the base month: limit, status and `mob`."""
-    is_loan = F.col("created_by_action") == "loan"
-    is_known = is_default_plan() & (F.col("created_date") < F.date_add("as_of", 1))
-    return (
-        on_each_day(dated_changes(src["account_log"]).where(is_default_plan() | is_loan), as_ofs)
-        .groupBy("account_id", "as_of")
-        .agg(
-            F.bool_or(is_known).alias("is_known"),
-            F.max(F.when(is_known, F.struct(*CHANGE_ORDER, "credit_limit", "status"))).alias("current"),
-            F.min(F.when(is_loan, F.col("created_date"))).alias("first_loan"),
-        )
-        .join(held_accounts(src, "BNPL"), "account_id")
-        .groupBy("user_id", "as_of")
-        .agg(
-            F.bool_or("is_known").alias("is_known"),
-            total("current.credit_limit").alias("total_bnpl_limit"),
-            F.min("current.status").alias("status"),
-            _months_on_book("first_loan"),
-        )
-        .where(F.col("is_known") & (F.col("mob") >= 0))
-        .select("user_id", _base_month(), "total_bnpl_limit", "status", "mob")
-    )
+    standing = [total("current.credit_limit").alias("total_bnpl_limit"), F.min("current.status").alias("status")]
+    borrowers = _bnpl_users(src, _bnpl_accounts(src, as_ofs), standing)
+    return borrowers.select("user_id", _base_month(), "total_bnpl_limit", "status", "mob")
 
 
 def bnpl_overdue(src: Sources, as_ofs: Sequence[AsOf]) -> DataFrame:
@@ -66,13 +48,13 @@ def bnpl_overdue(src: Sources, as_ofs: Sequence[AsOf]) -> DataFrame:
     worst = (
         aged_repayment_days(src, as_ofs, due_for_any)
         .where(due_day.between(first_due, last_due))
-        .groupBy("account_id", _base_month())
+        .groupBy("account_id", "as_of")
         .agg(*(F.max(F.when(counts, F.col("od"))).alias(name) for name, counts in counted.items()))
-        .join(held_accounts(src, "BNPL"), "account_id")
-        .groupBy("user_id", "base_month")
-        .agg(*(F.greatest(F.max(name), F.lit(0)).alias(name) for name in counted))
+        .withColumns({name: F.greatest(name, F.lit(0)) for name in counted})
     )
-    return bnpl_borrowers(src, as_ofs).select("user_id", "base_month", "mob").join(worst, ["user_id", "base_month"])
+    evidence = union_all([_bnpl_accounts(src, as_ofs).drop("current"), worst])
+    borrowers = _bnpl_users(src, evidence, [F.max(name).alias(name) for name in counted])
+    return borrowers.where(F.isnotnull("model_od")).select("user_id", _base_month(), "mob", *counted)
 
 
 def credit_overdue(src: Sources, as_ofs: Sequence[AsOf]) -> DataFrame:
@@ -150,6 +132,31 @@ def registered_users(src: Sources, as_ofs: Sequence[AsOf]) -> DataFrame:
     return on_each_day(users, as_ofs).select("user_id", _base_month(), *as_newcomer)
 
 
+def _bnpl_accounts(src: Sources, as_ofs: Sequence[AsOf]) -> DataFrame:
+    """Whether each account `is_known` under the regular plan, its `current` state there, and its `first_loan`."""
+    is_loan = F.col("created_by_action") == "loan"
+    is_known = is_default_plan() & (F.col("created_date") < F.date_add("as_of", 1))
+    return (
+        on_each_day(dated_changes(src["account_log"]).where(is_default_plan() | is_loan), as_ofs)
+        .groupBy("account_id", "as_of")
+        .agg(
+            F.bool_or(is_known).alias("is_known"),
+            F.max(F.when(is_known, F.struct(*CHANGE_ORDER, "credit_limit", "status"))).alias("current"),
+            F.min(F.when(is_loan, F.col("created_date"))).alias("first_loan"),
+        )
+    )
+
+
+def _bnpl_users(src: Sources, account_rows: DataFrame, measures: Sequence[Column]) -> DataFrame:
+    """Roll up everything known of pay-later accounts in one join, for the holders who have borrowed."""
+    return (
+        account_rows.join(held_accounts(src, "BNPL"), "account_id")
+        .groupBy("user_id", "as_of")
+        .agg(F.bool_or("is_known").alias("is_known"), _months_on_book("first_loan"), *measures)
+        .where(F.col("is_known") & (F.col("mob") >= 0))
+    )
+
+
 def _on_the_books(src: Sources, as_ofs: Sequence[AsOf]) -> DataFrame:
     """The snapshots taken on the as-of days."""
     return (
