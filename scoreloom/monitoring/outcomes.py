@@ -54,9 +54,8 @@ def score_outcomes(src: Sources, scores: DataFrame, as_of: AsOf) -> DataFrame:
         "no_bills",
     )
     followed = lookup(with_circle(scores), added_up(own.unionByName(lent)), ["circle", "base_month"], "left")
-    return followed.select(
-        "user_id", "base_month", "score", or_zero("bill_count").alias("bill_count"), "worst_od", outcome.alias("outcome")
-    )
+    judged = followed.withColumns({"bill_count": or_zero("bill_count"), "outcome": outcome})
+    return judged.select("user_id", "base_month", "score", "bill_count", "worst_od", "outcome")
 
 
 def exposure(src: Sources, scores: DataFrame, as_of: AsOf) -> DataFrame:

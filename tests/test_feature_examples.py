@@ -188,10 +188,12 @@ def test_the_greatest_identity_check_approved_before_the_base_month(spark):
 
 
 def test_the_number_given_up_last_before_the_base_month_counts(spark):
-    users = listed("user_id ssn device_no created_on", (1, "a", "11", "2024-01-01T00:00:00"), (2, "A", "22"), (3, None, "33"))
-    changes = [(1, "2025-01-01", "first"), (1, "2025-06-30", "second"), (1, "2025-07-01", "third"), (3, "2025-07-01", "x")]
+    holders = [(1, "a", "11", "2024-01-01T00:00:00"), (2, "A", "22"), (3, None, "33")]
+    users = listed("user_id ssn device_no created_on", *holders)
+    changes = [(1, "01-01", "first"), (1, "06-30", "second"), (1, "07-01", "third"), (3, "07-01", "only")]
+    change = {"a_type": "CHANGEPHONENUMBER", "new_state": "9"}
     feed = [
-        feed_record(number, "command", user, f"{day} 00:00:00", a_type="CHANGEPHONENUMBER", old_state=old, new_state="9")
+        feed_record(number, "command", user, f"2025-{day} 00:00:00", old_state=old, **change)
         for number, (user, day, old) in enumerate(changes)
     ]
     found = profile.phone_number(feature_inputs(spark, wallet_users=users, app_feed=feed))
@@ -226,7 +228,8 @@ def test_twelve_months_of_balances_under_both_rules(spark):
         (21, "2025-04-10T00:00:00", None, "DEFAULT"),
         (21, "2025-07-01T00:00:00", None, "DEFAULT"),
     )
-    decisions = log("REQUEST", "created_date credit_limit", (31, "2025-06-30T12:00:00", 5), (31, "2025-07-01T00:00:00", 5))
+    granted = [(31, "2025-06-30T12:00:00", 5), (31, "2025-07-01T00:00:00", 5)]
+    decisions = log("REQUEST", "created_date credit_limit", *granted)
     loans = listed(
         "loan_id account_id created_date principal_amt",
         (1, 21, "2025-04-09T00:00:00", 10),

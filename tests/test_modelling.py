@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scoreloom.modelling import queries
 from scoreloom.modelling.binning import bin_counts, fit_cuts
 from scoreloom.modelling.calibration import fit_curves
-from scoreloom.modelling.challenger import Challenger, train_challenger
+from scoreloom.modelling.challenger import FOREST, Challenger, train_challenger
 from scoreloom.scoring.inputs import LABEL, ROW_KEYS, history_and_cards, numeric_features
 from scoreloom.scoring.points import scored
 from scoreloom.sources.catalog import Sources
@@ -143,7 +143,9 @@ def test_with_nothing_to_learn_from_all_rows_get_one_value(spark, tiny_dir, quer
     assert value is not None
 
 
-def test_the_challenger_tells_twelve_text_levels_and_null_apart(spark):
+def test_the_challenger_tells_twelve_text_levels_and_null_apart(spark, monkeypatch):
+    # The other inputs are constant here, and a tree stops growing where it draws only those.
+    monkeypatch.setitem(FOREST, "featureSubsetStrategy", "all")
     rows = spark.range(13_000).selectExpr(
         "id AS user_id",
         "202501 AS base_month",

@@ -195,8 +195,8 @@ def test_outcomes_count_the_bills_of_shared_persons_once(spark, book):
 
 
 def test_exposure_goes_by_the_lowest_score_and_keeps_the_unscored(spark, book):
-    present = frame(spark, "user_id long, score int, score_bin string", [(1, None, "nan"), (1, 500, "5"), (1, 300, "9")])
-    assert rows_of(outcomes.exposure(book, present, JULY_3)) == [
+    bins = frame(spark, "user_id long, score int, score_bin string", [(1, None, "nan"), (1, 500, "5"), (1, 300, "9")])
+    assert rows_of(outcomes.exposure(book, bins, JULY_3)) == [
         ("BNPL", "unscored", "91-180", 1, 1, 10, 1),
         ("CREDIT", "9", "1-15", 1, 1, 6, 0.75),
         ("CREDIT", "9", "current", 1, 1, 2, 0.25),
