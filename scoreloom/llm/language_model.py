@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from scoreloom.llm.batches import parts_for, texts_of
@@ -16,6 +16,9 @@ from scoreloom.llm.ngram_counts import Block, count_answers, token_blocks
 from scoreloom.operators.joins import broadcast_if_small, union_all
 from scoreloom.sources.files import checkpointed
 
+# Spark's increasing ids, which number the blocks, hold the partition above these bits.
+_ROW_NUMBER_BITS = 33
+
 
 class _Models(NamedTuple):
     """What the two models consist of besides their n-gram counts."""
@@ -64,9 +67,14 @@ def cross_entropy_differences(
     def score(block: pa.Table, its_answers: pa.Table) -> pa.Table:
         return _losses(Block(block), its_answers, models)
 
+    def by_block(rows: DataFrame) -> GroupedData:
+        """Blocks are few and large, so hashing would load tasks unevenly. Each returns to the partition it was in."""
+        homes = rows.withColumn("home", F.shiftright("block", _ROW_NUMBER_BITS).cast("int"))
+        return homes.repartitionById(max(1, blocks.rdd.getNumPartitions()), "home").groupBy("home", "block")
+
     return (
-        blocks.groupBy("block")
-        .cogroup(answers.groupBy("block"))
+        by_block(blocks)
+        .cogroup(by_block(answers))
         .applyInArrow(score, "doc_id long, tokens long, target_loss double, background_loss double")
         .withColumn("difference", F.col("target_loss") - F.col("background_loss"))
     )

@@ -25,6 +25,10 @@ from scoreloom.sources.files import checkpointed
 # n-gram in 200 million shares its counts with another, at any size of corpus.
 _KEY_BYTES = 6
 
+# Nearly all counts are small. Each travels as one byte, and those from this one on once more in a list.
+_LARGE = 255
+_COUNTS = ", ".join(f"{name} struct<bytes binary, large array<long>>" for name in ("background", "target"))
+
 
 class Grams(NamedTuple):
     """The n-grams of one order in a block: `ids` gives the one that ends at each token, as an index of `hashes`."""
@@ -68,7 +72,7 @@ class Block:
         by_shard = answers.sort_by("shard")
         counts = {name: np.empty(len(order), np.int64) for name in ("background", "target")}
         for name, values in counts.items():
-            values[order] = pc.list_flatten(by_shard[name]).to_numpy()
+            values[order] = _counts_in(by_shard[name])
         return counts
 
     def questions(self, grams: Grams, shards: int) -> pa.RecordBatch:
@@ -76,15 +80,14 @@ class Block:
         order, shard, background, target = self._routed(grams, shards)
         owners, sizes = np.unique(shard, return_counts=True)
         offsets = offsets_of(sizes)
-        keys = grams.hashes[order].view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES].tobytes()
-        buffers = [None, pa.py_buffer((offsets * _KEY_BYTES).astype(np.int32)), pa.py_buffer(keys)]
+        keys = grams.hashes[order].view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES]
         return pa.record_batch(
             {
                 "block": np.full(len(owners), self.number),
                 "shard": owners,
-                "keys": pa.Array.from_buffers(pa.binary(), len(owners), buffers),
-                "background": lists_of(background[order].astype(np.int32), offsets),
-                "target": lists_of(target[order].astype(np.int32), offsets),
+                "keys": _binary_rows(keys, offsets * _KEY_BYTES),
+                "background": _count_rows(background[order], offsets),
+                "target": _count_rows(target[order], offsets),
             }
         )
 
@@ -144,27 +147,48 @@ def count_answers(blocks: DataFrame, order: int, shards: int) -> DataFrame:
             yield from _answers(pa.Table.from_batches(questions)).to_batches()
 
     return (
-        blocks.mapInArrow(ask, "block long, shard long, keys binary, background array<int>, target array<int>")
+        blocks.mapInArrow(ask, f"block long, shard long, keys binary, {_COUNTS}")
         .repartitionById(shards, F.col("shard").cast("int"))
-        .mapInArrow(answer, "block long, shard long, background array<long>, target array<long>, kinds long")
+        .mapInArrow(answer, f"block long, shard long, {_COUNTS}, kinds long")
         .withColumn("order", F.lit(order))
     )
 
 
 def _answers(questions: pa.Table) -> pa.Table:
     """The questions to one shard, with each count replaced by the sum over all that have its key."""
-    packed = np.frombuffer(b"".join(questions["keys"].to_pylist()), np.uint8).reshape(-1, _KEY_BYTES)
+    packed = _bytes_in(questions["keys"]).reshape(-1, _KEY_BYTES)
     keys = np.pad(packed, ((0, 0), (0, 8 - _KEY_BYTES))).view(np.int64).ravel()
     distinct, kind = np.unique(keys, return_inverse=True)
-    offsets = offsets_of(pc.list_value_length(questions["target"]).to_numpy())
+    offsets = offsets_of(pc.binary_length(questions["keys"]).to_numpy() // _KEY_BYTES)
     totals = {
-        name: lists_of(np.bincount(kind, pc.list_flatten(questions[name])).astype(np.int64)[kind], offsets)
+        name: _count_rows(np.bincount(kind, _counts_in(questions[name])).astype(np.int64)[kind], offsets)
         for name in ("background", "target")
     }
     kinds = np.pad([len(distinct)], (0, len(questions) - 1))
     return pa.table({"block": questions["block"], "shard": questions["shard"], **totals, "kinds": kinds})
 
 
+def _count_rows(counts: np.ndarray, offsets: np.ndarray) -> pa.StructArray:
+    large = np.flatnonzero(counts >= _LARGE)
+    small = _binary_rows(np.minimum(counts, _LARGE).astype(np.uint8), offsets)
+    return pa.StructArray.from_arrays([small, lists_of(counts[large], large.searchsorted(offsets))], ["bytes", "large"])
+
+
+def _counts_in(rows: pa.ChunkedArray) -> np.ndarray:
+    counts = _bytes_in(pc.struct_field(rows, "bytes")).astype(np.int64)
+    counts[counts == _LARGE] = pc.list_flatten(pc.struct_field(rows, "large")).to_numpy()
+    return counts
+
+
+def _binary_rows(content: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(content.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def _bytes_in(rows: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(rows.to_numpy()), np.uint8)
+
+
 def _packed(tokens: np.ndarray) -> bytes:
     return zstandard.compress(tokens.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 

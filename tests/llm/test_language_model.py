@@ -10,7 +10,7 @@ import pytest
 from scoreloom.llm.language_model import cross_entropy_differences
 from scoreloom.llm.queries import target_likeness
 from tests.llm.corpus import documents, prose, table, with_clashing_columns
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 END = object()
 
@@ -26,7 +26,8 @@ def slow_differences(rows, target_ids, order, backoff):
     scale = sum(len(texts[place]) for place in in_target) / sum(map(len, texts))
 
     def events(tokens, length):
-        return [(tuple(tokens[i % len(tokens)] for i in range(at - length, at)), tokens[at]) for at in range(len(tokens))]
+        contexts = (tuple(tokens[i % len(tokens)] for i in range(at - length, at)) for at in range(len(tokens)))
+        return list(zip(contexts, tokens, strict=True))
 
     def loss(place, corpus, weight):
         chances = [1 / vocabulary] * len(texts[place])
@@ -72,3 +73,8 @@ def test_the_query_sets_junk_apart_from_good_documents_outside_the_target(spark,
     outside = scores.where("quality = 0 OR toxic = 1").collect()
     junk, good = (median(row.difference for row in outside if row.quality == label) for label in (0, 1))
     assert junk > good + 2
+
+
+def test_blocks_and_answers_meet_in_one_shuffle_each(spark):
+    scores = cross_entropy_differences(documents(spark, [(n, prose(n, 9)) for n in range(9)]), target_of(spark, [1]))
+    assert "hashpartitioning" not in plan_of(scores, "simple")
