@@ -16,6 +16,7 @@ from scoreloom.features.inputs import FeatureInputs
 from scoreloom.features.limits import yearly_balances
 from scoreloom.identity.persons import PERSON, person_users
 from scoreloom.operators.joins import lookup
+from scoreloom.plans.run_log import RunLog
 from scoreloom.pools.target import product_pools, target_pool
 from scoreloom.scoring.cards import Scorecards
 from scoreloom.scoring.reasons import ENGLISH, Wording
@@ -103,8 +104,10 @@ def copy_to_warehouse(store: TableStore, run_month: int, warehouse: Warehouse) -
     """Repeat a run month's publication in a warehouse: replace its snapshots, and their months in the histories."""
     snapshots = {table: store.read(snapshot_name(table, run_month)) for table in HISTORIES}
     for table, rows in snapshots.items():
-        warehouse.replace(snapshot_name(table, run_month), rows)
-        warehouse.replace(HISTORIES[table], rows, by="base_month")
+        snapshot = snapshot_name(table, run_month)
+        as_of = RunLog(store, run_month).as_of(store.stamp(snapshot))
+        warehouse.replace(snapshot, rows)
+        warehouse.replace(HISTORIES[table], rows, by="base_month", cleared=[as_of.base_month] if as_of else [])
 
 
 def build_pool(src: Sources, store: TableStore, as_ofs: Sequence[AsOf], publish: Callable[[DataFrame], None]) -> None:

@@ -26,6 +26,7 @@ from scoreloom.plans.steps import (
     STEPS,
     TAGGED,
     WALLET_TABLES,
+    copy_to_warehouse,
     snapshot_name,
 )
 from scoreloom.scoring.cards import Scorecards
@@ -150,9 +151,14 @@ def test_with_nothing_to_resume_only_the_month_asked_for_is_returned(spark, fini
     assert rows_of(resumed(str(finished.root), JULY_3)) == rows_of(stored) and data_folders(finished) == before
 
 
-def test_a_rerun_with_an_empty_pool_empties_its_month_in_the_histories(spark, finished, empty_dir):
+def test_a_rerun_with_an_empty_pool_empties_its_month_in_the_histories(spark, finished, empty_dir, warehouse_url):
+    warehouse = Warehouse(spark, warehouse_url)
+    copy_to_warehouse(finished, 202507, warehouse)
     run_monthly(Sources.parquet(spark, empty_dir), finished, JULY_3)
-    assert all(finished.read(history).isEmpty() for history in HISTORIES.values())
+    copy_to_warehouse(finished, 202507, warehouse)
+    for history in HISTORIES.values():
+        stored = finished.read(history)
+        assert stored.isEmpty() and warehouse.read(history, stored.schema, None).isEmpty()
 
 
 def test_a_month_is_scored_again_from_its_stored_features_alone(src, finished):
