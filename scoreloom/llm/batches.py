@@ -9,9 +9,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scoreloom.session import set_defaults
+
 SLICE_BYTES = 2 << 20
 BURST_BYTES = 64 << 20
 
+# Spark's own batches suit narrow rows. With whole texts they take tens of megabytes, in several copies off the heap.
+TEXT_BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
 
 def texts_of(docs: DataFrame, *more: Column | str, key: str = "doc_id") -> DataFrame:
     """The key as a long, the `text` as valid UTF-8 that is empty instead of null, and any further columns."""
@@ -29,10 +34,11 @@ def map_text_slices(
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
-            marks = np.linspace(0, ends[-1], ends[-1] // slice_bytes + 1, endpoint=False)
+            marks = np.linspace(0, ends[-1], max(1, round(ends[-1] / slice_bytes)), endpoint=False)
             for start, stop in pairwise([*np.unique(np.searchsorted(ends, marks)), len(batch)]):
                 yield pa.record_batch(work(batch[start:stop]))
 
+    set_defaults(texts.sparkSession, TEXT_BATCH_SETTINGS)
     return texts.mapInArrow(lambda batches: in_bursts(run(batches)), schema)
 
 
