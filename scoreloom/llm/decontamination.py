@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from scoreloom.llm.batches import lists_of, map_text_slices, offsets_of, texts_of
 from scoreloom.llm.bloom import bloom_filter, possible_members
+from scoreloom.llm.row_keys import row_key, rows_without
 from scoreloom.llm.words import gram_hashes, split_words
-from scoreloom.operators.joins import broadcast_if_small, lookup
+from scoreloom.operators.joins import lookup
 from scoreloom.sources.files import checkpointed
 
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -87,12 +88,12 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRu
 
 
 def without_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """The documents, with all their columns, that have no row in `benchmark_leaks`.
+    """The documents, with all their columns, in whose text `benchmark_leaks` finds nothing.
 
-    Rows go by id: all rows of an id go if one holds a leak, and rows without an id stay.
+    Each row is judged by its own text, also if its id is null or that of another row.
     """
-    leaking = broadcast_if_small(benchmark_leaks(docs, items, rules).select("doc_id"))
-    return docs.join(leaking, docs["doc_id"] == leaking["doc_id"], "left_anti")
+    leaks = benchmark_leaks(docs.select(row_key(docs).alias("doc_id"), "text"), items, rules)
+    return rows_without(docs, leaks.withColumnRenamed("doc_id", "row_key"))
 
 
 def smith_waterman(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:

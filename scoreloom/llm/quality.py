@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.llm.batches import parts_for
+from scoreloom.llm.row_keys import rows_without
 from scoreloom.llm.text_statistics import STATISTICS, text_statistics
-from scoreloom.operators.joins import broadcast_if_small
 from scoreloom.sources.files import checkpointed
 
 FOLDS = 4
@@ -66,10 +66,11 @@ def quality_scores(docs: DataFrame, labels: DataFrame, **settings: float) -> Dat
 def without_low_quality(docs: DataFrame, labels: DataFrame, min_score: float) -> DataFrame:
     """The documents, with all their columns, that score at least `min_score` in `quality_scores`.
 
-    Rows go by id: all rows of an id go if one is rejected, and rows without an id stay.
+    Each row is judged by its own text, also if its id is null or that of another row.
     """
-    rejected = broadcast_if_small(quality_scores(docs, labels).where(F.col("score") < min_score).select("doc_id"))
-    return docs.join(rejected, docs["doc_id"] == rejected["doc_id"], "left_anti")
+    statistics = checkpointed(text_statistics(docs))
+    scores = apply_quality_model(statistics, fit_quality_model(statistics, labels), key="row_key")
+    return rows_without(docs, scores.where(F.col("score") < min_score))
 
 
 def fit_quality_model(
@@ -83,12 +84,13 @@ def fit_quality_model(
     """Fit on every row of `text_statistics` whose `doc_id` has a `label` of 0 or 1 in `labels`; 1 is good.
 
     The kernel's width is `bandwidth` times the root mean square distance of a standardised row from the centre.
-    Other labels, and labels of no document, are ignored; repeated ones count again. Without any, every score
+    Other labels, and labels of no document, are ignored; repeated ones count once. Without any, every score
     is `UNINFORMED_SCORE`. With one class only, every score is that class.
     """
     known = labels.select("doc_id", F.col("label").cast("double")).where(F.col("label").isin(0, 1))
     fold = F.pmod(F.xxhash64("statistics"), F.lit(FOLDS)).alias("fold")
-    examples = checkpointed(statistics.join(known, "doc_id").select("statistics", "label", fold))
+    # An id has two distinct labels at most, so one that is repeated on both sides does not multiply.
+    examples = checkpointed(statistics.join(known.distinct(), "doc_id").select("statistics", "label", fold))
     columns = [F.col("statistics")[place] for place in range(len(STATISTICS))]
     count, means, spreads = examples.agg(
         F.count("*"), F.array(*map(F.avg, columns)), F.array(*map(F.stddev_pop, columns))
@@ -108,16 +110,16 @@ def fit_quality_model(
     return QualityModel(features, _ridge(whole, penalty), *_calibration(examples, features, without_fold))
 
 
-def apply_quality_model(statistics: DataFrame, model: QualityModel) -> DataFrame:
-    """`doc_id` and `score`, the probability of label 1, for each row of `text_statistics`. Needs no shuffle."""
+def apply_quality_model(statistics: DataFrame, model: QualityModel, key: str = "doc_id") -> DataFrame:
+    """The `key` and `score`, the probability of label 1, for each row of `text_statistics`. Needs no shuffle."""
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             raw = model.features.of(_matrix(batch)) @ model.weights
             chances = np.interp(raw, model.curve_scores, model.curve_chances)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "score": chances})
+            yield pa.record_batch({key: batch[key], "score": chances})
 
-    return statistics.select("doc_id", "statistics").mapInArrow(score, "doc_id long, score double")
+    return statistics.select(key, "statistics").mapInArrow(score, f"{key} long, score double")
 
 
 def isotonic_curve(scores: np.ndarray, rows: np.ndarray, positives: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from scoreloom.llm.batches import map_text_slices, texts_of
 from scoreloom.llm.pigeonring import hamming_links
+from scoreloom.llm.row_keys import row_key, rows_with, rows_without
 from scoreloom.operators.components import component_roots
-from scoreloom.operators.joins import broadcast_if_small, lookup
+from scoreloom.operators.joins import lookup
 from scoreloom.sources.files import checkpointed
 
 HASH_SEED = 42
@@ -35,13 +36,14 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """`doc_id` and the `fingerprint` of the whole text, for every row. A null text counts as empty."""
+    """`doc_id`, `row_key` and the `fingerprint` of the whole text, for every row. A null text counts as empty."""
 
     def work(batch: pa.RecordBatch) -> dict:
         found = [fingerprint(text, shingle_words) for text in batch["text"].cast(pa.binary()).to_pylist()]
-        return {"doc_id": batch["doc_id"], "fingerprint": pa.array(found, pa.int64())}
+        return {"doc_id": batch["doc_id"], "row_key": batch["row_key"], "fingerprint": pa.array(found, pa.int64())}
 
-    return map_text_slices(texts_of(docs), work, "doc_id long, fingerprint long")
+    texts = texts_of(docs, row_key(docs).alias("row_key"))
+    return map_text_slices(texts, work, "doc_id long, row_key long, fingerprint long")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
@@ -51,28 +53,31 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     of copies costs as much as one document. Texts that are null, empty or blank share fingerprint 0 and so one
     group. Repeated rows are repeated in the result. A null id never names a group that has another.
     """
-    prints = checkpointed(fingerprints(docs, shingle_words))
-    distinct = checkpointed(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")))
-    roots = component_roots(hamming_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
-    rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    names = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    named = lookup(rooted, names, ["root"]).select("fingerprint", "component_id")
-    return lookup(prints, named, ["fingerprint"]).select("doc_id", "fingerprint", "component_id")
+    return _grouped(docs, shingle_words, max_distance).select("doc_id", "fingerprint", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """The document with the least id of each of the `near_duplicate_groups`, with all its columns.
+    """Exactly one row of each of the `near_duplicate_groups`, with all its columns: that of the least id.
 
-    If several rows have that id, one stays. Rows without an id cannot be told apart, and all stay.
+    Of a group's rows with that id, one with the least `row_key` stays. A row without an id stays only for a group
+    that has no id at all. Rows that share an id but not a group do not affect each other.
     """
-    verdicts = checkpointed(
-        near_duplicate_groups(docs, shingle_words, max_distance)
-        .groupBy("doc_id")
-        .agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias("leads"), F.count("*").alias("rows"))
-        .where(~F.col("leads") | (F.col("rows") > 1))
-    )
-    unsettled = broadcast_if_small(verdicts.select("doc_id"))
-    repeated_leaders = broadcast_if_small(verdicts.where("leads").select("doc_id"))
-    alone = docs.join(unsettled, docs["doc_id"] == unsettled["doc_id"], "left_anti")
-    repeated = docs.join(repeated_leaders, docs["doc_id"] == repeated_leaders["doc_id"], "left_semi")
-    return alone.union(repeated.dropDuplicates(["doc_id"]))
+    has_least_id = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("has_least_id")
+    members = checkpointed(_grouped(docs, shingle_words, max_distance).groupBy("root", "row_key", has_least_id).count())
+    leaders = members.where("has_least_id").groupBy("root").agg(F.min("row_key").alias("leader"))
+    leads = F.col("row_key") == F.col("leader")
+    unsettled = checkpointed(lookup(members, leaders, ["root"]).where(~leads | (F.col("count") > 1)))
+    repeated = rows_with(docs, unsettled.where(leads))
+    one_of_each = repeated.groupBy(row_key(repeated)).agg(F.first(F.struct("*")).alias("row")).select("row.*")
+    return rows_without(docs, unsettled).union(one_of_each)
+
+
+def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """The `fingerprints`, each with the least fingerprint of its group, `root`, and the least id, `component_id`."""
+    prints = checkpointed(fingerprints(docs, shingle_words))
+    distinct = checkpointed(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")))
+    roots = component_roots(hamming_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
+    rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    names = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
+    named = lookup(rooted, names, ["root"]).select("fingerprint", "root", "component_id")
+    return lookup(prints, named, ["fingerprint"])

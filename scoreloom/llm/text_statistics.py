@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from scoreloom.llm.batches import lists_of, map_text_slices, offsets_of, owners_of, texts_of
+from scoreloom.llm.row_keys import row_key
 from scoreloom.llm.words import split_words
 
 CHARACTER_CLASSES = ("upper_case", "other_letter", "digit", "space", "line_feed", "stop", "exclamation", "symbol")
@@ -23,7 +24,7 @@ STATISTICS = (
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
-    """`doc_id` and `statistics`, an array in the order of `STATISTICS`, over the whole text of every row.
+    """`doc_id`, `row_key` and `statistics`, an array in the order of `STATISTICS`, over every row's whole text.
 
     Apart from the two logarithms they are square roots of shares, which spreads out the small ones. A null or
     empty text has all zeros.
@@ -32,9 +33,11 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     def work(batch: pa.RecordBatch) -> dict:
         table = _statistics(batch["text"])
         offsets = np.arange(len(table) + 1) * len(STATISTICS)
-        return {"doc_id": batch["doc_id"], "statistics": lists_of(table.astype(np.float32).ravel(), offsets)}
+        statistics = lists_of(table.astype(np.float32).ravel(), offsets)
+        return {"doc_id": batch["doc_id"], "row_key": batch["row_key"], "statistics": statistics}
 
-    return map_text_slices(texts_of(docs), work, "doc_id long, statistics array<float>")
+    texts = texts_of(docs, row_key(docs).alias("row_key"))
+    return map_text_slices(texts, work, "doc_id long, row_key long, statistics array<float>")
 
 
 def _statistics(column: pa.Array) -> np.ndarray:

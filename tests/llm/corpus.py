@@ -16,6 +16,7 @@ from tests.support import assert_same_rows
 CLASHING_NAMES = (
     "tokens documents shard page site line lines kept salt boilerplate words seed passage item_id digest refers_to"
     " block score rank ids rules license in_target statistics label fold fingerprint component_id root count _route"
+    " row row_key leader keys"
 ).split()
 
 

@@ -97,7 +97,13 @@ def test_odd_rows(spark):
     expected = [(doc, item, 1.0, start, start + 20) for doc, start in places.items() for item in (1, None)]
     assert_same_rows(benchmark_leaks(documents(spark, rows), odd_items).collect(), expected)
     kept = without_leaks(documents(spark, rows), odd_items)
-    assert_same_rows(kept.collect(), [(*row, *CLASHING_NAMES) for row in rows if row[0] not in (3, 5)])
+    assert_same_rows(kept.collect(), [(*row, *CLASHING_NAMES) for row in rows if row[0] not in places])
+
+
+def test_rows_that_share_an_id_or_have_none_are_judged_by_their_own_text(spark):
+    clean = [(1, prose(1, 50)), (None, prose(2, 50))]
+    kept = without_leaks(documents(spark, [*clean, (1, QUESTION), (None, QUESTION)]), items(spark, [(1, QUESTION)]))
+    assert_same_rows(kept.select("doc_id", "text").collect(), clean)
 
 
 def test_empty_tables(spark):

@@ -75,10 +75,25 @@ def test_odd_rows(spark):
     score = dict(scores)
     assert len(scores) == 96 and all(0 <= row.score <= 1 for row in scores) and score[90] == pytest.approx(score[91])
     assert {doc_id for doc_id in range(90) if score[doc_id] < 0.3} == set(range(60, 90)) and score[None] < 0.3
-    stay = [(*row, *CLASHING_NAMES) for row in good + junk + odd if row[0] is None or score[row[0]] >= 0.3]
+    stay = [(*row, *CLASHING_NAMES) for row in good + junk + odd if score[row[0]] >= 0.3]
     assert_same_rows(without_low_quality(docs, labels, 0.3).collect(), stay)
 
 
+def test_rows_that_share_an_id_or_have_none_are_judged_by_their_own_text(spark):
+    good = [(n, prose(n, 60 + n)) for n in range(60)] + [(90, prose(90, 80)), (None, prose(91, 80))]
+    junk = [(n, shouting(n)) for n in range(60, 91)] + [(None, shouting(91))]
+    labels = labels_of(spark, [(n, int(n < 60)) for n in range(90)])
+    kept = without_low_quality(documents(spark, good + junk), labels, 0.3)
+    assert_same_rows(kept.select("doc_id", "text").collect(), good)
+
+
+def test_a_repeated_label_does_not_multiply_the_rows_of_its_id(spark):
+    statistics = text_statistics(documents(spark, [*[(1, prose(1, 50))] * 100, (2, shouting(2))]))
+    once, often = (fit_quality_model(statistics, labels_of(spark, [*[(1, 1)] * times, (2, 0)])) for times in (1, 100))
+    assert often.features.centre == pytest.approx(once.features.centre)
+    assert often.weights == pytest.approx(once.weights, abs=1e-6)
+
+
 @pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([(1, 1)], 1.0), ([(1, 0), (2, 0)], 0.0)])
 def test_labels_that_teach_nothing(spark, labels, score):
     docs = documents(spark, [(1, prose(1, 50)), (2, shouting(2))])

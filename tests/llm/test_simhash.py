@@ -79,10 +79,17 @@ def test_odd_rows(spark):
     groups = near_duplicate_groups(documents(spark, rows)).select("doc_id", "component_id")
     assert_same_rows(groups.collect(), zip([row[0] for row in rows], [3, 3, 3, 6, 6, 8, 8, 8, 8, 8, 10], strict=True))
     kept = without_near_duplicates(documents(spark, rows))
-    assert_same_rows(kept.collect(), [(*rows[place], *CLASHING_NAMES) for place in (1, 4, 5, 7, 10)])
+    assert_same_rows(kept.collect(), [(*rows[place], *CLASHING_NAMES) for place in (1, 4, 5, 10)])
     assert without_near_duplicates(documents(spark, [])).isEmpty()
 
 
+def test_every_group_keeps_exactly_one_row_whatever_its_ids(spark):
+    first, second, third, fourth = (prose(seed, 100) for seed in range(4))
+    rows = [(1, first), (1, second), (2, first), (2, third), (2, third.upper()), (None, fourth), (None, fourth)]
+    kept = without_near_duplicates(documents(spark, rows)).selectExpr("doc_id", "lower(text)")
+    assert_same_rows(kept.collect(), [(1, first), (1, second), (2, third), (None, fourth)])
+
+
 def test_the_query_equals_brute_force_on_the_samples_and_edited_copies(spark, tiny_dir, tmp_path):
     texts = by_key(spark.read.parquet(f"{tiny_dir}/documents.parquet"), "doc_id", "text")
     texts |= {doc_id + 1000 * edits: text + " more" * edits for doc_id, text in texts.items() for edits in (1, 2, 3)}
