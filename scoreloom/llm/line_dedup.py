@@ -8,7 +8,12 @@ from scoreloom.sources.files import checkpointed
 
 
 def without_boilerplate(
-    docs: DataFrame, host: Column, max_share: float = 0.05, min_pages: int = 3, count_as: str | None = None
+    docs: DataFrame,
+    host: Column,
+    max_share: float = 0.05,
+    min_pages: int = 3,
+    count_as: str | None = None,
+    copies_count_once: bool = False,
 ) -> DataFrame:
     """The same rows and columns, with each `text` rid of the lines on more than `max_share` of its host's pages.
 
@@ -16,8 +21,9 @@ def without_boilerplate(
     counts once per page and must be on `min_pages` at least, or a small host would lose all it has. Blank lines
     stay. `count_as` names a column for the number of lines removed, and replaces one of that name.
 
-    Every row is a page of its host, also if it is repeated or has no text. Null and empty hosts are one host.
-    A null text stays null, and a text of nothing but boilerplate becomes empty.
+    Every row is a page of its host, also if it is repeated or has no text. With `copies_count_once`, a host's rows
+    of the same lines are one page in all counts, so that a much-copied text is not taken for boilerplate.
+    Null and empty hosts are one host. A null text stays null, and a text of nothing but boilerplate becomes empty.
     """
     site = F.coalesce(host.cast("string"), F.lit("")).alias("site")
     pages = docs.select(F.struct("*").alias("page"), site)
@@ -26,8 +32,12 @@ def without_boilerplate(
     # Every page is given a blank line, so the count of that line is the page total and one scan yields both.
     blank = _line_key(F.lit(""))
     keys = F.array_union(F.coalesce(F.transform(lines, _line_key), F.array()), F.array(blank))
+    counted = pages.select("site", keys.alias("keys"))
+    if copies_count_once:
+        counted = counted.distinct()
     repeated = checkpointed(
-        pages.select("site", F.explode(keys).alias("line"))
+        # A plain explode would add a filter on the size of the list, and so hash every line twice.
+        counted.select("site", F.explode_outer("keys").alias("line"))
         .groupBy("site", "line")
         .agg(F.count("*").alias("pages"))
         .where(F.col("pages") >= min_pages)

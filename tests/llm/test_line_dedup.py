@@ -43,6 +43,14 @@ def test_odd_rows_keep_their_columns(spark):
     assert rows_of(without_boilerplate(pages(spark, []), F.col("host"))) == []
 
 
+def test_copies_that_count_once_neither_become_boilerplate_nor_hide_it(spark):
+    bodies = [*["a much\ncopied story"] * 200, "one", "two", "three"]
+    given = pages(spark, [(n, "host", f"{body}\nfooter" if n >= 200 else body) for n, body in enumerate(bodies)])
+    cleaned = without_boilerplate(given, F.col("host"), copies_count_once=True)
+    assert by_key(cleaned, "doc_id", "text") == dict(enumerate(bodies))
+    assert without_boilerplate(given, F.col("host")).where("text = ''").count() == 200
+
+
 def test_every_line_of_a_list_of_any_length_is_found(spark):
     sizes = [1, 2, 3, 7, 8, 9, 100_000]
     rows = [(n, str(size), "\n".join([*map(str, range(size)), f"own {n}"])) for size in sizes for n in range(3)]
