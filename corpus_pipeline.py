@@ -27,8 +27,7 @@ from scoreloom.sources.files import new_folder
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects; it learns from the labelled ones among these documents.
 
-    A null text is judged as an empty one. Rows of equal id share their fate, rows without an id stay, and without
-    any labels all stay.
+    Each row is judged by its own text, whatever its id, and a null text as an empty one. Without labels all stay.
     """
     return without_low_quality(docs, training_labels(spark, sf_dir), MIN_QUALITY_SCORE)
 
@@ -36,15 +35,17 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each source's boilerplate lines out of its texts, and bring `n_chars` up to date.
 
+    Copies count as one page, or a much-copied text would be emptied before the next stage could keep it once.
     Every row stays, repeated or not, also if its text is null or becomes empty. Null sources are one source.
     """
-    return without_boilerplate(docs, F.col("source")).withColumn("n_chars", F.length("text").cast("long"))
+    trimmed = without_boilerplate(docs, F.col("source"), copies_count_once=True)
+    return trimmed.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each SimHash group, that of the least id.
 
-    Null, empty and blank texts are one group. Rows without an id stay.
+    Null, empty and blank texts are one group. A repeated row stays once, and a null id comes after all others.
     """
     return without_near_duplicates(docs, SHINGLE_WORDS, MAX_BIT_DISTANCE)
 
@@ -52,7 +53,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item.
 
-    Null and empty texts are clean. Rows of equal id share their fate, and rows without an id stay.
+    Null and empty texts are clean. Each row is judged by its own text, whatever its id.
     """
     return without_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
