@@ -2,7 +2,8 @@
 
 The corpus is read twice and never shuffled. The first pass counts the items' words, which tells which of their
 n-grams are too rare to occur by chance. The second cuts out the passages around those seeds. Only these passages
-are joined to the items, and each distinct one is aligned once however many documents hold it.
+are joined to the items, and each distinct one is aligned once however many documents hold it. An item meets just
+the words around its own seeds, so a page that holds a whole benchmark costs no more than its items one by one.
 """
 
 from collections.abc import Iterable, Iterator
@@ -25,6 +26,9 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 # Text is aligned as far as this many item lengths on either side of a seed.
 _REACH = 2
 
+# Passages are cut with that reach rounded up to a power of this, so that a few filters serve items of any length.
+_REACH_STEP = 2
+
 
 @dataclass(frozen=True)
 class LeakRules:
@@ -59,18 +63,13 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRu
     worded = checkpointed(_item_words(items, rules.seed_words))
     wordings = checkpointed(worded.drop("item_id").distinct())
     seeds = checkpointed(_rare_seeds(docs, wordings, rules))
-    longest = wordings.agg(F.max(F.size("item_words"))).first()[0] or 0
-    passages = checkpointed(_passages_around(docs, seeds, rules.seed_words, _REACH * longest))
+    passages = checkpointed(_passages_around(docs, seeds, rules.seed_words))
 
-    hits = passages.select("passage", F.inline(F.arrays_zip("seed", "place"))).distinct()
-    pairs = (
-        lookup(hits, seeds, ["seed"])
-        .groupBy("passage", "wording")
-        .agg(F.min("place").alias("first_seed"), F.max("place").alias("last_seed"))
-    )
     # The passages are joined last, so that the work of aligning is spread by passage and not by item.
-    candidates = lookup(pairs, wordings.select("wording", "item_words"), ["wording"]).join(
-        passages.select("passage", "words").distinct(), "passage"
+    candidates = (
+        lookup(_seeded_stretches(passages, seeds), wordings.select("wording", "item_words"), ["wording"])
+        .join(passages.select("passage", "words").distinct(), "passage")
+        .withColumn("words", F.slice("words", F.col("left") + 1, F.col("right") - F.col("left")))
     )
     leaks = lookup(passages.select("passage", "doc_id", "offset"), _aligned(candidates, rules), ["passage"])
     best = F.struct(
@@ -152,10 +151,11 @@ def _word_shares(docs: DataFrame, wordings: DataFrame) -> DataFrame:
 
 
 def _rare_seeds(docs: DataFrame, wordings: DataFrame, rules: LeakRules) -> DataFrame:
-    """The pairs of a `wording` and a `seed` of it."""
+    """The pairs of a `wording` and a `seed` of it, with the `reach` in words that its alignment needs."""
+    reach = (_REACH * F.size("item_words")).alias("reach")
     grams = (
         wordings.select("wording", "item_words", F.posexplode("grams").alias("place", "seed"))
-        .select("wording", "seed", F.slice("item_words", F.col("place") + 1, rules.seed_words).alias("words"))
+        .select("wording", reach, "seed", F.slice("item_words", F.col("place") + 1, rules.seed_words).alias("words"))
         .distinct()
     )
     spelled = grams.groupBy("seed", "words").count().select("seed", "count", F.explode("words").alias("word"))
@@ -171,16 +171,19 @@ def _rare_seeds(docs: DataFrame, wordings: DataFrame, rules: LeakRules) -> DataF
         .where(F.col("items") <= F.col("most_items"))
         .withColumn("standing", F.percent_rank().over(item.orderBy("chance")))
         .where((F.col("chance") <= rules.max_chance) | (F.col("standing") <= 0.5))
-        .select("wording", "seed")
+        .select("wording", "seed", "reach")
     )
 
 
-def _passages_around(docs: DataFrame, seeds: DataFrame, seed_words: int, reach: int) -> DataFrame:
-    """The stretches of text within `reach` words of a likely seed, merged where they overlap.
+def _passages_around(docs: DataFrame, seeds: DataFrame, seed_words: int) -> DataFrame:
+    """The parts of the texts that are within the reach of a likely seed, merged where they overlap.
 
     Each has its `words`, their `offset` in the document, and each `seed` with its `place` in the passage.
     """
+    stepped = seeds.withColumn("step", F.ceil(F.log(float(_REACH_STEP), "reach")))
+    least, *wider = sorted(stepped.agg(F.collect_set("step")).first()[0]) or [0]
     wanted = bloom_filter(seeds, "seed")
+    reaching = {_REACH_STEP**step: bloom_filter(stepped.where(F.col("step") == step), "seed") for step in wider}
 
     def work(batch: pa.RecordBatch) -> dict:
         ids, offsets, hashes = split_words(batch["text"])
@@ -190,7 +193,11 @@ def _passages_around(docs: DataFrame, seeds: DataFrame, seed_words: int, reach:
         doc = np.searchsorted(offsets, hits, side="right") - 1
         inside = hits + seed_words <= offsets[doc + 1]
         hits, doc = hits[inside], doc[inside]
-        starts, ends = np.maximum(hits - reach, offsets[doc]), np.minimum(hits + reach, offsets[doc + 1])
+        reach = np.full(len(hits), _REACH_STEP**least)
+        for far, far_seeds in reaching.items():
+            reach[possible_members(far_seeds.value, grams[hits])] = far
+        starts = np.minimum.accumulate(np.maximum(hits - reach, offsets[doc])[::-1])[::-1]
+        ends = np.maximum.accumulate(np.minimum(hits + reach, offsets[doc + 1]))
         firsts = np.flatnonzero(starts >= np.append(0, ends)[:-1])
         bounds = np.append(firsts, len(hits))
         starts, lengths = starts[firsts], ends[bounds[1:] - 1] - starts[firsts]
@@ -207,19 +214,30 @@ def _passages_around(docs: DataFrame, seeds: DataFrame, seed_words: int, reach:
     return map_text_slices(texts_of(docs), work, schema).withColumn("passage", F.xxhash64("words"))
 
 
+def _seeded_stretches(passages: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Where to align a `wording` in a `passage`: from `left` up to `right` around each run of its seeds."""
+    hits = passages.select("passage", F.inline(F.arrays_zip("seed", "place"))).distinct()
+    place, reach = F.col("place").cast("int"), F.col("reach")
+    along = Window.partitionBy("passage", "wording").orderBy("place")
+    return (
+        lookup(hits, seeds, ["seed"])
+        .withColumn("is_apart", place - F.lag(place).over(along) >= 2 * reach)
+        .withColumn("run", F.count_if("is_apart").over(along))
+        .groupBy("passage", "wording", "run")
+        .agg(F.greatest(F.min(place - reach), F.lit(0)).alias("left"), F.max(place + reach).alias("right"))
+        .drop("run")
+    )
+
+
 def _aligned(candidates: DataFrame, rules: LeakRules) -> DataFrame:
     """The pairs of a passage and a wording that align well enough, with the alignment's place in the passage."""
 
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.zeros((len(batch), 3), np.int64)
-            columns = (batch[name] for name in ("item_words", "words", "first_seed", "last_seed"))
-            for row, (item, passage, first_seed, last_seed) in enumerate(zip(*columns, strict=True)):
-                left = max(0, first_seed.as_py() - _REACH * len(item))
-                text = passage.values.to_numpy()[left : last_seed.as_py() + _REACH * len(item)]
-                score, start, end = smith_waterman(item.values.to_numpy(), text)
-                found[row] = score, left + start, left + end
-            scores, starts, ends = found.T
+            for row, (item, text) in enumerate(zip(batch["item_words"], batch["words"], strict=True)):
+                found[row] = smith_waterman(item.values.to_numpy(), text.values.to_numpy())
+            scores, (starts, ends) = found[:, 0], found.T[1:] + batch["left"].to_numpy()
             similarities = scores / (MATCH * batch["item_words"].value_lengths().to_numpy())
             leaks = (similarities >= rules.min_similarity) | (scores >= MATCH * rules.min_run_words)
             pairs = {"passage": batch["passage"], "wording": batch["wording"]}

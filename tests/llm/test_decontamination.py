@@ -2,12 +2,14 @@
 
 import random
 import re
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from scoreloom.llm import bloom
+from scoreloom.llm import bloom, decontamination
 from scoreloom.llm.decontamination import GAP, MATCH, MISMATCH, benchmark_leaks, smith_waterman, without_leaks
 from scoreloom.llm.queries import benchmark_contamination
 from scoreloom.llm.words import split_words
@@ -74,6 +76,23 @@ def test_an_edited_item_in_a_third_of_the_documents_is_still_found(spark):
     assert by_key(leaks, "doc_id", "item_id") == dict.fromkeys(range(0, 300, 3), 1)
 
 
+def test_a_page_that_holds_the_whole_benchmark_twice_is_aligned_only_around_each_copy(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "_aligned", aligned := Mock(wraps=decontamination._aligned))
+    questions = [prose(n, 20, 10**9) for n in range(300)]
+    leaks = benchmark_leaks(documents(spark, [(1, " ".join(questions * 2))]), items(spark, enumerate(questions)))
+    assert rows_of(leaks) == [(1, n, 1.0, 20 * n, 20 * n + 20) for n in range(300)]
+    assert aligned.call_args.args[0].agg(F.max(F.size("words"))).first()[0] <= 5 * 20
+
+
+def test_a_long_item_does_not_widen_the_passages_of_short_ones(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "_seeded_stretches", seeded := Mock(wraps=decontamination._seeded_stretches))
+    essay, around = prose(99, 3000, 10**9), "filler " * 5000
+    rows = [(1, f"{around}{QUESTION} {around}"), (2, f"{around}{QUESTION} {around}{essay} {QUESTION}")]
+    leaks = benchmark_leaks(documents(spark, rows), items(spark, [(7, QUESTION), (8, essay)]))
+    assert rows_of(leaks) == [(1, 7, 1.0, 5000, 5020), (2, 7, 1.0, 5000, 5020), (2, 8, 1.0, 10_020, 13_020)]
+    assert seeded.call_args.args[0].where("doc_id = 1").agg(F.sum(F.size("words"))).first()[0] < 200
+
+
 def test_wording_that_many_items_share_is_no_leak(spark):
     templated = items(spark, [(n, f"{QUESTION} {prose(n, 6, 10**9)}") for n in range(20)])
     docs = documents(spark, [(1, f"{QUESTION} and nothing else"), (2, f"{QUESTION} {prose(5, 6, 10**9)}")])
