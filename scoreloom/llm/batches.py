@@ -20,7 +20,7 @@ TEXT_BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 
 def texts_of(docs: DataFrame, *more: Column | str, key: str = "doc_id") -> DataFrame:
     """The key as a long, the `text` as valid UTF-8 that is empty instead of null, and any further columns."""
-    return docs.select(F.col(key).cast("long"), F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text"), *more)
+    return docs.select(F.col(key).cast("long"), _valid_text().alias("text"), *more)
 
 
 def map_text_slices(
@@ -32,16 +32,31 @@ def map_text_slices(
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
-            marks = np.linspace(0, ends[-1], max(1, round(ends[-1] / slice_bytes)), endpoint=False)
-            for start, stop in pairwise([*np.unique(np.searchsorted(ends, marks)), len(batch)]):
-                yield pa.record_batch(work(batch[start:stop]))
+        for batch in batches:
+            for rows in _slices(batch["text"], slice_bytes):
+                yield pa.record_batch(work(batch[rows]))
 
     set_defaults(texts.sparkSession, TEXT_BATCH_SETTINGS)
     return texts.mapInArrow(lambda batches: in_bursts(run(batches)), schema)
 
 
+def filter_by_text(docs: DataFrame, stays: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The rows, with all their columns, whose text `stays`. It is given slices of texts as `texts_of` has them.
+
+    Only the texts go to Python, and only one flag per row comes back.
+    """
+
+    @F.arrow_udf("boolean")
+    def judge(texts: pa.Array) -> pa.Array:
+        flags = np.zeros(len(texts), bool)
+        for rows in _slices(texts, SLICE_BYTES):
+            flags[rows] = stays(texts[rows])
+        return pa.array(flags)
+
+    set_defaults(docs.sparkSession, TEXT_BATCH_SETTINGS)
+    return docs.where(judge(_valid_text()))
+
+
 def in_bursts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same batches, held back until there are `BURST_BYTES` of them or no more.
 
@@ -82,3 +97,13 @@ def lists_of(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
 def parts_for(rows: int, rows_per_part: int) -> int:
     """How many parts hold these rows; at least one."""
     return max(1, -(-rows // rows_per_part))
+
+
+def _valid_text() -> Column:
+    return F.coalesce(F.make_valid_utf8("text"), F.lit(""))
+
+
+def _slices(texts: pa.Array, slice_bytes: int) -> list[slice]:
+    offsets = offsets_of(pc.binary_length(texts).to_numpy())
+    marks = np.linspace(0, offsets[-1], max(1, round(offsets[-1] / slice_bytes)), endpoint=False)
+    return [slice(*ends) for ends in pairwise(np.unique([*np.searchsorted(offsets[1:], marks), len(texts)]))]

@@ -13,9 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.llm.batches import parts_for
-from scoreloom.llm.row_keys import rows_without
-from scoreloom.llm.text_statistics import STATISTICS, text_statistics
+from scoreloom.llm.batches import filter_by_text, parts_for
+from scoreloom.llm.text_statistics import STATISTICS, statistics_matrix, text_statistics, text_statistics_for
 from scoreloom.sources.files import checkpointed
 
 FOLDS = 4
@@ -52,6 +51,10 @@ class QualityModel(NamedTuple):
     curve_scores: np.ndarray
     curve_chances: np.ndarray
 
+    def chances(self, statistics: np.ndarray) -> np.ndarray:
+        """The probability of label 1 for each row of statistics."""
+        return np.interp(self.features.of(statistics) @ self.weights, self.curve_scores, self.curve_chances)
+
 
 def quality_scores(docs: DataFrame, labels: DataFrame, **settings: float) -> DataFrame:
     """Learn from the labelled documents and give every row its `doc_id` and `score`, reading the texts once.
@@ -66,11 +69,11 @@ def quality_scores(docs: DataFrame, labels: DataFrame, **settings: float) -> Dat
 def without_low_quality(docs: DataFrame, labels: DataFrame, min_score: float) -> DataFrame:
     """The documents, with all their columns, that score at least `min_score` in `quality_scores`.
 
-    Each row is judged by its own text, also if its id is null or that of another row.
+    Each row is judged by its own text, also if its id is null or that of another row. That happens where it is
+    read, so no text is shuffled however many are rejected.
     """
-    statistics = checkpointed(text_statistics(docs))
-    scores = apply_quality_model(statistics, fit_quality_model(statistics, labels), key="row_key")
-    return rows_without(docs, scores.where(F.col("score") < min_score))
+    model = fit_quality_model(text_statistics_for(docs, labels), labels)
+    return filter_by_text(docs, lambda texts: model.chances(statistics_matrix(texts)) >= min_score)
 
 
 def fit_quality_model(
@@ -110,16 +113,14 @@ def fit_quality_model(
     return QualityModel(features, _ridge(whole, penalty), *_calibration(examples, features, without_fold))
 
 
-def apply_quality_model(statistics: DataFrame, model: QualityModel, key: str = "doc_id") -> DataFrame:
-    """The `key` and `score`, the probability of label 1, for each row of `text_statistics`. Needs no shuffle."""
+def apply_quality_model(statistics: DataFrame, model: QualityModel) -> DataFrame:
+    """The `doc_id` and `score`, the probability of label 1, for each row of `text_statistics`. Needs no shuffle."""
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            raw = model.features.of(_matrix(batch)) @ model.weights
-            chances = np.interp(raw, model.curve_scores, model.curve_chances)
-            yield pa.record_batch({key: batch[key], "score": chances})
+            yield pa.record_batch({"doc_id": batch["doc_id"], "score": model.chances(_matrix(batch))})
 
-    return statistics.select(key, "statistics").mapInArrow(score, f"{key} long, score double")
+    return statistics.select("doc_id", "statistics").mapInArrow(score, "doc_id long, score double")
 
 
 def isotonic_curve(scores: np.ndarray, rows: np.ndarray, positives: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -5,9 +5,10 @@ import unicodedata
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from scoreloom.llm.batches import lists_of, map_text_slices, offsets_of, owners_of, texts_of
-from scoreloom.llm.row_keys import row_key
+from scoreloom.llm.bloom import bloom_filter, possible_members
 from scoreloom.llm.words import split_words
 
 CHARACTER_CLASSES = ("upper_case", "other_letter", "digit", "space", "line_feed", "stop", "exclamation", "symbol")
@@ -22,22 +23,37 @@ STATISTICS = (
     "repeated_lines",
 )
 
+_SCHEMA = "doc_id long, statistics array<float>"
+
 
 def text_statistics(docs: DataFrame) -> DataFrame:
-    """`doc_id`, `row_key` and `statistics`, an array in the order of `STATISTICS`, over every row's whole text.
+    """`doc_id` and `statistics`, an array in the order of `STATISTICS`, over every row's whole text.
 
     Apart from the two logarithms they are square roots of shares, which spreads out the small ones. A null or
     empty text has all zeros.
     """
+    return map_text_slices(texts_of(docs), _measured, _SCHEMA)
+
+
+def text_statistics_for(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The `text_statistics` of all rows whose `doc_id` is in `ids`, and of a few others. No text is shuffled."""
+    id_hash = F.xxhash64(F.col("doc_id").cast("long")).alias("id_hash")
+    wanted = bloom_filter(ids.select(id_hash), "id_hash")
 
     def work(batch: pa.RecordBatch) -> dict:
-        table = _statistics(batch["text"])
-        offsets = np.arange(len(table) + 1) * len(STATISTICS)
-        statistics = lists_of(table.astype(np.float32).ravel(), offsets)
-        return {"doc_id": batch["doc_id"], "row_key": batch["row_key"], "statistics": statistics}
+        return _measured(batch.take(possible_members(wanted.value, batch["id_hash"].to_numpy())))
+
+    return map_text_slices(texts_of(docs, id_hash), work, _SCHEMA)
+
+
+def statistics_matrix(texts: pa.Array) -> np.ndarray:
+    """One row of `STATISTICS` for each of some texts, none of them null."""
+    return (_statistics(texts) if len(texts) else np.empty((0, len(STATISTICS)))).astype(np.float32)
+
 
-    texts = texts_of(docs, row_key(docs).alias("row_key"))
-    return map_text_slices(texts, work, "doc_id long, row_key long, statistics array<float>")
+def _measured(batch: pa.RecordBatch) -> dict:
+    offsets = np.arange(len(batch) + 1) * len(STATISTICS)
+    return {"doc_id": batch["doc_id"], "statistics": lists_of(statistics_matrix(batch["text"]).ravel(), offsets)}
 
 
 def _statistics(column: pa.Array) -> np.ndarray:

@@ -15,10 +15,10 @@ from scoreloom.llm.quality import (
     quality_scores,
     without_low_quality,
 )
-from scoreloom.llm.queries import document_quality, is_held_out
-from scoreloom.llm.text_statistics import STATISTICS, text_statistics
+from scoreloom.llm.queries import document_quality, is_held_out, read_table, training_labels
+from scoreloom.llm.text_statistics import STATISTICS, text_statistics, text_statistics_for
 from tests.llm.corpus import CLASHING_NAMES, documents, prose, table, with_clashing_columns
-from tests.support import assert_same_rows, by_key, rows_of
+from tests.support import assert_same_rows, by_key, plan_of, rows_of
 
 
 def labels_of(spark, rows):
@@ -87,6 +87,21 @@ def test_rows_that_share_an_id_or_have_none_are_judged_by_their_own_text(spark):
     assert_same_rows(kept.select("doc_id", "text").collect(), good)
 
 
+def test_the_filter_keeps_what_scores_enough_without_a_join_or_shuffle(spark, sample_dir):
+    kept = without_low_quality(read_table(spark, sample_dir, "documents"), training_labels(spark, sample_dir), 0.3)
+    accepted = document_quality(spark, sample_dir).where("predicted = 1")
+    assert rows_of(kept.select("doc_id")) == rows_of(accepted.select("doc_id"))
+    assert not [step for step in ("Exchange", "Join", "BatchEvalPython") if step in plan_of(kept, "simple")]
+
+
+def test_statistics_for_some_ids_skip_nearly_all_other_rows(spark):
+    docs = documents(spark, [(n, prose(n, 20)) for n in range(1000)])
+    ids = table(spark, "doc_id int", [(n,) for n in range(0, 1000, 10)])
+    found = by_key(text_statistics_for(docs, ids), "doc_id", "statistics")
+    every = by_key(text_statistics(docs), "doc_id", "statistics")
+    assert all(found[n] == every[n] for n in range(0, 1000, 10)) and len(found) < 110
+
+
 def test_a_repeated_label_does_not_multiply_the_rows_of_its_id(spark):
     statistics = text_statistics(documents(spark, [*[(1, prose(1, 50))] * 100, (2, shouting(2))]))
     once, often = (fit_quality_model(statistics, labels_of(spark, [*[(1, 1)] * times, (2, 0)])) for times in (1, 100))
