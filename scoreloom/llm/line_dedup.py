@@ -90,6 +90,7 @@ def _join_by_site(pages: DataFrame, boilerplate: DataFrame, sites: DataFrame) ->
     lists = boilerplate.join(large_sites, "site", "left").select(
         "site", "boilerplate", F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt")
     )
-    salted = pages.join(large_sites, "site", "left").withColumn("salt", F.pmod(F.xxhash64("page.doc_id"), salts))
+    salt = F.when(salts > 1, F.pmod(F.xxhash64("page.doc_id", "page.text"), salts)).otherwise(0)
+    salted = pages.join(large_sites, "site", "left").withColumn("salt", salt)
     list_bytes = 64 + F.octet_length("site") + 8 * F.size("boilerplate")
     return salted.join(broadcast_if_small(lists, list_bytes), ["site", "salt"], "left")

@@ -1,5 +1,6 @@
 """A line goes where it is common among its own host's pages, and nowhere else."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from scoreloom.llm.definitions import BOILERPLATE_REMOVAL_SQL
@@ -58,14 +59,15 @@ def test_every_line_of_a_list_of_any_length_is_found(spark):
     assert_same_rows(cleaned.select("doc_id", "host", "text").collect(), [(*row[:2], f"own {row[0]}") for row in rows])
 
 
-def test_a_host_with_a_third_of_the_pages_is_spread_when_the_lists_are_too_large_to_broadcast(spark, monkeypatch):
+@pytest.mark.parametrize("doc_id", ["id", "CAST(NULL AS long)"], ids=["own_ids", "no_ids"])
+def test_a_host_with_a_third_of_the_pages_is_spread_when_its_list_cannot_be_broadcast(spark, monkeypatch, doc_id):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     given = spark.range(0, 30_000, 1, 4).selectExpr(
-        "id AS doc_id", "IF(id % 3 = 0, 0, id % 1000) AS host", "concat('footer ', host, '\n', id) AS text"
+        "id", f"{doc_id} AS doc_id", "IF(id % 3 = 0, 0, id % 1000) AS host", "concat('footer ', host, '\n', id) AS text"
     )
     with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}):
         cleaned = without_boilerplate(given, F.col("host"))
-        is_right = F.col("text") == F.col("doc_id").cast("string")
+        is_right = F.col("text") == F.col("id").cast("string")
         sizes = [size for _, size in cleaned.groupBy(F.spark_partition_id()).agg(F.count_if(is_right)).collect()]
     assert sum(sizes) == 30_000 and len(sizes) == 32 and max(sizes) < 4000
 
