@@ -8,7 +8,7 @@ from scoreloom.functions.numbers import total
 from scoreloom.identity.persons import PERSON, national_id
 from scoreloom.operators.joins import lookup
 from scoreloom.sources.feed import timed_records
-from scoreloom.wallet.mobility import paid_fines, paid_parking
+from scoreloom.wallet.mobility import at_working_lots, paid_fines
 
 # Whoever paid more than this in fines and parking for one plate is taken to own the car.
 OWNER_SPENDING = 50_000
@@ -63,5 +63,5 @@ def _plate_spending(inputs: FeatureInputs) -> DataFrame:
     last = inputs.as_of.month_end()
     columns = ["record_id", "user_id", "plate_number", "amount"]
     fines = paid_fines(inputs.src["app_feed"]).where(F.col("paid_day") <= last).select(*columns)
-    stays = paid_parking(inputs.src, last=last).select(*columns).distinct()
+    stays = at_working_lots(inputs.src, inputs.parking).select(*columns).distinct()
     return fines.unionByName(stays).groupBy("user_id", "plate_number").agg(total("amount").alias("spent"))

@@ -10,6 +10,7 @@ from scoreloom.identity.persons import person_users
 from scoreloom.lending import balances
 from scoreloom.lending.accounts import accounts
 from scoreloom.sources.catalog import Sources
+from scoreloom.wallet.mobility import paid_parking
 from scoreloom.wallet.payments import net_spending
 
 # The longest period that any lending feature covers.
@@ -27,6 +28,7 @@ class FeatureInputs:
         self.src = src
         self.as_of = as_of
         self._bases = dict(stored or {})
+        self._is_narrowed = "people" in self._bases
 
     @property
     def people(self) -> DataFrame:
@@ -52,8 +54,14 @@ class FeatureInputs:
 
     @property
     def payments(self) -> DataFrame:
-        """The net spending of the users among `people`, each payment once."""
-        return self._base("payments", lambda: net_spending(self.src, self.as_of).join(self.people, "user_id", "semi"))
+        """The net spending, each payment once."""
+        return self._base("payments", lambda: self._narrowed(net_spending(self.src, self.as_of)))
+
+    @property
+    def parking(self) -> DataFrame:
+        """The paid parking records up to the end of the base month, with their docs parsed."""
+        last = self.as_of.month_end()
+        return self._base("parking", lambda: self._narrowed(paid_parking(self.src["app_feed"], last)))
 
     def in_last(self, months: int) -> Column:
         """Whether `year_month` is one of so many months before the base month."""
@@ -71,6 +79,10 @@ class FeatureInputs:
         keys = ["account_id", "product"] if "product" in account_rows.columns else ["account_id"]
         return self.with_person(account_rows.join(accounts(self.src, *products), keys))
 
+    def _narrowed(self, user_rows: DataFrame) -> DataFrame:
+        """The rows of the stored `people`. Without those nobody is left out, and the join would gain nothing."""
+        return user_rows.join(self.people, "user_id", "semi") if self._is_narrowed else user_rows
+
     def _base(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
         if name not in self._bases:
             self._bases[name] = derive()

@@ -9,8 +9,9 @@ from scoreloom.functions.numbers import exact_stddev, or_zero, total
 from scoreloom.functions.parsing import compact_day
 from scoreloom.identity.persons import PERSON
 from scoreloom.lending.accounts import held_accounts, log_rows
+from scoreloom.sources.feed import created_between
 from scoreloom.wallet.funding import CREDIT, SAVED_CARD, funded_purchases
-from scoreloom.wallet.mobility import paid_parking
+from scoreloom.wallet.mobility import at_working_lots
 from scoreloom.wallet.services import service_uses
 
 
@@ -121,7 +122,7 @@ def services(inputs: FeatureInputs) -> DataFrame:
         "transport_count_sum_w6m": F.when(group == "transport", service_month),
     }
     used = (
-        service_uses(inputs.src, inputs.as_of, inputs.payments)
+        service_uses(inputs.src, inputs.as_of, inputs.payments, inputs.parking)
         .withColumn("year_month", year_month("use_day"))
         .join(inputs.src["merchants"], "merchant_id")
         .select("user_id", *(value.alias(name) for name, value in counted.items()))
@@ -134,7 +135,7 @@ def parking(inputs: FeatureInputs) -> DataFrame:
     """Paid parking at working lots. A stay that was filed again under a new record counts once."""
     days = inputs.as_of.recent_days
     users = (
-        paid_parking(inputs.src, first=days.first, last=days.last)
+        at_working_lots(inputs.src, created_between(inputs.parking, days.first, days.last))
         .select("user_id", "plate_number", "transaction_id", "amount", "payment_type", "merchant_id", F.to_date("time"))
         .distinct()
         .groupBy("user_id")

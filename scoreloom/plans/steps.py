@@ -38,7 +38,7 @@ HISTORIES = {TAGGED: "tagged_feature_history", SCORES: "score_history"}
 
 # The bases that `FeatureInputs` shares between blocks, each stored under its own name. The tag needs only some.
 BALANCE_BASES = ("people", "bnpl_months", "credit_months")
-SHARED_BASES = (*BALANCE_BASES, "payments")
+SHARED_BASES = (*BALANCE_BASES, "payments", "parking")
 
 # The bases and blocks that draw on `wallet_txns`. Late transactions can change no others.
 WALLET_TABLES = ("payments", "block_transactions", "block_services", "block_gaming", "block_borrowing")

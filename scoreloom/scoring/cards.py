@@ -119,6 +119,19 @@ class Scorecards:
         """A constant array with one value per outcome, to be indexed by outcome number."""
         return constant([value(outcome) for outcome in self.outcomes], f"array<{data_type}>")
 
+    def per_place(self, value: Callable[[Outcome], object], data_type: str) -> Column:
+        """An array with the value of each of a row's `outcomes`, padded with nulls to the longest card.
+
+        Unlike `transform`, which is interpreted, this runs as generated code.
+        """
+        values = self.per_outcome(value, data_type)
+        places = max([1, *(len(self.on_card(group)) for group in self.base_points)])
+        return F.array(*(values[F.get("outcomes", place)] for place in range(places)))
+
+    def on_card(self, card_group: str) -> list[Variable]:
+        """The variables of one card, in the order of a row's `outcomes`."""
+        return [variable for variable in self.variables if variable.card_group == card_group]
+
 
 def _plain(text: str | None) -> str:
     return (text or "").strip().lower()

@@ -10,7 +10,7 @@ from pyspark.sql.types import NumericType, StructField
 
 from scoreloom.functions.literals import constant
 from scoreloom.functions.numbers import POINTS, band, first_match
-from scoreloom.scoring.cards import OutcomeKey, Scorecards, Variable
+from scoreloom.scoring.cards import Scorecards, Variable
 from scoreloom.scoring.inputs import CARD_GROUPS, feature_fields, prepare
 
 SCORE_ADJUSTMENTS = {"mob0": 40, "od": -10, "inactive": -50}
@@ -31,17 +31,20 @@ _EMPTY_LIST = "filter(array(0), number -> false)"
 
 
 def scored(features: DataFrame, cards: Scorecards) -> DataFrame:
-    """Prepared feature rows with their `outcomes`, `raw_score`, `score` and `score_bin`.
+    """Prepared feature rows with their `outcomes`, the `units` that each earns, `raw_score`, `score` and `score_bin`.
 
     The scores are null for a row whose card does not exist.
     """
     rows = prepare(features)
     bases = constant({group: in_units(points) for group, points in cards.base_points.items()}, "map<string, long>")
-    units = bases[F.col("card_group")] + summed_units(rows, cards, cards.variables)
+    earned = cards.per_place(lambda outcome: in_units(outcome.points), "long")
+    units = bases[F.col("card_group")] + summed_units(cards, cards.variables)
     adjustment = first_match([(F.col("model_group") == group, by) for group, by in SCORE_ADJUSTMENTS.items()], 0)
     adjusted = F.col("raw_score") + adjustment
     return (
         rows.withColumn("outcomes", _outcomes(rows, cards))
+        # A generator stops later filters on the score from being pushed below it and finding every bin again.
+        .withColumn("units", F.explode_outer(F.array(earned)))
         .withColumn("raw_score", (units * F.lit(Decimal(1) / UNITS_PER_POINT)).cast(POINTS))
         .withColumn("score", F.when(adjusted < LOWEST_SCORE, LOWEST_SCORE).otherwise(adjusted).cast(POINTS))
         .withColumn("score_bin", score_bin(F.col("score")))
@@ -49,11 +52,7 @@ def scored(features: DataFrame, cards: Scorecards) -> DataFrame:
 
 
 def scored_by_known_cards(features: DataFrame, cards: Scorecards) -> DataFrame:
-    """The `scored` rows that have a score.
-
-    A filter on the score itself, written or inferred from a join, would be pushed down and score every
-    row twice. So rows are chosen by card, and the score is declared never null.
-    """
+    """The `scored` rows that have a score. They are chosen by card, before any bin is looked for."""
     known = scored(features, cards).where(F.col("card_group").isin(list(cards.base_points)))
     return known.withColumn("score", F.coalesce("score", F.lit(LOWEST_SCORE).cast(POINTS)))
 
@@ -87,42 +86,39 @@ def in_units(points: Decimal) -> int:
     return int(points * UNITS_PER_POINT)
 
 
-def summed_units(rows: DataFrame, cards: Scorecards, counted: Collection[Variable]) -> Column:
-    """The points, `in_units`, of the counted variables on a prepared row's card."""
-    terms = _terms_by_card(rows, counted, {outcome.key: f"{in_units(outcome.points)}L" for outcome in cards.outcomes})
-    return _by_card({group: " + ".join(["0L", *terms[group]]) for group in terms}, f"size({_EMPTY_LIST})")
+def summed_units(cards: Scorecards, counted: Collection[Variable]) -> Column:
+    """The points, `in_units`, of the counted variables on a scored row's card."""
+    terms = {
+        group: [f"units[{place}]" for place, variable in enumerate(cards.on_card(group)) if variable in counted]
+        for group in CARD_GROUPS
+    }
+    return _by_card({group: " + ".join(terms[group]) or "0L" for group in terms}, "0L")
 
 
 def _outcomes(rows: DataFrame, cards: Scorecards) -> Column:
-    """The outcome numbers of all variables on a prepared row's card."""
-    terms = _terms_by_card(rows, cards.variables, {outcome.key: str(n) for n, outcome in enumerate(cards.outcomes)})
-    return _by_card({group: f"array({', '.join(terms[group])})" for group in terms}, _EMPTY_LIST)
-
-
-def _by_card(choices: Mapping[str, str], otherwise: str) -> Column:
-    branches = " ".join(f"WHEN '{group}' THEN {choice}" for group, choice in choices.items())
-    return F.expr(f"CASE card_group {branches} ELSE {otherwise} END")
-
-
-def _terms_by_card(
-    rows: DataFrame, variables: Collection[Variable], results: Mapping[OutcomeKey, str]
-) -> dict[str, list[str]]:
-    """Per card and variable, SQL that gives the result of the first bin holding the row's value.
+    """For each variable on a prepared row's card, the outcome number of the first bin that holds its value.
 
     These few hundred comparisons are far quicker to build as SQL text than as Column objects.
     """
     fields = {field.name: field for field in feature_fields(rows)}
+    numbers = {outcome.key: str(number) for number, outcome in enumerate(cards.outcomes)}
 
-    def term(variable: Variable) -> str:
-        field, unbinned = fields.get(variable.name), results[variable, None]
+    def ladder(variable: Variable) -> str:
+        field, unbinned = fields.get(variable.name), numbers[variable, None]
         branches = " ".join(
-            f"WHEN {test} THEN {results[variable, bin_no]}"
+            f"WHEN {test} THEN {numbers[variable, bin_no]}"
             for bin_no, entry in enumerate(variable.bins, 1)
             if entry and (test := _bin_test(field, entry))
         )
         return f"CASE {branches} ELSE {unbinned} END" if branches else unbinned
 
-    return {group: [term(variable) for variable in variables if variable.card_group == group] for group in CARD_GROUPS}
+    ladders = {group: ", ".join(map(ladder, cards.on_card(group))) for group in CARD_GROUPS}
+    return _by_card({group: f"array({ladders[group]})" for group in ladders}, _EMPTY_LIST)
+
+
+def _by_card(choices: Mapping[str, str], otherwise: str) -> Column:
+    branches = " ".join(f"WHEN '{group}' THEN {choice}" for group, choice in choices.items())
+    return F.expr(f"CASE card_group {branches} ELSE {otherwise} END")
 
 
 def _bin_test(field: StructField | None, entry: Row) -> str:

@@ -18,10 +18,10 @@ LOWEST_RANK, RANK_SCALE = 1.0, 5
 
 def with_ranks(rows: DataFrame, cards: Scorecards) -> DataFrame:
     """Add the four rank columns to scored rows."""
-    return rows.withColumns({name: _rank(rows, cards, dimension) for name, dimension in RANK_DIMENSIONS.items()})
+    return rows.withColumns({name: _rank(cards, dimension) for name, dimension in RANK_DIMENSIONS.items()})
 
 
-def _rank(rows: DataFrame, cards: Scorecards, dimension: str) -> Column:
+def _rank(cards: Scorecards, dimension: str) -> Column:
     """Where the row's points lie between the least and most that the library lists for the dimension.
 
     Those bounds add up the variables of all cards together. The rank has one decimal, with halves going
@@ -33,6 +33,6 @@ def _rank(rows: DataFrame, cards: Scorecards, dimension: str) -> Column:
     if least == most:
         return F.lit(LOWEST_RANK)
     rated = [variable for variable in cards.variables if variable in members]
-    tenths = F.rint((summed_units(rows, cards, rated) - least) * (10 * RANK_SCALE) / (most - least))
+    tenths = F.rint((summed_units(cards, rated) - least) * (10 * RANK_SCALE) / (most - least))
     is_rated = F.col("card_group").isin(sorted({variable.card_group for variable in rated}))
     return F.greatest(F.when(is_rated, tenths / 10), F.lit(LOWEST_RANK))

@@ -10,8 +10,8 @@ from scoreloom.as_of import ONE_DAY, Days
 from scoreloom.functions.parsing import json_object, leading_time
 
 
-def records(app_feed: DataFrame, feed: str, fields: Sequence[str] = ()) -> DataFrame:
-    """The records of one feed with their `time` and the named text fields of their doc.
+def records(app_feed: DataFrame, feed: str, fields: Sequence[str] = (), raw: Sequence[str] = ()) -> DataFrame:
+    """The records of one feed with their `time`, the named text fields of their doc, and any `raw` columns.
 
     Copies are kept, since many readers are indifferent to them. The fields come out of a generator, which
     stops later filters from being pushed below it and parsing the doc once more each.
@@ -19,7 +19,7 @@ def records(app_feed: DataFrame, feed: str, fields: Sequence[str] = ()) -> DataF
     columns = ["record_id", "user_id", "merchant_id", "transaction_id", leading_time(F.col("createdat")).alias("time")]
     if fields:
         columns.append(F.inline_outer(F.array(json_object(F.col("doc"), fields))))
-    return app_feed.where(F.col("feed") == feed).select(*columns)
+    return app_feed.where(F.col("feed") == feed).select(*columns, *raw)
 
 
 def timed_records(
@@ -30,15 +30,20 @@ def timed_records(
     first: date | None = None,
     last: date | None = None,
 ) -> DataFrame:
-    """The `records` that have a time, on the days from `first` to `last` where those are given.
+    """The `records` that have a time, on the days from `first` to `last` where those are given."""
+    return records(created_between(app_feed, first, last), feed, fields).where(F.isnotnull("time"))
+
+
+def created_between(rows: DataFrame, first: date | None, last: date | None) -> DataFrame:
+    """Of rows with a valid `createdat`, those of the days from `first` to `last` where those are given.
 
     A valid time starts with its ISO day, so the range is tested on the raw text and reaches the scan.
     """
     if first:
-        app_feed = app_feed.where(F.col("createdat") >= first.isoformat())
+        rows = rows.where(F.col("createdat") >= first.isoformat())
     if last:
-        app_feed = app_feed.where(F.col("createdat") < (last + ONE_DAY).isoformat())
-    return records(app_feed, feed, fields).where(F.isnotnull("time"))
+        rows = rows.where(F.col("createdat") < (last + ONE_DAY).isoformat())
+    return rows
 
 
 def records_on(app_feed: DataFrame, feed: str, days: Days, fields: Sequence[str] = ()) -> DataFrame:

@@ -8,24 +8,31 @@ from pyspark.sql import functions as F
 from scoreloom.functions.numbers import MONEY
 from scoreloom.functions.parsing import iso_day, python_list_field, text_amount
 from scoreloom.sources.catalog import Sources
-from scoreloom.sources.feed import timed_records
+from scoreloom.sources.feed import created_between, records, timed_records
 
 # Penalty bills list their single fines from this day on.
 FIRST_ITEMISED_BILL = date(2024, 6, 1)
 
 
-def paid_parking(src: Sources, *, first: date | None = None, last: date | None = None) -> DataFrame:
-    """The paid parking records of working lots with a numeric `amount`. Copies are kept."""
-    working_lots = src["merchants"].where(F.col("status") == "working")
-    fields = ["plate_number", "amount", "payment_type", "pay"]
+def paid_parking(app_feed: DataFrame, last: date) -> DataFrame:
+    """The paid parking records up to a day, with a numeric `amount`. Copies are kept.
+
+    They keep `createdat`, so that `created_between` narrows them further at the scan, stored or not.
+    """
+    fields = ["plate_number", "amount", "payment_type", "refund_amount", "pay"]
     return (
-        timed_records(src["app_feed"], "parking", fields, first=first, last=last)
-        .where(F.col("pay") == "True")
-        .join(working_lots, "merchant_id", "left_semi")
+        records(created_between(app_feed, None, last), "parking", fields, raw=["createdat"])
+        .where(F.isnotnull("time") & (F.col("pay") == "True"))
         .withColumn("amount", text_amount(F.col("amount")))
+        .drop("pay")
     )
 
 
+def at_working_lots(src: Sources, parking: DataFrame) -> DataFrame:
+    """The parking records of lots that are in operation."""
+    return parking.join(src["merchants"].where(F.col("status") == "working"), "merchant_id", "left_semi")
+
+
 def paid_fines(app_feed: DataFrame) -> DataFrame:
     """One row per fine above 0 on a paid penalty bill. A bill whose list is damaged gives no fines at all."""
     bills = (

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scoreloom.as_of import DEFAULT_AS_OF, AsOf
 from scoreloom.sources.catalog import Sources
 from scoreloom.wallet.funding import funded_purchases
-from scoreloom.wallet.mobility import paid_fines
+from scoreloom.wallet.mobility import paid_fines, paid_parking
 from scoreloom.wallet.payments import net_spending, rolling_spend
 from scoreloom.wallet.services import service_uses
 
@@ -28,7 +28,7 @@ def payment_funding_match(spark: SparkSession, data_dir: str, as_of: AsOf = DEFA
 def service_use_union(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Gather wallet spending, post-paid parking, orders and calls into one table of who used what."""
     src = Sources.parquet(spark, data_dir)
-    return service_uses(src, as_of, net_spending(src, as_of))
+    return service_uses(src, as_of, net_spending(src, as_of), paid_parking(src["app_feed"], as_of.day))
 
 
 def penalty_fines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,14 +8,15 @@ from scoreloom.functions.numbers import MONEY_TOTAL
 from scoreloom.functions.parsing import text_amount
 from scoreloom.operators.joins import lookup, union_all
 from scoreloom.sources.catalog import Sources
-from scoreloom.sources.feed import records_on, timed_records
+from scoreloom.sources.feed import created_between, records_on
 from scoreloom.wallet.payments import net_debits
 
 
-def service_uses(src: Sources, as_of: AsOf, payments: DataFrame) -> DataFrame:
+def service_uses(src: Sources, as_of: AsOf, payments: DataFrame, parking: DataFrame) -> DataFrame:
     """One row per use on the recent days: wallet spending, post-paid parking, orders and call charges.
 
-    `payments` is the `net_spending`. Orders paid from the wallet are left out, because they are already in it.
+    `payments` is the `net_spending`, and `parking` the `paid_parking` up to the as-of day at least. Orders paid from
+    the wallet are left out, because they are already among the payments.
     """
     days, feed = as_of.recent_days, src["app_feed"]
     orders = records_on(feed, "order", days, ["amount", "paymenttype", "status"])
@@ -24,20 +25,19 @@ def service_uses(src: Sources, as_of: AsOf, payments: DataFrame) -> DataFrame:
     net, stated = F.col("net_amount"), text_amount(F.col("amount"))
     uses = [
         _as_uses(payments, "wallet", "transaction_id", "transaction_date", net),
-        _as_uses(_postpaid_parking(src, as_of), "postpay", "record_id", "transaction_date", net),
+        _as_uses(_postpaid_parking(src, as_of, parking), "postpay", "record_id", "transaction_date", net),
         _as_uses(orders, "order", "record_id", "time", stated).distinct(),
         _as_uses(calls, "call", "record_id", "time", stated).distinct(),
     ]
     return union_all(uses).where(F.isnotnull("user_id") & (F.col("use_day") <= days.last))
 
 
-def _postpaid_parking(src: Sources, as_of: AsOf) -> DataFrame:
+def _postpaid_parking(src: Sources, as_of: AsOf, parking: DataFrame) -> DataFrame:
     """Paid, unrefunded post-pay stays with the debit that settled them, which may be from another wallet."""
-    fields = ["payment_type", "pay", "refund_amount"]
     stays = (
-        timed_records(src["app_feed"], "parking", fields, first=as_of.recent_days.first, last=as_of.day)
+        created_between(parking, as_of.recent_days.first, as_of.day)
         .where(as_of.looks_back_on("time"))
-        .where((F.col("payment_type") == "post-pay") & (F.col("pay") == "True") & (F.col("refund_amount") == "None"))
+        .where((F.col("payment_type") == "post-pay") & (F.col("refund_amount") == "None"))
         .where(F.isnotnull("user_id") & F.isnotnull("transaction_id"))
         .select("record_id", "user_id", "transaction_id")
         .distinct()

@@ -97,7 +97,7 @@ def test_service_uses_from_four_sources_and_their_counts(spark):
         feed_record(10, "call", 3, "2025-06-01 00:00:00", amount="x") | {"merchant_id": 3},
     ]
     inputs = feature_inputs(spark, wallet_txns=paid, app_feed=feed, merchants=MERCHANTS)
-    assert rows_of(service_uses(inputs.src, JULY_3, inputs.payments)) == [
+    assert rows_of(service_uses(inputs.src, JULY_3, inputs.payments, inputs.parking)) == [
         ("call", 9, 1, 1, date(2025, 6, 30), Decimal("1.5")),
         ("call", 10, 3, 3, date(2025, 6, 1), None),
         ("order", 7, 2, 1, date(2025, 4, 1), None),

@@ -202,6 +202,10 @@ def test_bases_hold_only_pooled_persons_and_blocks_read_them_from_the_store(src,
     inputs = FeatureInputs(src, JULY_3, {base: unfinished.read(base) for base in SHARED_BASES})
     for block, base in [("services", "payments"), ("gaming", "payments"), ("utilisation", "credit_months")]:
         assert set(unfinished.read(base).inputFiles()) < set(FEATURE_BLOCKS[block](inputs).inputFiles())
+    for block in ("services", "parking", "cars"):
+        rows = FEATURE_BLOCKS[block](inputs)
+        assert set(unfinished.read("parking").inputFiles()) < set(rows.inputFiles())
+        assert "EqualTo(feed,parking)" not in plan_of(rows)
 
 
 def test_a_step_runs_alone_as_a_query_and_from_the_command_line(spark, src, unfinished, tiny_dir, tmp_path):

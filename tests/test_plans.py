@@ -72,6 +72,14 @@ def test_scoring_is_one_scan_without_a_shuffle_and_repeats_no_work(spark, tiny_d
     assert plan.count("= mob1-6) THEN") == len(["outcomes", "score", *RANK_DIMENSIONS])
 
 
+def test_each_bin_is_tested_once_even_under_a_filter_on_the_score(spark, tiny_dir):
+    history, cards = history_and_cards(spark, tiny_dir)
+    plan = plan_of(score_results(history, cards).where("score > 500 AND credit_history_rank > 2"), "simple")
+    age_bins = [entry for variable in cards.variables if variable.name == "age" for entry in variable.bins]
+    upper_ends = re.findall(r"\bage#\d+L?(?: as double\))? <=? ", plan)
+    assert 0 < len(upper_ends) == sum(entry.hi is not None for entry in age_bins)
+
+
 def test_service_uses_scan_only_their_period_and_sort_nothing_to_drop_copies(spark, tiny_dir):
     uses = service_use_union(spark, tiny_dir)
     feed_scans = [scan for scan in scans(uses) if "app_feed" in scan]
