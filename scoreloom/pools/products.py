@@ -158,11 +158,17 @@ def _bnpl_users(src: Sources, account_rows: DataFrame, measures: Sequence[Column
 
 
 def _on_the_books(src: Sources, as_ofs: Sequence[AsOf]) -> DataFrame:
-    """The snapshots taken on the as-of days."""
+    """The accounts that have a snapshot on an as-of day, each once.
+
+    Without nulls no join infers a filter of its own, so the credit and lease pools share one scan and its shuffle.
+    """
     return (
         log_rows(src["account_log"], "SNAPSHOT")
         .where(F.col("p_date").isin([f"{as_of.day:%Y%m%d}" for as_of in as_ofs]))
-        .select("account_id", compact_day(F.col("p_date")).alias("as_of"), F.lit(True).alias("is_on_books"))
+        .select("account_id", compact_day(F.col("p_date")).alias("as_of"))
+        .where(F.isnotnull("account_id") & F.isnotnull("as_of"))
+        .distinct()
+        .withColumn("is_on_books", F.lit(True))
     )
 
 

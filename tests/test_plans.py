@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scoreloom.features.queries import app_usage_features
 from scoreloom.lending.queries import bnpl_overdue_days
 from scoreloom.operators.joins import left_join_all, left_join_children, lookup
-from scoreloom.pools.queries import bnpl_pool_overdue
+from scoreloom.pools.queries import bnpl_pool_overdue, product_pool_union
 from scoreloom.scoring.inputs import history_and_cards
 from scoreloom.scoring.ranks import RANK_DIMENSIONS
 from scoreloom.scoring.results import score_results
@@ -93,6 +93,11 @@ def test_a_table_with_several_uses_is_scanned_once(spark, tiny_dir, query, table
         assert len([scan for scan in scans(query(spark, tiny_dir)) if f"{table}.parquet" in scan]) == 1
 
 
+def test_the_credit_and_lease_pools_share_one_scan_of_the_snapshots(spark, tiny_dir):
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert len([scan for scan in scans(product_pool_union(spark, tiny_dir)) if "kind,SNAPSHOT" in scan]) == 1
+
+
 def test_assembly_shuffles_each_block_once(spark):
     blocks = [spark.range(100).select((F.col("id") * n).alias("key"), F.lit(n).alias(f"f{n}")) for n in range(1, 17)]
     assert plan_of(left_join_all(blocks[0], blocks[1:], "key"), "simple").count("Exchange") == len(blocks)
