@@ -4,10 +4,12 @@ The corpus is read twice and never shuffled. The first pass counts the items' wo
 n-grams are too rare to occur by chance. The second cuts out the passages around those seeds. Only these passages
 are joined to the items, and each distinct one is aligned once however many documents hold it. An item meets just
 the words around its own seeds, so a page that holds a whole benchmark costs no more than its items one by one.
+Items that share wording share the work of aligning it, and what is found of one never depends on the others.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,7 @@ from scoreloom.operators.joins import lookup
 from scoreloom.sources.files import checkpointed
 
 MATCH, MISMATCH, GAP = 2, -1, -1
+_SCORE_UNIT = 1 << 32
 
 # Text is aligned as far as this many item lengths on either side of a seed.
 _REACH = 2
@@ -29,6 +32,10 @@ _REACH = 2
 # Passages are cut with that reach rounded up to a power of this, so that a few filters serve items of any length.
 _REACH_STEP = 2
 
+# About this much of a text's alignment table is kept for further items. Rows that no longer fit are computed again.
+_KEPT_ROWS_BYTES = 32 << 20
+_ROW_OVERHEAD_BYTES = 512
+
 
 @dataclass(frozen=True)
 class LeakRules:
@@ -36,8 +43,7 @@ class LeakRules:
 
     An n-gram of `seed_words` is rare if the product of its words' shares of the corpus is at most `max_chance`.
     Unlike its own frequency, that hardly rises when an item has leaked many times. The rarer half of an item's
-    n-grams are seeds in any case. N-grams of more than `max_items` different items are template wording, and
-    seed an item only if it has nothing less widely shared.
+    n-grams are seeds in any case. How many items hold an n-gram plays no part.
 
     An alignment is a leak if it earns `min_similarity` of a whole copy's score, or as much as `min_run_words`
     equal words in a row, which catches excerpts of long items.
@@ -45,7 +51,6 @@ class LeakRules:
 
     seed_words: int = 3
     max_chance: float = 1e-7
-    max_items: int = 16
     min_similarity: float = 0.5
     min_run_words: int = 13
 
@@ -96,23 +101,48 @@ def without_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRule
 
 
 def smith_waterman(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
-    """The best local alignment's score, and where in `text` it starts and ends.
+    """The best local alignment's score, and where in `text` it starts and ends."""
+    return _aligner(text)(item)
+
+
+def _aligner(text: np.ndarray) -> Callable[[np.ndarray], tuple[int, int, int]]:
+    """`smith_waterman` for any number of items in one text, with the wording that they share aligned once.
+
+    A row of the table follows from the row above and one word of the item, so it serves every item that reaches it.
+    Unrelated words leave no trace after a few rows, so that also holds for shared wording after different openings.
+    """
+    fresh = np.arange(len(text) + 1, dtype=np.int64).tobytes()
+
+    @lru_cache(_KEPT_ROWS_BYTES // (len(fresh) + _ROW_OVERHEAD_BYTES))
+    def step(above: bytes, word: int) -> tuple[bytes, tuple[int, int, int]]:
+        row = _next_row(np.frombuffer(above, np.int64), text == word)
+        end = int((row // _SCORE_UNIT).argmax())
+        score, start = divmod(int(row[end]), _SCORE_UNIT)
+        return row.tobytes(), (score, -end, start)
+
+    def align(item: np.ndarray) -> tuple[int, int, int]:
+        row, best = fresh, (0, 0, 0)
+        for word in item.tolist():
+            row, found = step(row, word)
+            best = max(best, found)
+        score, negated_end, start = best
+        return score, start, -negated_end
+
+    return align
+
+
+def _next_row(above: np.ndarray, matches: np.ndarray) -> np.ndarray:
+    """The row of the alignment table for a word of the item, given which words of the text it `matches`.
 
     A cell holds its score in the high half of an integer and its start in the low half, so one maximum carries
     both. Gaps along a row are a running maximum, which leaves a loop over the item's words only.
     """
-    unit = 1 << 32
-    fresh = np.arange(len(text) + 1, dtype=np.int64)
-    gaps = fresh * (GAP * unit)
-    row, best = fresh, fresh
-    for word in item:
-        diagonal = row[:-1] + np.where(text == word, MATCH * unit, MISMATCH * unit)
-        row = np.maximum(fresh, row + GAP * unit)
-        np.maximum(row[1:], diagonal, out=row[1:])
-        row = np.maximum.accumulate(row - gaps) + gaps
-        best = np.maximum(best, row)
-    end = int(np.argmax(best // unit))
-    return *divmod(int(best[end]), unit), end
+    fresh = np.arange(len(above), dtype=np.int64)
+    gaps = fresh * (GAP * _SCORE_UNIT)
+    diagonal = above[:-1] + np.where(matches, MATCH * _SCORE_UNIT, MISMATCH * _SCORE_UNIT)
+    row = np.maximum(fresh, above + GAP * _SCORE_UNIT)
+    np.maximum(row[1:], diagonal, out=row[1:])
+    return np.maximum.accumulate(row - gaps) + gaps
 
 
 def _item_words(items: DataFrame, seed_words: int) -> DataFrame:
@@ -158,17 +188,15 @@ def _rare_seeds(docs: DataFrame, wordings: DataFrame, rules: LeakRules) -> DataF
         .select("wording", reach, "seed", F.slice("item_words", F.col("place") + 1, rules.seed_words).alias("words"))
         .distinct()
     )
-    spelled = grams.groupBy("seed", "words").count().select("seed", "count", F.explode("words").alias("word"))
+    spelled = grams.select("seed", "words").distinct().select("seed", F.explode("words").alias("word"))
     rarities = (
         lookup(spelled, _word_shares(docs, wordings), ["word"], "left")
         .groupBy("seed")
-        .agg(F.max("count").alias("items"), F.product(F.coalesce("share", F.lit(0))).cast("float").alias("chance"))
+        .agg(F.product(F.coalesce("share", F.lit(0))).cast("float").alias("chance"))
     )
     item = Window.partitionBy("wording")
     return (
         lookup(grams.drop("words"), rarities, ["seed"])
-        .withColumn("most_items", F.greatest(F.min("items").over(item), F.lit(rules.max_items)))
-        .where(F.col("items") <= F.col("most_items"))
         .withColumn("standing", F.percent_rank().over(item.orderBy("chance")))
         .where((F.col("chance") <= rules.max_chance) | (F.col("standing") <= 0.5))
         .select("wording", "seed", "reach")
@@ -215,16 +243,29 @@ def _passages_around(docs: DataFrame, seeds: DataFrame, seed_words: int) -> Data
 
 
 def _seeded_stretches(passages: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Where to align a `wording` in a `passage`: from `left` up to `right` around each run of its seeds."""
+    """Where to align a `wording` in a `passage`: from `left` up to `right` around each run of its seeds.
+
+    Seeds that have the same `holders` are merged into runs before they meet those wordings, so a quotation that
+    many items share makes a row per item, and not one per item and word.
+    """
+    shared = seeds.groupBy("seed", "reach").agg(F.bit_xor("wording").alias("holders"))
+    members = lookup(seeds, shared, ["seed", "reach"]).select("holders", "wording").distinct()
     hits = passages.select("passage", F.inline(F.arrays_zip("seed", "place"))).distinct()
     place, reach = F.col("place").cast("int"), F.col("reach")
-    along = Window.partitionBy("passage", "wording").orderBy("place")
+    around = {"left": F.greatest(place - reach, F.lit(0)), "right": place + reach}
+    runs = _merged(lookup(hits, shared, ["seed"]).withColumns(around), "holders")
+    return _merged(lookup(runs, members, ["holders"]), "wording")
+
+
+def _merged(stretches: DataFrame, owner: str) -> DataFrame:
+    """The stretches of each `owner` in a passage, joined where they overlap."""
+    along = Window.partitionBy("passage", owner).orderBy("left", "right")
+    reached = F.max("right").over(along.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        lookup(hits, seeds, ["seed"])
-        .withColumn("is_apart", place - F.lag(place).over(along) >= 2 * reach)
+        stretches.withColumn("is_apart", F.col("left") >= reached)
         .withColumn("run", F.count_if("is_apart").over(along))
-        .groupBy("passage", "wording", "run")
-        .agg(F.greatest(F.min(place - reach), F.lit(0)).alias("left"), F.max(place + reach).alias("right"))
+        .groupBy("passage", owner, "run")
+        .agg(F.min("left").alias("left"), F.max("right").alias("right"))
         .drop("run")
     )
 
@@ -233,14 +274,16 @@ def _aligned(candidates: DataFrame, rules: LeakRules) -> DataFrame:
     """The pairs of a passage and a wording that align well enough, with the alignment's place in the passage."""
 
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        aligner_of = lru_cache(1)(lambda text: _aligner(np.frombuffer(text, np.int64)))
         for batch in batches:
             found = np.zeros((len(batch), 3), np.int64)
             for row, (item, text) in enumerate(zip(batch["item_words"], batch["words"], strict=True)):
-                found[row] = smith_waterman(item.values.to_numpy(), text.values.to_numpy())
+                found[row] = aligner_of(text.values.to_numpy().tobytes())(item.values.to_numpy())
             scores, (starts, ends) = found[:, 0], found.T[1:] + batch["left"].to_numpy()
             similarities = scores / (MATCH * batch["item_words"].value_lengths().to_numpy())
             leaks = (similarities >= rules.min_similarity) | (scores >= MATCH * rules.min_run_words)
             pairs = {"passage": batch["passage"], "wording": batch["wording"]}
             yield pa.record_batch(pairs | {"similarity": similarities, "start": starts, "end": ends}).filter(leaks)
 
-    return candidates.mapInArrow(align, "passage long, wording long, similarity double, start long, end long")
+    by_stretch = candidates.sortWithinPartitions("passage", "left", "right")
+    return by_stretch.mapInArrow(align, "passage long, wording long, similarity double, start long, end long")

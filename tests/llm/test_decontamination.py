@@ -93,10 +93,47 @@ def test_a_long_item_does_not_widen_the_passages_of_short_ones(spark, monkeypatc
     assert seeded.call_args.args[0].where("doc_id = 1").agg(F.sum(F.size("words"))).first()[0] < 200
 
 
-def test_wording_that_many_items_share_is_no_leak(spark):
-    templated = items(spark, [(n, f"{QUESTION} {prose(n, 6, 10**9)}") for n in range(20)])
-    docs = documents(spark, [(1, f"{QUESTION} and nothing else"), (2, f"{QUESTION} {prose(5, 6, 10**9)}")])
-    assert rows_of(benchmark_leaks(docs, templated)) == [(2, 5, 1.0, 0, 26)]
+@pytest.mark.parametrize("sharing", [16, 17, 200])
+def test_a_quoted_passage_leaks_every_item_that_shares_it(spark, sharing):
+    texts = [" ".join([QUESTION, *(f"q{n}w{place}" for place in range(6))]) for n in range(sharing)]
+    stem = " ".join(QUESTION.split()[:6])
+    docs = documents(spark, [(1, f"{QUESTION} and nothing else"), (2, texts[5]), (3, f"{stem} and nothing else")])
+    quoted = [(doc, n, 20 / 26, 0, 20) for doc in (1, 2) for n in range(sharing) if (doc, n) != (2, 5)]
+    leaks = benchmark_leaks(docs, items(spark, enumerate(texts)))
+    assert_same_rows(leaks.collect(), [*quoted, (2, 5, 1.0, 0, 26)])
+
+
+def test_items_with_overlapping_wording_are_found_as_by_aligning_every_pair(spark):
+    draw, passage = random.Random(1), range(60)
+
+    def excerpt():
+        start = draw.randrange(40)
+        before, after = (draw.sample(range(100, 10**9), draw.randrange(8)) for _ in range(2))
+        return np.array([*before, *passage[start : start + draw.randint(4, 30)], *after])
+
+    def spelled(texts):
+        return [(n, " ".join(map(str, text))) for n, text in enumerate(texts)]
+
+    asked = [excerpt() for _ in range(80)]
+    texts = [np.concatenate([excerpt(), np.full(draw.choice([30, 300]), 99), excerpt()]) for _ in range(12)]
+    expected = []
+    for doc, item in np.ndindex(len(texts), len(asked)):
+        score, start, end = smith_waterman(asked[item], texts[doc])
+        if score >= MATCH * min(13, len(asked[item]) / 2):
+            expected.append((doc, item, score / (MATCH * len(asked[item])), start, end))
+    docs = documents(spark, [*spelled(texts), (99, "filler " * 20_000)])
+    assert len(expected) > 100
+    assert_same_rows(benchmark_leaks(docs, items(spark, spelled(asked))).collect(), expected)
+
+
+@pytest.mark.parametrize("opening", [0, 3, 6])
+def test_shared_wording_is_aligned_once_wherever_it_stands_in_the_items(monkeypatch, opening):
+    text = np.arange(200)
+    own = [[150 + n, *range(1000 + 5 * n, 1005 + 5 * n)] for n in range(50)]
+    asked = [np.array([*words[:opening], *range(20, 120), *words[opening:]]) for words in own]
+    monkeypatch.setattr(decontamination, "_next_row", next_row := Mock(wraps=decontamination._next_row))
+    assert set(map(decontamination._aligner(text), asked)) == {(100 * MATCH, 20, 120)}
+    assert next_row.call_count <= 100 + 50 * 6
 
 
 def test_odd_rows(spark):
