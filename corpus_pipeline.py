@@ -60,7 +60,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every token a place in a sequence. Null and empty texts need none, and a repeated row is placed once."""
-    return pack_sequences(token_lengths(docs), SEQUENCE_COSTS)
+    return pack_sequences(token_lengths(docs, keyed=True), SEQUENCE_COSTS)
 
 
 STAGES = [

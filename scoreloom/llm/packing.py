@@ -34,17 +34,17 @@ def pack_sequences(lengths: DataFrame, costs: Mapping[int, float], shard_pieces:
     is `capacity`. The pieces are dealt by hash into shards of about `shard_pieces`, which are packed side by
     side, so the result does not depend on how the input is partitioned. Equal lengths go in order of id.
 
-    A document of null or zero length has no piece. Rows that repeat an id and a length are one document and are
-    packed once; null is an id like any other. No rows give no sequences.
+    Rows that repeat an id, a length and a `row_key`, which `token_lengths` can add, are one document and are packed
+    once. Without that column every row is packed. Null is an id like any other, and pieces of equal id, start and
+    length may take each other's places. A document of null or zero length has no piece. No rows give no sequences.
     """
     if not costs or min(costs) < 1:
         raise ValueError("packing needs at least one capacity, and all must be positive")
     longest = max(costs)
     start = F.explode(F.sequence(F.lit(0).cast("long"), F.col("tokens") - 1, F.lit(longest).cast("long")))
     pieces = checkpointed(
-        lengths.select(F.col("doc_id").cast("long"), F.col("tokens").cast("long"))
+        _documents(lengths)
         .where(F.col("tokens") > 0)
-        .distinct()
         .withColumn("token_start", start)
         .withColumn("tokens", F.least(F.col("tokens") - F.col("token_start"), F.lit(longest)))
     )
@@ -61,7 +61,8 @@ def pack_sequences(lengths: DataFrame, costs: Mapping[int, float], shard_pieces:
             }
         )
 
-    shard = F.pmod(F.xxhash64("doc_id", "token_start", "tokens"), F.lit(parts_for(pieces.count(), shard_pieces)))
+    shards = parts_for(pieces.count(), shard_pieces)
+    shard = F.pmod(F.xxhash64("doc_id", "row_key", "token_start", "tokens"), F.lit(shards))
     return pieces.withColumn("shard", shard).groupBy("shard").applyInArrow(pack, _PLACEMENTS)
 
 
@@ -90,5 +91,14 @@ def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> tuple[list[int
     return bins, positions, [_first_holding(by_cost, load) for load in loads]
 
 
+def _documents(lengths: DataFrame) -> DataFrame:
+    """One row per document, with a `row_key` that sets it apart from others of its id and length."""
+    sized = [F.col(name).cast("long").alias(name) for name in ("doc_id", "tokens")]
+    if "row_key" in lengths.columns:
+        return lengths.select(*sized, "row_key").distinct()
+    number = F.explode(F.sequence(F.lit(1).cast("long"), "count"))
+    return lengths.groupBy(*sized).count().select("doc_id", "tokens", number.alias("row_key"))
+
+
 def _first_holding(capacities: Sequence[int], load: int) -> int:
     return next(capacity for capacity in capacities if capacity >= load)

@@ -49,7 +49,8 @@ def token_length_profile(spark: SparkSession, sf_dir: str, vocabulary: str | Non
 
 def sequence_packing(spark: SparkSession, sf_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Where each document's tokens go in training sequences of 512 to 8,192 tokens."""
-    return pack_sequences(token_lengths(read_table(spark, sf_dir, "documents"), vocabulary), SEQUENCE_COSTS)
+    lengths = token_lengths(read_table(spark, sf_dir, "documents"), vocabulary, keyed=True)
+    return pack_sequences(lengths, SEQUENCE_COSTS)
 
 
 def boilerplate_removal(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.llm.batches import texts_of
+from scoreloom.llm.row_keys import row_key
 from scoreloom.sources.files import SharedPath
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -22,15 +23,19 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The look-ahead above overflows tiktoken's stack on a huge run of white space, unless the run ends the text.
 _HUGE_GAP = re.compile(r"(?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{100000,}")
 
+_LENGTHS = "doc_id long, tokens long"
+
 Encoder = Callable[[str], list[int]]
 
 
-def token_lengths(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+def token_lengths(docs: DataFrame, vocabulary: str | None = None, keyed: bool = False) -> DataFrame:
     """`doc_id` and `tokens`, the length of the whole encoded text, for every row, repeated or not.
 
     `vocabulary` is a `.tiktoken`, `.json` (tokenizers) or `.model` (SentencePiece) file at any path that Spark
     can read; by default `DEFAULT_VOCABULARY` in the local folder that `TOKENIZER_DIR` names. No special tokens
     are added, and their spellings in a text are ordinary text. Null and empty texts have length 0.
+
+    `keyed` adds each row's `row_key`, which tells repeated rows from different texts of one id and length.
     """
     path = vocabulary or _default_vocabulary()
     load = _LOADERS.get(PurePosixPath(path).suffix)
@@ -42,9 +47,11 @@ def token_lengths(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
         encode = load(content.value)
         for batch in batches:
             lengths = [len(encode(text.as_py())) for text in batch["text"]]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "tokens": pa.array(lengths, pa.int64())})
+            yield batch.set_column(1, "tokens", pa.array(lengths, pa.int64()))
 
-    return texts_of(docs).mapInArrow(measure, "doc_id long, tokens long")
+    if keyed:
+        return texts_of(docs, row_key(docs).alias("row_key")).mapInArrow(measure, f"{_LENGTHS}, row_key long")
+    return texts_of(docs).mapInArrow(measure, _LENGTHS)
 
 
 def _default_vocabulary() -> str:

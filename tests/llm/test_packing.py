@@ -1,13 +1,15 @@
 """Every token gets one place, in sequences that are no dearer than they need to be."""
 
 import random
+from collections import Counter
 from itertools import accumulate, groupby
 
 import pytest
 
+import corpus_pipeline
 from scoreloom.llm.packing import best_fit, pack_sequences, sequence_costs
 from scoreloom.llm.queries import sequence_packing
-from tests.llm.corpus import table, with_clashing_columns
+from tests.llm.corpus import documents, table, with_clashing_columns
 from tests.support import rows_of
 
 # Per unit, 10 is the cheapest size and 4 the dearest.
@@ -72,6 +74,22 @@ def test_odd_rows(spark):
         pack_sequences(rows, {})
 
 
+def test_different_texts_of_one_id_and_length_are_all_packed_and_repeats_once(spark, tmp_path):
+    docs = documents(spark, [(doc_id, text) for doc_id in (1, None) for text in ("a cat", "a dog", "a dog", "a man")])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    for placed in (sequence_packing(spark, str(tmp_path)), corpus_pipeline.pack(spark, docs, str(tmp_path))):
+        assert rows_of(placed.select("doc_id", "tokens")) == [(1, 2)] * 3 + [(None, 2)] * 3
+        assert rows_of(placed.select("position")) == [(position,) for position in range(0, 12, 2)]
+
+
+@pytest.mark.parametrize("keyed", [True, False])
+def test_documents_of_one_id_and_length_are_spread_over_the_shards(spark, keyed):
+    rows = table(spark, "doc_id long, tokens long, row_key long", [(None, 5, n) for n in range(1000)])
+    placed = pack_sequences(rows if keyed else rows.drop("row_key"), COSTS, shard_pieces=100).collect()
+    shards = Counter(row.sequence_id >> 32 for row in placed)
+    assert shards.total() == 1000 and max(shards.values()) < 150
+
+
 def test_the_query_uses_several_lengths_and_wastes_little(spark, sample_dir):
     placed = sequence_packing(spark, sample_dir).collect()
     capacities = {row.sequence_id: row.capacity for row in placed}
