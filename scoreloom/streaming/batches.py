@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scoreloom.sources.files import work_folder
+
 # A batch's keys are located on a grid of this many cells, and covered by at most this many ranges.
 KEY_CELLS = 4096
 KEY_RANGES = 32
@@ -30,6 +32,19 @@ def first_deliveries(stream: DataFrame, key: str | None = None) -> DataFrame:
     return stream.mapInArrow(distinct_per_batch, stream.schema).dropDuplicates([key] if key else None)
 
 
+@contextmanager
+def computed_once(batch: DataFrame) -> Iterator[DataFrame]:
+    """A micro-batch as a work table that lasts for a block, and that one plan may read any number of times.
+
+    Caching is not enough for that: a second mention of the batch in a plan misses the cache and runs the stream's
+    stateful steps again. Several tasks then contend for one state store, which admits only one at a time.
+    """
+    spark = batch.sparkSession
+    with work_folder(spark, "batch") as folder:
+        batch.write.parquet(f"{folder}/rows")
+        yield spark.read.schema(batch.schema).parquet(f"{folder}/rows")
+
+
 @contextmanager
 def cached_key_ranges(batch: DataFrame, key: str) -> Iterator[Column]:
     """Cache a micro-batch for the length of a block, and give a filter that lets all its integer keys through.

@@ -12,7 +12,7 @@ from scoreloom.functions.numbers import or_zero, total
 from scoreloom.operators.intervals import slot_of
 from scoreloom.operators.joins import union_all
 from scoreloom.sources.store import TableStore
-from scoreloom.streaming.batches import cached_key_ranges, first_deliveries
+from scoreloom.streaming.batches import cached_key_ranges, computed_once, first_deliveries
 from scoreloom.streaming.target import StreamTarget
 from scoreloom.wallet import payments
 from scoreloom.wallet.funding import FUNDING_SECONDS, is_funding
@@ -104,7 +104,7 @@ def correct_takings(store: TableStore, table: str, changed: DataFrame, batch_id:
     stamp shows whether they already include it, and writing the ledger twice changes nothing.
     """
     ledger, applied = f"{table}_ledger", store.stamp(table)
-    with cached_key_ranges(changed, "transaction_id") as in_range:
+    with computed_once(changed) as changed, cached_key_ranges(changed, "transaction_id") as in_range:
         if applied is None or applied < batch_id:
             parts = [_takings(changed, 1)]
             if applied is not None:

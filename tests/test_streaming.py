@@ -13,7 +13,7 @@ from scoreloom.streaming import queries, transactions
 from scoreloom.streaming.batches import cached_key_ranges, first_deliveries
 from scoreloom.streaming.replay import Replay, SourceChangedError
 from scoreloom.streaming.target import StreamTarget
-from tests.support import assert_matches_sql, frame, plan_of
+from tests.support import JULY_3, assert_matches_sql, frame, listed, plan_of, rows_of, sources
 
 SOURCES = {
     "stream_txn_ingest": "wallet_txns",
@@ -80,6 +80,22 @@ def test_takings_survive_a_crash_between_totals_and_ledger(spark, awkward_dir, s
     assert_matches_sql(resumed, awkward_dir, definition("stream_net_payments"))
 
 
+def test_each_batch_updates_its_state_once_however_many_folders_the_ledger_has(spark, store, tmp_path):
+    names, batches = "transaction_id transaction_type amount original_id", 4
+    shared = {"user_id": 1, "merchant_id": 7, "a_type": "DEBIT", "transaction_date": "2025-06-01 12:00:00"}
+    for n in range(batches):
+        txns = listed(names, (n, "P2M", 100), (batches + n, "REFUND", 30, (n - 1) % batches), **shared)
+        src = sources(spark, wallet_txns=txns)
+        src["wallet_txns"].coalesce(1).write.mode("append").parquet(f"{tmp_path}/txns")
+    stream = spark.readStream.schema(src["wallet_txns"].schema).option("maxFilesPerTrigger", 1)
+    target = StreamTarget(store, "takings")
+    query = transactions.keep_net_takings(stream.parquet(f"{tmp_path}/txns"), target, src["merchants"], JULY_3)
+    query.awaitTermination()
+    states = (state for progress in query.recentProgress for state in progress.stateOperators)
+    assert [state.numRowsUpdated for state in states if state.operatorName == "stateStoreSave"] == [2] * batches
+    assert rows_of(store.read("takings")) == [(7, 202506, 4, 280, 4)]
+
+
 def test_a_stop_falls_midway_and_landed_rows_are_whole_and_divided_by_month(spark, tiny_dir, store):
     source, target = spark.read.parquet(f"{tiny_dir}/wallet_txns.parquet").distinct(), StreamTarget(store, "landed")
     replay = Replay.of(tiny_dir, "wallet_txns", target)
