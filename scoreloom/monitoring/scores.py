@@ -3,16 +3,18 @@
 A window here holds either the months of one user, or the few counts that the scored rows were first reduced to.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreloom.functions.dates import month_index
+from scoreloom.functions.literals import constant
 from scoreloom.functions.numbers import POINTS
 from scoreloom.scoring.cards import Scorecards
 from scoreloom.scoring.inputs import ROW_KEYS, label_counts
-from scoreloom.scoring.points import SCORE_BIN_STARTS, score_bin, with_bin
+from scoreloom.scoring.points import SCORE_BIN_STARTS, UNITS_PER_POINT, in_units, score_bin
 from scoreloom.scoring.reasons import REASON_COLUMNS
 
 # An estimated quantile is off by at most one in this many ranks.
@@ -53,31 +55,33 @@ def change_causes(scores: DataFrame, cards: Scorecards) -> DataFrame:
 
     A variable that is on only one of the two months' cards has 0 points in the other. Ties go to the first
     name. The variable is null if none pushed that way, which takes a change of card or of its adjustment.
+
+    A move's row holds the outcomes of both months, so its cause is found within that row, without any grouping.
     """
-    moves = (
-        _with_month_before(scores, "card_group", "score", "outcomes")
-        .select(
-            *ROW_KEYS,
-            score_bin(F.col("before.score")).alias("from_bin"),
-            score_bin(F.col("score")).alias("to_bin"),
-            (F.col("score") - F.col("before.score")).cast(POINTS).alias("score_change"),
-            (F.col("card_group") != F.col("before.card_group")).alias("card_changed"),
-            F.size("outcomes").alias("present_outcomes"),
-            F.concat("outcomes", "before.outcomes").alias("outcomes"),
-        )
-        .where((F.col("from_bin") != F.col("to_bin")) & F.isnotnull("score_change"))
+    names = sorted({variable.name for variable in cards.variables})
+    direction, hardest = F.sign("score_change").cast("long"), F.array_max("pushes")
+    pushes = F.zip_with(
+        _units_by_name(cards, names, F.col("card_group"), F.col("outcomes")),
+        _units_by_name(cards, names, F.col("before.card_group"), F.col("before.outcomes")),
+        lambda present, earlier: (present - earlier) * F.col("direction"),
     )
-    move = moves.drop("present_outcomes", "outcomes").columns
-    signed = F.when(F.col("place") < F.col("present_outcomes"), F.col("points")).otherwise(-F.col("points"))
-    change = F.col("points_change")
-    pushed = F.when(F.sign(change) == F.sign("score_change"), F.struct(-F.abs(change), "variable", change))
+    move = {
+        "from_bin": score_bin(F.col("before.score")),
+        "to_bin": score_bin(F.col("score")),
+        "score_change": (F.col("score") - F.col("before.score")).cast(POINTS),
+        "card_changed": F.col("card_group") != F.col("before.card_group"),
+    }
+    cause = {
+        "variable": F.get(constant(names, "array<string>"), F.array_position("pushes", hardest).cast("int") - 1),
+        "points_change": (hardest * F.col("direction") * F.lit(Decimal(1) / UNITS_PER_POINT)).cast(POINTS),
+    }
     return (
-        with_bin(moves.select("*", F.posexplode_outer("outcomes").alias("place", "outcome")), cards)
-        .groupBy(*move, "variable")
-        .agg(F.sum(signed).cast(POINTS).alias("points_change"))
-        .groupBy(*move)
-        .agg(F.min(pushed).alias("cause"))
-        .select(*move, "cause.variable", "cause.points_change")
+        _with_month_before(scores, "card_group", "score", "outcomes")
+        .withColumns(move)
+        .where((F.col("from_bin") != F.col("to_bin")) & F.isnotnull("score_change"))
+        .withColumn("direction", direction)
+        .withColumn("pushes", pushes)
+        .select(*ROW_KEYS, *move, *(F.when(hardest > 0, value).alias(name) for name, value in cause.items()))
     )
 
 
@@ -166,6 +170,20 @@ def _with_month_before(scores: DataFrame, *names: str) -> DataFrame:
     return scores.select(*ROW_KEYS, *names, before.alias("before"))
 
 
+def _units_by_name(cards: Scorecards, names: Sequence[str], card_group: Column, outcomes: Column) -> Column:
+    """The points, `in_units`, that a row's outcomes earn for each named variable; 0 if it is not on the card."""
+    places = {group: [[] for _ in names] for group in cards.base_points}
+    for group, by_name in places.items():
+        for place, variable in enumerate(cards.on_card(group)):
+            by_name[names.index(variable.name)].append(place)
+    units = cards.per_outcome(lambda outcome: in_units(outcome.points), "long")
+
+    def earned(at_places: Column) -> Column:
+        return F.aggregate(at_places, F.lit(0).cast("long"), lambda so_far, place: so_far + units[outcomes[place]])
+
+    return F.transform(constant(places, "map<string, array<array<int>>>")[card_group], earned)
+
+
 def _arrivals(scores: DataFrame) -> DataFrame:
     """Users per month, bin, and the bin of the month before (null if they were not scored then)."""
     score, earlier = F.col("score"), F.col("before.score")

@@ -13,7 +13,7 @@ from scoreloom.scoring.queries import scorecard_points
 from scoreloom.scoring.reasons import with_top_reasons
 from scoreloom.sources.sheets import card_gaps
 from tests.small_cards import cards_of, line, reason, users
-from tests.support import JULY_3, assert_same_rows, by_key, frame, listed, rows_of, sources
+from tests.support import JULY_3, assert_same_rows, by_key, frame, listed, plan_of, rows_of, sources
 
 
 @pytest.fixture(scope="module")
@@ -62,6 +62,26 @@ def test_moves_cross_a_new_year_but_no_skipped_month(history, card):
     assert rows_of(scores.bin_projection(rows.where("base_month < 202502"), 2)) == projected
 
 
+def test_causes_are_found_without_grouping_also_across_cards_and_in_ties(spark):
+    def fixed(variable, points, group):
+        return line(variable, [{"lo": 0, "points": points}], group=group)
+
+    three_cards = cards_of(
+        spark,
+        *(fixed(*entry, "mob1-6") for entry in [("basepoints", 300), ("age", 10)]),
+        *(fixed(*entry, "mob7-12") for entry in [("basepoints", 300), ("req_cnt_w_1y", 90), ("is_own_car", 90)]),
+        fixed("basepoints", 600, "mob12+"),
+    )
+    months = ({"user_id": 1, "base_month": 202501 + n, "mob": mob} for n, mob in enumerate([3, 9, 3, 20]))
+    causes = scores.change_causes(scored(users(spark, *months), three_cards), three_cards)
+    assert "Aggregate" not in plan_of(causes, "simple")
+    assert rows_of(causes) == [
+        (1, 202502, "8", "5", 170, True, "is_own_car", 90),
+        (1, 202503, "5", "8", -170, True, "is_own_car", -90),
+        (1, 202504, "8", "2", 290, True, None, None),
+    ]
+
+
 def test_the_commonest_reason_with_ties_by_name(history, card):
     found = scores.commonest_reasons(with_top_reasons(scored(history, card), card), 1).drop("card_group", "place")
     assert rows_of(found) == [(202412, "Young", 2, 2 / 3), (202501, "Settled", 1, 0.5), (202502, "Settled", 1, 1)]
