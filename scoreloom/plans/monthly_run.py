@@ -13,7 +13,7 @@ from scoreloom.as_of import AsOf
 from scoreloom.plans.run_log import PARTIAL, SUCCESS, RunLog
 from scoreloom.plans.steps import STEP_NAMES, STEPS, Batch, Step, Tasks
 from scoreloom.scoring.reasons import ENGLISH, Wording
-from scoreloom.session import DEFAULT_WORKERS, side_by_side
+from scoreloom.session import DEFAULT_WORKERS, batch_settings, side_by_side
 from scoreloom.sources.catalog import MissingTableError, Sources
 from scoreloom.sources.store import TableStore
 
@@ -170,7 +170,8 @@ class _Run:
                 self.log.outdate(self.batch.run_id, is_later)
             return self._do_tasks(step, to_do)
 
-        return self._has_time() and self.logged(lambda: all(map(do_group, step.tasks(self.batch))), step.name)
+        with batch_settings(self.batch.store.spark):
+            return self._has_time() and self.logged(lambda: all(map(do_group, step.tasks(self.batch))), step.name)
 
     def _is_due(self, step: Step, table: str) -> bool:
         is_wanted = self.tables is None or table in self.tables

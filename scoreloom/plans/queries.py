@@ -17,7 +17,7 @@ from scoreloom.plans.monthly_run import Deadline, built_as_of, run_monthly, run_
 from scoreloom.plans.run_log import PARTIAL
 from scoreloom.plans.steps import Batch
 from scoreloom.scoring.results import RESULT_TYPES
-from scoreloom.session import side_by_side
+from scoreloom.session import batch_settings, side_by_side
 from scoreloom.sources.catalog import Sources
 from scoreloom.sources.store import TableStore
 
@@ -94,7 +94,8 @@ def target_pool_backfill(
     """Build the pools of several missed months in one pass, and replace those months in the stored pools."""
     store, months = TableStore(spark, output_dir), [as_of.base_month for as_of in as_ofs]
     publish = partial(store.replace_partitions, "pool_history", column="base_month", cleared=months)
-    steps.build_pool(Sources.parquet(spark, data_dir), store, as_ofs, publish)
+    with batch_settings(spark):
+        steps.build_pool(Sources.parquet(spark, data_dir), store, as_ofs, publish)
     return store.read("pool_history", parts=months)
 
 
@@ -105,8 +106,9 @@ def shared_bases_build(
     src, store = Sources.parquet(spark, data_dir), TableStore(spark, output_dir)
     _provide_inputs("feature_set", src, store, as_of)
     bases = ["people", "credit_accounts", "credit_months", "payments"]
-    for tasks in steps.base_tasks(Batch(src, store, as_of, as_of.base_month, store.stamp(steps.POOL)), bases):
-        side_by_side(spark, tasks.values())
+    with batch_settings(spark):
+        for tasks in steps.base_tasks(Batch(src, store, as_of, as_of.base_month, store.stamp(steps.POOL)), bases):
+            side_by_side(spark, tasks.values())
     pair = [PERSON, "user_id"]
     people, lines, months, payments = map(store.read, bases)
     credit = (

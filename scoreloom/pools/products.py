@@ -105,7 +105,8 @@ def lease_overdue(src: Sources, as_ofs: Sequence[AsOf]) -> DataFrame:
         .where(is_current)
         .groupBy("loan_id", "as_of")
         .agg(F.max(days_late).alias("model_od"))
-        .join(src["loans"], "loan_id")
+        # Two columns of all loans look small enough to broadcast long after they have ceased to be.
+        .join(src["loans"].hint("merge"), "loan_id")
         .select("account_id", "as_of", F.lit(True).alias("is_used"), "model_od")
     )
     standing = union_all([_on_the_books(src, as_ofs), billed]).groupBy("account_id", "as_of").agg(*_standing())

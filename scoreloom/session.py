@@ -31,6 +31,11 @@ TUNING = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
+# Before a job runs, Spark guesses a table's size from its compressed files, and its hash table may be thirty times
+# that. So only tiny tables are broadcast on a guess, and others once a shuffle has measured their rows.
+GUESSED_BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
+MEASURED_BROADCASTS = {GUESSED_BROADCAST_SETTING: "1m", "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m"}
+
 _SETTINGS_LOCK = RLock()
 
 
@@ -66,6 +71,16 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                     spark.conf.set(key, value)
 
 
+@contextmanager
+def batch_settings(spark: SparkSession) -> Iterator[None]:
+    """Suit any session to large joins for the length of a block. What the cluster or the caller has chosen stays."""
+    with _SETTINGS_LOCK:
+        wanted = MEASURED_BROADCASTS if spark.conf.get(GUESSED_BROADCAST_SETTING, None) is None else {}
+        unchosen = {key: value for key, value in (TUNING | wanted).items() if spark.conf.get(key, None) is None}
+        with temporary_settings(spark, unchosen):
+            yield
+
+
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], None]], workers: int = DEFAULT_WORKERS) -> None:
     """Run independent Spark actions several at a time, so that one job's last tasks do not idle the cluster.
 
