@@ -4,6 +4,7 @@ import pytest
 
 from scoreloom.plans import monthly_run
 from scoreloom.plans.steps import POOL, STEPS, Step
+from scoreloom.session import GUESSED_BROADCAST_SETTING, MEASURED_BROADCASTS, temporary_settings
 from tests.support import JULY_3, plan_of, sources
 
 
@@ -29,3 +30,21 @@ def test_a_step_broadcasts_a_tiny_table_but_not_a_million_rows_that_compress_wel
 
     as_first_step(plan_joins)
     assert "BroadcastHashJoin" not in plans["many"] and "BroadcastHashJoin" in plans["few"]
+
+
+def test_a_failed_step_restores_the_session_and_a_chosen_limit_is_kept(spark, as_first_step):
+    seen = []
+
+    def limits():
+        return [spark.conf.get(key, None) for key in MEASURED_BROADCASTS]
+
+    def fail():
+        seen.append(limits())
+        raise OSError("storage is gone")
+
+    with pytest.raises(OSError):
+        as_first_step(fail)
+    assert limits() == [None, None]
+    with temporary_settings(spark, {GUESSED_BROADCAST_SETTING: "-1"}):
+        as_first_step(lambda: seen.append(limits()))
+    assert seen == [["1m", "10m"], ["-1", None]]
