@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scoreloom.functions.numbers import first_match
 from scoreloom.functions.parsing import json_object, leading_time, text_amount
 from scoreloom.operators.joins import union_all
-from scoreloom.session import side_by_side
+from scoreloom.session import side_by_side, temporary_settings
 from scoreloom.sources.files import work_folder
 from scoreloom.sources.schemas import SCHEMAS
 from scoreloom.sources.store import TableStore
@@ -40,6 +40,11 @@ FIELD_READERS = {
     "isvisibletoadmin": lambda text: text.try_cast("boolean"),
 }
 
+# A judged record takes some twenty times its shuffled size in memory. So each split of an export is dealt
+# over this many partitions, which are merged only up to this size.
+PARTITIONS_PER_SPLIT = 4
+PARTITION_SIZE = "8m"
+
 QUARANTINE = "feed_quarantine"
 _IDS = ("record_id", "user_id", "merchant_id", "transaction_id")
 
@@ -54,13 +59,14 @@ def ingest(exported: DataFrame, store: TableStore) -> None:
     """Replace the tables `feed_<name>` with the good records, and the quarantine with all other rows, unchanged.
 
     The export is read and judged once, into a work table divided by destination. Each destination then
-    reads only its own part.
+    reads only its own part. A larger export is judged in more tasks, not in larger ones.
     """
     spark = exported.sparkSession
     judged = with_outcome(exported)
     judged = judged.withColumn("bound_for", F.when(F.col("outcome") == "ok", F.col("feed")).otherwise(QUARANTINE))
     with work_folder(spark, "ingest") as folder:
-        judged.write.partitionBy("bound_for").parquet(f"{folder}/judged")
+        with temporary_settings(spark, _shuffle_settings(exported)):
+            judged.write.partitionBy("bound_for").parquet(f"{folder}/judged")
         staged = spark.read.schema(judged.schema).parquet(f"{folder}/judged")
         tables = {f"feed_{feed}": _typed(staged, feed) for feed in FEED_FIELDS}
         tables[QUARANTINE] = staged.where(F.col("bound_for") == QUARANTINE).select(*exported.columns, "outcome")
@@ -108,6 +114,14 @@ def ingest_summary(store: TableStore) -> DataFrame:
     )
 
 
+def _shuffle_settings(exported: DataFrame) -> dict[str, str]:
+    chosen = int(exported.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return {
+        "spark.sql.shuffle.partitions": str(max(chosen, PARTITIONS_PER_SPLIT * exported.rdd.getNumPartitions())),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": PARTITION_SIZE,
+    }
+
+
 def _repeated(rows: DataFrame, times: Column, chunk: int = 100_000) -> DataFrame:
     """Each row a positive number of times. Long runs are cut into chunks and spread over the cluster."""
     chunks = rows.withColumn("_done", F.explode(F.sequence(F.lit(0), times - 1, F.lit(chunk))))

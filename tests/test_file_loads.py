@@ -6,10 +6,13 @@ from decimal import Decimal
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
+from scoreloom.session import temporary_settings
 from scoreloom.sources import ingest, sheets
 from scoreloom.sources.catalog import Sources
-from tests.support import feed_record, rows_of
+from tests.support import feed_record, rows_of, sources
 
 NOON = "2025-03-07 12:00:00"
 
@@ -60,3 +63,21 @@ def test_a_mistake_in_a_sheet_stops_the_load(spark, tmp_path, lines):
     (tmp_path / "bins").write_text("\n".join(lines))
     with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
         sheets.read_sheet(spark, str(tmp_path), "bins").collect()
+
+
+def test_a_large_export_is_judged_in_more_tasks_than_the_session_has_partitions(spark, store, monkeypatch):
+    # One made-up record, repeated under other ids over three splits.
+    record = sources(spark, app_feed=[feed_record(0, "usage", 1, NOON)])["app_feed"].drop("record_id")
+    exported = spark.range(0, 600, 1, 3).selectExpr("id * 2 AS record_id").crossJoin(F.broadcast(record))
+    seen, with_outcome = Observation(), ingest.with_outcome
+
+    def observed(rows):
+        judged = with_outcome(rows).withColumn("task", F.spark_partition_id())
+        return judged.observe(seen, F.size(F.collect_set("task")).alias("tasks"))
+
+    monkeypatch.setattr(ingest, "with_outcome", observed)
+    one_partition = {"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with temporary_settings(spark, one_partition):
+        ingest.ingest(exported, store)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
+    assert seen.get["tasks"] == 12 and store.read("feed_usage").count() == 600
