@@ -45,6 +45,8 @@ def restate_month(src: Sources, store: TableStore, run_month: int, wording: Word
 
 
 def _published_scores(store: TableStore, run_month: int) -> DataFrame:
+    """The scores as they stand, to be joined by a shuffle: their files are small enough to invite a broadcast."""
     if built_as_of(store, SCORES, run_month) is None:
         raise MissingTableError(f"{store.root} holds no finished run of {run_month} as its latest; run the month first")
-    return store.read(SCORES).select(*_KEYS, *(F.col(name).alias(f"old_{name}") for name in ("score", "score_bin")))
+    old = (F.col(name).alias(f"old_{name}") for name in ("score", "score_bin"))
+    return store.read(SCORES).select(*_KEYS, *old).hint("merge")

@@ -2,8 +2,9 @@
 
 import pytest
 
-from scoreloom.plans import monthly_run
-from scoreloom.plans.steps import POOL, STEPS, Step
+from scoreloom.identity.persons import PERSON
+from scoreloom.plans import monthly_run, revisions
+from scoreloom.plans.steps import FEATURES, POOL, SCORES, STEPS, Step
 from scoreloom.session import GUESSED_BROADCAST_SETTING, MEASURED_BROADCASTS, temporary_settings
 from tests.support import JULY_3, plan_of, sources
 
@@ -20,6 +21,17 @@ def as_first_step(spark, store, monkeypatch):
     return run
 
 
+@pytest.fixture
+def published(spark, store, monkeypatch):
+    """A store with made-up scores and features, which taking a step leaves as they are."""
+    keys = spark.range(3).selectExpr(f"id AS {PERSON}", "id AS user_id", "202507 AS base_month")
+    store.replace(SCORES, keys.selectExpr("*", "500 AS score", "'5' AS score_bin"))
+    store.replace(FEATURES, keys.selectExpr("*", "30 AS age"))
+    monkeypatch.setattr(revisions, "built_as_of", lambda *_: JULY_3)
+    monkeypatch.setattr(revisions, "run_step", lambda *_, **__: None)
+    return store
+
+
 def test_a_step_broadcasts_a_tiny_table_but_not_a_million_rows_that_compress_well(spark, store, as_first_step):
     store.replace("many", spark.range(1_000_000))
     store.replace("few", spark.range(400))
@@ -48,3 +60,8 @@ def test_a_failed_step_restores_the_session_and_a_chosen_limit_is_kept(spark, as
     with temporary_settings(spark, {GUESSED_BROADCAST_SETTING: "-1"}):
         as_first_step(lambda: seen.append(limits()))
     assert seen == [["1m", "10m"], ["-1", None]]
+
+
+def test_old_scores_meet_new_ones_without_a_broadcast(spark, published):
+    compared = revisions.rescore_month(published, 202507, sources(spark)["scorecards"])
+    assert "Broadcast" not in plan_of(compared) and compared.count() == 3
