@@ -38,9 +38,9 @@ def restate_month(src: Sources, store: TableStore, run_month: int, wording: Word
     run_step("score", src, store, run_month=run_month, wording=wording)
     features = [name for name in old_features.columns if name not in POOL_COLUMNS]
     changed = F.expr(" + ".join(f"int(old.{name} IS DISTINCT FROM new.{name})" for name in features))
-    compared = old_features.alias("old").join(store.read(FEATURES).alias("new"), _KEYS)
+    compared = old_features.hint("merge").alias("old").join(store.read(FEATURES).alias("new"), _KEYS)
     return old_scores.join(store.read(SCORES).select(*_KEYS, "score", "score_bin"), _KEYS).join(
-        compared.select(*_KEYS, changed.alias("changed_features")), _KEYS
+        compared.select(*_KEYS, changed.alias("changed_features")).hint("merge"), _KEYS
     )
 
 

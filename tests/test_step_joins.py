@@ -65,3 +65,8 @@ def test_a_failed_step_restores_the_session_and_a_chosen_limit_is_kept(spark, as
 def test_old_scores_meet_new_ones_without_a_broadcast(spark, published):
     compared = revisions.rescore_month(published, 202507, sources(spark)["scorecards"])
     assert "Broadcast" not in plan_of(compared) and compared.count() == 3
+
+
+def test_old_features_meet_restated_ones_without_a_broadcast(spark, published):
+    compared = revisions.restate_month(sources(spark), published, 202507)
+    assert "Broadcast" not in plan_of(compared) and compared.where("changed_features = 0").count() == 3
