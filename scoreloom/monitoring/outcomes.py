@@ -73,9 +73,11 @@ def exposure(src: Sources, scores: DataFrame, as_of: AsOf) -> DataFrame:
         .agg(F.count("*").alias("bills"), total("invoice_amt").alias("amount"))
     )
     lowest = F.min(F.struct(F.isnull("score"), "score", "score_bin"))["score_bin"]
+    # Scores compress so well that Spark would broadcast millions of them.
+    bins = scores.groupBy("user_id").agg(lowest.alias("score_bin")).hint("merge")
     product_amount = F.sum("open_amt").over(Window.partitionBy("product"))
     return (
-        debts.join(scores.groupBy("user_id").agg(lowest.alias("score_bin")), "user_id", "left")
+        debts.join(bins, "user_id", "left")
         .groupBy("product", F.coalesce("score_bin", F.lit(UNSCORED)).alias("score_bin"), "bucket")
         .agg(
             F.sum("bills").alias("bill_count"),

@@ -1,11 +1,15 @@
 """Tables that grow with the users are not broadcast just because their files are small."""
 
+import re
+
 import pytest
 
 from scoreloom.identity.persons import PERSON
+from scoreloom.monitoring.outcomes import exposure
 from scoreloom.plans import monthly_run, revisions
 from scoreloom.plans.steps import FEATURES, POOL, SCORES, STEPS, Step
 from scoreloom.session import GUESSED_BROADCAST_SETTING, MEASURED_BROADCASTS, temporary_settings
+from scoreloom.sources.catalog import Sources
 from tests.support import JULY_3, plan_of, sources
 
 
@@ -70,3 +74,8 @@ def test_old_scores_meet_new_ones_without_a_broadcast(spark, published):
 def test_old_features_meet_restated_ones_without_a_broadcast(spark, published):
     compared = revisions.restate_month(sources(spark), published, 202507)
     assert "Broadcast" not in plan_of(compared) and compared.where("changed_features = 0").count() == 3
+
+
+def test_debts_meet_the_scores_without_a_broadcast(spark, published, tiny_dir):
+    plan = plan_of(exposure(Sources.parquet(spark, tiny_dir), published.read(SCORES), JULY_3), "simple")
+    assert re.findall(r"(\w+Join) \[user_id", plan) == ["SortMergeJoin"]
