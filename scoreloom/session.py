@@ -1,5 +1,6 @@
 """Starting a Spark session, and keeping it busy with several jobs at once."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -34,7 +35,8 @@ TUNING = {
 # Before a job runs, Spark guesses a table's size from its compressed files, and its hash table may be thirty times
 # that. So only tiny tables are broadcast on a guess, and others once a shuffle has measured their rows.
 GUESSED_BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
-MEASURED_BROADCASTS = {GUESSED_BROADCAST_SETTING: "1m", "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m"}
+MEASURED_BROADCAST_SETTING = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+MEASURED_BROADCASTS = {GUESSED_BROADCAST_SETTING: "1m", MEASURED_BROADCAST_SETTING: "10m"}
 
 _SETTINGS_LOCK = RLock()
 
@@ -73,14 +75,29 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
 
 @contextmanager
 def batch_settings(spark: SparkSession) -> Iterator[None]:
-    """Suit any session to large joins for the length of a block. What the cluster or the caller has chosen stays."""
+    """Suit any session to large joins for the length of a block.
+
+    What the cluster or the caller has chosen stays, but a generous broadcast limit holds only for measured tables.
+    """
     with _SETTINGS_LOCK:
-        wanted = MEASURED_BROADCASTS if spark.conf.get(GUESSED_BROADCAST_SETTING, None) is None else {}
-        unchosen = {key: value for key, value in (TUNING | wanted).items() if spark.conf.get(key, None) is None}
-        with temporary_settings(spark, unchosen):
+        limit, tiny = spark.conf.get(GUESSED_BROADCAST_SETTING, None), MEASURED_BROADCASTS[GUESSED_BROADCAST_SETTING]
+        wanted, lowered = dict(TUNING), {}
+        if limit is None:
+            wanted |= MEASURED_BROADCASTS
+        elif _in_bytes(limit) > _in_bytes(tiny):
+            wanted[MEASURED_BROADCAST_SETTING] = limit
+            lowered[GUESSED_BROADCAST_SETTING] = tiny
+        unchosen = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
+        with temporary_settings(spark, unchosen | lowered):
             yield
 
 
+def _in_bytes(size: str) -> int:
+    """A size as Spark's settings spell it, such as -1, 256k or 10MB."""
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)i?b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], None]], workers: int = DEFAULT_WORKERS) -> None:
     """Run independent Spark actions several at a time, so that one job's last tasks do not idle the cluster.
 

@@ -66,6 +66,21 @@ def test_a_failed_step_restores_the_session_and_a_chosen_limit_is_kept(spark, as
     assert seen == [["1m", "10m"], ["-1", None]]
 
 
+@pytest.mark.parametrize("limit", ["10485760", "64MB", "1g"])
+def test_a_generous_limit_of_the_cluster_holds_only_for_measured_tables(spark, store, as_first_step, limit):
+    store.replace("many", spark.range(1_000_000))
+    seen = {}
+
+    def plan_join():
+        seen["plan"] = plan_of(spark.range(10**9).join(store.read("many"), "id"))
+        seen["limits"] = [spark.conf.get(key) for key in MEASURED_BROADCASTS]
+
+    with temporary_settings(spark, {GUESSED_BROADCAST_SETTING: limit}):
+        as_first_step(plan_join)
+        assert [spark.conf.get(key, None) for key in MEASURED_BROADCASTS] == [limit, None]
+    assert "BroadcastHashJoin" not in seen["plan"] and seen["limits"] == ["1m", limit]
+
+
 def test_old_scores_meet_new_ones_without_a_broadcast(spark, published):
     compared = revisions.rescore_month(published, 202507, sources(spark)["scorecards"])
     assert "Broadcast" not in plan_of(compared) and compared.count() == 3
