@@ -18,14 +18,14 @@ def app_usage(inputs: FeatureInputs) -> DataFrame:
         "in_morning": in_day_part("time", "morning"),
     }
     user_months = (
-        records_on(inputs.src["app_feed"], "usage", inputs.as_of.recent_days)
+        inputs.by_user(records_on(inputs.src["app_feed"], "usage", inputs.as_of.recent_days), "app_feed")
         .select("record_id", "user_id", "time")
         .distinct()
         .groupBy("user_id", year_month("time").alias("year_month"))
         .agg(*(F.count_if(applies).alias(name) for name, applies in counts.items()))
     )
     return (
-        inputs.with_person(user_months)
+        inputs.by_person(inputs.with_person(user_months))
         .groupBy(PERSON, "year_month")
         .agg(*(F.sum(name).alias(name) for name in counts))
         .groupBy(PERSON)
@@ -43,12 +43,12 @@ def app_usage(inputs: FeatureInputs) -> DataFrame:
 def devices(inputs: FeatureInputs) -> DataFrame:
     """Handset models in use in a typical month, going by whichever of the person's users has most."""
     user_months = (
-        records_on(inputs.src["app_feed"], "device", inputs.as_of.recent_days, ["model"])
+        inputs.by_user(records_on(inputs.src["app_feed"], "device", inputs.as_of.recent_days, ["model"]), "app_feed")
         .groupBy("user_id", year_month("time").alias("year_month"))
         .agg(F.count_distinct("model").alias("models"))
     )
     return (
-        inputs.with_person(user_months)
+        inputs.by_person(inputs.with_person(user_months))
         .groupBy(PERSON, "year_month")
         .agg(F.max("models").alias("models"))
         .groupBy(PERSON)

@@ -81,13 +81,13 @@ def _draws_and_leases(inputs: FeatureInputs) -> DataFrame:
 def _pay_later_purchases(inputs: FeatureInputs) -> DataFrame:
     """Pay-later loans, dated by the wallet purchase that they paid for."""
     loans = inputs.src["loans"].where(F.col("status") != "CANCELLED")
+    recent = inputs.src["wallet_txns"].where(inputs.as_of.last_months(HISTORY_MONTHS).hold("transaction_date"))
     days = (
-        inputs.src["wallet_txns"]
-        .where(inputs.as_of.last_months(HISTORY_MONTHS).hold("transaction_date"))
+        referred_to(recent, loans, "transaction_id")
         .groupBy("transaction_id")
         .agg(F.min(F.to_date("transaction_date")).alias("day"))
     )
-    return _as_uses(lookup(loans, referred_to(days, loans, "transaction_id"), ["transaction_id"]), "BNPL")
+    return _as_uses(lookup(loans, days, ["transaction_id"]), "BNPL")
 
 
 def _as_uses(loans: DataFrame, product: str) -> DataFrame:

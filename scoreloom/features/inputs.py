@@ -1,14 +1,16 @@
 """What feature blocks are built from."""
 
 from collections.abc import Callable, Mapping
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.as_of import AsOf
-from scoreloom.identity.persons import person_users
+from scoreloom.identity.persons import PERSON, person_users
 from scoreloom.lending import balances
 from scoreloom.lending.accounts import accounts
+from scoreloom.operators.joins import gathered, has_hot_key
 from scoreloom.sources.catalog import Sources
 from scoreloom.wallet.mobility import paid_parking
 from scoreloom.wallet.payments import net_spending
@@ -79,6 +81,23 @@ class FeatureInputs:
         keys = ["account_id", "product"] if "product" in account_rows.columns else ["account_id"]
         return self.with_person(account_rows.join(accounts(self.src, *products), keys))
 
+    def by_user(self, rows: DataFrame, *tables: str) -> DataFrame:
+        """The rows that have a user, `gathered` by that user. They stem from the named source tables."""
+        origins = (self.src[table].select("user_id") for table in tables)
+        return gathered(rows.where(F.isnotnull("user_id")), "user_id", *origins)
+
+    def by_person(self, rows: DataFrame) -> DataFrame:
+        """Gather by person some rows of which each user or account has few, unless a person has very many of those.
+
+        Only stored `people` are cheap enough to look through for such a person.
+        """
+        return rows.repartition(PERSON) if self._is_narrowed and not self._has_hot_person else rows
+
+    @cached_property
+    def _has_hot_person(self) -> bool:
+        holders = self.src["user_accounts"].select("user_id").dropna()
+        return has_hot_key(self.people.select(PERSON)) or has_hot_key(holders)
+
     def _narrowed(self, user_rows: DataFrame) -> DataFrame:
         """The rows of the stored `people`. Without those nobody is left out, and the join would gain nothing."""
         return user_rows.join(self.people, "user_id", "semi") if self._is_narrowed else user_rows

@@ -8,7 +8,7 @@ from scoreloom.functions.numbers import rounded_ratio, total
 from scoreloom.identity.persons import PERSON
 from scoreloom.lending.accounts import LENDING_PRODUCTS, log_rows
 from scoreloom.lending.leases import limit_drawings
-from scoreloom.operators.joins import union_all
+from scoreloom.operators.joins import gathered, union_all
 from scoreloom.operators.series import latest_per_key
 
 _POSITION = ("year_month", "credit_limit", "balance")
@@ -17,13 +17,13 @@ _POSITION = ("year_month", "credit_limit", "balance")
 def limit_requests(inputs: FeatureInputs) -> DataFrame:
     """The days with a limit decision, counted once per product."""
     account_days = (
-        log_rows(inputs.src["account_log"], "REQUEST")
+        log_rows(gathered(inputs.src["account_log"], "account_id"), "REQUEST")
         .where(inputs.as_of.last_months(HISTORY_MONTHS).hold("created_date"))
         .select("account_id", F.to_date("created_date").alias("day"))
         .distinct()
     )
     return (
-        inputs.with_account_person(account_days, *LENDING_PRODUCTS)
+        inputs.by_person(inputs.with_account_person(account_days, *LENDING_PRODUCTS))
         .select(PERSON, "product", "day")
         .distinct()
         .groupBy(PERSON)
@@ -39,8 +39,7 @@ def limit_utilisation(inputs: FeatureInputs) -> DataFrame:
     limit, used = F.sum("credit_limit"), F.col("used")
     share = F.when(limit > 0, rounded_ratio(F.sum("balance"), limit, 2)).otherwise(0.0)
     return (
-        _bnpl_positions(inputs, HISTORY_MONTHS)
-        .unionByName(_credit_positions(inputs, HISTORY_MONTHS))
+        inputs.by_person(_bnpl_positions(inputs, HISTORY_MONTHS).unionByName(_credit_positions(inputs, HISTORY_MONTHS)))
         .groupBy(PERSON, "year_month")
         .agg(share.alias("used"))
         .groupBy(PERSON)
@@ -78,7 +77,7 @@ def _credit_positions(inputs: FeatureInputs, months: int) -> DataFrame:
     A line travels as one row with an array of at most `months` positions, which spares a join back.
     """
     lines = (
-        inputs.credit_months.where(inputs.in_last(months))
+        inputs.by_person(inputs.credit_months.where(inputs.in_last(months)))
         .groupBy(PERSON, "account_id")
         .agg(F.max("year_month").alias("last_month"), F.collect_list(F.struct(*_POSITION)).alias("positions"))
     )

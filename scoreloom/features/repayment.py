@@ -12,7 +12,7 @@ from scoreloom.identity.persons import PERSON
 from scoreloom.lending.accounts import LENDING_PRODUCTS
 from scoreloom.lending.bnpl_overdue import aged_repayment_days
 from scoreloom.lending.leases import dated_invoices
-from scoreloom.operators.joins import union_all
+from scoreloom.operators.joins import gathered, union_all
 
 
 def bnpl_repayment(inputs: FeatureInputs) -> DataFrame:
@@ -57,6 +57,8 @@ def ageing_totals(inputs: FeatureInputs) -> DataFrame:
 def _bnpl_accounts(inputs: FeatureInputs) -> DataFrame:
     as_of, weight = inputs.as_of, F.col("weight")
     days = aged_repayment_days(inputs.src, [as_of], as_of.last_months(HISTORY_MONTHS))
+    origins = inputs.src["loans"].select("account_id"), inputs.src["invoices"].select("loan_id")
+    days = gathered(days.where(F.isnotnull("account_id")), "account_id", *origins)
     weighted = days.withColumn("invoice_amt", (F.col("invoice_amt") * weight).cast(MONEY_TOTAL))
     measures = _overdue_measures(as_of, F.col("is_payment"), F.col("od") * weight, F.count_distinct)
     return weighted.groupBy("account_id").agg(*measures)
@@ -65,7 +67,7 @@ def _bnpl_accounts(inputs: FeatureInputs) -> DataFrame:
 def _credit_accounts(inputs: FeatureInputs) -> DataFrame:
     as_of = inputs.as_of
     invoices = (
-        inputs.src["invoices"]
+        gathered(inputs.src["invoices"].where(F.isnotnull("account_id")), "account_id")
         .where(as_of.last_months(HISTORY_MONTHS).hold("due_date"))
         .withColumns({"due_day": F.to_date("due_date"), "paid_day": F.to_date("fully_paid_date")})
     )
@@ -75,7 +77,8 @@ def _credit_accounts(inputs: FeatureInputs) -> DataFrame:
 
 def _lease_accounts(inputs: FeatureInputs) -> DataFrame:
     as_of = inputs.as_of
-    aged = _aged(dated_invoices(inputs.src, as_of.last_months(HISTORY_MONTHS)), as_of)
+    invoices = dated_invoices(inputs.src, as_of.last_months(HISTORY_MONTHS)).where(F.isnotnull("loan_id"))
+    aged = _aged(gathered(invoices, "loan_id", inputs.src["invoices"].select("loan_id")), as_of)
     loans = aged.groupBy("loan_id").agg(*_invoice_measures(as_of, "SCHEDULED"))
     customer_loans = inputs.src["loans"].where(F.col("is_staff_deal") == 0).select("loan_id", "account_id")
     return _rolled_up(loans.join(customer_loans, "loan_id"), "account_id", loans.columns[1:])

@@ -9,6 +9,7 @@ from scoreloom.functions.numbers import exact_stddev, or_zero, total
 from scoreloom.functions.parsing import compact_day
 from scoreloom.identity.persons import PERSON
 from scoreloom.lending.accounts import held_accounts, log_rows
+from scoreloom.operators.joins import gathered
 from scoreloom.sources.feed import created_between
 from scoreloom.wallet.funding import CREDIT, SAVED_CARD, funded_purchases
 from scoreloom.wallet.mobility import at_working_lots
@@ -30,16 +31,16 @@ def transactions(inputs: FeatureInputs) -> DataFrame:
         "spent_by_card": F.when(F.col("ptype") == SAVED_CARD, amount),
     }
     user_months = (
-        funded_purchases(inputs.src["wallet_txns"], inputs.as_of)
+        funded_purchases(inputs.src["wallet_txns"].where(F.isnotnull("user_id")), inputs.as_of)
         .where(moment < inputs.as_of.month_start())
-        .groupBy("user_id", year_month(moment).alias("year_month"))
+        .groupBy("user_id", "year_month")
         .agg(
             *(F.count_if(applies).alias(name) for name, applies in counts.items()),
             *(total(value).alias(name) for name, value in amounts.items()),
         )
     )
     months = (
-        inputs.with_person(user_months)
+        inputs.by_person(inputs.with_person(user_months))
         .groupBy(PERSON, "year_month")
         .agg(*(F.sum(name).alias(name) for name in counts), *(or_zero(total(name)).alias(name) for name in amounts))
     )
@@ -74,7 +75,7 @@ def wallet_balances(inputs: FeatureInputs) -> DataFrame:
     """
     days, precise = inputs.as_of.recent_days, "decimal(38,12)"
     account_months = (
-        log_rows(inputs.src["account_log"], "SNAPSHOT")
+        log_rows(gathered(inputs.src["account_log"], "account_id"), "SNAPSHOT")
         .where(F.col("p_date").between(f"{days.first:%Y%m%d}", f"{days.last:%Y%m%d}"))
         .where(compact_day(F.col("p_date")).isNotNull())
         .groupBy("account_id", F.substring("p_date", 1, 6).cast("int").alias("year_month"))
@@ -86,7 +87,7 @@ def wallet_balances(inputs: FeatureInputs) -> DataFrame:
         )
     )
     user_months = (
-        account_months.join(held_accounts(inputs.src, "WALLET"), "account_id")
+        inputs.by_user(account_months.join(held_accounts(inputs.src, "WALLET"), "account_id"), "user_accounts")
         .groupBy("user_id", "year_month")
         .agg(
             F.try_divide(F.sum("summed").cast(precise), F.sum("counted")).alias("mean"),
@@ -95,7 +96,7 @@ def wallet_balances(inputs: FeatureInputs) -> DataFrame:
         )
     )
     return (
-        inputs.with_person(user_months)
+        inputs.by_person(inputs.with_person(user_months))
         .groupBy(PERSON, "year_month")
         .agg(
             F.sum("mean").cast("double").alias("mean"),
@@ -113,7 +114,10 @@ def wallet_balances(inputs: FeatureInputs) -> DataFrame:
 
 
 def services(inputs: FeatureInputs) -> DataFrame:
-    """Merchant categories used last month, and months of use of each telecom and transport service."""
+    """Merchant categories used last month, and months of use of each telecom and transport service.
+
+    The sets that are counted are bounded by the list of merchants, however much a person buys.
+    """
     group = F.lower("merchant_group")
     service_month = F.concat(F.col("year_month").cast("string"), "service_name")
     counted = {
@@ -126,9 +130,9 @@ def services(inputs: FeatureInputs) -> DataFrame:
         .withColumn("year_month", year_month("use_day"))
         .join(inputs.src["merchants"], "merchant_id")
         .select("user_id", *(value.alias(name) for name, value in counted.items()))
-        .distinct()
     )
-    return inputs.with_person(used).groupBy(PERSON).agg(*(F.count_distinct(name).alias(name) for name in counted))
+    persons = inputs.by_person(inputs.with_person(inputs.by_user(used, "wallet_txns", "app_feed").distinct()))
+    return persons.groupBy(PERSON).agg(*(F.size(F.collect_set(name)).cast("long").alias(name) for name in counted))
 
 
 def parking(inputs: FeatureInputs) -> DataFrame:

@@ -8,6 +8,7 @@ from scoreloom.functions.dates import year_month
 from scoreloom.functions.numbers import or_zero
 from scoreloom.lending.accounts import CHANGE_ORDER, accounts, dated_changes, held_accounts, is_default_plan
 from scoreloom.operators.intervals import with_open_amounts
+from scoreloom.operators.joins import gathered
 from scoreloom.operators.series import fill_months, latest_per_key
 from scoreloom.sources.catalog import Sources
 
@@ -24,6 +25,7 @@ def credit_months(src: Sources, days: Days) -> DataFrame:
     return (
         dated_changes(src["account_log"])
         .where(days.hold("created_date"))
+        .join(accounts(src, "CREDIT"), "account_id", "left_semi")
         .groupBy("account_id", year_month("created_date").alias("year_month"))
         .agg(closing("credit_limit").alias("credit_limit"), or_zero(closing("balance")).alias("balance"))
         .join(accounts(src, "CREDIT"), "account_id")
@@ -86,7 +88,8 @@ def _loan_spans(src: Sources) -> DataFrame:
     paid = src["invoices"].where(F.isnotnull("fully_paid_date"))
     last_paid = paid.groupBy("loan_id").agg(F.max("fully_paid_date").alias("last_paid"))
     loans = src["loans"].join(held_accounts(src, "BNPL"), "account_id").join(last_paid, "loan_id", "left")
-    return _as_spans(loans, F.when(F.col("status") == "CLOSED", F.col("last_paid")))
+    spans = _as_spans(loans, F.when(F.col("status") == "CLOSED", F.col("last_paid")))
+    return gathered(spans, "user_id", src["user_accounts"].select("user_id"), src["loans"].select("account_id"))
 
 
 def _former_loan_spans(src: Sources) -> DataFrame:

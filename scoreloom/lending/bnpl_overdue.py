@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scoreloom.as_of import AsOf, Days, on_each_day
 from scoreloom.functions.numbers import first_match, or_zero
 from scoreloom.lending.accounts import accounts, is_granted, is_instalment
-from scoreloom.operators.joins import left_join_children
+from scoreloom.operators.joins import gathered, left_join_children
 from scoreloom.sources.catalog import Sources
 
 _PAYMENT_COLUMNS = ("payment_type", "paid_amt", "paid_day")
@@ -22,7 +22,7 @@ def invoice_payment_rows(src: Sources) -> DataFrame:
     loans = src["loans"].join(accounts(src, "BNPL"), "account_id")
     loans = loans.select("user_id", "loan_id", "principal_amt", F.when(is_granted(), F.col("loan_id")).alias("billed"))
     billed = left_join_children(loans, _instalments(src).withColumnRenamed("loan_id", "billed"), "billed")
-    return left_join_children(billed, _repayments(src), "invoice_id").select(
+    return left_join_children(billed, _repayments(src["repayments"]), "invoice_id").select(
         "user_id", "loan_id", "principal_amt", "invoice_id", "invoice_type", "invoice_amt", "due_day", *_PAYMENT_COLUMNS
     )
 
@@ -35,7 +35,7 @@ def aged_repayments(src: Sources, as_of: AsOf, due: Days) -> DataFrame:
     instalments = _due_instalments(src, due).join(accounts(src, "BNPL"), "account_id")
     od = _overdue_days(F.col("payment_type") == "PAYMENT", cut_off)
     return (
-        left_join_children(instalments, _repayments(src), "invoice_id", **paid)
+        left_join_children(instalments, _repayments(src["repayments"]), "invoice_id", **paid)
         .withColumn("is_covered", _is_covered(F.col("paid_sum"), F.col("paid_max")))
         .select("user_id", "loan_id", "invoice_id", "invoice_amt", "due_day", *_PAYMENT_COLUMNS, od.alias("od"))
     )
@@ -49,7 +49,7 @@ def aged_repayment_days(src: Sources, as_ofs: Sequence[AsOf], due: Days) -> Data
     caller keeps the pay-later accounts, after it has aggregated.
     """
     days = (
-        _repayments(src)
+        _repayments(gathered(src["repayments"], "invoice_id"))
         .groupBy("invoice_id", (F.col("payment_type") == "PAYMENT").alias("is_payment"), "paid_day")
         .agg(F.count("*").alias("weight"), F.sum("paid_amt").alias("paid_sum"), F.max("paid_amt").alias("paid_max"))
     )
@@ -107,12 +107,11 @@ def _due_instalments(src: Sources, due: Days) -> DataFrame:
     return _instalments(src, due).join(loans, "loan_id")
 
 
-def _repayments(src: Sources) -> DataFrame:
+def _repayments(repayments: DataFrame) -> DataFrame:
     """Repayments other than refunds and empty payments. Those alike in type, amount and day count once."""
     kind, amount = F.col("payment_type"), F.col("principal_paid_amt")
     return (
-        src["repayments"]
-        .where((kind != "REFUND") & ((kind != "PAYMENT") | (amount > 0)))
+        repayments.where((kind != "REFUND") & ((kind != "PAYMENT") | (amount > 0)))
         .select("invoice_id", kind, amount.alias("paid_amt"), F.to_date("created_date").alias("paid_day"))
         .distinct()
     )

@@ -11,6 +11,31 @@ from scoreloom.sources.files import checkpointed
 SALTS = 1024
 BROADCAST_BYTES = 32 << 20
 
+# Hot keys are looked for in this share of the rows, and must turn up more than so many times there.
+PROBED_SHARE = 0.01
+HOT_KEY_DRAWS = 20
+
+
+def has_hot_key(keys: DataFrame) -> bool:
+    """Whether one value, null included, fills more of a frame than half of a core's share.
+
+    This is an estimate, fit only for choosing between plans that give the same rows.
+    """
+    counts = keys.sample(PROBED_SHARE, seed=0).groupBy(*keys.columns).agg(F.count("*").alias("_draws"))
+    most, drawn = counts.agg(F.max("_draws"), F.sum("_draws")).first()
+    return bool(drawn) and most > max(HOT_KEY_DRAWS, drawn / (2 * keys.sparkSession.sparkContext.defaultParallelism))
+
+
+def gathered(rows: DataFrame, key: str, *origins: DataFrame) -> DataFrame:
+    """Shuffle rows by a key once, so that the groupings, windows and joins on it that follow need no shuffle.
+
+    With a hot key the rows stay as they are, and each grouping thins them out before its own shuffle. Rows that
+    are costly to compute are judged by their `origins`: the source columns in which a hot value would make one.
+    Origins do not show a hot null, so leave out such rows first.
+    """
+    probes = [origin.dropna() for origin in origins] or [rows.select(key)]
+    return rows if any(map(has_hot_key, probes)) else rows.repartition(key)
+
 
 def broadcast_if_small(side: DataFrame, row_bytes: Column | int = 32) -> DataFrame:
     """Compute one side of a join and measure it: up to `BROADCAST_BYTES` it is broadcast, beyond that shuffled.
@@ -33,9 +58,13 @@ def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     return routed.drop("_route")
 
 
-def referred_to(summary: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """The part of a large aggregate that some rows refer to. It is found without moving the aggregate again."""
-    return summary.join(rows.select(key).distinct(), key, "left_semi")
+def referred_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The part of a large table that some rows refer to. Either side may repeat a key any number of times.
+
+    Restating the distinct keys as an expression gives them the shuffle that keeps the join splittable.
+    """
+    named = rows.select(key).distinct().select(F.when(F.isnotnull(key), F.col(key)).alias(key))
+    return table.join(named, key, "left_semi")
 
 
 def left_join_children(

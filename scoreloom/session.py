@@ -32,6 +32,12 @@ TUNING = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
+# More tuning for the monthly steps.
+BATCH_TUNING = {
+    # A task holds the hash tables of several groupings in a row, each many times its compressed input.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
+
 # Before a job runs, Spark guesses a table's size from its compressed files, and its hash table may be thirty times
 # that. So only tiny tables are broadcast on a guess, and others once a shuffle has measured their rows.
 GUESSED_BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
@@ -81,7 +87,7 @@ def batch_settings(spark: SparkSession) -> Iterator[None]:
     """
     with _SETTINGS_LOCK:
         limit, tiny = spark.conf.get(GUESSED_BROADCAST_SETTING, None), MEASURED_BROADCASTS[GUESSED_BROADCAST_SETTING]
-        wanted, lowered = dict(TUNING), {}
+        wanted, lowered = TUNING | BATCH_TUNING, {}
         if limit is None:
             wanted |= MEASURED_BROADCASTS
         elif _in_bytes(limit) > _in_bytes(tiny):

@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.as_of import AsOf
+from scoreloom.functions.dates import year_month
 from scoreloom.functions.numbers import first_match
 from scoreloom.operators.intervals import with_recent_events
+from scoreloom.operators.joins import has_hot_key
 from scoreloom.wallet.payments import is_purchase
 
 FUNDING_SECONDS = 60
@@ -26,20 +28,25 @@ def is_funding() -> Column:
 
 
 def funded_purchases(wallet_txns: DataFrame, as_of: AsOf) -> DataFrame:
-    """The purchases of the look-back, each once, with their funding type `ptype`.
+    """The purchases of the look-back, each once, with their `year_month` and funding type `ptype`.
 
     Of several fundings in the minute before, the alphabetically first label wins. `ptype` is 'Debit' without
     any funding, and null if there are only fundings of unknown source.
     """
     recent = wallet_txns.where(as_of.looks_back_on("transaction_date"))
-    purchases = recent.where(is_purchase()).select("transaction_id", "user_id", "transaction_date", "amount").distinct()
+    purchases = recent.where(is_purchase()).select("transaction_id", "user_id", "transaction_date", "amount")
     fundings = recent.where(is_funding()).withColumn("label", _label())
     labels = [*sorted([CREDIT, SAVED_CARD, *BANK_SERVICES.values()]), None]
     flags = {f"funded_{place}": label for place, label in enumerate(labels)}
     kinds = {flag: F.col("label").eqNullSafe(label) for flag, label in flags.items()}
     flagged = with_recent_events(purchases, fundings, "transaction_date", ["user_id", "amount"], kinds, FUNDING_SECONDS)
     ptype = first_match([(F.col(flag), label) for flag, label in flags.items()], OWN_BALANCE)
-    return flagged.select(*purchases.columns, ptype.alias("ptype"))
+    month = year_month("transaction_date").alias("year_month")
+    funded = flagged.select(*purchases.columns, month, ptype.alias("ptype"))
+    if not has_hot_key(purchases.select("user_id", month)):
+        # One shuffle then serves both to drop the copies and to total each user's months.
+        funded = funded.repartition("user_id", "year_month")
+    return funded.distinct()
 
 
 def _is_payout() -> Column:

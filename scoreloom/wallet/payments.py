@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from scoreloom.as_of import AsOf
 from scoreloom.functions.literals import constant
 from scoreloom.functions.numbers import MONEY_TOTAL, or_zero, total
+from scoreloom.operators.joins import gathered
 from scoreloom.sources.catalog import Sources
 
 # Moves between a user's own sub-accounts, whose type looks like that of a subscription.
@@ -71,10 +72,13 @@ def net_debits(src: Sources, as_of: AsOf, candidates: DataFrame) -> DataFrame:
         .agg(*deductions())
     )
     columns = ["transaction_id", "user_id", "merchant_id", "transaction_type", "transaction_date", "amount"]
-    return (
+    debits = (
         candidates.where(F.isnotnull("transaction_id") & as_of.looks_back_on("transaction_date") & is_merchant_debit())
         .join(merchants_in_group(src["merchants"], "internal"), "merchant_id", "left_anti")
         .select(*columns)
+    )
+    return (
+        gathered(debits, "transaction_id", src["wallet_txns"].select("transaction_id"))
         .distinct()
         .join(deducted, "transaction_id", "left")
         .withColumn("net_amount", net_amount())

@@ -22,7 +22,7 @@ def net_payments(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF
 
 def payment_funding_match(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Tell for each purchase whether it was paid from the balance, by card, through a bank or on credit."""
-    return funded_purchases(Sources.parquet(spark, data_dir)["wallet_txns"], as_of)
+    return funded_purchases(Sources.parquet(spark, data_dir)["wallet_txns"], as_of).drop("year_month")
 
 
 def service_use_union(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:

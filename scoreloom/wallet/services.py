@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from scoreloom.as_of import AsOf
 from scoreloom.functions.numbers import MONEY_TOTAL
 from scoreloom.functions.parsing import text_amount
-from scoreloom.operators.joins import lookup, union_all
+from scoreloom.operators.joins import broadcast_if_small, lookup, union_all
 from scoreloom.sources.catalog import Sources
 from scoreloom.sources.feed import created_between, records_on
 from scoreloom.wallet.payments import net_debits
@@ -42,7 +42,8 @@ def _postpaid_parking(src: Sources, as_of: AsOf, parking: DataFrame) -> DataFram
         .select("record_id", "user_id", "transaction_id")
         .distinct()
     )
-    for_parking = net_debits(src, as_of, src["wallet_txns"].join(stays, "transaction_id", "left_semi"))
+    named = broadcast_if_small(stays.select("transaction_id").distinct(), row_bytes=16)
+    for_parking = net_debits(src, as_of, src["wallet_txns"].join(named, "transaction_id", "left_semi"))
     return lookup(stays, for_parking.drop("user_id"), ["transaction_id"])
 
 
