@@ -33,7 +33,7 @@ def _cars(inputs: FeatureInputs) -> DataFrame:
     Savers are never paired with the lookups of a plate. The register is indexed by plate, day and owner,
     with one more entry for any owner, and each saver asks for both.
     """
-    feed, last = inputs.src["app_feed"], inputs.as_of.month_end()
+    feed, last = inputs.minor_feeds, inputs.as_of.month_end()
     day = F.to_date("time").alias("day")
     any_owner = "*"
     owners = F.explode(F.array(F.lit(any_owner), F.concat(F.lit("="), "national_id"))).alias("owner")
@@ -62,6 +62,6 @@ def _plate_spending(inputs: FeatureInputs) -> DataFrame:
     """What each user paid for a plate by the end of the base month. Refiled stays count again."""
     last = inputs.as_of.month_end()
     columns = ["record_id", "user_id", "plate_number", "amount"]
-    fines = paid_fines(inputs.src["app_feed"]).where(F.col("paid_day") <= last).select(*columns)
+    fines = paid_fines(inputs.minor_feeds).where(F.col("paid_day") <= last).select(*columns)
     stays = at_working_lots(inputs.src, inputs.parking).select(*columns).distinct()
     return fines.unionByName(stays).groupBy("user_id", "plate_number").agg(total("amount").alias("spent"))

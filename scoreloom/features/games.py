@@ -59,7 +59,7 @@ def _number_days(inputs: FeatureInputs) -> DataFrame:
     """What was bought for each phone number per day. The feed writes three more digits before the number."""
     fields = ["phone_no", "total_price", "item_name", "status_code"]
     return (
-        records_on(inputs.src["app_feed"], "game", inputs.as_of.recent_days, fields)
+        records_on(inputs.minor_feeds, "game", inputs.as_of.recent_days, fields)
         .where((F.col("item_name") == "GAME") & (F.col("status_code") == "SUCCESS"))
         .select(
             "record_id",

@@ -18,12 +18,15 @@ from scoreloom.wallet.payments import net_spending
 # The longest period that any lending feature covers.
 HISTORY_MONTHS = 24
 
+# The feeds that features read besides usage, devices and parking. Each is a small part of `app_feed`.
+MINOR_FEEDS = ("call", "car_info", "command", "game", "kyc", "order", "penalty", "saved_car")
+
 
 class FeatureInputs:
     """The sources and calendar of a run, and the bases that several blocks share.
 
     A base is derived from the sources unless `stored` holds it under its name. The monthly run stores
-    each once, and narrows `people`, and with it all others, to the persons it scores.
+    each once, and narrows `people`, and with it the bases kept by user, to the persons it scores.
     """
 
     def __init__(self, src: Sources, as_of: AsOf, stored: Mapping[str, DataFrame] | None = None) -> None:
@@ -65,6 +68,11 @@ class FeatureInputs:
         last = self.as_of.month_end()
         return self._base("parking", lambda: self._narrowed(paid_parking(self.src["app_feed"], last)))
 
+    @property
+    def minor_feeds(self) -> DataFrame:
+        """All records of the `MINOR_FEEDS`, whoever they belong to. Stored, they spare each feed a scan of the rest."""
+        return self._base("minor_feeds", lambda: self.src["app_feed"].where(F.col("feed").isin(*MINOR_FEEDS)))
+
     def in_last(self, months: int) -> Column:
         """Whether `year_month` is one of so many months before the base month."""
         return F.col("year_month").between(self.as_of.month(-months), self.as_of.month(-1))

@@ -76,7 +76,7 @@ def kyc(inputs: FeatureInputs) -> DataFrame:
     fields = ["kyctype", "isvisibletoadmin", "adminaction"]
     is_approved = (F.col("isvisibletoadmin") == "True") & (F.col("adminaction") == "ADMIN_APPROVED")
     users = (
-        timed_records(inputs.src["app_feed"], "kyc", fields, last=inputs.as_of.month_end(-1))
+        timed_records(inputs.minor_feeds, "kyc", fields, last=inputs.as_of.month_end(-1))
         .groupBy("user_id")
         .agg(F.max(F.when(is_approved, F.col("kyctype"))).alias("kyctype"))
     )
@@ -85,7 +85,7 @@ def kyc(inputs: FeatureInputs) -> DataFrame:
 
 def phone_number(inputs: FeatureInputs) -> DataFrame:
     """The user and phone number that stand for each person."""
-    return person_numbers(inputs.src, inputs.people, inputs.as_of)
+    return person_numbers(inputs.src.replacing(app_feed=inputs.minor_feeds), inputs.people, inputs.as_of)
 
 
 def number_patterns(inputs: FeatureInputs) -> DataFrame:

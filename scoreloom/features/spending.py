@@ -126,7 +126,7 @@ def services(inputs: FeatureInputs) -> DataFrame:
         "transport_count_sum_w6m": F.when(group == "transport", service_month),
     }
     used = (
-        service_uses(inputs.src, inputs.as_of, inputs.payments, inputs.parking)
+        service_uses(inputs.src.replacing(app_feed=inputs.minor_feeds), inputs.as_of, inputs.payments, inputs.parking)
         .withColumn("year_month", year_month("use_day"))
         .join(inputs.src["merchants"], "merchant_id")
         .select("user_id", *(value.alias(name) for name, value in counted.items()))

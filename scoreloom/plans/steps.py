@@ -40,6 +40,9 @@ HISTORIES = {TAGGED: "tagged_feature_history", SCORES: "score_history"}
 BALANCE_BASES = ("people", "bnpl_months", "credit_months")
 SHARED_BASES = (*BALANCE_BASES, "payments", "parking")
 
+# A base that is not reduced to the pool. Its files are sorted by feed, so that a reader skips the other feeds' pages.
+FEED_EXTRACT = "minor_feeds"
+
 # The bases and blocks that draw on `wallet_txns`. Late transactions can change no others.
 WALLET_TABLES = ("payments", "block_transactions", "block_services", "block_gaming", "block_borrowing")
 
@@ -126,9 +129,14 @@ def base_tasks(batch: Batch, bases: Sequence[str]) -> Iterator[Tasks]:
     read = batch.store.read
     yield batch.table("people", lambda: lookup(read(USER_MAP), read(POOL).select(PERSON).distinct(), [PERSON]))
     pooled, tasks = batch.feature_inputs(["people"]), {}
+
+    def base(name: str) -> DataFrame:
+        rows = getattr(pooled, name)
+        return rows.sortWithinPartitions("feed") if name == FEED_EXTRACT else rows
+
     for name in bases:
         if name != "people":
-            tasks |= batch.table(name, partial(getattr, pooled, name))
+            tasks |= batch.table(name, partial(base, name))
     yield tasks
 
 
@@ -141,8 +149,11 @@ def _pool_tasks(batch: Batch) -> Iterator[Tasks]:
 
 
 def _feature_tasks(batch: Batch) -> Iterator[Tasks]:
-    yield from base_tasks(batch, SHARED_BASES)
-    read, inputs, blocks = batch.store.read, batch.feature_inputs(SHARED_BASES), {}
+    bases = (*SHARED_BASES, FEED_EXTRACT)
+    yield from base_tasks(batch, bases)
+    # A month that was stored without the extract can still be restated, from the feed itself.
+    stored = bases if batch.store.exists(FEED_EXTRACT) else SHARED_BASES
+    read, inputs, blocks = batch.store.read, batch.feature_inputs(stored), {}
     for name, block in FEATURE_BLOCKS.items():
         blocks |= batch.table(f"block_{name}", partial(block, inputs))
     yield blocks
