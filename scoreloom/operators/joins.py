@@ -63,7 +63,7 @@ def referred_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
 
     Restating the distinct keys as an expression gives them the shuffle that keeps the join splittable.
     """
-    named = rows.select(key).distinct().select(F.when(F.isnotnull(key), F.col(key)).alias(key))
+    named = rows.select(key).distinct().select(F.array_max(F.array(key)).alias(key))
     return table.join(named, key, "left_semi")
 
 
