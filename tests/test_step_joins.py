@@ -81,6 +81,23 @@ def test_a_generous_limit_of_the_cluster_holds_only_for_measured_tables(spark, s
     assert "BroadcastHashJoin" not in seen["plan"] and seen["limits"] == ["1m", limit]
 
 
+def test_a_resumed_run_broadcasts_no_more_on_a_guess_than_its_failed_first_call(spark, store, monkeypatch):
+    store.replace("many", spark.range(1_000_000))
+    plans = []
+
+    def fail_once():
+        plans.append(plan_of(spark.range(10**9).join(store.read("many"), "id")))
+        if len(plans) == 1:
+            raise OSError("storage is gone")
+
+    monkeypatch.setattr(monthly_run, "STEPS", (Step(STEPS[0].name, (), lambda _batch: iter([{POOL: fail_once}])),))
+    with temporary_settings(spark, {GUESSED_BROADCAST_SETTING: "10m"}):
+        with pytest.raises(OSError):
+            monthly_run.run_monthly(sources(spark), store, JULY_3)
+        assert monthly_run.run_monthly(sources(spark), store, JULY_3, resume_only=True).status == "success"
+    assert ["BroadcastHashJoin" in plan for plan in plans] == [False, False]
+
+
 def test_old_scores_meet_new_ones_without_a_broadcast(spark, published):
     compared = revisions.rescore_month(published, 202507, sources(spark)["scorecards"])
     assert "Broadcast" not in plan_of(compared) and compared.count() == 3
