@@ -39,7 +39,8 @@ BATCH_TUNING = {
 }
 
 # Before a job runs, Spark guesses a table's size from its compressed files, and its hash table may be thirty times
-# that. So only tiny tables are broadcast on a guess, and others once a shuffle has measured their rows.
+# that. So only tiny tables are broadcast on a guess, and others once a shuffle has measured their rows. These
+# must be small too: a step has dozens of joins under way, whose hash tables are all built in one process.
 GUESSED_BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 MEASURED_BROADCAST_SETTING = "spark.sql.adaptive.autoBroadcastJoinThreshold"
 MEASURED_BROADCASTS = {GUESSED_BROADCAST_SETTING: "1m", MEASURED_BROADCAST_SETTING: "10m"}
@@ -83,21 +84,27 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
 def batch_settings(spark: SparkSession) -> Iterator[None]:
     """Suit any session to large joins for the length of a block.
 
-    What the cluster or the caller has chosen stays, but a generous broadcast limit holds only for measured tables.
+    What the cluster or the caller has chosen stays, except for broadcast limits above `MEASURED_BROADCASTS`.
     """
     with _SETTINGS_LOCK:
-        limit, tiny = spark.conf.get(GUESSED_BROADCAST_SETTING, None), MEASURED_BROADCASTS[GUESSED_BROADCAST_SETTING]
-        wanted, lowered = TUNING | BATCH_TUNING, {}
-        if limit is None:
-            wanted |= MEASURED_BROADCASTS
-        elif _in_bytes(limit) > _in_bytes(tiny):
-            wanted[MEASURED_BROADCAST_SETTING] = limit
-            lowered[GUESSED_BROADCAST_SETTING] = tiny
-        unchosen = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
-        with temporary_settings(spark, unchosen | lowered):
+        unchosen = {key: value for key, value in (TUNING | BATCH_TUNING).items() if spark.conf.get(key, None) is None}
+        with temporary_settings(spark, unchosen | _broadcast_limits(spark)):
             yield
 
 
+def _broadcast_limits(spark: SparkSession) -> dict[str, str]:
+    """The settings that hold a session to `MEASURED_BROADCASTS`, or to its own limits where those are lower.
+
+    As in Spark, the limit for guessed sizes also covers measured ones unless those have their own.
+    """
+    general = spark.conf.get(GUESSED_BROADCAST_SETTING, None)
+    limits = {
+        key: min(spark.conf.get(key, None) or general or most, most, key=_in_bytes)
+        for key, most in MEASURED_BROADCASTS.items()
+    }
+    return {} if set(limits.values()) == {general} else limits
+
+
 def _in_bytes(size: str) -> int:
     """A size as Spark's settings spell it, such as -1, 256k or 10MB."""
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)i?b?", size.strip().lower()).groups()

@@ -69,6 +69,7 @@ def test_a_failed_step_restores_the_session_and_a_chosen_limit_is_kept(spark, as
 @pytest.mark.parametrize("limit", ["10485760", "64MB", "1g"])
 def test_a_generous_limit_of_the_cluster_holds_only_for_measured_tables(spark, store, as_first_step, limit):
     store.replace("many", spark.range(1_000_000))
+    measured = {"10485760": "10485760", "64MB": "10m", "1g": "10m"}[limit]
     seen = {}
 
     def plan_join():
@@ -78,7 +79,34 @@ def test_a_generous_limit_of_the_cluster_holds_only_for_measured_tables(spark, s
     with temporary_settings(spark, {GUESSED_BROADCAST_SETTING: limit}):
         as_first_step(plan_join)
         assert [spark.conf.get(key, None) for key in MEASURED_BROADCASTS] == [limit, None]
-    assert "BroadcastHashJoin" not in seen["plan"] and seen["limits"] == ["1m", limit]
+    assert "BroadcastHashJoin" not in seen["plan"] and seen["limits"] == ["1m", measured]
+
+
+@pytest.mark.parametrize("setting", MEASURED_BROADCASTS)
+def test_no_limit_of_the_cluster_lets_a_step_broadcast_a_million_measured_rows(spark, as_first_step, setting):
+    is_broadcast = {}
+
+    def run_joins():
+        for size in (200_000, 1_000_000):
+            joined = spark.range(2_000_000).join(spark.range(size), "id", "left_semi").groupBy().count()
+            assert joined.collect() == [(size,)]
+            is_broadcast[size] = "BroadcastHashJoin" in plan_of(joined)
+
+    with temporary_settings(spark, {setting: "64MB"}):
+        as_first_step(run_joins)
+        assert spark.conf.get(setting) == "64MB"
+    assert is_broadcast == {200_000: True, 1_000_000: False}
+
+
+@pytest.mark.parametrize(
+    ("chosen", "applied"),
+    [(["5m"], ["1m", "5m"]), (["64m", "-1"], ["1m", "-1"]), (["256k", "2m"], ["256k", "2m"])],
+)
+def test_a_step_raises_no_broadcast_limit(spark, as_first_step, chosen, applied):
+    seen = []
+    with temporary_settings(spark, dict(zip(MEASURED_BROADCASTS, chosen, strict=False))):
+        as_first_step(lambda: seen.extend(spark.conf.get(key) for key in MEASURED_BROADCASTS))
+    assert seen == applied
 
 
 def test_a_resumed_run_broadcasts_no_more_on_a_guess_than_its_failed_first_call(spark, store, monkeypatch):
